@@ -5,7 +5,7 @@ links that stay inside a community, less the share that chance would put there.
 links as they are, so an account's repositories are never paired with each other.
 
 Accounts first join one of their repositories. These seeds merge, level by level, on a graph that
-shrinks as they do. Last, every account and then every repository may change sides once.
+shrinks as they do. Last, accounts and repositories take turns to move to where they fit best.
 """
 
 import logging
@@ -121,11 +121,12 @@ def repository_communities(events: DataFrame, min_gain: float = 0.005) -> DataFr
     repos = graph.repos.select("node", "node").toDF("repo", "label")
     accounts = choose("account", edges.join(materialize(follow_moves(repos, "label", moves)), "repo"))
     repos = choose("repo", edges.join(accounts, "account"))
+    accounts = choose("account", edges.join(repos, "repo"))
     return _describe(graph, repos, accounts.withColumnRenamed("label", "account_label"))
 
 
 def _describe(graph: ActivityGraph, repos: DataFrame, accounts: DataFrame) -> DataFrame:
-    placed = graph.edges.join(accounts, "account").join(repos, "repo")
+    placed = graph.edges.join(repos, "repo").join(accounts, "account")
     communities = placed.groupBy("label").agg(
         F.max_by("repo", F.struct("repo_degree", -F.col("repo"))).alias("leader"),
         F.count_distinct("repo").alias("community_repos"),

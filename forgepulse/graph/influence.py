@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.graph.activity import ActivityGraph, both_ways
+from forgepulse.operators.partitioning import spread
 from forgepulse.scratch import frees_scratch, materialize
-from forgepulse.sources.outputs import spread
 
 _ITERATIONS_PER_SAVE = 5
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.graph.activity import ActivityGraph, both_ways
+from forgepulse.operators.partitioning import spread
 from forgepulse.operators.ranking import top_per_group
 from forgepulse.scratch import frees_scratch, materialize
 
@@ -103,17 +104,17 @@ class _Overlaps:
             busiest = F.max_by("account", F.struct("account_degree", "account")).alias("account")
             probes = probes.join(probes.groupBy("repo").agg(busiest), ["repo", "account"], "anti")
         probes = materialize(probes.select("circle", "hubs", "account"))
-        candidates = _side(probes, "a").join(
+        candidates = _side(spread(probes, "circle", "account"), "a").join(
             _side(probes, "b"), F.col("account_a") == F.col("account_b")
         )
         counted = self._shared_hubs(candidates).withColumnRenamed("shared_hubs", "shared")
         return materialize(counted.filter(F.col("shared") >= self._min_shared))
 
 
-def _best_known(pairs: DataFrame, through_hubs: DataFrame) -> DataFrame:
-    """Add pairs counted by their hubs only. Where that falls short, ``pairs`` has the full count."""
-    both = pairs.unionByName(through_hubs.select(*_PAIR, "shared"))
-    return both.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+def _completed(pairs: DataFrame, through_hubs: DataFrame) -> DataFrame:
+    """Add the pairs that have nothing but hubs in common; ``pairs`` has counted the others."""
+    pairs = materialize(pairs)
+    return pairs.unionByName(through_hubs.join(pairs, ["a", "b"], "anti").select(pairs.columns))
 
 
 @frees_scratch
@@ -133,7 +134,7 @@ def related_repositories(
         offered = smallest(_side(overlaps.members, "b"), "circle_b")
         offers = smallest(overlaps.circle_pairs().join(offered, "circle_b"), "circle_a", "shared")
         through_hubs = _side(overlaps.members, "a").join(offers, "circle_a")
-        pairs = _best_known(pairs, through_hubs.filter(F.col("a") != F.col("b")))
+        pairs = _completed(pairs, through_hubs.filter(F.col("a") != F.col("b")))
 
     order = [F.desc("jaccard"), F.desc("shared"), "b"]
     ranked = top_per_group(pairs.withColumn("jaccard", _jaccard()), ["a"], order, top_n, "rank")
@@ -163,16 +164,16 @@ def similar_repositories(
         # Similarity is settled per circle and size, so only pairs of the result are ever formed.
         members = overlaps.members.drop("hubs")
         sizes = materialize(members.drop("repo").distinct())
-        through_hubs = (
+        half_pairs = (
             overlaps.circle_pairs()
             .join(_side(sizes, "a"), "circle_a")
             .filter(F.col("shared") / F.col("size_a") >= min_similarity)
             .join(_side(sizes, "b"), "circle_b")
             .filter(is_similar)
             .join(_side(members, "a"), ["circle_a", "size_a"])
-            .join(_side(members, "b"), ["circle_b", "size_b"])
         )
-        pairs = _best_known(pairs, through_hubs.filter(F.col("a") < F.col("b")))
+        through_hubs = spread(half_pairs, "a").join(_side(members, "b"), ["circle_b", "size_b"])
+        pairs = _completed(pairs, through_hubs.filter(F.col("a") < F.col("b")))
 
     return graph.with_names(pairs, a="repo_a", b="repo_b").select(
         "repo_a",

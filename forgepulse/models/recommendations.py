@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.events import created_between, is_contribution
 from forgepulse.graph.activity import ActivityGraph
+from forgepulse.operators.partitioning import spread
 from forgepulse.operators.ranking import number_rows, top_per_group, total_of
 from forgepulse.scratch import materialize, scratch_scope
 from forgepulse.session import side_by_side
@@ -46,8 +47,10 @@ def _affinities(graph: ActivityGraph) -> DataFrame:
     # The added 1 makes a home that has cast few votes count for less.
     strength = F.col("votes") / (F.sum("votes").over(Window.partitionBy("home")) + 1)
     neighbours = top_per_group(votes, ["home"], [F.desc("votes"), "repo"], NEIGHBOURS, "rank")
-    return homes.join(materialize(neighbours.withColumn("strength", strength)), "home").select(
-        *_PAIR, "repo_degree", (F.col("share") * F.col("strength")).alias("affinity")
+    return (
+        spread(homes, "account")
+        .join(materialize(neighbours.withColumn("strength", strength)), "home")
+        .select(*_PAIR, "repo_degree", (F.col("share") * F.col("strength")).alias("affinity"))
     )
 
 

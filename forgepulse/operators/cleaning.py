@@ -57,6 +57,12 @@ def _login(account: JsonValue) -> Column:
     return F.coalesce(login.text(), F.when(login.is_missing(), ""))
 
 
+def _payload(payload: JsonValue) -> Column:
+    # Copying an object's text is far cheaper than rendering its variant, and keeps its key order.
+    copied = F.when(payload.is_object(), F.get_json_object("line", "$.payload"))
+    return F.coalesce(copied, payload.canonical(), F.lit("{}"))
+
+
 def _outcome(event: JsonValue) -> Column:
     lacks_a_key = F.lit(False)
     for key in REQUIRED_KEYS:
@@ -77,13 +83,12 @@ def _outcome(event: JsonValue) -> Column:
     )
 
 
-def screen(lines: DataFrame, processed_at: datetime | None = None, **extra: Column) -> DataFrame:
+def screen(lines: DataFrame, processed_at: datetime | None = None) -> DataFrame:
     """Judge and flatten every line in one pass.
 
     ``outcome`` is ``kept`` or the first reason for rejecting the line. ``line`` gives way to the
     columns of the event table, of which only ``raw_event`` means anything for a rejected line.
-    Missing optional keys get defaults, while null values stay null. ``extra`` columns may read
-    ``parsed()`` and so share the one parse.
+    Missing optional keys get defaults, while null values stay null.
     """
     event = parsed()
     created = F.col("created_at")
@@ -95,7 +100,7 @@ def screen(lines: DataFrame, processed_at: datetime | None = None, **extra: Colu
         "org_login": _login(event["org"]),
         "created_at": parse_iso_timestamp(event["created_at"].text()),
         "is_public": event["public"].boolean() | event["public"].is_missing(),
-        "payload": F.coalesce(event["payload"].canonical(), F.lit("{}")),
+        "payload": _payload(event["payload"]),
         "raw_event": F.col("line"),
         "processed_at": timestamp(processed_at or utc_now()),
     }
@@ -108,8 +113,8 @@ def screen(lines: DataFrame, processed_at: datetime | None = None, **extra: Colu
         "outcome": _outcome(event),
     }
     others = [name for name in lines.columns if name != "line"]
-    flattened = with_json(lines).withColumns({**fields, **extra}).withColumns(derived)
-    return flattened.select(*others, "outcome", *EVENT.names, *extra)
+    flattened = with_json(lines).withColumns(fields).withColumns(derived)
+    return flattened.select(*others, "outcome", *EVENT.names)
 
 
 def kept_events(screened: DataFrame) -> DataFrame:
@@ -125,6 +130,6 @@ def rejected_lines(screened: DataFrame) -> DataFrame:
     )
 
 
-def normalize(lines: DataFrame, processed_at: datetime | None = None, **extra: Column) -> DataFrame:
+def normalize(lines: DataFrame, processed_at: datetime | None = None) -> DataFrame:
     """Flatten the usable lines to the columns of the event table and leave out the others."""
-    return kept_events(screen(lines, processed_at, **extra))
+    return kept_events(screen(lines, processed_at))

@@ -59,10 +59,16 @@ def array_members(documents: DataFrame, column: str = "body") -> DataFrame:
     A document that is cut off or is no array gives no rows at all.
     """
     others = [name for name in documents.columns if name != column]
+    # Copying an object's text is far cheaper than rendering its variant, and keeps its key order.
+    members = F.arrays_zip(
+        parsed().members().alias("value"), F.from_json(column, "array<string>").alias("text")
+    )
+    value = JsonValue(F.col("member.value"))
+    line = F.when(value.is_object(), F.col("member.text")).otherwise(value.canonical())
     return (
         with_json(documents, column)
-        .select(*others, F.posexplode(parsed().members()).alias("position", "line"))
-        .withColumns({"position": F.col("position") + 1, "line": F.to_json("line")})
+        .select(*others, F.posexplode(members).alias("index", "member"))
+        .select(*others, (F.col("index") + 1).alias("position"), line.alias("line"))
     )
 
 

@@ -1,13 +1,12 @@
 """Samples of a set size: the head of every archive file, and the first records of a collection."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.operators.parsing import well_formed
+from forgepulse.operators.parsing import is_json, well_formed, with_json
 from forgepulse.operators.ranking import number_rows
 from forgepulse.scratch import materialize
 
@@ -25,48 +24,74 @@ class FileCap:
     size: int
 
     def __post_init__(self) -> None:
-        if self.mode not in ("lines", "records") or self.size < 0:
+        if self.mode not in ("lines", "records") or self.size < 1:
             raise ValueError(f"not a valid cap: {self}")
 
-    def apply(
-        self, lines: DataFrame, keep_records: Callable[[DataFrame], DataFrame] = well_formed
-    ) -> DataFrame:
-        """The records that this cap admits. ``keep_records`` filters out the other lines."""
-        if self.mode == "lines":
-            return keep_records(_first_lines(lines, self.size))
-        return _first_lines(keep_records(lines), self.size)
+    def admits(self) -> Column:
+        """Whether a row of ``file_starts`` is a record within this cap."""
+        return F.col("is_record") & (F.col(f"{self.mode}_so_far") <= self.size)
 
 
-def _first_lines(lines: DataFrame, size: int) -> DataFrame:
-    """The ``size`` lowest-numbered lines of each file.
+def _head_ends(lines: DataFrame, size: int) -> DataFrame:
+    """Per file, a ``head_end`` shortly after its first ``size`` lines, and if it ``has_more``.
 
-    Counts per block of line numbers show where each head ends, so however long a file is, no
-    more than its head and one further block are shuffled and sorted.
+    Lines are only counted, in blocks of line numbers, so neither their text nor a sort is needed.
     """
     block = F.floor(F.col("line_no") / _BLOCK_LINES).alias("block")
-    blocks = lines.groupBy("file_name", block).agg(
-        F.count("*").alias("lines"), F.max("line_no").alias("block_end")
-    )
-    in_file = Window.partitionBy("file_name")
-    lines_before = F.sum("lines").over(in_file.orderBy("block")) - F.col("lines")
-    head_ends = (
-        blocks.withColumn("lines_before", lines_before)
-        .filter(F.col("lines_before") < size)
+    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    return materialize(
+        lines.groupBy("file_name", block)
+        .agg(F.count("*").alias("lines"), F.max("line_no").alias("block_end"))
+        .withColumn("in_head", so_far - F.col("lines") < size)
         .groupBy("file_name")
-        .agg(F.max("block_end").alias("_head_end"))
+        .agg(
+            F.max(F.when(F.col("in_head"), F.col("block_end"))).alias("head_end"),
+            F.max(~F.col("in_head")).alias("has_more"),
+        )
+    )
+
+
+def _judged_heads(lines: DataFrame, ends: DataFrame) -> DataFrame:
+    """The lines up to each file's ``head_end``. The highest end lets the scan skip the rest."""
+    heads = (
+        lines.filter(F.col("line_no") <= ends.agg(F.max("head_end")).scalar())
+        .join(ends, "file_name")
+        .filter(F.col("line_no") <= F.col("head_end"))
     )
-    return (
-        lines.join(materialize(head_ends), "file_name")
-        .filter(F.col("line_no") <= F.col("_head_end"))
-        .withColumn("_place", F.row_number().over(in_file.orderBy("line_no")))
-        .filter(F.col("_place") <= size)
-        .select(*lines.columns)
+    return with_json(heads).select(*lines.columns, is_json().alias("is_record"))
+
+
+def file_starts(lines: DataFrame, cap: FileCap) -> DataFrame:
+    """Enough of the start of every file to decide what ``cap``, or any smaller one, admits.
+
+    However long a file is, only about that much of it is parsed, shuffled and sorted. Twice as
+    many lines nearly always hold enough records; a file in which they don't is searched whole.
+    """
+    by_records = cap.mode == "records"
+    ends = _head_ends(lines, 2 * cap.size if by_records else cap.size)
+    starts = _judged_heads(lines, ends)
+    if by_records and not ends.filter("has_more").isEmpty():
+        starts = materialize(starts)
+        found = starts.groupBy("file_name").agg(F.count_if("is_record").alias("found"))
+        short = found.filter(F.col("found") < cap.size).join(ends.filter("has_more"), "file_name")
+        if not short.isEmpty():
+            later = lines.join(materialize(short), "file_name")
+            rest = well_formed(later.filter("line_no > head_end").select(lines.columns))
+            starts = starts.unionByName(_judged_heads(rest, _head_ends(rest, cap.size)))
+    in_order = Window.partitionBy("file_name").orderBy("line_no")
+    return starts.withColumns(
+        {
+            "lines_so_far": F.row_number().over(in_order),
+            "records_so_far": F.count_if("is_record").over(in_order),
+        }
     )
 
 
 def file_heads(lines: DataFrame, cap: FileCap | None) -> DataFrame:
     """The well-formed archive lines that ``cap`` admits, or all of them without a cap."""
-    return cap.apply(lines) if cap else well_formed(lines)
+    if cap is None:
+        return well_formed(lines)
+    return file_starts(lines, cap).filter(cap.admits()).select(lines.columns)
 
 
 def fill_quota(records: DataFrame, quota: int | None) -> DataFrame:
@@ -76,5 +101,4 @@ def fill_quota(records: DataFrame, quota: int | None) -> DataFrame:
     """
     if quota is None:
         return records
-    numbered = number_rows(materialize(records), ["arrival"], "position")
-    return numbered.filter(F.col("position") <= quota)
+    return number_rows(records, ["arrival"], "position").filter(F.col("position") <= quota)

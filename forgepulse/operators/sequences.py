@@ -1,8 +1,7 @@
 """Operators over each key's events in time order.
 
 A window over a whole key would put the busiest repository or account into one task. These work
-on short slices of time in parallel and then stitch the slices together, so that what meets per
-key grows with the length of the calendar and not with the number of events.
+on bounded stretches of each key's events in parallel and then stitch the stretches together.
 """
 
 from datetime import timedelta
@@ -10,26 +9,35 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.functions.times import HOUR, floor_time, seconds_between
+from forgepulse.functions.times import floor_time, seconds_between
 from forgepulse.scratch import materialize
 
 
+def _sliced(events: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Cut the events, ordered by key, time and id, into evenly filled and numbered ``slice``s.
+
+    The cuts come from a sample of the data, so they also split a burst at a single instant.
+    """
+    ranged = events.repartitionByRange(key, "created_at", "event_id")
+    return materialize(
+        ranged.select(key, "created_at", *columns, F.spark_partition_id().alias("slice"))
+    )
+
+
 def event_gaps(events: DataFrame, key: str) -> DataFrame:
     """One row per pair of consecutive events of a ``key``, with the ``gap_seconds`` between."""
     created = F.col("created_at")
+    sliced = _sliced(events, key)
     in_slice = Window.partitionBy(key, "slice").orderBy(created)
-    local = events.select(key, created, floor_time(created, HOUR).alias("slice")).withColumns(
-        {
-            "previous": F.lag(created).over(in_slice),
-            "slice_end": F.max(created).over(Window.partitionBy(key, "slice")),
-        }
-    )
-    slice_starts = local.filter(F.col("previous").isNull()).withColumn(
-        "previous", F.lag("slice_end").over(Window.partitionBy(key).orderBy("slice"))
+    within = sliced.withColumn("previous", F.lag(created).over(in_slice))
+    across = (
+        sliced.groupBy(key, "slice")
+        .agg(F.min(created).alias("created_at"), F.max(created).alias("slice_end"))
+        .withColumn("previous", F.lag("slice_end").over(Window.partitionBy(key).orderBy("slice")))
     )
     gap = seconds_between(F.col("previous"), created).cast("double")
     return (
-        local.unionByName(slice_starts)
+        within.unionByName(across.drop("slice_end"))
         .filter(F.col("previous").isNotNull())
         .select(key, gap.alias("gap_seconds"))
     )
@@ -44,9 +52,9 @@ def value_runs(events: DataFrame, key: str, value: str) -> DataFrame:
     in_slice = Window.partitionBy(key, "slice").orderBy("created_at", "event_id")
     differs = ~F.lag(value).over(in_slice).eqNullSafe(F.col(value))
     pieces = materialize(
-        events.withColumn("slice", floor_time(F.col("created_at"), HOUR))
-        .withColumn("starts_piece", differs.cast("int"))
-        .withColumn("piece", F.sum("starts_piece").over(in_slice))
+        _sliced(events, key, "event_id", value)
+        .withColumn("starts_piece", differs)
+        .withColumn("piece", F.count_if("starts_piece").over(in_slice))
         .groupBy(key, "slice", "piece", value)
         .agg(F.min("created_at").alias("valid_from"), F.count("*").alias("events"))
     )

@@ -17,9 +17,8 @@ WITH split AS (
            CASE WHEN NOT json_exists(j, '$.public') THEN true
                 WHEN json_type(j, '$.public') = 'BOOLEAN' THEN (j ->> '$.public') = 'true'
            END AS is_public,
-           if(json_exists(j, '$.payload'),
-              coalesce(json_normalize(json_extract(j, '$.payload'))::VARCHAR, 'null'),
-              '{}') AS payload,
+           if(json_exists(j, '$.payload'), coalesce(json_extract(j, '$.payload'), 'null'), '{}')
+               ::VARCHAR AS payload,
            CASE WHEN j IS NULL THEN 'malformed_json'
                 WHEN json_type(j) <> 'OBJECT' THEN 'not_object'
                 WHEN NOT json_exists(j, '$.id') THEN 'missing_id'

@@ -8,8 +8,24 @@ from pyspark.sql import functions as F
 from forgepulse.operators.literals import literal_rows
 from forgepulse.schema import WATCHED_REPO
 
-
-def watch_list_of(spark: SparkSession, repo_names: Sequence[str]) -> DataFrame:
+# Repositories that are watched when no list is given, in order of priority.
+DEFAULT_WATCH_LIST = (
+    "pandas-dev/pandas",
+    "matplotlib/matplotlib",
+    "numpy/numpy",
+    "scikit-learn/scikit-learn",
+    "scipy/scipy",
+    "pytorch/pytorch",
+    "tensorflow/tensorflow",
+    "plotly/plotly",
+    "seaborn/seaborn",
+    "polars/polars",
+    "psf/requests",
+    "python/cpython",
+)
+
+
+def watch_list_of(spark: SparkSession, repo_names: Sequence[str] = DEFAULT_WATCH_LIST) -> DataFrame:
     """A watch list from names in order of priority."""
     return literal_rows(spark, enumerate(repo_names, start=1), WATCHED_REPO)
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from forgepulse.functions.times import seconds_between
 from forgepulse.operators.cleaning import KEPT, normalize, screen
 from forgepulse.operators.literals import literal_rows
 from forgepulse.operators.parsing import is_json, parsed, with_json, with_member_count
-from forgepulse.operators.sampling import FileCap
+from forgepulse.operators.sampling import FileCap, file_starts
 from forgepulse.operators.watchlist import only_watched, watched_names
 from forgepulse.schema import INT, TEXT, struct_of
 from forgepulse.scratch import materialize
@@ -49,23 +48,24 @@ def selection_report(
 
 def cap_report(lines: DataFrame, caps: Sequence[FileCap]) -> DataFrame:
     """How many records each cap keeps of each file, and from which lines."""
-    judged = materialize(with_json(lines).select("file_name", "line_no", is_json().alias("parses")))
-    files = judged.select("file_name").distinct()
-
-    def kept_by(cap: FileCap) -> DataFrame:
-        records = cap.apply(judged, lambda rows: rows.filter("parses"))
-        kept = records.groupBy("file_name").agg(
-            F.count("*").alias("kept"),
-            F.min("line_no").alias("first_line_no"),
-            F.max("line_no").alias("last_line_no"),
+    verdicts = [
+        F.struct(
+            F.lit(cap.mode).alias("mode"),
+            F.lit(cap.size).alias("cap"),
+            F.when(cap.admits(), F.col("line_no")).alias("kept_line"),
         )
-        return (
-            files.join(kept, "file_name", "left")
-            .fillna(0, "kept")
-            .select(F.lit(cap.mode).alias("mode"), F.lit(cap.size).alias("cap"), "*")
+        for cap in dict.fromkeys(caps)
+    ]
+    return (
+        file_starts(lines, FileCap("records", max(cap.size for cap in caps)))
+        .select("file_name", F.inline(F.array(*verdicts)))
+        .groupBy("mode", "cap", "file_name")
+        .agg(
+            F.count("kept_line").alias("kept"),
+            F.min("kept_line").alias("first_line_no"),
+            F.max("kept_line").alias("last_line_no"),
         )
-
-    return reduce(DataFrame.unionByName, map(kept_by, caps))
+    )
 
 
 def outcome_counts(screened: DataFrame) -> DataFrame:
@@ -108,17 +108,34 @@ def archive_coverage(lines: DataFrame) -> DataFrame:
 def conflicting_versions(lines: DataFrame) -> DataFrame:
     """Event ids that arrive with different content, which an upsert would silently overwrite.
 
-    The flags compare an id's first and last delivery in archive order.
+    The flags compare an id's first and last delivery in archive order. Comparing JSON values
+    costs several times as much as parsing them, so it is done only for ids whose texts differ.
     """
     compared = {"type_changed": "event_type", "repo_changed": "repo_name", "month_changed": "month"}
-    delivery = F.struct(file_hour(F.col("file_name")), "line_no", "file_name", *compared.values())
-    first, last = F.min(delivery), F.max(delivery)
+    delivery = F.struct(
+        file_hour(F.col("file_name")).alias("hour"), "line_no", "file_name", *compared.values()
+    )
+    texts = materialize(
+        normalize(lines)
+        .groupBy("event_id", F.unhex(F.sha2("raw_event", 256)).alias("digest"))
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.min(delivery).alias("first"),
+            F.max(delivery).alias("last"),
+        )
+        .drop("digest")
+    )
+    respelled_ids = texts.groupBy("event_id").count().filter(F.col("count") > 1)
+    contested = materialize(
+        texts.join(respelled_ids, "event_id", "semi").select("*", "first.file_name", "first.line_no")
+    )
+    first, last = F.min("first"), F.max("last")
     return (
-        normalize(lines, fingerprint=parsed().fingerprint())
+        with_json(lines.join(contested, ["file_name", "line_no"]))
         .groupBy("event_id")
         .agg(
-            F.count_distinct("fingerprint").alias("versions"),
-            F.count("*").alias("deliveries"),
+            F.count_distinct(parsed().fingerprint()).alias("versions"),
+            F.sum("deliveries").alias("deliveries"),
             first["file_name"].alias("first_file"),
             last["file_name"].alias("last_file"),
             *((~first[name].eqNullSafe(last[name])).alias(flag) for flag, name in compared.items()),

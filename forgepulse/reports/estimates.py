@@ -91,14 +91,14 @@ def approx_heavy_hitters(events: DataFrame, min_share: float = 0.005) -> DataFra
             for dimension, column in HITTER_DIMENSIONS.items()
         ),
     )
-
-    def leaders(dimension: str) -> Column:
-        merged = F.call_function("approx_top_k_combine", F.col(dimension), tracked)
-        return F.call_function("approx_top_k_estimate", merged, most_possible).alias(dimension)
-
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
-        partial.agg(F.sum("events").alias("table_events"), *map(leaders, HITTER_DIMENSIONS))
-        .unpivot("table_events", list(HITTER_DIMENSIONS), "dimension", "leaders")
+        partial.unpivot("events", list(HITTER_DIMENSIONS), "dimension", "sketch")
+        .groupBy("dimension")
+        .agg(
+            F.sum("events").alias("table_events"),
+            F.call_function("approx_top_k_estimate", merged, most_possible).alias("leaders"),
+        )
         .select("dimension", F.inline("leaders").alias("name", "approx_events"), "table_events")
         .filter(is_named("name") & (F.col("approx_events") >= F.col("table_events") * threshold))
     )

@@ -78,16 +78,20 @@ def tickets(events: DataFrame) -> DataFrame:
         actions.filter(F.col("action") == "opened")
         .groupBy(ticket)
         .agg(F.min("created_at").alias("opened_at"))
+        .withColumn("ticket_id", F.monotonically_increasing_id())
     )
     closes = (F.col("action") == "closed") & (F.col("created_at") >= F.col("opened_at"))
     wait = seconds_between(F.min("opened_at"), F.min(F.when(closes, F.col("created_at"))))
+    # Grouping by another key than the join's leaves Spark free to split a very busy ticket.
     return (
         actions.join(openings, ticket)
-        .groupBy(ticket)
+        .groupBy("ticket_id", "repo_name", "event_type")
         .agg(
+            F.min("number").alias("number"),
             (wait.cast("double") / 3600).alias("hours_to_close"),
             (F.count_if(closes & F.col("merged")) > 0).alias("is_merged"),
         )
+        .drop("ticket_id")
     )
 
 
@@ -109,9 +113,10 @@ def issue_and_pr_resolution(events: DataFrame) -> DataFrame:
 
 def repository_name_history(events: DataFrame) -> DataFrame:
     """The names that each numeric repository id has had, and when."""
-    identified = (
+    repo_id = parsed()["repo"]["id"].integer().alias("repo_id")
+    identified = materialize(
         with_json(events.filter(is_named("repo_name")), "raw_event")
-        .withColumn("repo_id", parsed()["repo"]["id"].integer())
+        .select(repo_id, "repo_name", "created_at", "event_id")
         .filter(F.col("repo_id").isNotNull())
     )
     return value_runs(identified, "repo_id", "repo_name")

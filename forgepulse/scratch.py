@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.files import Files
 
+# Small row groups let the next step split the file of one heavily loaded task among many.
+_WRITE_OPTIONS = {"parquet.block.size": 8 * 1024 * 1024}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -54,7 +57,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or scratch_folder(spark)
-    rows.write.parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from forgepulse.files import Files
 from forgepulse.operators.literals import literal_rows
+from forgepulse.operators.partitioning import spread
 from forgepulse.operators.ranking import number_blocks
 from forgepulse.schema import ARCHIVE_LINE, TIME
 from forgepulse.scratch import materialize, scratch_scope
-from forgepulse.sources.outputs import spread
 
 # The archive name in the path of a single file, or in that of one part of a long hour.
 _NAME_IN_PATH = r"/(\d{4}-\d\d-\d\d-\d\d?\.json\.gz)(/part-\d+\.gz)?$"

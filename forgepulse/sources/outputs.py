@@ -24,11 +24,6 @@ def run_label(run_time: datetime | None = None) -> str:
     return f"{run_time or utc_now():%Y%m%d_%H%M%S_%f}"
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all shuffle partitions, for work whose cost is not their size in bytes."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def write_unless_empty(rows: DataFrame, folder: str, name: str) -> bool:
     """Write Parquet that appears under ``name`` only when complete, and only if it has rows."""
     files = Files(rows.sparkSession)

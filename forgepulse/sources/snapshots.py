@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.operators.partitioning import spread
 from forgepulse.schema import SNAPSHOT_FILE, TIME
-from forgepulse.sources.outputs import run_label, spread, write_unless_empty
+from forgepulse.sources.outputs import run_label, write_unless_empty
 from forgepulse.sources.records import RECORD
 
 _TIME_IN_NAME = r".*_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.json$"

@@ -14,7 +14,7 @@ from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -111,11 +111,19 @@ class ParquetTable:
         written = self._write(revise(self.read(Version(files=sorted(touched)))))
         return Version(base.number + 1, sorted({*base.files, *written} - touched), base.marks)
 
-    def prepare_replace(self, keys: DataFrame, rows: DataFrame) -> Version:
-        """Write a version with ``rows`` in place of the stored rows that match ``keys``."""
+    def prepare_replace(
+        self, keys: DataFrame, rows: DataFrame, among: Column | None = None
+    ) -> Version:
+        """Write a version with ``rows`` in place of the stored rows that match ``keys``.
+
+        ``among`` may name a condition that all matches meet, to narrow the search for them.
+        """
+
+        def matches(stored: DataFrame) -> DataFrame:
+            return matching(stored if among is None else stored.filter(among), keys, keys.columns)
+
         return self.prepare(
-            affected=lambda stored: matching(stored, keys, keys.columns),
-            revise=lambda held: matching(held, keys, keys.columns, "anti").unionByName(rows),
+            lambda held: matching(held, keys, keys.columns, "anti").unionByName(rows), matches
         )
 
     def commit(self, version: Version, marks: Mapping[str, Any] | None = None) -> Version:
@@ -167,7 +175,9 @@ class EventTable(ParquetTable):
         """Write a version in which each id's last ``incoming`` row replaces any stored row."""
         ids = materialize(incoming.select("event_id").distinct())
         winners = last_per_key(incoming.select(*order, *EVENT.names), ["event_id"], order)
-        return self.prepare_replace(ids, winners.select(EVENT.names))
+        # Ids tend to rise with time, so their range lets the search skip most of the older data.
+        in_range = F.col("event_id").between(*ids.agg(F.min("event_id"), F.max("event_id")).first())
+        return self.prepare_replace(ids, winners.select(EVENT.names), in_range)
 
     def upsert(
         self, incoming: DataFrame, order: Sequence[str], marks: Mapping[str, Any] | None = None

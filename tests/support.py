@@ -101,7 +101,7 @@ def write_dataset(folder: Path, **tables: Sequence[dict]) -> str:
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process SQL connection with a view for each table of a dataset."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"temp_directory": ""})
     for name in TABLES:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection
