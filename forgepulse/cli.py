@@ -6,7 +6,7 @@ from argparse import Namespace
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.catalog import dataset_queries
 from forgepulse.errors import EmptyStageError
@@ -33,6 +33,13 @@ def _archive(spark: SparkSession, args: Namespace) -> ArchiveFolder:
     return ArchiveFolder(spark, args.archive, args.salvage)
 
 
+def _events(spark: SparkSession, args: Namespace) -> DataFrame:
+    table = EventTable(spark, args.table)
+    if not table.exists():
+        raise EmptyStageError(f"there is no event table at {args.table}")
+    return table.read()
+
+
 def _output(spark: SparkSession, args: Namespace) -> RunOutput:
     output = RunOutput.start(spark, args.output)
     print(output.folder)
@@ -92,13 +99,13 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def analyze(spark: SparkSession, args: Namespace) -> None:
     """Publish reports from the event table."""
-    events = EventTable(spark, args.table).read()
+    events = _events(spark, args)
     publish_reports(events, args.as_of, _output(spark, args), args.reports, args.packages)
 
 
 def charts(spark: SparkSession, args: Namespace) -> None:
     """Publish the numbers behind the charts."""
-    events = EventTable(spark, args.table).read()
+    events = _events(spark, args)
     publish_chart_data(events, args.packages, args.as_of, _output(spark, args))
 
 

@@ -4,13 +4,13 @@ The ``queries`` module of each package offers its jobs in that form, as function
 the folder. The folder is only read: jobs that write get a workspace in scratch space.
 """
 
-from dataclasses import dataclass
 from datetime import date, datetime, time
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse import schema
+from forgepulse.operators.partitioning import across_cores
 from forgepulse.scratch import scratch_folder
 from forgepulse.sources.archive import ArchiveFolder, ArchiveTable, HourSelection
 from forgepulse.sources.outputs import RunOutput
@@ -32,13 +32,17 @@ REPORTING_DATE = date(2024, 4, 30)
 _MAX_PACKAGES = 10_000
 
 
-@dataclass(frozen=True)
 class Dataset:
     """The tables in ``folder``, each stored as ``<name>.parquet``."""
 
-    spark: SparkSession
-    folder: str
-    as_of: date = REPORTING_DATE
+    def __init__(self, spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.as_of = as_of
+        self.load_time = datetime.combine(as_of, time.min)
+        self.workspace = scratch_folder(spark)
+        self.raw_folder = f"{self.workspace}/raw"
+        self.output = RunOutput.start(spark, f"{self.workspace}/output")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
@@ -51,6 +55,11 @@ class Dataset:
     def archive(self) -> ArchiveTable:
         return ArchiveTable(self.table("archive_lines"))
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """All archive lines, laid out for parsing every one of them."""
+        return across_cores(self.archive.lines(), "file_name", "line_no")
+
     @cached_property
     def packages(self) -> list[str]:
         """The hand-kept package list, which the reports take as a parameter."""
@@ -59,22 +68,6 @@ class Dataset:
             raise ValueError(f"compare at most {_MAX_PACKAGES} packages in one run")
         return sorted({row.package_name for row in listed})
 
-    @property
-    def load_time(self) -> datetime:
-        return datetime.combine(self.as_of, time.min)
-
-    @cached_property
-    def workspace(self) -> str:
-        return scratch_folder(self.spark)
-
-    @property
-    def raw_folder(self) -> str:
-        return f"{self.workspace}/raw"
-
-    @cached_property
-    def output(self) -> RunOutput:
-        return RunOutput.start(self.spark, f"{self.workspace}/output")
-
     def new_event_table(self) -> EventTable:
         """An empty event table in the workspace."""
         table = EventTable(self.spark, f"{self.workspace}/events")

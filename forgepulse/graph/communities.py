@@ -19,7 +19,7 @@ from forgepulse.scratch import frees_scratch, materialize
 
 log = logging.getLogger(__name__)
 
-# A community joins a merging pair if it is drawn to it at least this strongly, relative to the pair.
+# A community joins a merging pair if drawn to it with at least this share of the pair's own pull.
 _FOLLOWER_PULL = 0.5
 
 
@@ -36,13 +36,14 @@ def _level(links: DataFrame, all_links: int) -> _Level:
     links = materialize(links.groupBy("a", "b").agg(F.sum("links").alias("links")))
     share = F.col("links") / all_links
     ends = links.select("a", "b", share.alias("repo_share"), F.lit(0.0).alias("account_share"))
+    inside = F.when(F.col("a") == F.col("b"), F.col("repo_share")).otherwise(0)
     sizes = materialize(
         both_ways(ends, ("a", "b"), ("repo_share", "account_share"))
         .groupBy("a")
         .agg(
             F.sum("repo_share").alias("repo_share"),
             F.sum("account_share").alias("account_share"),
-            F.sum(F.when(F.col("a") == F.col("b"), F.col("repo_share")).otherwise(0)).alias("inside"),
+            F.sum(inside).alias("inside"),
         )
     )
     surplus = F.col("inside") - F.col("repo_share") * F.col("account_share")
@@ -80,13 +81,30 @@ def _mergers(level: _Level, all_links: int) -> DataFrame:
     )
 
 
-def _choose_sides(arcs: DataFrame, all_links: int) -> DataFrame:
-    """Give each ``node`` the ``label`` it has most arcs to, beyond what chance would give it."""
-    tallies = materialize(arcs.groupBy("node", "degree", "label").count())
+def _merge_communities(seeds: DataFrame, all_links: int, min_gain: float) -> list[DataFrame]:
+    """The mergers of each level that raises modularity, starting from the ``seeds``' links."""
+    level, moves = _level(seeds, all_links), []
+    while True:
+        move = materialize(_mergers(level, all_links))
+        relabelled = follow_moves(follow_moves(level.links, "a", [move]), "b", [move])
+        merged = _level(relabelled, all_links)
+        gain = merged.modularity - level.modularity
+        if gain > 0:
+            level = merged
+            moves.append(move)
+        if gain <= min_gain:
+            log.info("modularity is %.3f after %d levels of merging", level.modularity, len(moves))
+            return moves
+
+
+def _choose(side: str, labelled_edges: DataFrame, all_links: int) -> DataFrame:
+    """Give each ``repo`` or each ``account`` the ``label`` it has most edges to, beyond chance."""
+    degree = F.col(f"{side}_degree")
+    tallies = materialize(labelled_edges.groupBy(side, degree, "label").count())
     sizes = materialize(tallies.groupBy("label").agg(F.sum("count").alias("size")))
-    surplus = F.col("count") - F.col("degree") * (F.col("size") / all_links)
+    surplus = F.col("count") - degree * (F.col("size") / all_links)
     choice = F.max_by("label", F.struct(surplus, -F.col("label")))
-    return materialize(tallies.join(sizes, "label").groupBy("node").agg(choice.alias("label")))
+    return materialize(tallies.join(sizes, "label").groupBy(side).agg(choice.alias("label")))
 
 
 @frees_scratch
@@ -95,33 +113,19 @@ def repository_communities(events: DataFrame, min_gain: float = 0.005) -> DataFr
 
     ``community_contributors`` counts the distinct accounts of its repositories. ``inside_share``
     is the share of a repository's contributors whose own community is the same. Merging stops
-    once a level raises modularity by less than ``min_gain``.
+    once a level raises modularity by no more than ``min_gain``.
     """
     graph = ActivityGraph.of(events)
     edges, all_links = graph.edges, max(graph.edges.count(), 1)
 
-    def choose(side: str, labelled_edges: DataFrame) -> DataFrame:
-        arcs = labelled_edges.select(side, f"{side}_degree", "label").toDF("node", "degree", "label")
-        return _choose_sides(arcs, all_links).toDF(side, "label")
+    accounts = _choose("account", edges.withColumn("label", F.col("repo")), all_links)
+    seeds = edges.join(accounts, "account").select("repo", "label", F.lit(1))
+    moves = _merge_communities(seeds.toDF("a", "b", "links"), all_links, min_gain)
+    repos = follow_moves(graph.repos.select("node", "node").toDF("repo", "label"), "label", moves)
 
-    seeds = edges.join(choose("account", edges.withColumn("label", F.col("repo"))), "account")
-    level = _level(seeds.select("repo", "label", F.lit(1)).toDF("a", "b", "links"), all_links)
-    moves = []
-    while True:
-        move = materialize(_mergers(level, all_links))
-        merged = _level(follow_moves(follow_moves(level.links, "a", [move]), "b", [move]), all_links)
-        gain = merged.modularity - level.modularity
-        if gain > 0:
-            level = merged
-            moves.append(move)
-        if gain < min_gain:
-            break
-    log.info("modularity is %.3f after %d levels of merging", level.modularity, len(moves))
-
-    repos = graph.repos.select("node", "node").toDF("repo", "label")
-    accounts = choose("account", edges.join(materialize(follow_moves(repos, "label", moves)), "repo"))
-    repos = choose("repo", edges.join(accounts, "account"))
-    accounts = choose("account", edges.join(repos, "repo"))
+    accounts = _choose("account", edges.join(materialize(repos), "repo"), all_links)
+    repos = _choose("repo", edges.join(accounts, "account"), all_links)
+    accounts = _choose("account", edges.join(repos, "repo"), all_links)
     return _describe(graph, repos, accounts.withColumnRenamed("label", "account_label"))
 
 
@@ -132,8 +136,8 @@ def _describe(graph: ActivityGraph, repos: DataFrame, accounts: DataFrame) -> Da
         F.count_distinct("repo").alias("community_repos"),
         F.count_distinct("account").alias("community_contributors"),
     )
-    is_inside = F.col("account_label") == F.col("label")
-    members = placed.groupBy("repo", "label").agg(F.avg(is_inside.cast("int")).alias("inside_share"))
+    is_inside = (F.col("account_label") == F.col("label")).cast("int")
+    members = placed.groupBy("repo", "label").agg(F.avg(is_inside).alias("inside_share"))
     named = materialize(graph.with_names(communities, leader="community"))
     return graph.with_names(members.join(named, "label"), repo="repo_name").select(
         "repo_name", "community", "community_repos", "community_contributors", "inside_share"

@@ -66,7 +66,8 @@ def watchlist_distance(events: DataFrame, watch_list: DataFrame) -> DataFrame:
     """
     spark = events.sparkSession
     graph = ActivityGraph.of(events)
-    arcs = both_ways(graph.links, _ENDS)
+    shared_accounts = graph.edges.filter(F.col("account_degree") > 1)
+    arcs = both_ways(shared_accounts.select("repo", "account").toDF(*_ENDS), _ENDS)
     sources = graph.repos.join(watch_list.select(F.col("repo_name").alias("name")), "name", "semi")
 
     levels = scratch_folder(spark)

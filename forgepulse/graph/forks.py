@@ -29,7 +29,7 @@ def fork_lineage(events: DataFrame) -> DataFrame:
     any chain is unfinished a pass finishes at least one fork, so one that doesn't ends the search.
     """
     parents = materialize(fork_parents(events))
-    are_forks = parents.select(F.col("fork_name").alias("parent_name"), F.lit(True).alias("is_fork"))
+    are_forks = parents.select("fork_name", F.lit(True)).toDF("parent_name", "is_fork")
     state = materialize(
         parents.join(are_forks, "parent_name", "left").select(
             *parents.columns,

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.graph.activity import ActivityGraph, both_ways
-from forgepulse.operators.partitioning import spread
+from forgepulse.operators.partitioning import partitions_for
 from forgepulse.scratch import frees_scratch, materialize
 
 _ITERATIONS_PER_SAVE = 5
@@ -34,7 +34,8 @@ def influence(
         F.col("account").alias("target"),
         shards("account_degree").alias("target_shards"),
     )
-    arcs = spread(arcs, "node", "shard").persist()
+    partitions = partitions_for(events.sparkSession, 2 * graph.edges.count())
+    arcs = arcs.repartition(partitions, "node", "shard").persist()
 
     scores = graph.nodes.select(
         "node", shards("degree").alias("shards"), F.lit(even_share).alias("score")

@@ -1 +1 @@
-"""Models learned from the event table, each judged on data that it was not trained on."""
+"""Models learned from the event table, each tested on data that it was not trained on."""

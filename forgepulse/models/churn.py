@@ -5,12 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.events import (
-    TYPE_COUNTERS,
-    created_between,
-    event_date,
-    is_named,
-)
+from forgepulse.functions.events import TYPE_COUNTERS, created_between, event_date, is_named
 from forgepulse.functions.measures import type_counters
 from forgepulse.models.linear import LinearModel, fit_classifier, ranking_quality
 from forgepulse.scratch import materialize, scratch_scope

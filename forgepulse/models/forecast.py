@@ -15,7 +15,7 @@ LAGS = 8
 TRAINING_WEEKS = 6
 
 # Where training starts, and what is used if there is nothing to train on.
-_FIRST_GUESS = LinearModel({"last": 0.0, "mean_4": 0.0, "mean": 0.2, "median_3": 0.2, "median": 0.6})
+_FIRST_GUESS = LinearModel({"last": 0, "mean_4": 0, "mean": 0.2, "median_3": 0.2, "median": 0.6})
 
 
 def _weekly_counts(events: DataFrame, week: date) -> DataFrame:

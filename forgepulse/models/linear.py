@@ -1,4 +1,4 @@
-"""Linear models: fitted with MLlib, then kept as plain coefficients that score as one expression."""
+"""Linear models: fitted with MLlib, then kept as coefficients that score as one expression."""
 
 from __future__ import annotations
 
@@ -48,8 +48,11 @@ def _fit(
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     fitted = estimator.fit(assembler.transform(examples))
     weights = [round(float(weight), _DECIMALS) for weight in fitted.coefficients.toArray()]
-    is_logistic = isinstance(estimator, LogisticRegression)
-    return LinearModel(dict(zip(features, weights)), round(fitted.intercept, _DECIMALS), is_logistic)
+    return LinearModel(
+        weights=dict(zip(features, weights)),
+        intercept=round(fitted.intercept, _DECIMALS),
+        is_logistic=isinstance(estimator, LogisticRegression),
+    )
 
 
 def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:

@@ -23,6 +23,7 @@ from forgepulse.sources.outputs import RunOutput
 HOMES = 5
 NEIGHBOURS = 30
 _POPULARITY_WEIGHT = 0.1
+_DECIMALS = 10
 
 _PAIR = ["account", "repo"]
 _NAMES = {"account": "actor_login", "repo": "repo_name"}
@@ -42,7 +43,7 @@ def _affinities(graph: ActivityGraph) -> DataFrame:
         graph.edges.join(homes, "account")
         .filter(F.col("home") != F.col("repo"))
         .groupBy("home", "repo", "repo_degree")
-        .agg(F.sum(vote).alias("votes"))
+        .agg(F.round(F.sum(vote), _DECIMALS).alias("votes"))
     )
     # The added 1 makes a home that has cast few votes count for less.
     strength = F.col("votes") / (F.sum("votes").over(Window.partitionBy("home")) + 1)
@@ -81,12 +82,14 @@ def recommend(events: DataFrame, top_n: int = 10) -> tuple[DataFrame, DataFrame]
         events.sparkSession, [lambda: _affinities(graph), lambda: _popular_and_new(graph, top_n)]
     )
     popularity = F.col("repo_degree") / total_of(graph.repos, "degree")
+    # Rounding keeps the order of summation from deciding between equal scores.
+    score = F.round(F.col("affinity") + _POPULARITY_WEIGHT * popularity, _DECIMALS)
     scored = (
         affinities.unionByName(popular.withColumn("affinity", F.lit(0.0)))
         .groupBy(_PAIR)
         .agg(F.sum("affinity").alias("affinity"), F.max("repo_degree").alias("repo_degree"))
         .join(graph.edges, _PAIR, "anti")
-        .select(*_PAIR, F.round(F.col("affinity") + _POPULARITY_WEIGHT * popularity, 12).alias("score"))
+        .select(*_PAIR, score.alias("score"))
     )
     best = top_per_group(scored, ["account"], [F.desc("score"), "repo"], top_n, "position")
     return (
@@ -100,7 +103,8 @@ def _hit_counts(events: DataFrame, cutoff: date, **offers: DataFrame) -> dict[st
     pair = list(_NAMES.values())
 
     def visits(start: date | None, end: date | None) -> DataFrame:
-        return events.filter(is_contribution() & created_between(start, end)).select(pair).distinct()
+        counted = events.filter(is_contribution() & created_between(start, end))
+        return counted.select(pair).distinct()
 
     earlier = visits(None, cutoff)
     moves = materialize(

@@ -84,7 +84,7 @@ def _outcome(event: JsonValue) -> Column:
 
 
 def screen(lines: DataFrame, processed_at: datetime | None = None) -> DataFrame:
-    """Judge and flatten every line in one pass.
+    """Check and flatten every line in one pass.
 
     ``outcome`` is ``kept`` or the first reason for rejecting the line. ``line`` gives way to the
     columns of the event table, of which only ``raw_event`` means anything for a rejected line.

@@ -1,8 +1,25 @@
-"""Partitioning for steps whose cost adaptive execution can't read from their input size."""
+"""Partitioning for the steps that adaptive execution can't size by itself."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, rows: int, rows_per_partition: int = 50_000) -> int:
+    """The session's number of shuffle partitions, or fewer if ``rows`` wouldn't fill them."""
+    return max(1, min(_shuffle_partitions(spark), math.ceil(rows / rows_per_partition)))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all shuffle partitions, however few bytes they are."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Hash rows over all shuffle partitions, ahead of work far beyond their size in bytes."""
+    return rows.repartition(_shuffle_partitions(rows.sparkSession), *keys)
+
+
+def across_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal out a scan whose few splits would leave most cores idle. A large one isn't moved."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else scan

@@ -17,23 +17,23 @@ PREVIEW_CAPS = (FileCap("lines", 10), FileCap("records", 10))
 
 def parse_json_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line as canonical JSON, with an empty object standing in for a broken one."""
-    return parse_or_default(Dataset(spark, data_dir).archive.lines(), "{}").drop("line")
+    return parse_or_default(Dataset(spark, data_dir).lines, "{}").drop("line")
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each line is JSON and a valid event, and if not, its first problem."""
-    return validate(Dataset(spark, data_dir).archive.lines()).drop("line")
+    return validate(Dataset(spark, data_dir).lines).drop("line")
 
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable line flattened to the columns of the event table."""
     data = Dataset(spark, data_dir)
-    return normalize(data.archive.lines(), data.load_time)
+    return normalize(data.lines, data.load_time)
 
 
 def dedup_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first line of every distinct valid event, with its number of copies."""
-    lines = Dataset(spark, data_dir).archive.lines()
+    lines = Dataset(spark, data_dir).lines
     carried = [
         file_hour(F.col("file_name")).alias("file_hour"),
         "file_name",

@@ -51,7 +51,7 @@ def _head_ends(lines: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _judged_heads(lines: DataFrame, ends: DataFrame) -> DataFrame:
+def _parsed_heads(lines: DataFrame, ends: DataFrame) -> DataFrame:
     """The lines up to each file's ``head_end``. The highest end lets the scan skip the rest."""
     heads = (
         lines.filter(F.col("line_no") <= ends.agg(F.max("head_end")).scalar())
@@ -69,7 +69,7 @@ def file_starts(lines: DataFrame, cap: FileCap) -> DataFrame:
     """
     by_records = cap.mode == "records"
     ends = _head_ends(lines, 2 * cap.size if by_records else cap.size)
-    starts = _judged_heads(lines, ends)
+    starts = _parsed_heads(lines, ends)
     if by_records and not ends.filter("has_more").isEmpty():
         starts = materialize(starts)
         found = starts.groupBy("file_name").agg(F.count_if("is_record").alias("found"))
@@ -77,7 +77,7 @@ def file_starts(lines: DataFrame, cap: FileCap) -> DataFrame:
         if not short.isEmpty():
             later = lines.join(materialize(short), "file_name")
             rest = well_formed(later.filter("line_no > head_end").select(lines.columns))
-            starts = starts.unionByName(_judged_heads(rest, _head_ends(rest, cap.size)))
+            starts = starts.unionByName(_parsed_heads(rest, _head_ends(rest, cap.size)))
     in_order = Window.partitionBy("file_name").orderBy("line_no")
     return starts.withColumns(
         {

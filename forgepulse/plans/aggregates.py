@@ -1,60 +1,26 @@
 """Stored aggregates that follow a table of events without being recomputed in full.
 
-Each remembers which version of its source it reflects. A refresh reads only the files in which
+Each remembers which version of its source it reflects. A refresh starts from the files in which
 the source differs since then, and does nothing if run again.
 """
 
-from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.events import (
-    MIN_EVENTS,
-    TYPE_COUNTERS,
-    event_date,
-    is_recent,
-    is_type,
-)
+from forgepulse.functions.events import MIN_EVENTS, TYPE_COUNTERS, event_date, is_recent, is_type
 from forgepulse.functions.times import month_label
+from forgepulse.operators.joins import matching
 from forgepulse.reports.calendar import daily_figures
 from forgepulse.schema import DATE, LONG, TEXT, struct_of
 from forgepulse.scratch import materialize, scratch_scope
-from forgepulse.sources.tables import ParquetTable, Version, matching
+from forgepulse.sources.tables import SOURCE_VERSION, CounterTable, ParquetTable
 
 DAILY_GROUP = ("date", "event_type")
 DAILY_FIGURES = ("event_count", "unique_repos", "unique_actors")
 
 
-class CounterTable(ParquetTable):
-    """A table whose columns beyond ``keys`` are running totals."""
-
-    def add(self, deltas: DataFrame, keys: Sequence[str], marks: Mapping[str, int]) -> Version:
-        """Add to the totals of the given keys. A row whose totals all reach 0 disappears."""
-        counters = [name for name in self.schema.names if name not in keys]
-
-        def net(rows: DataFrame) -> DataFrame:
-            totals = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counters))
-            return totals.filter(sum(F.abs(name) for name in counters) > 0)
-
-        with scratch_scope(self.spark):
-            changes = materialize(net(deltas))
-            version = self.prepare(
-                affected=lambda stored: matching(stored, changes, keys),
-                revise=lambda held: net(held.unionByName(changes)),
-            )
-        return self.commit(version, marks)
-
-
-def unseen_changes(follower: ParquetTable, source: ParquetTable) -> tuple[DataFrame, dict] | None:
-    """The source's signed changes that ``follower`` lacks, and the mark to commit with them."""
-    seen, current = follower.version().marks.get("source_version", 0), source.version()
-    if seen == current.number:
-        return None
-    return source.changes(source.version(seen), current), {"source_version": current.number}
-
-
 class DailyAggregates:
     """Events, repositories and actors per date and event type, as a stored table."""
 
@@ -68,34 +34,41 @@ class DailyAggregates:
 
     def refresh(self) -> None:
         """Recount the groups that gained or lost events; distinct counts can't be adjusted."""
-        unseen = unseen_changes(self.table, self.events)
+        unseen = self.table.changes_to_follow(self.events)
         if unseen is None:
             return
-        changes, mark = unseen
-        events = self.events.read(self.events.version(mark["source_version"]))
+        changes, marks = unseen
+        events = self.events.read(self.events.version(marks[SOURCE_VERSION]))
         if not self.table.version().files:
-            self.table.append(daily_figures(events), mark)
+            self.table.append(daily_figures(events), marks)
             return
         with scratch_scope(self.events.spark):
-            stale = materialize(
-                changes.groupBy(event_date().alias("date"), "event_type", "repo_name", "actor_login")
-                .agg(F.sum("sign").alias("net"))
-                .filter(F.col("net") != 0)
-                .select(*DAILY_GROUP)
-                .distinct()
-            )
-            months = [row[0] for row in stale.select(month_label(F.col("date"))).distinct().collect()]
-            dated = events.filter(F.col("month").isin(months)).withColumn("date", event_date())
-            recounted = daily_figures(matching(dated, stale, DAILY_GROUP))
-            self.table.commit(self.table.prepare_replace(stale, recounted), mark)
+            stale = materialize(_changed_groups(changes))
+            months = stale.select(month_label(F.col("date"))).distinct().collect()
+            in_months = events.filter(F.col("month").isin([month for (month,) in months]))
+            in_groups = matching(in_months.withColumn("date", event_date()), stale, DAILY_GROUP)
+            self.table.commit(self.table.prepare_replace(stale, daily_figures(in_groups)), marks)
+
+
+def _changed_groups(changes: DataFrame) -> DataFrame:
+    """The daily groups in which signed changes don't cancel out."""
+    return (
+        changes.withColumn("date", event_date())
+        .groupBy(*DAILY_GROUP, "repo_name", "actor_login")
+        .agg(F.sum("sign").alias("net"))
+        .filter(F.col("net") != 0)
+        .select(*DAILY_GROUP)
+        .distinct()
+    )
 
 
 def changed_aggregates(before: DataFrame, after: DataFrame) -> DataFrame:
     """The daily groups that were ``inserted``, ``updated`` or ``removed`` between two states."""
-    is_after = F.col("is_after")
 
-    def figures(side: Column) -> Column:
-        return F.struct(*(F.sum(F.when(side, F.col(n)).otherwise(0)).alias(n) for n in DAILY_FIGURES))
+    def figures(state: str) -> Column:
+        is_state = F.col("state") == state
+        sums = [F.sum(F.when(is_state, F.col(n)).otherwise(0)).alias(n) for n in DAILY_FIGURES]
+        return F.struct(*sums).alias(state)
 
     change = (
         F.when(F.col("old.event_count") == 0, "inserted")
@@ -103,10 +76,10 @@ def changed_aggregates(before: DataFrame, after: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return (
-        before.withColumn("is_after", F.lit(False))
-        .unionByName(after.withColumn("is_after", F.lit(True)))
+        before.withColumn("state", F.lit("old"))
+        .unionByName(after.withColumn("state", F.lit("new")))
         .groupBy(*DAILY_GROUP)
-        .agg(figures(~is_after).alias("old"), figures(is_after).alias("new"))
+        .agg(figures("old"), figures("new"))
         .filter(F.col("old") != F.col("new"))
         .select(
             *DAILY_GROUP,
@@ -132,18 +105,19 @@ class HealthCounters:
             **{name: is_type(kind) for name, kind in TYPE_COUNTERS.items()},
             "recent_activity": is_recent(as_of),
         }
-        counters = dict.fromkeys(self._counted, LONG)
         # What is recent depends on the date, so each date has counters of its own.
         folder = f"{path}/as_of_{as_of:%Y%m%d}"
         self._per_account = CounterTable(
             events.spark,
             f"{folder}/per_account",
-            struct_of(repo_name=TEXT, actor_login=TEXT, **counters),
+            keys=struct_of(repo_name=TEXT, actor_login=TEXT),
+            counters=list(self._counted),
         )
         self._per_repo = CounterTable(
             events.spark,
             f"{folder}/per_repository",
-            struct_of(repo_name=TEXT, unique_contributors=LONG, **counters),
+            keys=struct_of(repo_name=TEXT),
+            counters=["unique_contributors", *self._counted],
         )
 
     def read(self, min_events: int = MIN_EVENTS) -> DataFrame:
@@ -153,14 +127,12 @@ class HealthCounters:
 
     def refresh(self) -> None:
         sign = F.col("sign")
-        if unseen := unseen_changes(self._per_account, self.events):
-            changes, mark = unseen
-            keys = ["repo_name", "actor_login"]
-            deltas = [(sign * counts.cast("long")).alias(n) for n, counts in self._counted.items()]
-            self._per_account.add(changes.select(*keys, *deltas), keys, mark)
-        if unseen := unseen_changes(self._per_repo, self._per_account):
-            changes, mark = unseen
-            accounts = F.when(F.col("actor_login").isNotNull(), sign).otherwise(0)
-            deltas = [(sign * F.col(name)).alias(name) for name in self._counted]
-            rows = changes.select("repo_name", accounts.alias("unique_contributors"), *deltas)
-            self._per_repo.add(rows, ["repo_name"], mark)
+        if unseen := self._per_account.changes_to_follow(self.events):
+            changes, marks = unseen
+            deltas = {name: sign * counts.cast("long") for name, counts in self._counted.items()}
+            self._per_account.add(changes.withColumns(deltas), marks)
+        if unseen := self._per_repo.changes_to_follow(self._per_account):
+            changes, marks = unseen
+            deltas = {name: sign * F.col(name) for name in self._counted}
+            deltas["unique_contributors"] = sign * F.col("actor_login").isNotNull().cast("long")
+            self._per_repo.add(changes.withColumns(deltas), marks)

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,9 +19,10 @@ from forgepulse.reports.calendar import register_views
 from forgepulse.reports.overview import quality_profile, quality_type_counts
 from forgepulse.schema import INT, LONG, STAGING_ORDER, struct_of
 from forgepulse.scratch import materialize, scratch_scope
+from forgepulse.session import side_by_side
 from forgepulse.sources.outputs import RunOutput
-from forgepulse.sources.records import snapshot_records
-from forgepulse.sources.tables import EventTable
+from forgepulse.sources.records import PROVENANCE, snapshot_records
+from forgepulse.sources.tables import EventTable, Version
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +50,9 @@ class LoadResult:
             raise EmptyStageError(f"no record is usable: {dict(self.outcomes)}")
 
 
-def split_lines(lines: DataFrame, output: RunOutput, processed_at: datetime | None = None) -> DataFrame:
+def split_lines(
+    lines: DataFrame, output: RunOutput, processed_at: datetime | None = None
+) -> DataFrame:
     """Deliver lines as ``kept`` events or to ``quarantine``, and return all with their outcome."""
     screened = materialize(screen(lines, processed_at))
     output.write_all({"kept": kept_events(screened), "quarantine": rejected_lines(screened)})
@@ -71,14 +75,21 @@ def load_records(
     with scratch_scope(table.spark):
         screened = materialize(screen(records, processed_at))
         usable = kept_events(screened)
-        origins = usable.select("event_id", "repo_name", "source", "origin", "origin_position", "arrival")
+        origins = usable.select("event_id", "repo_name", *PROVENANCE, "arrival")
         accounts = {
             "outcomes": screened.groupBy("outcome").agg(F.count("*").alias("records")),
-            "quarantine": rejected_lines(screened).drop("arrival"),
+            "quarantine": rejected_lines(screened).select(*PROVENANCE, "reason", "line"),
             "lineage": last_per_key(origins, ["event_id"], ["arrival"]).drop("arrival"),
         }
-        result = LoadResult(dict(output.write_all(accounts)["outcomes"].collect()))
-        table.upsert(usable, ["arrival"], marks)
+
+        def prepare() -> Version | None:
+            return None if usable.isEmpty() else table.prepare_upsert(usable, ["arrival"])
+
+        # The commit comes last, so the table never holds a load that isn't accounted for.
+        written, version = side_by_side(table.spark, [partial(output.write_all, accounts), prepare])
+        if version:
+            table.commit(version, marks)
+    result = LoadResult(dict(written["outcomes"].collect()))
     log.info("loaded %d records into %s and skipped %d", result.kept, table.path, result.skipped)
     return result
 
@@ -87,9 +98,11 @@ def check_table(table: EventTable, output: RunOutput) -> None:
     """Follow a load: point the session's views at the new state and publish the quality checks."""
     events = table.read()
     register_views(events)
-    output.write_all(
-        {"quality_profile": quality_profile(events), "quality_type_counts": quality_type_counts(events)}
-    )
+    checks = {
+        "quality_profile": quality_profile(events),
+        "quality_type_counts": quality_type_counts(events),
+    }
+    output.write_all(checks)
 
 
 def process(
@@ -127,8 +140,7 @@ def backlog_steps(staged: DataFrame, table: EventTable) -> Iterator[tuple[int, s
     )
     table_rows = table.read().count()
     for load_no, received, distinct_ids in sorted(pending.collect()):
-        with scratch_scope(table.spark):
-            version = table.prepare_upsert(staged.filter(F.col("load_no") == load_no), STAGING_ORDER)
+        version = table.prepare_upsert(staged.filter(F.col("load_no") == load_no), STAGING_ORDER)
         inserted = table.read(version).count() - table_rows
         table_rows += inserted
         figures = (received, inserted, distinct_ids - inserted, received - distinct_ids, table_rows)

@@ -11,6 +11,7 @@ from forgepulse.plans import analysis, charts, collection, loading, runs
 from forgepulse.plans.aggregates import DailyAggregates, changed_aggregates
 from forgepulse.reports.audits import outcome_counts
 from forgepulse.schema import STAGING_ORDER
+from forgepulse.session import side_by_side
 from forgepulse.sources.archive import HOUR_PRESETS
 from forgepulse.sources.records import archive_records
 from forgepulse.sources.snapshots import read_array_files, write_array_files
@@ -91,15 +92,14 @@ def raw_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the archive into kept events and quarantined lines, and account for every line."""
     data = Dataset(spark, data_dir)
-    return outcome_counts(loading.split_lines(data.archive.lines(), data.output, data.load_time))
+    return outcome_counts(loading.split_lines(data.lines, data.output, data.load_time))
 
 
 def load_archive_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table, less its payloads, after processing every archive file."""
     data = Dataset(spark, data_dir)
-    table = data.copy_event_table()
-    records = archive_records(data.land_archive().lines())
-    loading.process(records, table, data.output, data.load_time)
+    archive, table = side_by_side(spark, [data.land_archive, data.copy_event_table])
+    loading.process(archive_records(archive.lines()), table, data.output, data.load_time)
     return table.read().drop("payload")
 
 
@@ -171,7 +171,7 @@ def chart_data_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline findings of a full run, from gzipped archive files to published reports."""
     data = Dataset(spark, data_dir)
-    archive, table = data.land_archive(), data.copy_event_table()
+    archive, table = side_by_side(spark, [data.land_archive, data.copy_event_table])
     reports = runs.full_run(archive, table, data.output, data.as_of, data.load_time)
     return reports["insights"].select(
         "total_events",
@@ -192,8 +192,8 @@ def scheduled_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed package after a daily run, with the events that the run loaded for it."""
     data = Dataset(spark, data_dir)
     archive, table = data.land_archive(HOUR_PRESETS["single"]), data.copy_event_table()
-    packages = runs.daily_run(archive, table, data.output, data.as_of, data.packages, data.load_time)
-    return packages.select(
+    listed = runs.daily_run(archive, table, data.output, data.as_of, data.packages, data.load_time)
+    return listed.select(
         "package_name",
         "total_events",
         "loaded_events",

@@ -52,7 +52,8 @@ def daily_run(
     load = output.section("load")
     collection = collect_single_hour(archive, as_of, output.path("raw"), target=None)
     process(collection.records, table, load, processed_at)
-    reports = publish_reports(table.read(), as_of, output.section("reports"), DAILY_REPORTS, packages)
+    events = table.read()
+    reports = publish_reports(events, as_of, output.section("reports"), DAILY_REPORTS, packages)
     loaded = (
         by_package(load.read("lineage"), packages)
         .groupBy("package_name")

@@ -18,6 +18,7 @@ scale AS (
     SELECT day_of_week AS busiest_day, count(*) AS n
     FROM events GROUP BY 1 ORDER BY 2 DESC, min(isodow(created_at)) LIMIT 1
 )
-SELECT * EXCLUDE (n), ((20000 * n + total_events) // (2 * total_events)) / 100 AS busiest_day_percentage
+SELECT * EXCLUDE (n),
+       ((20000 * n + total_events) // (2 * total_events)) / 100 AS busiest_day_percentage
 FROM scale POSITIONAL JOIN top_type POSITIONAL JOIN top_repo
 POSITIONAL JOIN top_hour POSITIONAL JOIN top_day

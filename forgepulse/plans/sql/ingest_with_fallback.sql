@@ -2,7 +2,8 @@
 WITH runs(as_of) AS (
     VALUES (DATE '2024-04-30'), (DATE '2024-05-07')
 ), dated AS (
-    SELECT *, as_of - origin_time::DATE AS back, hour(origin_time) AS hour FROM runs, screened_records
+    SELECT *, as_of - origin_time::DATE AS back, hour(origin_time) AS hour
+    FROM runs, screened_records
 ), fast AS (
     SELECT as_of, 'fast' AS method, event_id FROM dated
     WHERE source = 'archive' AND j IS NOT NULL

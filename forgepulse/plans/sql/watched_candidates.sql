@@ -1,7 +1,9 @@
 -- The records that the standard collector visits on 2024-04-30, numbered by their turn.
 -- uses: screened_records, selected_hours
 WITH listed AS (
-    SELECT repo_name AS requested_repo, min(list_position) AS priority FROM watched_repos GROUP BY ALL
+    SELECT repo_name AS requested_repo, min(list_position) AS priority
+    FROM watched_repos
+    GROUP BY ALL
 ), visited AS (
     SELECT r.*, priority, try_cast(origin AS BIGINT) AS request_id
     FROM screened_records r JOIN listed USING (requested_repo)

@@ -125,9 +125,9 @@ def conflicting_versions(lines: DataFrame) -> DataFrame:
         )
         .drop("digest")
     )
-    respelled_ids = texts.groupBy("event_id").count().filter(F.col("count") > 1)
+    varying_ids = texts.groupBy("event_id").count().filter(F.col("count") > 1)
     contested = materialize(
-        texts.join(respelled_ids, "event_id", "semi").select("*", "first.file_name", "first.line_no")
+        texts.join(varying_ids, "event_id", "semi").select("*", "first.file_name", "first.line_no")
     )
     first, last = F.min("first"), F.max("last")
     return (

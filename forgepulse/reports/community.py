@@ -112,6 +112,6 @@ def contributor_concentration(events: DataFrame, min_events: int = MIN_EVENTS) -
         .agg(
             (F.max(each) / total).alias("top_share"),
             F.sum(in_core).alias("core_contributors"),
-            (F.sum(inequality).cast("double") / (contributors * total.cast("double"))).alias("gini"),
+            (F.sum(inequality).cast("double") / contributors / total).alias("gini"),
         )
     )

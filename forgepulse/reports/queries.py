@@ -205,19 +205,19 @@ def repository_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which archive hours are missing, and how late the events in the others are."""
-    return audits.archive_coverage(Dataset(spark, data_dir).archive.lines())
+    return audits.archive_coverage(Dataset(spark, data_dir).lines)
 
 
 def conflicting_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids that the archive delivers with different content."""
-    return audits.conflicting_versions(Dataset(spark, data_dir).archive.lines())
+    return audits.conflicting_versions(Dataset(spark, data_dir).lines)
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the API and the archive each delivered for the watched repositories."""
     data = Dataset(spark, data_dir)
     pages, watch_list = data.table("api_pages"), data.table("watched_repos")
-    return audits.source_reconciliation(pages, data.archive.lines(), watch_list, data.events)
+    return audits.source_reconciliation(pages, data.lines, watch_list, data.events)
 
 
 def approx_repository_reach(spark: SparkSession, data_dir: str) -> DataFrame:

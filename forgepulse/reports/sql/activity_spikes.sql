@@ -4,7 +4,7 @@ WITH days AS (
     FROM stored_events
     WHERE repo_name <> ''
     GROUP BY ALL
-), judged AS (
+), compared AS (
     SELECT d.*, coalesce(sum(b.event_count), 0) AS total,
            coalesce(sum(b.event_count * b.event_count), 0) AS squares
     FROM days d
@@ -14,5 +14,5 @@ WITH days AS (
 )
 SELECT repo_name, date, event_count, star_events, total / 30 AS baseline_mean,
        sqrt(30 * squares - total * total) / 30 AS baseline_stddev
-FROM judged
+FROM compared
 WHERE 30 * event_count - total > 3 * sqrt(30 * squares - total * total)

@@ -9,6 +9,7 @@ WITH ids AS (
 )
 SELECT event_id, versions, deliveries, seen[1].file AS first_file, seen[-1].file AS last_file,
        seen[1].type IS DISTINCT FROM seen[-1].type AS type_changed,
-       seen[1].repo <> seen[-1].repo AS repo_changed, seen[1].month <> seen[-1].month AS month_changed
+       seen[1].repo <> seen[-1].repo AS repo_changed,
+       seen[1].month <> seen[-1].month AS month_changed
 FROM ids
 WHERE versions > 1

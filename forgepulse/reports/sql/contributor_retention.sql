@@ -6,7 +6,8 @@ WITH cohorts AS (
     GROUP BY actor_login
 )
 SELECT cohort_month, month AS active_month,
-       date_diff('month', (cohort_month || '-01')::DATE, (month || '-01')::DATE)::INT AS months_since,
+       date_diff('month', (cohort_month || '-01')::DATE, (month || '-01')::DATE)::INT
+           AS months_since,
        cohort_size, count(DISTINCT actor_login) AS active_contributors,
        ((20000 * active_contributors + cohort_size) // (2 * cohort_size)) / 100
            AS retention_percentage

@@ -1,6 +1,7 @@
 -- uses: package_events
 WITH communities AS (
-    SELECT package_name, coalesce(list(DISTINCT actor_login) FILTER (actor_login <> ''), []) AS logins
+    SELECT package_name,
+           coalesce(list(DISTINCT actor_login) FILTER (actor_login <> ''), []) AS logins
     FROM package_events
     GROUP BY ALL
 )

@@ -2,7 +2,8 @@ WITH identified AS (
     SELECT event_id, repo_name, created_at,
            CASE WHEN json_type(j, '$.repo.id') IN ('BIGINT', 'UBIGINT')
                 THEN try_cast(j ->> '$.repo.id' AS BIGINT) END AS repo_id
-    FROM (SELECT *, (CASE WHEN json_valid(raw_event) THEN raw_event END)::JSON AS j FROM stored_events)
+    FROM (SELECT *, (CASE WHEN json_valid(raw_event) THEN raw_event END)::JSON AS j
+          FROM stored_events)
     WHERE repo_name <> ''
 ), marked AS (
     SELECT *, repo_name IS DISTINCT FROM lag(repo_name) OVER (

@@ -12,11 +12,12 @@ Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
 
-# Results are the same without these; they decide how well the jobs cope with hot keys.
+# Results are the same without these. They help with hot keys and with jobs of many small steps.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -78,8 +78,7 @@ def read_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "created_at": "created_at",
     }
     fields = [F.col(f"event.{path}").alias(name) for name, path in columns.items()]
-    lines = Dataset(spark, data_dir).archive.lines()
-    return with_typed_event(lines).select("file_name", "line_no", *fields)
+    return with_typed_event(Dataset(spark, data_dir).lines).select("file_name", "line_no", *fields)
 
 
 def event_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ HTTP_OK = 200
 # Sources in the order in which they are collected.
 SOURCES = ("snapshot", "api", "archive")
 
+PROVENANCE = ("source", "origin", "origin_position")
 ARRIVAL = struct_of(source=INT, priority=LONG, time=TIME, serial=LONG, origin=TEXT, place=LONG)
 RECORD = struct_of(
     position=LONG, source=TEXT, origin=TEXT, origin_position=LONG, arrival=ARRIVAL, line=TEXT

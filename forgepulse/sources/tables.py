@@ -6,10 +6,10 @@ files. Readers see the old state or the new one, and existing files are never al
 A table has one writer at a time.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
-from operator import and_
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -21,12 +21,15 @@ from pyspark.sql.types import StructType
 from forgepulse.errors import CommitConflictError
 from forgepulse.files import Files
 from forgepulse.operators.dedup import last_per_key
+from forgepulse.operators.joins import matching, not_matching
 from forgepulse.operators.literals import literal_rows
-from forgepulse.schema import EVENT
-from forgepulse.scratch import materialize
+from forgepulse.schema import EVENT, LONG, struct_of
+from forgepulse.scratch import materialize, scratch_scope
 
 Transform = Callable[[DataFrame], DataFrame]
 
+SOURCE_VERSION = "source_version"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -41,13 +44,6 @@ class Version:
     marks: Mapping[str, Any] = field(default_factory=dict)
 
 
-def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
-    """The ``rows`` whose keys occur in ``other``, or with ``anti`` the rest. Null equals null."""
-    wanted = other.select([F.col(key).alias(f"_wanted_{key}") for key in keys])
-    same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys))
-    return rows.join(wanted, same_key, how)
-
-
 class ParquetTable:
     """A table with a fixed schema, optionally partitioned by one column and sorted by others."""
 
@@ -66,20 +62,18 @@ class ParquetTable:
         self._sorting = [*self._partitioning, *sort_by]
         self._files = Files(spark)
 
+    def exists(self) -> bool:
+        return self._files.exists(f"{self.path}/versions")
+
     def create(self) -> None:
         """Create the table if it is absent. An existing table keeps its rows."""
-        if not self._files.exists(self._version_path(0)):
-            self.commit(Version(), {"schema": self.schema.simpleString()})
+        self._files.make_folder(f"{self.path}/versions")
 
     def version(self, number: int | None = None) -> Version:
         """A committed version, by default the latest. Version 0 is the empty table."""
-        names = self._files.names_in(f"{self.path}/versions")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         if number is None:
-            number = max(numbers, default=0)
-        if number == 0 and 0 not in numbers:
-            return Version()
-        return Version(**self._files.read_json(self._version_path(number)))
+            number = self._latest_number()
+        return Version(**self._files.read_json(self._version_path(number))) if number else Version()
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later commits don't change them."""
@@ -95,6 +89,16 @@ class ParquetTable:
         retired = self.read(Version(files=sorted(old - new))).withColumn("sign", F.lit(-1))
         return written.unionByName(retired)
 
+    def changes_to_follow(self, source: ParquetTable) -> tuple[DataFrame, dict[str, int]] | None:
+        """For a table derived from ``source``: the changes it lacks, and the marks to commit.
+
+        None if it already reflects the latest version of ``source``.
+        """
+        seen, latest = self.version().marks.get(SOURCE_VERSION, 0), source.version()
+        if seen == latest.number:
+            return None
+        return source.changes(source.version(seen), latest), {SOURCE_VERSION: latest.number}
+
     def prepare(self, revise: Transform, affected: Transform | None = None) -> Version:
         """Write the next version without publishing it.
 
@@ -123,7 +127,7 @@ class ParquetTable:
             return matching(stored if among is None else stored.filter(among), keys, keys.columns)
 
         return self.prepare(
-            lambda held: matching(held, keys, keys.columns, "anti").unionByName(rows), matches
+            lambda held: not_matching(held, keys, keys.columns).unionByName(rows), matches
         )
 
     def commit(self, version: Version, marks: Mapping[str, Any] | None = None) -> Version:
@@ -143,6 +147,23 @@ class ParquetTable:
         """Rewrite the many small files that frequent loads leave into a few large ones."""
         return self.commit(self.prepare(lambda held: held, affected))
 
+    def retired_files(self, keep_versions: int = 1) -> list[str]:
+        """The files that only older versions use, for a retention policy to expire."""
+        oldest_kept = max(self._latest_number() - keep_versions + 1, 0)
+        used_before = {name for number in range(oldest_kept) for name in self.version(number).files}
+        retired = used_before - set(self.version(oldest_kept).files)
+        return [f"{self.path}/data/{name}" for name in sorted(retired)]
+
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last of any number."""
+        number, stride = 0, 1
+        while stride:
+            if self._files.exists(self._version_path(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return number
+
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
@@ -165,6 +186,32 @@ class ParquetTable:
         return [self._relative(uri) for uri in self._scan([folder]).inputFiles()]
 
 
+class CounterTable(ParquetTable):
+    """A table of running totals, with one row per combination of ``keys``."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: StructType, counters: Sequence[str]
+    ) -> None:
+        totals = struct_of(**dict.fromkeys(counters, LONG))
+        super().__init__(spark, path, StructType([*keys, *totals]))
+        self.keys = keys.names
+        self.counters = counters
+
+    def add(self, deltas: DataFrame, marks: Mapping[str, Any]) -> Version:
+        """Add to the totals. A row whose totals all reach 0 disappears."""
+        with scratch_scope(self.spark):
+            changes = materialize(self._net(deltas))
+            version = self.prepare(
+                affected=lambda stored: matching(stored, changes, self.keys),
+                revise=lambda held: self._net(held.unionByName(changes)),
+            )
+        return self.commit(version, marks)
+
+    def _net(self, rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy(self.keys).agg(*(F.sum(name).alias(name) for name in self.counters))
+        return totals.filter(sum(F.abs(name) for name in self.counters) > 0)
+
+
 class EventTable(ParquetTable):
     """The persistent event table: one row per ``event_id``, by month and in time order."""
 
@@ -173,11 +220,14 @@ class EventTable(ParquetTable):
 
     def prepare_upsert(self, incoming: DataFrame, order: Sequence[str]) -> Version:
         """Write a version in which each id's last ``incoming`` row replaces any stored row."""
-        ids = materialize(incoming.select("event_id").distinct())
-        winners = last_per_key(incoming.select(*order, *EVENT.names), ["event_id"], order)
-        # Ids tend to rise with time, so their range lets the search skip most of the older data.
-        in_range = F.col("event_id").between(*ids.agg(F.min("event_id"), F.max("event_id")).first())
-        return self.prepare_replace(ids, winners.select(EVENT.names), in_range)
+        needed = dict.fromkeys([*order, *EVENT.names])
+        winners = last_per_key(incoming.select(*needed), ["event_id"], order)
+        with scratch_scope(self.spark):
+            ids = materialize(incoming.select("event_id").distinct())
+            # Ids tend to rise with time, so their range lets the search skip most older data.
+            lowest, highest = ids.agg(F.min("event_id"), F.max("event_id")).first()
+            in_range = F.col("event_id").between(lowest, highest)
+            return self.prepare_replace(ids, winners.select(EVENT.names), in_range)
 
     def upsert(
         self, incoming: DataFrame, order: Sequence[str], marks: Mapping[str, Any] | None = None

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from forgepulse.functions.events import STAR, is_named, is_type
 from forgepulse.functions.measures import busiest_first
 from forgepulse.functions.times import HOUR, floor_time
+from forgepulse.operators.joins import matching
 from forgepulse.operators.packages import by_package
 from forgepulse.operators.ranking import top_per_group
 from forgepulse.operators.sequences import merge_sessions, session_fragments
-from forgepulse.plans.aggregates import CounterTable, unseen_changes
 from forgepulse.schema import INT, LONG, STAGED_EVENT, STAGING_ORDER, TEXT, TIME, struct_of
 from forgepulse.scratch import materialize
-from forgepulse.sources.tables import ParquetTable, matching
+from forgepulse.sources.tables import CounterTable, ParquetTable
 from forgepulse.streaming.job import StreamJob, first_arrivals
 
 
@@ -43,13 +43,12 @@ class Deduplicator(StreamJob):
 class PackageActivity(StreamJob):
     """Deliveries, distinct events and distinct stars per package and hour of event time."""
 
-    KEYS = ("package_name", "hour_start")
+    table: CounterTable
 
     def __init__(self, spark: SparkSession, folder: str, packages: Sequence[str]) -> None:
-        schema = struct_of(
-            package_name=TEXT, hour_start=TIME, deliveries=LONG, events=LONG, star_events=LONG
-        )
-        super().__init__(CounterTable(spark, f"{folder}/counts", schema), folder)
+        keys = struct_of(package_name=TEXT, hour_start=TIME)
+        counters = ["deliveries", "events", "star_events"]
+        super().__init__(CounterTable(spark, f"{folder}/counts", keys, counters), folder)
         self.packages = packages
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -62,21 +61,20 @@ class PackageActivity(StreamJob):
         countable = (
             by_package(stream, self.packages)
             .withColumns({"hour_start": floor_time(F.col("created_at"), HOUR), **identities})
-            .unpivot([*self.KEYS, "load_no"], list(identities), "counter", "identity")
+            .unpivot([*self.table.keys, "load_no"], list(identities), "counter", "identity")
             .filter(F.col("identity").isNotNull())
         )
-        return first_arrivals(countable, [*self.KEYS, "counter", "identity"], ["load_no"])
+        return first_arrivals(countable, [*self.table.keys, "counter", "identity"], ["load_no"])
 
     def apply(self, batch: DataFrame, marks: Mapping[str, int]) -> None:
-        counters = self.table.schema.names[len(self.KEYS) :]
-        increments = [(F.col("counter") == name).cast("long").alias(name) for name in counters]
-        self.table.add(batch.select(*self.KEYS, *increments), self.KEYS, marks)
+        increments = {name: (F.col("counter") == name).cast("long") for name in self.table.counters}
+        self.table.add(batch.withColumns(increments), marks)
 
 
 class TrendingRepositories(StreamJob):
     """The repositories with the most distinct events in each sliding window of event time."""
 
-    KEYS = ("window_start", "repo_name")
+    table: CounterTable
 
     def __init__(
         self,
@@ -88,9 +86,9 @@ class TrendingRepositories(StreamJob):
     ) -> None:
         if length % slide or timedelta(days=1) % slide:
             raise ValueError("the slide must divide both the window's length and a day")
-        counts = struct_of(window_start=TIME, repo_name=TEXT, events=LONG)
+        keys = struct_of(window_start=TIME, repo_name=TEXT)
         ranking = struct_of(window_start=TIME, repo_name=TEXT, repo_rank=INT, events=LONG)
-        super().__init__(CounterTable(spark, f"{folder}/counts", counts), folder)
+        super().__init__(CounterTable(spark, f"{folder}/counts", keys, ["events"]), folder)
         self.ranking = ParquetTable(spark, f"{folder}/ranking", ranking)
         self.top_n, self.length, self.slide = top_n, length, slide
 
@@ -100,30 +98,30 @@ class TrendingRepositories(StreamJob):
         windowed = stream.filter(is_named("repo_name")).select(
             F.explode(F.array(*starts)).alias("window_start"), "repo_name", "event_id", "load_no"
         )
-        return first_arrivals(windowed, [*self.KEYS, "event_id"], ["load_no"])
+        return first_arrivals(windowed, [*self.table.keys, "event_id"], ["load_no"])
 
     def apply(self, batch: DataFrame, marks: Mapping[str, int]) -> None:
-        self.table.add(batch.select(*self.KEYS, F.lit(1).alias("events")), self.KEYS, marks)
+        self.table.add(batch.withColumn("events", F.lit(1)), marks)
 
     def refresh(self) -> None:
         """Counts only grow, so the new leaders are among the old ones and the changed rows."""
-        unseen = unseen_changes(self.ranking, self.table)
+        unseen = self.ranking.changes_to_follow(self.table)
         if unseen is None:
             return
-        changes, mark = unseen
+        changes, marks = unseen
         risen = changes.filter(F.col("sign") > 0).drop("sign")
 
         def rerank(leaders: DataFrame) -> DataFrame:
             contenders = (
                 leaders.drop("repo_rank")
                 .unionByName(risen)
-                .groupBy(*self.KEYS)
+                .groupBy(*self.table.keys)
                 .agg(F.max("events").alias("events"))
             )
             order = busiest_first("events", "repo_name")
             return top_per_group(contenders, ["window_start"], order, self.top_n, "repo_rank")
 
-        self.ranking.commit(self.ranking.prepare(rerank, affected=lambda stored: stored), mark)
+        self.ranking.commit(self.ranking.prepare(rerank, affected=lambda stored: stored), marks)
 
     def result(self) -> DataFrame:
         return self.ranking.read()

@@ -19,7 +19,11 @@ class ArchiveIngest(StreamJob):
     Every batch leaves its counts, quarantine and lineage under ``<folder>/loads``.
     """
 
-    def __init__(self, table: EventTable, folder: str, processed_at: datetime | None = None) -> None:
+    table: EventTable
+
+    def __init__(
+        self, table: EventTable, folder: str, processed_at: datetime | None = None
+    ) -> None:
         super().__init__(table, folder)
         self.processed_at = processed_at
 

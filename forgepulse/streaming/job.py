@@ -6,8 +6,9 @@ No job sets a watermark, because an event counts however late it arrives.
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,12 +17,13 @@ from forgepulse.scratch import scratch_folder, scratch_scope
 from forgepulse.sources.tables import ParquetTable
 
 # State grows with the events, so it belongs on disk and not on the executors' heaps.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_settings_lock = Lock()
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -31,23 +33,33 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str])
     much-repeated key to one task. An aggregation does neither.
     """
     batch = F.col("_batch_time")
-    is_new: Column = F.min(batch) == F.max(batch)
+    is_new = F.min(batch) == F.max(batch)
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     firsts = first_per_key(stamped, keys, order, is_new.alias("_is_new"))
     return firsts.filter("_is_new").select(stream.columns)
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session has no value for, during the ``with`` block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Settings for a query that starts in the ``with`` block. The session gets its own back."""
+    with _settings_lock:
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        before = {key: spark.conf.get(key, None) for key in settings}
+        _configure(spark, settings)
+        try:
+            yield
+        finally:
+            _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 class StreamJob(ABC):
@@ -83,18 +95,28 @@ class StreamJob(ABC):
         batch.write.parquet(path)
         return self.spark.read.schema(batch.schema).parquet(path)
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Look for input every ``interval``, or without one stop after what has arrived."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.transform(stream).writeStream.outputMode("update").trigger(**trigger)
-        with _default_settings(self.spark, _STATE_SETTINGS):
-            return writer.foreachBatch(self._on_batch).start(
-                checkpointLocation=f"{self.folder}/progress"
-            )
+    def start(
+        self, stream: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Look for input every ``interval``, or without one stop after what has arrived.
 
-    def catch_up(self, stream: DataFrame) -> None:
+        The first start fixes the number of ``state_partitions``, by default to the session's
+        number of shuffle partitions.
+        """
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = (
+            self.transform(stream)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.folder}/progress")
+            .trigger(**trigger)
+            .foreachBatch(self._on_batch)
+        )
+        with _state_settings(self.spark, state_partitions):
+            return writer.start()
+
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.start(stream).awaitTermination()
+        self.start(stream, state_partitions=state_partitions).awaitTermination()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with new progress files, and so does the query's id.

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.dataset import Dataset
+from forgepulse.operators.partitioning import partitions_for
 from forgepulse.sources.archive import ArchiveFolder, file_hour
 from forgepulse.sources.staging import StagingFolder
 from forgepulse.streaming.arrivals import (
@@ -33,10 +34,12 @@ def _halves(rows: DataFrame, unit: str, order: Column) -> Iterator[DataFrame]:
 
 def _replay_loads(data: Dataset, new_job: Callable[[SparkSession, str], StreamJob]) -> DataFrame:
     staging = StagingFolder(data.spark, f"{data.workspace}/staging")
-    for loads in _halves(data.table("staged_events"), "load_no", F.col("load_no")):
+    staged = data.table("staged_events")
+    state_partitions = partitions_for(data.spark, staged.count(), rows_per_partition=10_000)
+    for loads in _halves(staged, "load_no", F.col("load_no")):
         staging.land(loads)
         job = new_job(data.spark, f"{data.workspace}/job")
-        job.catch_up(staging.stream())
+        job.catch_up(staging.stream(), state_partitions)
     return job.result()
 
 

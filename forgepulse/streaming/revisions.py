@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgepulse.operators.dedup import last_per_key
+from forgepulse.operators.joins import matching
 from forgepulse.plans.aggregates import DailyAggregates, HealthCounters
 from forgepulse.schema import STAGED_EVENT, STAGING_ORDER
-from forgepulse.sources.tables import ParquetTable, matching
+from forgepulse.sources.tables import ParquetTable
 from forgepulse.streaming.job import StreamJob
 
 _FACTS = ("event_id", "event_type", "repo_name", "actor_login", "created_at", "month")
@@ -22,6 +23,8 @@ LEDGER = StructType([STAGED_EVENT[name] for name in (*STAGING_ORDER, *_FACTS)])
 
 
 class _LedgerJob(StreamJob):
+    """Keeps the ledger. Rows carry their load order, so it doesn't matter which comes first."""
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(ParquetTable(spark, f"{folder}/ledger", LEDGER, "month"), folder)
 

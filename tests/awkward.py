@@ -20,7 +20,7 @@ REPOS = [
     *["Acme/Widget", "acme/widget ", "", "noslash", "a/b/c", "/lead", "Zeta-dev/x", "x/Zetalib"],
     *["back\\slash/r", "mel-dorix/core", "o/a-very-long-repository-name", "o/ｚ", "o/🌱"],
 ]
-ACTORS = [*["ann"] * 4, "Ann", "", None, " ", "bob", "cy", "di", "ed", "ci[bot]", "ci[BOT]", "noslash"]
+ACTORS = [*["ann"] * 4, "Ann", "", None, " ", "bob", "cy", "di", "ci[bot]", "ci[BOT]", "noslash"]
 TYPES = [
     *["PushEvent", "IssuesEvent", "PullRequestEvent", "WatchEvent", "ForkEvent"] * 3,
     *[None, "", "pushevent", "A", "B", "C", "D"],
@@ -93,7 +93,8 @@ def _records(rng: random.Random, count: int, earlier: list[str]) -> list[str]:
     for _ in range(count):
         chance = rng.random()
         if chance < 0.2 and earlier:
-            text = json.dumps(json.loads(rng.choice(earlier)), sort_keys=True, separators=(",", ":"))
+            repeated = json.loads(rng.choice(earlier))
+            text = json.dumps(repeated, sort_keys=True, separators=(",", ":"))
         elif chance < 0.3:
             text = rng.choice(NOT_EVENTS)
         else:
@@ -122,8 +123,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         return rng.sample(values, len(values))
 
     def staged_load() -> list[dict]:
-        times = [(datetime(2024, 3, 9, 23) + n * timedelta(minutes=30)).isoformat() for n in range(30)]
-        rows = [_flat_event(rng, rng.randrange(550, 650), rng.choice(times + EDGE_TIMES)) for _ in times]
+        half_hours = [datetime(2024, 3, 9, 23) + n * timedelta(minutes=30) for n in range(30)]
+        times = rng.choices([*map(datetime.isoformat, half_hours), *EDGE_TIMES], k=30)
+        rows = [_flat_event(rng, rng.randrange(550, 650), at) for at in times]
         return rows + rows[:5]
 
     files = {name: shuffled(_records(rng, 40, seen) + NOT_JSON) for name in FILES}

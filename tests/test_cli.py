@@ -40,6 +40,10 @@ def test_collecting_nothing_exits_with_failure(command):
     assert command("collect fallback --archive --output --as-of 2030-01-01") == (1, [])
 
 
+def test_reports_need_a_table(command):
+    assert command("analyze --table --output") == (1, [])
+
+
 def test_rebuild_then_ingest(command, table, tmp_path):
     (tmp_path / "saved").mkdir()
     (tmp_path / "saved/events_20240401_000000.json").write_text(json_array(raw_event(id="old")))

@@ -74,7 +74,9 @@ def test_the_archive_is_not_opened_without_a_shortfall(spark, polled, tmp_path):
     assert saved.records.count() == 3
 
 
-@pytest.mark.parametrize(("busy_line", "method", "records"), [("5", "fast", 1), ("{", "standard", 3)])
+@pytest.mark.parametrize(
+    ("busy_line", "method", "records"), [("5", "fast", 1), ("{", "standard", 3)]
+)
 def test_fallback_applies_only_if_the_busy_hours_are_barren(
     spark, polled, tmp_path, busy_line, method, records
 ):

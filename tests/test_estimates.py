@@ -58,7 +58,7 @@ def assert_close(pairs):
 def test_repository_reach(spark, events, data_dir):
     repos = group_by(events, lambda row: {row["repo_name"]} - {""})
     result = queries.approx_repository_reach(spark, data_dir).collect()
-    assert {row.repo_name: row.total_events for row in result} == {n: len(r) for n, r in repos.items()}
+    assert dict(row[:2] for row in result) == {name: len(rows) for name, rows in repos.items()}
     for name, _, overall, recently in result:
         recent = [row for row in repos[name] if row["created_at"] >= datetime(2024, 3, 31)]
         exact = distinct(repos[name], "actor_login"), distinct(recent, "actor_login")

@@ -69,10 +69,10 @@ def test_watchlist_distance(spark):
     accounts = contributors_of(pairs)
     watched = ["r9", "r33", "chain008", "chain000", "r9"]
     reach = {source: hops_from(source, accounts) for source in watched}
-    expected = [
-        (repo, *min(((reach[s][repo], s) for s in watched if repo in reach[s]), default=(None, None)))
-        for repo in accounts
-    ]
+    expected = []
+    for repo in accounts:
+        routes = [(hops[repo], source) for source, hops in reach.items() if repo in hops]
+        expected.append((repo, *min(routes, default=(None, None))))
     result = watchlist_distance(events_of(spark, pairs), watch_list_of(spark, [*watched, "u1", ""]))
     assert_same_rows(result.collect(), expected)
 
@@ -131,7 +131,8 @@ def test_two_accounts_that_act_everywhere_do_not_pair_everything(spark):
 
 def test_fork_lineage_follows_long_chains_and_marks_cycles(spark):
     def fork(parent, name, at="2024-04-01T00:00"):
-        return event(parent, at=at, kind="ForkEvent", payload=json.dumps({"forkee": {"full_name": name}}))
+        payload = json.dumps({"forkee": {"full_name": name}})
+        return event(parent, at=at, kind="ForkEvent", payload=payload)
 
     line = [(f"f{n}", f"f{n + 1}") for n in range(37)]
     loop = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "tail"), ("tail", "tip")]
@@ -144,8 +145,12 @@ def test_fork_lineage_follows_long_chains_and_marks_cycles(spark):
 
 def test_planted_communities_are_found_within_one_component(spark):
     rng = random.Random(5)
+
+    def repo_mostly_of(group):
+        return f"group{group if rng.random() < 0.9 else rng.randrange(6)}/{rng.randrange(10)}"
+
     pairs = [
-        (f"group{group if rng.random() < 0.9 else rng.randrange(6)}/{rng.randrange(10)}", f"{group}-{n}")
+        (repo_mostly_of(group), f"{group}-{n}")
         for group in range(6)
         for n in range(30)
         for _ in range(5)
@@ -159,4 +164,7 @@ def test_planted_communities_are_found_within_one_component(spark):
         assert row.community == min(planted, key=lambda repo: (-len(accounts[repo]), repo))
         assert row.community_repos == len(planted)
         assert row.community_contributors == len(set().union(*map(accounts.get, planted)))
-        assert 0.5 <= row.inside_share <= 1
+        own = accounts[row.repo_name]
+        insiders = sum(f"group{account[0]}" == row.repo_name[:6] for account in own)
+        # The account that acts everywhere is a further insider in whichever group it joins.
+        assert round(row.inside_share * len(own)) in (insiders, insiders + 1)

@@ -68,7 +68,10 @@ def test_repeating_a_daily_run_changes_nothing(spark, table, output):
 
 def test_a_rebuild_reports_damaged_files(spark, table, output):
     # The second file is a made-up one that was cut off.
-    bodies = {"whole.json": json_array(raw_event(), "5"), "cut.json": json_array(raw_event(id=2))[:-1]}
+    bodies = {
+        "whole.json": json_array(raw_event(), "5"),
+        "cut.json": json_array(raw_event(id=2))[:-1],
+    }
     files = frame(spark, [{"file_name": n, "body": b} for n, b in bodies.items()], SNAPSHOT_FILE)
     result = loading.rebuild_table(files, table, output)
     assert (result.kept, result.skipped, table.read().count()) == (1, 1, 1)
@@ -96,12 +99,12 @@ def test_a_backlog_may_be_stopped_anywhere(spark, table, steps_before_the_stop):
 
 
 def test_stored_aggregates_catch_up_on_several_loads_at_once(spark, table, tmp_path):
-    stored = [event(event_id="moves", kind=None), event(event_id="edited"), event(), event(kind="X")]
+    stored = [event(event_id="1", kind=None), event(event_id="2"), event(), event(kind="X")]
     table.append(frame(spark, stored))
     aggregates = DailyAggregates(table, str(tmp_path / "daily"))
     aggregates.refresh()
     before = aggregates.read()
-    for row in (event(event_id="moves", at="2024-01-01T00:00"), event(event_id="edited", actor="bo")):
+    for row in (event(event_id="1", at="2024-01-01T00:00"), event(event_id="2", actor="bo")):
         table.upsert(frame(spark, staged_rows([row]), STAGED_EVENT), STAGING_ORDER)
     aggregates.refresh()
     aggregates.refresh()

@@ -36,13 +36,17 @@ def sql(data_root):
 def awkward(spark):
     rng = random.Random(6)
     visitors = [
-        event(f"r{rng.randrange(25)}", f"u{n}", datetime(2024, 1, 1) + timedelta(days=rng.randrange(120)))
+        event(f"r{rng.randrange(25)}", f"u{n}", some_time(rng, 120))
         for n in range(80)
         for _ in range(rng.choice([1, 2, 12]))
     ]
     return frame(spark, awkward_tables()["stored_events"] + visitors)
 
 
+def some_time(rng, days):
+    return datetime(2024, 1, 1) + timedelta(days=rng.random() * days)
+
+
 def reported(output, name):
     return json.loads(Path(output.path(f"{name}.json")).read_text())
 
@@ -85,7 +89,7 @@ def test_a_bot_label_that_behaviour_does_not_explain_is_not_predicted(spark, out
     rng = random.Random(8)
     kinds = ["PushEvent", "WatchEvent", "IssuesEvent", "ForkEvent", None]
     rows = [
-        event(f"r{rng.randrange(9)}", login, datetime(2024, 1, 1) + timedelta(days=rng.random() * 99), kind)
+        event(f"r{rng.randrange(9)}", login, some_time(rng, 99), kind)
         for login in [f"u{n}" + "[bot]" * (n % 2) for n in range(80)]
         for kind in rng.choices(kinds, k=12)
     ]
@@ -172,7 +176,7 @@ def test_segments_are_tight_and_the_saved_centres_assign_alike(spark, events, ou
     means = np.array([shares[labels == label].mean(axis=0) for label in range(5)])
     distances = ((shares[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
-    assert ((shares - means[labels]) ** 2).sum() <= 0.6 * ((shares - shares.mean(axis=0)) ** 2).sum()
+    assert ((shares - means[labels]) ** 2).sum() <= 0.6 * len(shares) * shares.var(axis=0).sum()
 
     saved = segments.Segments.load(spark, output.path("segment_centres.json"))
     assert result.filter(F.col("segment") != saved.nearest()).isEmpty()

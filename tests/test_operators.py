@@ -31,12 +31,20 @@ def grouped(rows, key):
     return {name: list(members) for name, members in groupby(sorted(rows, key=key), key)}
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session that keeps small shuffles in several partitions, so that there are seams."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 @pytest.fixture(scope="module")
 def history():
     """Events of which a third share one instant."""
     rng = random.Random(1)
-    pauses = [timedelta(milliseconds=rng.choice([0, 1, 1]) * rng.randrange(10**8)) for _ in range(900)]
-    return [event(skewed_key(rng), rng.choice("aaab"), START + pause) for pause in pauses]
+    times = [START + timedelta(milliseconds=rng.randrange(10**8)) for _ in range(600)]
+    return [event(skewed_key(rng), rng.choice("aaab"), at) for at in times + [START] * 300]
 
 
 @pytest.mark.parametrize("limit", [3, 1200])
@@ -52,17 +60,20 @@ def test_top_per_group(spark, limit):
 
 
 def test_number_rows_counts_across_partitions(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    numbered = number_rows(session.range(1000), [F.desc("id")], "number")
+    numbered = number_rows(spark.range(1000), [F.desc("id")], "number")
     assert_same_rows(numbered.collect(), [(n, 1000 - n) for n in range(1000)])
 
 
 @pytest.mark.parametrize("step", [1, 5000])
 @pytest.mark.parametrize("mode", ["lines", "records"])
 def test_file_heads(spark, mode, step):
-    # Made-up files: healthy, short, broken throughout, and broken for a long stretch.
-    files = {"a": ["{", *["1"] * 60], "b": ["1"], "c": ["{"] * 40, "d": ["1", *["{"] * 40, *["1"] * 30]}
+    # The damage is made up for this test.
+    files = {
+        "healthy": ["{", *["1"] * 60],
+        "short": ["1"],
+        "broken throughout": ["{"] * 40,
+        "broken for long": ["1", *["{"] * 40, *["1"] * 30],
+    }
     rows = archive_rows(files, step)
     expected = []
     for lines in grouped(rows, lambda row: row["file_name"]).values():
@@ -111,7 +122,8 @@ def test_value_runs(spark, history):
 def test_a_pause_of_exactly_the_limit_continues_a_session(spark):
     pause = timedelta(minutes=30)
     times = [START, START + pause, START + 2 * pause + timedelta(microseconds=1)]
-    fragments = session_fragments(frame(spark, [event(at=at) for at in times]), "actor_login", pause)
+    events = frame(spark, [event(at=at) for at in times])
+    fragments = session_fragments(events, "actor_login", pause)
     assert sorted(tuples(merge_sessions(fragments, "actor_login", pause))) == [
         ("ann", times[0], times[1], 2),
         ("ann", times[2], times[2], 1),
@@ -127,5 +139,6 @@ def test_exact_median(spark):
         (key, statistics.median(value for _, value in members))
         for key, members in grouped(rows, lambda row: row[0]).items()
     ]
-    values = spark.createDataFrame([*rows, ("hot", None), ("none", None)], "key string, value double")
+    rows += [("hot", None), ("only nulls", None)]
+    values = spark.createDataFrame(rows, "key string, value double")
     assert_same_rows(exact_median(values, ["key"], "value").collect(), expected)

@@ -62,7 +62,9 @@ def test_trends_read_only_the_months_they_need(data):
     assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ >= 2024-01", plan)
 
 
-@pytest.mark.parametrize("report", [queries.latest_per_repository, queries.top_contributors_per_repository])
+@pytest.mark.parametrize(
+    "report", [queries.latest_per_repository, queries.top_contributors_per_repository]
+)
 def test_per_repository_limits_apply_before_the_shuffle(data, report):
     assert re.search("WindowGroupLimit .* Partial", executed(report(data.spark, data.folder)))
 

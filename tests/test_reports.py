@@ -50,8 +50,8 @@ def test_a_spike_must_be_strictly_above_the_threshold(spark):
 def test_health_needs_ten_events_and_recency_starts_at_midnight(spark):
     rows = several(9, "too/quiet") + several(9, "", at="2024-03-30T23:59:59.999999")
     rows.append(event("", at="2024-03-31T00:00:00", kind="IssuesEvent"))
-    health = rankings.repository_health(frame(spark, rows), AS_OF)
-    assert tuples(health, "repo_name", "recent_activity", "collaboration_percentage") == [("", 1, 10)]
+    [rated] = rankings.repository_health(frame(spark, rows), AS_OF).collect()
+    assert (rated.repo_name, rated.recent_activity, rated.collaboration_percentage) == ("", 1, 10)
 
 
 def test_shares_are_of_all_events_or_of_those_shown(spark):
@@ -75,7 +75,8 @@ def test_ties_go_to_the_lower_code_point_and_null_comes_last(spark):
 
 def test_tied_peaks_go_to_the_earlier_hour_and_weekday(spark):
     repo = "owner/a-very-long-repository-name"
-    events = frame(spark, several(600, repo, at="2024-04-05T03:00") + several(600, repo, at="2024-04-08T15:00"))
+    times = ["2024-04-05T03:00", "2024-04-08T15:00"] * 600
+    events = frame(spark, [event(repo, at=at) for at in times])
     assert tuples(overview.insights(events), "busiest_hour", "busiest_day") == [(3, "Monday")]
     labels = ("total_events_label", "top_repo_label", "peak_hour_label")
     assert tuples(overview.dashboard_summary(events), *labels) == [

@@ -106,7 +106,10 @@ def test_ingest_reads_each_file_once_and_in_order(spark, table, tmp_path, monkey
     archive = ArchiveFolder(spark, str(tmp_path / "archive"))
 
     def land(*hours):
-        files = {f"2024-04-29-{h}.json.gz": [raw_event(type=f"hour {h}"), raw_event(id=h)] for h in hours}
+        files = {
+            f"2024-04-29-{hour}.json.gz": [raw_event(type=f"hour {hour}"), raw_event(id=hour)]
+            for hour in hours
+        }
         archive.land(frame(spark, archive_rows(files), ARCHIVE_LINE))
 
     def ingest():
@@ -117,7 +120,8 @@ def test_ingest_reads_each_file_once_and_in_order(spark, table, tmp_path, monkey
     assert table.version().number == 2
     assert table.read().filter("event_id = '1'").first().event_type == "hour 10"
 
-    (tmp_path / "archive/2024-04-29-9.json.gz").write_bytes(gzip.compress(raw_event(id="x").encode()))
+    already_read = tmp_path / "archive/2024-04-29-9.json.gz"
+    already_read.write_bytes(gzip.compress(raw_event(id="x").encode()))
     land(11)
     die_after_first_commit(monkeypatch, ingest)
     ingest()

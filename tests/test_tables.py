@@ -60,6 +60,8 @@ def test_only_files_that_hold_a_replaced_id_are_rewritten(table):
     after = upsert(table, row("2", "Fork", 2), row("9", "Push", 3))
     [retired] = set(before.files) - set(after.files)
     assert "month=2024-02" in retired
+    assert table.retired_files() == [f"{table.path}/data/{retired}"]
+    assert table.retired_files(keep_versions=2) == []
     assert sorted(tuples(table.changes(before, after), "event_id", "event_type", "sign")) == [
         ("2", "Fork", 1),
         ("2", "Push", -1),
@@ -77,7 +79,8 @@ def test_a_reader_keeps_its_version_while_a_load_commits(table):
 def test_a_load_that_dies_leaves_no_trace(table):
     upsert(table, row("1", "Push", 1))
     table.prepare_upsert(batch(table, row("1", "never committed", 1)), STAGING_ORDER)
-    failing = batch(table, row("1", "Fork", 1)).withColumn("payload", F.raise_error("event_id").cast("string"))
+    error = F.raise_error("event_id").cast("string")
+    failing = batch(table, row("1", "Fork", 1)).withColumn("payload", error)
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         table.upsert(failing, STAGING_ORDER)
     upsert(table, row("2", "Push", 1))
