@@ -31,14 +31,14 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
+    def partition_values(self, folder: str) -> list[str]:
+        """The values in the names of a folder's ``column=value`` entries."""
+        return [name.partition("=")[2] for name in self.names_in(folder) if "=" in name]
+
     def make_folder(self, folder: str) -> None:
         system, location = self._resolve(folder)
         system.mkdirs(location)
 
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        system, location = self._resolve(path)
-        system.setTimes(location, epoch_millis, -1)
-
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file or folder its final name. Nothing is ever overwritten."""
         system, location = self._resolve(path)

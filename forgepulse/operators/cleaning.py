@@ -4,6 +4,8 @@ Every operator reads a ``line`` column, keeps the other columns of its input and
 """
 
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,22 +66,24 @@ def _payload(payload: JsonValue) -> Column:
 
 
 def _outcome(event: JsonValue) -> Column:
-    lacks_a_key = F.lit(False)
-    for key in REQUIRED_KEYS:
-        lacks_a_key |= event[key].is_missing()
-    is_nested_well = (
-        F.col("repo_name").isNotNull()
+    """Nearly all lines are usable, so that is tested first and only the others are diagnosed."""
+    is_usable = (
+        F.col("event_id").isNotNull()
+        & F.col("repo_name").isNotNull()
+        & F.col("created_at").isNotNull()
+        & (F.col("event_type").isNotNull() | ~event["type"].is_missing())
         & event["actor"].is_object()
         & (event["org"].is_object() | event["org"].is_missing())
     )
+    lacks_a_key = reduce(or_, (event[key].is_missing() for key in REQUIRED_KEYS))
     return (
-        F.when(~is_json(), "malformed_json")
+        F.when(is_usable, KEPT)
+        .when(~is_json(), "malformed_json")
         .when(lacks_a_key, "missing_field")
         .when(event["repo"]["name"].is_missing(), "invalid_repo")
         .when(F.col("event_id").isNull(), "null_id")
         .when(F.col("created_at").isNull(), "bad_timestamp")
-        .when(~is_nested_well, "invalid_nested")
-        .otherwise(KEPT)
+        .otherwise("invalid_nested")
     )
 
 

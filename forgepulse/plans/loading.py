@@ -14,6 +14,7 @@ from forgepulse.errors import EmptyStageError
 from forgepulse.operators.cleaning import KEPT, kept_events, rejected_lines, screen
 from forgepulse.operators.dedup import last_per_key
 from forgepulse.operators.literals import literal_rows
+from forgepulse.operators.partitioning import spread
 from forgepulse.reports.audits import snapshot_inventory
 from forgepulse.reports.calendar import register_views
 from forgepulse.reports.overview import quality_profile, quality_type_counts
@@ -121,8 +122,11 @@ def rebuild_table(
     processed_at: datetime | None = None,
 ) -> LoadResult:
     """Load JSON-array snapshots, oldest first, and list the files that had to be skipped."""
-    output.write("damaged_files", snapshot_inventory(snapshot_files).filter("is_damaged"))
-    return load_records(snapshot_records(snapshot_files), table, output, processed_at)
+    with scratch_scope(table.spark):
+        # Opening many small files costs more than parsing them, so they are read once and packed.
+        packed = materialize(spread(snapshot_files, "file_name"))
+        output.write("damaged_files", snapshot_inventory(packed).filter("is_damaged"))
+        return load_records(snapshot_records(packed), table, output, processed_at)
 
 
 def backlog_steps(staged: DataFrame, table: EventTable) -> Iterator[tuple[int, str]]:

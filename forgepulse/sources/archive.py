@@ -1,6 +1,5 @@
 """The hourly event archive: gzipped JSON lines in files named ``YYYY-MM-DD-H.json.gz``."""
 
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -17,7 +16,7 @@ from forgepulse.schema import ARCHIVE_LINE, TIME
 from forgepulse.scratch import materialize, scratch_scope
 
 # The archive name in the path of a single file, or in that of one part of a long hour.
-_NAME_IN_PATH = r"/(\d{4}-\d\d-\d\d-\d\d?\.json\.gz)(/part-\d+\.gz)?$"
+_NAME_IN_PATH = r"/(\d{4}-\d\d-\d\d-\d\d?\.json\.gz)(/part=\d+/[^/]+)?$"
 
 
 def file_hour(file_name: Column) -> Column:
@@ -87,9 +86,9 @@ class ArchiveTable:
 class ArchiveFolder:
     """An archive of gzipped files.
 
-    Gzip can't be split, so a very long hour may instead be a folder of numbered parts under the
-    same name. A damaged file fails the read, unless ``salvage`` accepts the lines before the
-    damage.
+    Gzip can't be split, so a very long hour may instead be a folder of the same name, with its
+    lines in ``part=00000000``, ``part=00000001`` and so on. A damaged file fails the read, unless
+    ``salvage`` accepts the lines before the damage.
     """
 
     spark: SparkSession
@@ -107,11 +106,13 @@ class ArchiveFolder:
             return literal_rows(self.spark, [], ARCHIVE_LINE)
         return number_lines(_with_path(self.spark.read.options(**self._read_options()).text(paths)))
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The text of newly arrived files, oldest first. Pass each batch to ``number_lines``."""
+    def stream(self) -> DataFrame:
+        """The text of newly arrived files. Pass each batch to ``number_lines``.
+
+        A batch holds all files that came since the last one. Smaller batches would be cut by
+        modification time, which need not follow the order of the hours.
+        """
         reader = self.spark.readStream.options(maxFileAge="36500d", **self._read_options())
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return _with_path(reader.text(self.folder))
 
     def land(self, lines: DataFrame, lines_per_part: int = 250_000) -> None:
@@ -120,36 +121,19 @@ class ArchiveFolder:
         with scratch_scope(self.spark), files.temporary_folder(self.folder) as drafts:
             (
                 spread(_with_part(lines, lines_per_part), "file_name", "part")
-                .withColumn("piece", F.format_string("%s_%06d", "file_name", "part"))
-                .sortWithinPartitions("piece", "line_no")
-                .select("piece", "line")
-                .write.partitionBy("piece")
+                .sortWithinPartitions("file_name", "part", "line_no")
+                .select("file_name", "part", "line")
+                .write.partitionBy("file_name", "part")
                 .option("maxRecordsPerFile", 0)
-                .text(f"{drafts}/pieces", compression="gzip", lineSep="\n")
+                .text(f"{drafts}/hours", compression="gzip", lineSep="\n")
             )
-            self._publish(files, drafts)
-
-    def _publish(self, files: Files, drafts: str) -> None:
-        parts_of: dict[str, list[str]] = {}
-        for entry in files.names_in(f"{drafts}/pieces"):
-            if entry.startswith("piece="):
-                piece = f"{drafts}/pieces/{entry}"
-                name = entry.removeprefix("piece=").rpartition("_")[0]
-                parts_of.setdefault(name, []).append(f"{piece}/{files.names_in(piece)[0]}")
-
-        for name in in_archive_order(list(parts_of)):
-            parts = parts_of[name]
-            for part in parts:
-                # Streams take files in order of modification time, to the millisecond.
-                time.sleep(0.001)
-                files.set_modified(part, time.time_ns() // 1_000_000)
-            whole = parts[0]
-            if len(parts) > 1:
-                whole = f"{drafts}/{name}"
-                files.make_folder(whole)
-                for index, part in enumerate(parts):
-                    files.publish(part, f"{whole}/part-{index:06d}.gz")
-            files.publish(whole, f"{self.folder}/{name}")
+            for name in in_archive_order(files.partition_values(f"{drafts}/hours")):
+                draft = f"{drafts}/hours/file_name={name}"
+                first, *further = files.names_in(draft)
+                if not further:
+                    [only_file] = files.names_in(f"{draft}/{first}")
+                    draft = f"{draft}/{first}/{only_file}"
+                files.publish(draft, f"{self.folder}/{name}")
 
 
 def number_lines(text: DataFrame) -> DataFrame:
@@ -158,19 +142,14 @@ def number_lines(text: DataFrame) -> DataFrame:
     The files are decompressed once, into Parquet, so that parsing them is not limited to one
     task per file.
     """
-    path = F.col("path")
-    last_step = F.substring_index(path, "/", -1)
-    step_before = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    name = F.when(last_step.startswith("part-"), step_before).otherwise(last_step)
+    name = F.regexp_extract(F.substring_index("path", "/", -4), _NAME_IN_PATH, 1)
     named = text.select(name.alias("file_name"), "path", "line")
     return number_blocks(named, ["file_name"], "path", "line_no").select(ARCHIVE_LINE.names)
 
 
 def _with_path(text: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
-    return text.filter(path.rlike(_NAME_IN_PATH)).select(
-        path.alias("path"), F.col("value").alias("line")
-    )
+    return text.filter(path.rlike(_NAME_IN_PATH)).select(path, "value").toDF("path", "line")
 
 
 def _with_part(lines: DataFrame, lines_per_part: int) -> DataFrame:
@@ -180,5 +159,6 @@ def _with_part(lines: DataFrame, lines_per_part: int) -> DataFrame:
         F.min("line_no").alias("first"),
         (span / F.ceil(F.count("*") / lines_per_part)).alias("width"),
     )
-    part = F.floor((F.col("line_no") - F.col("first")) / F.col("width"))
+    index = F.floor((F.col("line_no") - F.col("first")) / F.col("width"))
+    part = F.lpad(index.cast("string"), 8, "0")
     return lines.join(materialize(ranges), "file_name").select(*lines.columns, part.alias("part"))

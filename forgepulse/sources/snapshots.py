@@ -12,6 +12,9 @@ from forgepulse.sources.records import RECORD
 
 _TIME_IN_NAME = r".*_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.json$"
 
+# Spark lists folders in parallel once there are more than 32 of them.
+_MIN_SHELVES = 64
+
 
 def save_snapshot(records: DataFrame, folder: str, run_time: datetime | None = None) -> str | None:
     """Save records in a new folder named by the run time and return its path.
@@ -46,7 +49,14 @@ def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_array_files(snapshot_files: DataFrame, folder: str) -> None:
-    """Restore a table of snapshot bodies to one file each, in folders labelled with their names."""
-    label = F.concat_ws("_", F.col("saved_at").cast("string"), "file_name").alias("snapshot")
-    labelled = snapshot_files.select(label, "body")
-    spread(labelled, "snapshot").write.partitionBy("snapshot").text(folder)
+    """Restore a table of snapshot bodies to one file each, in folders labelled with their names.
+
+    The folders are grouped on shelves, so that committing and listing them go shelf by shelf.
+    """
+    shelves = max(_MIN_SHELVES, snapshot_files.sparkSession.sparkContext.defaultParallelism)
+    labelled = snapshot_files.select(
+        F.pmod(F.xxhash64("file_name"), F.lit(shelves)).alias("shelf"),
+        F.concat_ws("_", F.col("saved_at").cast("string"), "file_name").alias("snapshot"),
+        "body",
+    )
+    spread(labelled, "shelf").write.partitionBy("shelf", "snapshot").text(folder)

@@ -22,8 +22,7 @@ class StagingFolder:
         with files.temporary_folder(self.folder) as drafts:
             labelled = staged.withColumn("load", F.col("load_no")).hint("rebalance", "load")
             labelled.write.partitionBy("load").parquet(f"{drafts}/loads")
-            entries = [name.partition("=") for name in files.names_in(f"{drafts}/loads")]
-            for load_no in sorted(int(number) for label, _, number in entries if label == "load"):
+            for load_no in sorted(map(int, files.partition_values(f"{drafts}/loads"))):
                 files.publish(f"{drafts}/loads/load={load_no}", f"{self.folder}/load-{load_no:06d}")
 
     def stream(self) -> DataFrame:

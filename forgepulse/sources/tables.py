@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from forgepulse.errors import CommitConflictError
 from forgepulse.files import Files
+from forgepulse.functions.times import week_start
 from forgepulse.operators.dedup import last_per_key
 from forgepulse.operators.joins import matching, not_matching
 from forgepulse.operators.literals import literal_rows
@@ -45,21 +46,15 @@ class Version:
 
 
 class ParquetTable:
-    """A table with a fixed schema, optionally partitioned by one column and sorted by others."""
+    """A table with a fixed schema, optionally partitioned by one column."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition_by: str | None = None,
-        sort_by: Sequence[str] = (),
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self._partitioning = [partition_by] if partition_by else []
-        self._sorting = [*self._partitioning, *sort_by]
         self._files = Files(spark)
 
     def exists(self) -> bool:
@@ -176,12 +171,13 @@ class ParquetTable:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*(f"{self.path}/data/{name}" for name in files))
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Even out file sizes: rebalancing splits a large partition and merges small ones."""
+        return rows.hint("rebalance", *self._partitioning)
+
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid4().hex}"
-        # Rebalancing evens out file sizes: it splits a large partition and merges small ones.
-        arranged = rows.to(self.schema).hint("rebalance", *self._partitioning)
-        if self._sorting:
-            arranged = arranged.sortWithinPartitions(*self._sorting)
+        arranged = self._arrange(rows.to(self.schema))
         arranged.write.partitionBy(self._partitioning).parquet(f"{self.path}/data/{folder}")
         return [self._relative(uri) for uri in self._scan([folder]).inputFiles()]
 
@@ -216,7 +212,13 @@ class EventTable(ParquetTable):
     """The persistent event table: one row per ``event_id``, by month and in time order."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, EVENT, partition_by="month", sort_by=["created_at"])
+        super().__init__(spark, path, EVENT, partition_by="month")
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Keep each week's events together, so that revising recent ones spares older files."""
+        weekly = rows.withColumn("_week", week_start(F.col("created_at")))
+        balanced = weekly.hint("rebalance", "month", "_week").drop("_week")
+        return balanced.sortWithinPartitions("month", "created_at")
 
     def prepare_upsert(self, incoming: DataFrame, order: Sequence[str]) -> Version:
         """Write a version in which each id's last ``incoming`` row replaces any stored row."""

@@ -61,10 +61,10 @@ class PackageActivity(StreamJob):
         countable = (
             by_package(stream, self.packages)
             .withColumns({"hour_start": floor_time(F.col("created_at"), HOUR), **identities})
-            .unpivot([*self.table.keys, "load_no"], list(identities), "counter", "identity")
+            .unpivot(self.table.keys, list(identities), "counter", "identity")
             .filter(F.col("identity").isNotNull())
         )
-        return first_arrivals(countable, [*self.table.keys, "counter", "identity"], ["load_no"])
+        return first_arrivals(countable, [*self.table.keys, "counter", "identity"])
 
     def apply(self, batch: DataFrame, marks: Mapping[str, int]) -> None:
         increments = {name: (F.col("counter") == name).cast("long") for name in self.table.counters}
@@ -96,9 +96,9 @@ class TrendingRepositories(StreamJob):
         latest = floor_time(F.col("created_at"), self.slide)
         starts = [latest - F.lit(step * self.slide) for step in range(self.length // self.slide)]
         windowed = stream.filter(is_named("repo_name")).select(
-            F.explode(F.array(*starts)).alias("window_start"), "repo_name", "event_id", "load_no"
+            F.explode(F.array(*starts)).alias("window_start"), "repo_name", "event_id"
         )
-        return first_arrivals(windowed, [*self.table.keys, "event_id"], ["load_no"])
+        return first_arrivals(windowed, [*self.table.keys, "event_id"])
 
     def apply(self, batch: DataFrame, marks: Mapping[str, int]) -> None:
         self.table.add(batch.withColumn("events", F.lit(1)), marks)
@@ -138,9 +138,8 @@ class ContributorSessions(StreamJob):
         self.max_pause = max_pause
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        identity = ["event_id", "actor_login", "created_at"]
-        named = stream.filter(is_named("actor_login")).select(*identity, "load_no")
-        return first_arrivals(named, identity, ["load_no"])
+        named = stream.filter(is_named("actor_login"))
+        return first_arrivals(named, ["event_id", "actor_login", "created_at"])
 
     def apply(self, batch: DataFrame, marks: Mapping[str, int]) -> None:
         fragments = materialize(session_fragments(batch, "actor_login", self.max_pause))

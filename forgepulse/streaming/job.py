@@ -26,17 +26,18 @@ _STATE_DEFAULTS = {
 _settings_lock = Lock()
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Pass each key on once, as its lowest row in ``order``, in the batch that first holds it.
+def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Pass each key on once, in the batch that first holds it.
 
-    ``dropDuplicates`` would keep an arbitrary row of a batch, and would shuffle all copies of a
-    much-repeated key to one task. An aggregation does neither.
+    With an ``order``, the key's lowest row comes along whole. ``dropDuplicates`` would keep an
+    arbitrary row of the batch, and would shuffle all copies of a much-repeated key to one task.
+    An aggregation does neither.
     """
-    batch = F.col("_batch_time")
-    is_new = F.min(batch) == F.max(batch)
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    firsts = first_per_key(stamped, keys, order, is_new.alias("_is_new"))
-    return firsts.filter("_is_new").select(stream.columns)
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    if order:
+        return first_per_key(stamped, keys, order, is_new).filter("_is_new").select(stream.columns)
+    return stamped.groupBy(*keys).agg(is_new).filter("_is_new").select(*keys)
 
 
 @contextmanager

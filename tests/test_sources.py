@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from forgepulse.files import Files
 from forgepulse.schema import ARCHIVE_LINE
 from forgepulse.sources.archive import HOUR_PRESETS, ArchiveFolder, HourSelection
 from forgepulse.sources.records import archive_records
@@ -35,17 +36,24 @@ def test_selection_names_files_newest_day_first_without_padding():
     ]
 
 
-def test_landing_writes_plain_gzip_files_in_archive_order(spark, tmp_path):
+def test_landing_writes_plain_gzip_files(spark, tmp_path):
     landed(spark, tmp_path)
-    files = sorted(tmp_path.glob("[!.]*"), key=lambda path: path.stat().st_mtime_ns)
-    assert [path.name for path in files] == ["2024-04-29-2.json.gz", "2024-04-29-15.json.gz"]
+    files = sorted(tmp_path.glob("[!.]*"))
+    assert [path.name for path in files] == sorted(FILES)
     for path in files:
         assert gzip.decompress(path.read_bytes()).decode().splitlines() == FILES[path.name]
 
 
+def test_hours_appear_in_archive_order(spark, tmp_path, monkeypatch):
+    appeared = []
+    monkeypatch.setattr(Files, "publish", lambda _, draft, path: appeared.append(Path(path).name))
+    landed(spark, tmp_path)
+    assert appeared == ["2024-04-29-2.json.gz", "2024-04-29-15.json.gz"]
+
+
 def test_a_long_hour_lands_in_parts_and_reads_back_as_one(spark, tmp_path):
     archive = landed(spark, tmp_path, lines_per_part=4)
-    assert len(list((tmp_path / "2024-04-29-2.json.gz").glob("part-*"))) == 13
+    assert len(list((tmp_path / "2024-04-29-2.json.gz").glob("part=*/*.gz"))) == 13
     assert_same_rows(archive.lines().collect(), [row.values() for row in archive_rows(FILES)])
 
 

@@ -113,11 +113,11 @@ def test_ingest_reads_each_file_once_and_in_order(spark, table, tmp_path, monkey
         archive.land(frame(spark, archive_rows(files), ARCHIVE_LINE))
 
     def ingest():
-        ArchiveIngest(table, str(tmp_path / "job")).catch_up(archive.stream(files_per_batch=1))
+        ArchiveIngest(table, str(tmp_path / "job")).catch_up(archive.stream())
 
     land(10, 9)
     ingest()
-    assert table.version().number == 2
+    assert table.version().number == 1
     assert table.read().filter("event_id = '1'").first().event_type == "hour 10"
 
     already_read = tmp_path / "archive/2024-04-29-9.json.gz"
@@ -125,5 +125,5 @@ def test_ingest_reads_each_file_once_and_in_order(spark, table, tmp_path, monkey
     land(11)
     die_after_first_commit(monkeypatch, ingest)
     ingest()
-    assert table.version().number == 3
+    assert table.version().number == 2
     assert sorted(tuples(table.read(), "event_id")) == [("1",), ("10",), ("11",), ("9",)]
