@@ -26,8 +26,9 @@ TABLES = {
     "package_list": schema.LISTED_PACKAGE,
 }
 
-# The date from which "recent" is counted back in a dataset, unless another is given.
-REPORTING_DATE = date(2024, 4, 30)
+# The session setting that names the date from which "recent" is counted back, and its default.
+AS_OF_SETTING = "spark.forgepulse.asOf"
+DEFAULT_AS_OF = "2024-04-30"
 
 _MAX_PACKAGES = 10_000
 
@@ -35,11 +36,11 @@ _MAX_PACKAGES = 10_000
 class Dataset:
     """The tables in ``folder``, each stored as ``<name>.parquet``."""
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.as_of = as_of
-        self.load_time = datetime.combine(as_of, time.min)
+        self.as_of = date.fromisoformat(spark.conf.get(AS_OF_SETTING, DEFAULT_AS_OF))
+        self.load_time = datetime.combine(self.as_of, time.min)
         self.workspace = scratch_folder(spark)
         self.raw_folder = f"{self.workspace}/raw"
         self.output = RunOutput.start(spark, f"{self.workspace}/output")

@@ -2,14 +2,18 @@
 
 Pairing the repositories of every account is quadratic in the busiest account, so accounts are
 split in two. *Ordinary* ones act in few repositories, and pairing those is linear in the edges.
-The repositories of a *hub* are never paired. Repositories with the very same hubs form a *circle*
-instead, and hubs are compared once per two circles, however many repositories these hold.
+
+The repositories of a *hub* are grouped instead: those that also have the same busier hubs form one
+of its *circles*. Only circles are compared, however many repositories they hold. That loses
+nothing, because two repositories meet at their quietest common hub, and their circles there hold
+all the hubs they share. The busiest hub has a single circle and the next one at most two, so the
+accounts that would cost most to pair cost least.
 """
 
 import math
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.graph.activity import ActivityGraph, both_ways
@@ -30,7 +34,8 @@ def _jaccard() -> Column:
 
 def _side(rows: DataFrame, side: str) -> DataFrame:
     """Name the columns for one side of a pair: ``repo`` becomes ``a``, ``size`` ``size_a``."""
-    return rows.toDF(*(side if name == "repo" else f"{name}_{side}" for name in rows.columns))
+    names = {"repo": side, "size": f"size_{side}", "circle": f"circle_{side}"}
+    return rows.withColumnsRenamed(names)
 
 
 class _Overlaps:
@@ -46,29 +51,45 @@ class _Overlaps:
         self.has_hubs = not self._hub_edges.isEmpty()
 
     @cached_property
-    def members(self) -> DataFrame:
-        """Each ``repo`` with hubs: its ``size``, ``hubs`` and ``circle``, named by its first repo.
+    def _placed_edges(self) -> DataFrame:
+        """Each hub edge with its ``place`` among the repository's hubs, and its ``circle``.
 
-        A set of hubs is recognised by a 128-bit digest, so it is never gathered in one row.
+        A circle is named by a ``place`` and a ``repo``: its hubs are that repository's first so
+        many. They are recognised by a 128-bit digest, and so are never gathered in one row.
         """
-        digest = [F.bit_xor(F.xxhash64(F.lit(half), "account")) for half in (0, 1)]
-        signed = self._hub_edges.groupBy("repo", "size").agg(
-            F.count("*").alias("hubs"), F.struct(*digest).alias("digest")
+        busiest_first = Window.partitionBy("repo").orderBy(F.desc("account_degree"), "account")
+        halves = [F.bit_xor(F.xxhash64(F.lit(n), "account")).over(busiest_first) for n in (0, 1)]
+        signed = materialize(
+            self._hub_edges.select(
+                "repo",
+                "size",
+                "account",
+                F.row_number().over(busiest_first).alias("place"),
+                F.lead("account").over(busiest_first).isNull().alias("is_quietest"),
+                F.struct(*halves).alias("digest"),
+            )
         )
-        circles = materialize(signed.groupBy("digest").agg(F.min("repo").alias("circle")))
-        return materialize(signed.join(circles, "digest").drop("digest"))
+        names = signed.groupBy("digest").agg(F.min(F.struct("place", "repo")).alias("circle"))
+        return materialize(signed.join(materialize(names), "digest").drop("digest"))
+
+    @property
+    def members(self) -> DataFrame:
+        """Every ``circle`` with each ``repo`` in it, and that repository's ``size``."""
+        return self._placed_edges.select("circle", "repo", "size")
 
     def _shared_hubs(self, circle_pairs: DataFrame) -> DataFrame:
         """Count two circles' common hubs by looking the fewer up among the more."""
-        a_has_fewer = F.col("hubs_a") <= F.col("hubs_b")
-        fewer = F.when(a_has_fewer, F.col("circle_a")).otherwise(F.col("circle_b"))
-        more = F.when(a_has_fewer, F.col("circle_b")).otherwise(F.col("circle_a"))
-        hubs_of = self._hub_edges.select("repo", "account")
+        fewer, more = F.least(*_CIRCLES), F.greatest(*_CIRCLES)
+        hubs = self._placed_edges.select("repo", "place", "account")
         return (
-            circle_pairs.select(*_CIRCLES, fewer.alias("fewer"), more.alias("more"))
+            circle_pairs.select(*_CIRCLES)
             .distinct()
-            .join(hubs_of.toDF("fewer", "account"), "fewer")
-            .join(hubs_of.toDF("more", "account"), ["more", "account"], "semi")
+            .withColumn("repo", fewer["repo"])
+            .withColumn("place", F.explode(F.sequence(F.lit(1), fewer["place"])))
+            .join(hubs, ["repo", "place"])
+            .select(*_CIRCLES, more["repo"].alias("repo"), "account")
+            .join(hubs, ["repo", "account"])
+            .filter(F.col("place") <= more["place"])
             .groupBy(*_CIRCLES)
             .agg(F.count("*").alias("shared_hubs"))
         )
@@ -78,15 +99,15 @@ class _Overlaps:
         edges = self._ordinary_edges.select("repo", "size", "account")
         pairs = (
             _side(edges, "a")
-            .join(_side(edges, "b"), F.col("account_a") == F.col("account_b"))
+            .join(_side(edges, "b"), "account")
             .filter(F.col("a") < F.col("b"))
             .groupBy(*_PAIR)
             .agg(F.count("*").alias("shared"))
         )
         if self.has_hubs:
-            circles = self.members.drop("size")
+            whole = self._placed_edges.filter("is_quietest").select("repo", "circle")
             placed = materialize(
-                pairs.join(_side(circles, "a"), "a", "left").join(_side(circles, "b"), "b", "left")
+                pairs.join(_side(whole, "a"), "a", "left").join(_side(whole, "b"), "b", "left")
             )
             hubs = materialize(self._shared_hubs(placed.dropna()))
             pairs = placed.join(hubs, list(_CIRCLES), "left").select(
@@ -95,26 +116,18 @@ class _Overlaps:
         return pairs.filter(F.col("shared") >= self._min_shared)
 
     def circle_pairs(self) -> DataFrame:
-        """Ordered pairs of circles, equal ones too, whose ``shared`` hubs alone are enough."""
-        named_by = self.members.filter(F.col("repo") == F.col("circle"))
-        probes = self._hub_edges.join(named_by.drop("size"), "repo")
-        if self._min_shared > 1:
-            # Of two common hubs the quieter is neither circle's busiest, so that one can be left
-            # out of the search. A single account that acts everywhere thus pairs nothing.
-            busiest = F.max_by("account", F.struct("account_degree", "account")).alias("account")
-            probes = probes.join(probes.groupBy("repo").agg(busiest), ["repo", "account"], "anti")
-        probes = materialize(probes.select("circle", "hubs", "account"))
-        candidates = _side(spread(probes, "circle", "account"), "a").join(
-            _side(probes, "b"), F.col("account_a") == F.col("account_b")
-        )
+        """Ordered pairs of one hub's circles, equal ones too, whose ``shared`` hubs are enough."""
+        eligible = self._placed_edges.filter(F.col("place") >= self._min_shared)
+        circles = materialize(eligible.select("circle", "account").distinct())
+        candidates = _side(spread(circles, "circle"), "a").join(_side(circles, "b"), "account")
         counted = self._shared_hubs(candidates).withColumnRenamed("shared_hubs", "shared")
         return materialize(counted.filter(F.col("shared") >= self._min_shared))
 
 
-def _completed(pairs: DataFrame, through_hubs: DataFrame) -> DataFrame:
-    """Add the pairs that have nothing but hubs in common; ``pairs`` has counted the others."""
-    pairs = materialize(pairs)
-    return pairs.unionByName(through_hubs.join(pairs, ["a", "b"], "anti").select(pairs.columns))
+def _with_hub_pairs(pairs: DataFrame, through_hubs: DataFrame) -> DataFrame:
+    """Join both finds. A pair may be found several times, and its highest count is the full one."""
+    found = pairs.unionByName(through_hubs.select(pairs.columns))
+    return found.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
 
 
 @frees_scratch
@@ -129,12 +142,12 @@ def related_repositories(
         # Of the repositories that share equally many hubs with a circle, the smallest are the
         # closest. One more than top_n of them is enough, as one may be the repository itself.
         def smallest(rows: DataFrame, *keys: str) -> DataFrame:
-            return materialize(top_per_group(rows, keys, ["size_b", "b"], top_n + 1, "place"))
+            return materialize(top_per_group(rows, keys, ["size_b", "b"], top_n + 1, "rank"))
 
         offered = smallest(_side(overlaps.members, "b"), "circle_b")
         offers = smallest(overlaps.circle_pairs().join(offered, "circle_b"), "circle_a", "shared")
         through_hubs = _side(overlaps.members, "a").join(offers, "circle_a")
-        pairs = _completed(pairs, through_hubs.filter(F.col("a") != F.col("b")))
+        pairs = _with_hub_pairs(pairs, through_hubs.filter(F.col("a") != F.col("b")))
 
     order = [F.desc("jaccard"), F.desc("shared"), "b"]
     ranked = top_per_group(pairs.withColumn("jaccard", _jaccard()), ["a"], order, top_n, "rank")
@@ -162,7 +175,7 @@ def similar_repositories(
     pairs = overlaps.ordinary_pairs().filter(is_similar)
     if overlaps.has_hubs:
         # Similarity is settled per circle and size, so only pairs of the result are ever formed.
-        members = overlaps.members.drop("hubs")
+        members = overlaps.members
         sizes = materialize(members.drop("repo").distinct())
         half_pairs = (
             overlaps.circle_pairs()
@@ -173,7 +186,7 @@ def similar_repositories(
             .join(_side(members, "a"), ["circle_a", "size_a"])
         )
         through_hubs = spread(half_pairs, "a").join(_side(members, "b"), ["circle_b", "size_b"])
-        pairs = _completed(pairs, through_hubs.filter(F.col("a") < F.col("b")))
+        pairs = _with_hub_pairs(pairs, through_hubs.filter(F.col("a") < F.col("b")))
 
     return graph.with_names(pairs, a="repo_a", b="repo_b").select(
         "repo_a",

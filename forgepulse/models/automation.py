@@ -46,12 +46,16 @@ def _features() -> dict[str, Column]:
 
 
 def account_behaviour(events: DataFrame, min_events: int = MIN_EVENTS) -> DataFrame:
-    """The model's features and label for every sufficiently active account."""
+    """The model's features and label for every sufficiently active account.
+
+    ``lot`` is a random-looking number that doesn't depend on the account's name.
+    """
     return (
         events.filter(is_named("actor_login"))
         .groupBy("actor_login")
         .agg(
             F.count("*").alias("total_events"),
+            F.min(F.xxhash64("event_id")).alias("lot"),
             *(feature.alias(name) for name, feature in _features().items()),
         )
         .filter(F.col("total_events") >= min_events)
@@ -66,7 +70,7 @@ def score_accounts(events: DataFrame, output: RunOutput, folds: int = 5) -> Data
     all accounts is saved for scoring new ones, beside the scores and their quality.
     """
     spark = events.sparkSession
-    fold = F.pmod(F.xxhash64("actor_login"), F.lit(folds)).cast("int")
+    fold = F.pmod("lot", F.lit(folds)).cast("int")
     with scratch_scope(spark):
         accounts = materialize(account_behaviour(events))
         fit = partial(fit_classifier, features=list(_features()), label="declared_bot")

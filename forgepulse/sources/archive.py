@@ -115,7 +115,7 @@ class ArchiveFolder:
         reader = self.spark.readStream.options(maxFileAge="36500d", **self._read_options())
         return _with_path(reader.text(self.folder))
 
-    def land(self, lines: DataFrame, lines_per_part: int = 250_000) -> None:
+    def land(self, lines: DataFrame, lines_per_part: int = 100_000) -> None:
         """Write archive lines as gzipped files. Each hour appears whole, and in archive order."""
         files = Files(self.spark)
         with scratch_scope(self.spark), files.temporary_folder(self.folder) as drafts:

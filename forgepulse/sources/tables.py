@@ -177,7 +177,7 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid4().hex}"
-        arranged = self._arrange(rows.to(self.schema))
+        arranged = self._arrange(rows.select(self.schema.names).to(self.schema))
         arranged.write.partitionBy(self._partitioning).parquet(f"{self.path}/data/{folder}")
         return [self._relative(uri) for uri in self._scan([folder]).inputFiles()]
 

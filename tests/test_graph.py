@@ -121,12 +121,21 @@ def test_similar_repositories_are_exact_whoever_counts_as_a_hub(spark, hub_degre
     assert_same_rows(result.collect(), expected)
 
 
-def test_two_accounts_that_act_everywhere_do_not_pair_everything(spark):
-    """Pairing these 40,000 repositories would make 1.6 billion pairs."""
-    pairs = [(f"r{n:05d}", hub) for n in range(40_000) for hub in ("first", "second")]
+def test_accounts_that_act_everywhere_do_not_pair_everything(spark):
+    """All 1.6 billion pairs share two hubs, and no two repositories have the same set of hubs."""
+    pairs = [
+        (f"{row:03d}/{column:03d}", hub)
+        for row in range(200)
+        for column in range(200)
+        for hub in ("first", "second", f"row {row}", f"column {column}")
+    ]
     related = related_repositories(events_of(spark, pairs))
-    assert related.count() == 400_000
-    assert related.select("related_repo").distinct().count() == 11
+    assert related.groupBy("shared_contributors").count().collect() == [(3, 400_000)]
+    closest = related.filter("repo_name = '003/150'").orderBy("neighbour_rank").collect()
+    assert [row.related_repo for row in closest] == [
+        *(f"00{row}/150" for row in range(3)),
+        *(f"003/00{column}" for column in range(7)),
+    ]
 
 
 def test_fork_lineage_follows_long_chains_and_marks_cycles(spark):

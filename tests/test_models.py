@@ -97,6 +97,19 @@ def test_a_bot_label_that_behaviour_does_not_explain_is_not_predicted(spark, out
     assert area_under_roc(tuples(scored, "bot_probability", "declared_bot")) < 0.65
 
 
+def test_an_account_is_scored_without_its_own_label(awkward, output):
+    actor = F.col("actor_login")
+    bots = awkward.withColumn("actor_login", F.regexp_replace(actor, r"^(u\d*[0-4])$", "$1[bot]"))
+    scores = [
+        automation.score_accounts(bots.replace("ann", login, "actor_login"), output.section(run))
+        .filter(actor == login)
+        .first()
+        .bot_probability
+        for run, login in {"as person": "ann", "as bot": "renamed[bot]"}.items()
+    ]
+    assert scores[0] == pytest.approx(scores[1], rel=1e-4)
+
+
 def test_with_one_class_only_the_score_is_a_constant(spark, output):
     scored = automation.score_accounts(frame(spark, [event() for _ in range(10)]), output)
     assert 0 < scored.first().bot_probability < 1

@@ -2,8 +2,18 @@
 
 from datetime import date, datetime, timedelta
 
-from forgepulse.reports import calendar, community, overview, packages, payloads, rankings, trends
-from tests.support import AS_OF, assert_same_rows, event, frame, tuples
+from forgepulse.dataset import AS_OF_SETTING
+from forgepulse.reports import (
+    calendar,
+    community,
+    overview,
+    packages,
+    payloads,
+    queries,
+    rankings,
+    trends,
+)
+from tests.support import AS_OF, assert_same_rows, event, frame, tuples, write_dataset
 
 MONDAY = datetime(2024, 3, 4, 12)
 
@@ -54,6 +64,14 @@ def test_health_needs_ten_events_and_recency_starts_at_midnight(spark):
     assert (rated.repo_name, rated.recent_activity, rated.collaboration_percentage) == ("", 1, 10)
 
 
+def test_a_session_setting_moves_the_reporting_date_of_a_dataset(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(AS_OF_SETTING, "2024-06-01")
+    data_dir = write_dataset(tmp_path, stored_events=several(10, at="2024-04-15T00:00"))
+    assert queries.repository_health(spark, data_dir).first().recent_activity == 10
+    assert queries.repository_health(session, data_dir).first().recent_activity == 0
+
+
 def test_shares_are_of_all_events_or_of_those_shown(spark):
     events = frame(spark, several(5, kind="a") + several(3, kind="b") + several(2, kind="c"))
     assert tuples(rankings.event_types(events, 2)) == [("a", 5, 50), ("b", 3, 30)]

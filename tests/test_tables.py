@@ -1,6 +1,7 @@
 """Upserts into the event table: what they change, what they leave alone, and how they fail."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from forgepulse.errors import CommitConflictError
@@ -87,6 +88,11 @@ def test_a_load_that_dies_leaves_no_trace(table):
     assert contents(table.read()) == [("1", "Push", "2024-01"), ("2", "Push", "2024-01")]
 
 
+def test_rows_that_lack_a_column_are_refused(table):
+    with pytest.raises(AnalysisException):
+        table.append(batch(table, row("1", "Push", 1)).drop("payload"))
+
+
 def test_the_slower_of_two_writers_is_refused(table):
     slower = table.prepare_upsert(batch(table, row("1", "Push", 1)), STAGING_ORDER)
     upsert(table, row("2", "Push", 1))
