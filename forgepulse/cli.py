@@ -21,9 +21,9 @@ from forgepulse.schema import API_PAGE
 from forgepulse.scratch import scratch_scope
 from forgepulse.session import build_session
 from forgepulse.sources.archive import ArchiveFolder
+from forgepulse.sources.event_table import EventTable
 from forgepulse.sources.outputs import RunOutput
 from forgepulse.sources.snapshots import read_array_files, read_snapshot
-from forgepulse.sources.tables import EventTable
 from forgepulse.streaming.ingest import ArchiveIngest
 
 log = logging.getLogger(__name__)
@@ -68,7 +68,7 @@ def collect(spark: SparkSession, args: Namespace) -> None:
     polled = (pages, watch_list_of(spark, args.watch))
     sample = (archive, args.as_of, args.output, args.target or None)
     collectors = {
-        "complete": lambda: collection.collect_everything(archive, args.output, pages),
+        "complete": lambda: collection.collect_everything(pages, archive, args.output),
         "fast": lambda: collection.collect_busy_hours(*sample),
         "single": lambda: collection.collect_single_hour(*sample),
         "standard": lambda: collection.collect_watched(*polled, *sample),

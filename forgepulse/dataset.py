@@ -13,8 +13,8 @@ from forgepulse import schema
 from forgepulse.operators.partitioning import across_cores
 from forgepulse.scratch import scratch_folder
 from forgepulse.sources.archive import ArchiveFolder, ArchiveTable, HourSelection
+from forgepulse.sources.event_table import EventTable
 from forgepulse.sources.outputs import RunOutput
-from forgepulse.sources.tables import EventTable
 
 TABLES = {
     "archive_lines": schema.ARCHIVE_LINE,

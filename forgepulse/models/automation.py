@@ -29,13 +29,11 @@ def _regularity(clock: Column, period: int) -> Column:
     return F.hypot(F.avg(F.cos(angle)), F.avg(F.sin(angle)))
 
 
-def _features() -> dict[str, Column]:
+def _habits() -> dict[str, Column]:
     """Aggregates over an account's events. None looks at its name or id."""
     created, events = F.col("created_at"), F.count("*")
     return {
         "volume": F.log(events),
-        "repositories": F.log(F.count_distinct("repo_name")),
-        "active_days": F.log(F.count_distinct(event_date())),
         "lifetime": F.log1p(F.datediff(F.max(event_date()), F.min(event_date()))),
         "weekend_share": F.count_if(F.weekday(event_date()) >= 5) / events,
         "same_hour": _regularity(F.hour(created), 24),
@@ -45,20 +43,29 @@ def _features() -> dict[str, Column]:
     }
 
 
+def _reach() -> dict[str, Column]:
+    """Distinct counts, kept apart because they multiply the rows of the aggregation they are in."""
+    return {
+        "repositories": F.log(F.count_distinct("repo_name")),
+        "active_days": F.log(F.count_distinct(event_date())),
+    }
+
+
 def account_behaviour(events: DataFrame, min_events: int = MIN_EVENTS) -> DataFrame:
     """The model's features and label for every sufficiently active account.
 
     ``lot`` is a random-looking number that doesn't depend on the account's name.
     """
+    accounts = events.filter(is_named("actor_login")).groupBy("actor_login")
+    habits = accounts.agg(
+        F.count("*").alias("total_events"),
+        F.min(F.xxhash64("event_id")).alias("lot"),
+        *(feature.alias(name) for name, feature in _habits().items()),
+    )
+    reach = accounts.agg(*(feature.alias(name) for name, feature in _reach().items()))
     return (
-        events.filter(is_named("actor_login"))
-        .groupBy("actor_login")
-        .agg(
-            F.count("*").alias("total_events"),
-            F.min(F.xxhash64("event_id")).alias("lot"),
-            *(feature.alias(name) for name, feature in _features().items()),
-        )
-        .filter(F.col("total_events") >= min_events)
+        habits.filter(F.col("total_events") >= min_events)
+        .join(reach, "actor_login")
         .withColumn("declared_bot", is_declared_bot())
     )
 
@@ -73,7 +80,7 @@ def score_accounts(events: DataFrame, output: RunOutput, folds: int = 5) -> Data
     fold = F.pmod("lot", F.lit(folds)).cast("int")
     with scratch_scope(spark):
         accounts = materialize(account_behaviour(events))
-        fit = partial(fit_classifier, features=list(_features()), label="declared_bot")
+        fit = partial(fit_classifier, features=[*_habits(), *_reach()], label="declared_bot")
         samples = [accounts, *(accounts.filter(fold != held_out) for held_out in range(folds))]
         full_model, *fold_models = side_by_side(spark, [partial(fit, rows) for rows in samples])
         probability = F.array(*(model.predict() for model in fold_models))[fold]

@@ -8,13 +8,13 @@ residents of its homes voted for. Popularity settles ties and fills the places l
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.events import created_between, is_contribution
 from forgepulse.graph.activity import ActivityGraph
 from forgepulse.operators.partitioning import spread
-from forgepulse.operators.ranking import number_rows, top_per_group, total_of
+from forgepulse.operators.ranking import number_rows, top_per_group
 from forgepulse.scratch import materialize, scratch_scope
 from forgepulse.session import side_by_side
 from forgepulse.sources.outputs import RunOutput
@@ -23,35 +23,44 @@ from forgepulse.sources.outputs import RunOutput
 HOMES = 5
 NEIGHBOURS = 30
 _POPULARITY_WEIGHT = 0.1
-_DECIMALS = 10
+_PRECISION = 1e10
 
 _PAIR = ["account", "repo"]
+_CANDIDATE = [*_PAIR, "account_degree", "repo_degree"]
 _NAMES = {"account": "actor_login", "repo": "repo_name"}
 
 
-def _affinities(graph: ActivityGraph) -> DataFrame:
-    """Rows of ``account``, ``repo`` and ``affinity``, one for each home that leads to the repo."""
-    involvement = F.log1p("events")
-    busiest = [F.desc("events"), "repo"]
-    homes = materialize(
-        top_per_group(graph.edges.select(*_PAIR, "events"), ["account"], busiest, HOMES, "rank")
-        .withColumn("share", involvement / F.sum(involvement).over(Window.partitionBy("account")))
-        .select("account", F.col("repo").alias("home"), "share")
+def _rounded(total: Column) -> Column:
+    """Keep the order of summation from deciding between equal totals."""
+    return F.rint(total * _PRECISION) / _PRECISION
+
+
+def _homes(graph: ActivityGraph) -> DataFrame:
+    """Each ``account``'s homes, with their ``share`` of its involvement in all of them."""
+    edges = graph.edges.select(*_PAIR, "account_degree", "events")
+    busiest = top_per_group(edges, ["account"], [F.desc("events"), "repo"], HOMES, "rank")
+    share = F.log1p("events") / F.sum(F.log1p("events")).over(Window.partitionBy("account"))
+    return busiest.select(
+        "account", "account_degree", F.col("repo").alias("home"), share.alias("share")
     )
-    vote = F.col("share") * involvement / F.greatest(F.col("account_degree") / HOMES, F.lit(1))
+
+
+def _affinities(graph: ActivityGraph) -> DataFrame:
+    """Candidates with an ``affinity``, once for each of the account's homes that leads there."""
+    homes = materialize(_homes(graph))
+    dilution = F.greatest(F.col("account_degree") / HOMES, F.lit(1))
+    vote = F.col("share") * F.log1p("events") / dilution
     votes = (
-        graph.edges.join(homes, "account")
+        graph.edges.join(homes.drop("account_degree"), "account")
         .filter(F.col("home") != F.col("repo"))
         .groupBy("home", "repo", "repo_degree")
-        .agg(F.round(F.sum(vote), _DECIMALS).alias("votes"))
+        .agg(_rounded(F.sum(vote)).alias("votes"))
     )
     # The added 1 makes a home that has cast few votes count for less.
     strength = F.col("votes") / (F.sum("votes").over(Window.partitionBy("home")) + 1)
     neighbours = top_per_group(votes, ["home"], [F.desc("votes"), "repo"], NEIGHBOURS, "rank")
-    return (
-        spread(homes, "account")
-        .join(materialize(neighbours.withColumn("strength", strength)), "home")
-        .select(*_PAIR, "repo_degree", (F.col("share") * F.col("strength")).alias("affinity"))
+    return homes.join(materialize(neighbours.withColumn("strength", strength)), "home").select(
+        *_CANDIDATE, (F.col("share") * F.col("strength")).alias("affinity")
     )
 
 
@@ -63,16 +72,14 @@ def _popular_and_new(graph: ActivityGraph, top_n: int) -> DataFrame:
     """
     repos = graph.repos.select("node", "degree").toDF("repo", "repo_degree")
     ranking = materialize(number_rows(repos, [F.desc("repo_degree"), "repo"], "rank"))
-    known = (
-        graph.edges.join(ranking, "repo")
-        .filter(F.col("rank") <= F.col("account_degree") + top_n)
-        .select("account", "rank")
-    )
-    starts = graph.accounts.select(F.col("node").alias("account"), F.lit(0).alias("rank"))
+    in_reach = F.col("rank") <= F.col("account_degree") + top_n
+    place = ("account", "account_degree", "rank")
+    known = graph.edges.join(ranking, "repo").filter(in_reach).select(*place)
+    starts = graph.accounts.select("node", "degree", F.lit(0)).toDF(*place).unionByName(known)
     following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + top_n))
-    free_ranks = starts.unionByName(known).withColumn("rank", following).subtract(known)
+    free_ranks = starts.withColumn("rank", following).filter(in_reach).subtract(known)
     best = top_per_group(free_ranks, ["account"], ["rank"], top_n, "position")
-    return materialize(best.join(ranking, "rank").select(*_PAIR, "repo_degree"))
+    return materialize(best.join(ranking, "rank").select(_CANDIDATE))
 
 
 def recommend(events: DataFrame, top_n: int = 10) -> tuple[DataFrame, DataFrame]:
@@ -81,17 +88,21 @@ def recommend(events: DataFrame, top_n: int = 10) -> tuple[DataFrame, DataFrame]
     affinities, popular = side_by_side(
         events.sparkSession, [lambda: _affinities(graph), lambda: _popular_and_new(graph, top_n)]
     )
-    popularity = F.col("repo_degree") / total_of(graph.repos, "degree")
-    # Rounding keeps the order of summation from deciding between equal scores.
-    score = F.round(F.col("affinity") + _POPULARITY_WEIGHT * popularity, _DECIMALS)
-    scored = (
-        affinities.unionByName(popular.withColumn("affinity", F.lit(0.0)))
-        .groupBy(_PAIR)
-        .agg(F.sum("affinity").alias("affinity"), F.max("repo_degree").alias("repo_degree"))
+    popularity = F.col("repo_degree") / max(graph.edges.count(), 1)
+    score = _rounded(F.sum("affinity") + _POPULARITY_WEIGHT * popularity)
+    position = F.row_number().over(Window.partitionBy("account").orderBy(F.desc("score"), "repo"))
+    # An account's few candidates are ranked in one place. Of the best, it can know only as many as
+    # its degree, so the rest need not be checked against the edges.
+    best = (
+        spread(affinities.unionByName(popular.withColumn("affinity", F.lit(0.0))), "account")
+        .groupBy(_CANDIDATE)
+        .agg(score.alias("score"))
+        .withColumn("position", position)
+        .filter(F.col("position") <= F.col("account_degree") + top_n)
         .join(graph.edges, _PAIR, "anti")
-        .select(*_PAIR, score.alias("score"))
+        .withColumn("position", position)
+        .filter(F.col("position") <= top_n)
     )
-    best = top_per_group(scored, ["account"], [F.desc("score"), "repo"], top_n, "position")
     return (
         graph.with_names(best, **_NAMES).select("actor_login", "position", "repo_name", "score"),
         graph.with_names(popular, **_NAMES).select("actor_login", "repo_name"),

@@ -1,5 +1,6 @@
 """Attribute events to the packages that their repository names mention."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,28 +13,38 @@ from forgepulse.schema import TEXT, struct_of
 DEFAULT_PACKAGES = ("pandas", "numpy", "matplotlib", "pytorch", "tensorflow")
 
 
-def mentions(repo_name: Column, package: str) -> Column:
-    """Whether a repository belongs to a package.
+def _contains(text: Column, pattern: str) -> Column:
+    """Search for a pattern in which ``%`` and ``_`` are wildcards.
 
-    It does if its lower-cased name contains the package, or its name as written contains the
-    package followed by ``-dev`` or ``lib``. In a package name ``%`` and ``_`` are wildcards.
+    Wildcards need a regular expression, which a plain search for the longest fixed part spares
+    nearly all rows.
     """
-    pattern = package.replace("\\", "\\\\")
-    return (
-        F.lower(repo_name).like(f"%{pattern}%")
-        | repo_name.like(f"%{pattern}-dev%")
-        | repo_name.like(f"%{pattern}lib%")
-    )
+    fixed_part = max(re.split("[%_]", pattern), key=len)
+    if fixed_part == pattern:
+        return text.contains(pattern)
+    escaped = pattern.replace("\\", "\\\\")
+    return text.contains(fixed_part) & text.like(f"%{escaped}%")
 
 
 def by_package(rows: DataFrame, packages: Sequence[str]) -> DataFrame:
     """One row per input row and matching ``package_name``. Works on streams too.
 
-    The patterns become constants in the scan, so all packages take one pass and no join.
+    A row matches if its lower-cased ``repo_name`` contains the package, or its name as written
+    contains the package followed by ``-dev`` or ``lib``. The patterns become constants in the
+    scan, so all packages take one pass and no join.
     """
-    matches = [F.when(mentions(F.col("repo_name"), name), name) for name in sorted(set(packages))]
-    tagged = rows.withColumn("package_name", F.explode(F.array(*matches).cast("array<string>")))
-    return tagged.filter(F.col("package_name").isNotNull())
+    written, lowered = F.col("repo_name"), F.col("_lowered")
+
+    def match(package: str) -> Column:
+        suffixed = _contains(written, f"{package}-dev") | _contains(written, f"{package}lib")
+        return F.when(_contains(lowered, package) | suffixed, package)
+
+    matches = F.array(*map(match, sorted(set(packages)))).cast("array<string>")
+    return (
+        rows.withColumn("_lowered", F.lower(written))
+        .select(*rows.columns, F.explode(matches).alias("package_name"))
+        .filter(F.col("package_name").isNotNull())
+    )
 
 
 def package_rows(spark: SparkSession, packages: Sequence[str]) -> DataFrame:

@@ -65,14 +65,16 @@ def _visit(
     return archive_records(reduce(DataFrame.unionByName, heads), order)
 
 
-def collect_everything(
-    archive: Archive, raw_folder: str, api_pages: DataFrame | None = None
-) -> Collection:
-    """Every well-formed record of the archive and, if given, of the API responses."""
+def collect_archive(archive: Archive, raw_folder: str) -> Collection:
+    """Every archive line, unparsed. The load then counts and quarantines the broken ones too."""
+    with scratch_scope(archive.spark):
+        return _save("archive", archive_records(archive.lines()), raw_folder)
+
+
+def collect_everything(api_pages: DataFrame, archive: Archive, raw_folder: str) -> Collection:
+    """Every well-formed record of the API responses and of the archive."""
     with scratch_scope(archive.spark):
-        records = archive_records(well_formed(archive.lines()))
-        if api_pages is not None:
-            records = records.unionByName(api_records(api_pages))
+        records = api_records(api_pages).unionByName(archive_records(well_formed(archive.lines())))
         return _save("complete", records, raw_folder)
 
 

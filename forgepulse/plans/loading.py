@@ -21,9 +21,10 @@ from forgepulse.reports.overview import quality_profile, quality_type_counts
 from forgepulse.schema import INT, LONG, STAGING_ORDER, struct_of
 from forgepulse.scratch import materialize, scratch_scope
 from forgepulse.session import side_by_side
+from forgepulse.sources.event_table import EventTable
 from forgepulse.sources.outputs import RunOutput
 from forgepulse.sources.records import PROVENANCE, snapshot_records
-from forgepulse.sources.tables import EventTable, Version
+from forgepulse.sources.tables import Version
 
 log = logging.getLogger(__name__)
 

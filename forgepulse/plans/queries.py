@@ -78,7 +78,7 @@ def ingest_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save all archive and API records as a raw snapshot, and count what reads back."""
     data = Dataset(spark, data_dir)
-    saved = collection.collect_everything(data.archive, data.raw_folder, data.table("api_pages"))
+    saved = collection.collect_everything(data.table("api_pages"), data.archive, data.raw_folder)
     return (
         _with_event_id(saved)
         .groupBy("source", "event_id")

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators.packages import DEFAULT_PACKAGES, by_package
 from forgepulse.plans.analysis import DAILY_REPORTS, publish_reports
-from forgepulse.plans.collection import collect_everything, collect_single_hour, collect_watched
+from forgepulse.plans.collection import collect_archive, collect_single_hour, collect_watched
 from forgepulse.plans.loading import load_records, process
 from forgepulse.reports.calendar import register_views
 from forgepulse.reports.overview import quality_by_type
 from forgepulse.sources.archive import Archive
+from forgepulse.sources.event_table import EventTable
 from forgepulse.sources.outputs import RunOutput
-from forgepulse.sources.tables import EventTable
 
 
 def full_run(
@@ -32,7 +32,7 @@ def full_run(
 
     Raises ``EmptyStageError`` if nothing is collected or nothing is usable.
     """
-    records = collect_everything(archive, output.path("raw")).require()
+    records = collect_archive(archive, output.path("raw")).require()
     process(records, table, output.section("load"), processed_at).require()
     return publish_reports(table.read(), as_of, output.section("reports"))
 

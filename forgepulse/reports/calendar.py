@@ -1,12 +1,13 @@
 """Activity by hour, weekday, day and month. Periods without events give no row."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.events import event_date
 from forgepulse.functions.measures import busiest_first, distinct_counts, percentage
 from forgepulse.functions.times import day_number
-from forgepulse.operators.literals import literal_rows
 from forgepulse.operators.ranking import total_of
 
 EVENTS_VIEW = "activity_events"
@@ -61,19 +62,22 @@ def register_views(events: DataFrame) -> None:
 
 
 def owner_activity_rollup(events: DataFrame) -> DataFrame:
-    """Activity per owner and month, with owner subtotals and a grand total."""
-    level = F.when(F.grouping("repo_owner") == 1, "total").when(F.grouping("month") == 1, "owner")
-    # The rollup and the distinct counts each multiply their input, so repeats collapse first.
-    levels = (
-        events.groupBy("repo_owner", "month", "repo_name", "actor_login")
-        .count()
-        .rollup("repo_owner", "month")
-        .agg(
-            level.otherwise("owner_month").alias("level"),
-            F.sum("count").alias("event_count"),
-            *distinct_counts(unique_repos="repo_name", unique_actors="actor_login"),
+    """Activity per owner and month, with owner subtotals and a grand total.
+
+    ``rollup`` with two distinct counts would expand every event nine times. Here each level is
+    reduced from the distinct names of the level below it.
+    """
+    levels = {"owner_month": ["repo_owner", "month"], "owner": ["repo_owner"], "total": []}
+    both_names = F.posexplode(F.array("repo_name", "actor_login")).alias("role", "name")
+    is_repo, has_name = F.col("role") == 0, F.col("name").isNotNull()
+    names = events.select("repo_owner", "month", F.lit(1).alias("events"), both_names)
+    summaries = []
+    for level, keys in levels.items():
+        names = names.groupBy(*keys, "role", "name").agg(F.sum("events").alias("events"))
+        summary = names.groupBy(keys).agg(
+            F.zeroifnull(F.sum(F.when(is_repo, F.col("events")))).alias("event_count"),
+            F.count_if(is_repo & has_name).alias("unique_repos"),
+            F.count_if(~is_repo & has_name).alias("unique_actors"),
         )
-        .select("level", "repo_owner", "month", "event_count", "unique_repos", "unique_actors")
-    )
-    zero_total = literal_rows(events.sparkSession, [("total", None, None, 0, 0, 0)], levels.schema)
-    return levels.unionByName(zero_total.filter(~events.exists()))
+        summaries.append(summary.select(F.lit(level).alias("level"), "*"))
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), summaries)

@@ -20,11 +20,9 @@ from pyspark.sql.types import StructType
 
 from forgepulse.errors import CommitConflictError
 from forgepulse.files import Files
-from forgepulse.functions.times import week_start
-from forgepulse.operators.dedup import last_per_key
 from forgepulse.operators.joins import matching, not_matching
 from forgepulse.operators.literals import literal_rows
-from forgepulse.schema import EVENT, LONG, struct_of
+from forgepulse.schema import LONG, struct_of
 from forgepulse.scratch import materialize, scratch_scope
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -143,7 +141,10 @@ class ParquetTable:
         return self.commit(self.prepare(lambda held: held, affected))
 
     def retired_files(self, keep_versions: int = 1) -> list[str]:
-        """The files that only older versions use, for a retention policy to expire."""
+        """The files that only older versions use, for a retention policy to expire.
+
+        Keep enough versions for running readers, and for derived tables that have yet to catch up.
+        """
         oldest_kept = max(self._latest_number() - keep_versions + 1, 0)
         used_before = {name for number in range(oldest_kept) for name in self.version(number).files}
         retired = used_before - set(self.version(oldest_kept).files)
@@ -206,35 +207,3 @@ class CounterTable(ParquetTable):
     def _net(self, rows: DataFrame) -> DataFrame:
         totals = rows.groupBy(self.keys).agg(*(F.sum(name).alias(name) for name in self.counters))
         return totals.filter(sum(F.abs(name) for name in self.counters) > 0)
-
-
-class EventTable(ParquetTable):
-    """The persistent event table: one row per ``event_id``, by month and in time order."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, EVENT, partition_by="month")
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Keep each week's events together, so that revising recent ones spares older files."""
-        weekly = rows.withColumn("_week", week_start(F.col("created_at")))
-        balanced = weekly.hint("rebalance", "month", "_week").drop("_week")
-        return balanced.sortWithinPartitions("month", "created_at")
-
-    def prepare_upsert(self, incoming: DataFrame, order: Sequence[str]) -> Version:
-        """Write a version in which each id's last ``incoming`` row replaces any stored row."""
-        needed = dict.fromkeys([*order, *EVENT.names])
-        winners = last_per_key(incoming.select(*needed), ["event_id"], order)
-        with scratch_scope(self.spark):
-            ids = materialize(incoming.select("event_id").distinct())
-            # Ids tend to rise with time, so their range lets the search skip most older data.
-            lowest, highest = ids.agg(F.min("event_id"), F.max("event_id")).first()
-            in_range = F.col("event_id").between(lowest, highest)
-            return self.prepare_replace(ids, winners.select(EVENT.names), in_range)
-
-    def upsert(
-        self, incoming: DataFrame, order: Sequence[str], marks: Mapping[str, Any] | None = None
-    ) -> Version:
-        """Insert new events and replace known ones whole. An empty batch writes nothing."""
-        if incoming.isEmpty():
-            return self.version()
-        return self.commit(self.prepare_upsert(incoming, order), marks)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from forgepulse.plans.loading import load_records
 from forgepulse.sources.archive import number_lines
+from forgepulse.sources.event_table import EventTable
 from forgepulse.sources.outputs import RunOutput
 from forgepulse.sources.records import archive_records
-from forgepulse.sources.tables import EventTable
 from forgepulse.streaming.job import StreamJob
 
 

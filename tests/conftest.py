@@ -4,8 +4,8 @@ import pytest
 
 from forgepulse.scratch import scratch_scope
 from forgepulse.session import build_session
+from forgepulse.sources.event_table import EventTable
 from forgepulse.sources.outputs import RunOutput
-from forgepulse.sources.tables import EventTable
 
 
 @pytest.fixture(scope="session")

@@ -31,6 +31,7 @@ def archive_of(spark, files):
 
 
 def test_a_full_run_accounts_for_everything(spark, table, output):
+    # The unusable lines are made up for this test.
     files = {
         "2024-04-29-10.json.gz": [raw_event(type="later"), raw_event(id=None)],
         "2024-04-29-9.json.gz": ["{", raw_event(id=2), raw_event(type="earlier")],
@@ -40,9 +41,10 @@ def test_a_full_run_accounts_for_everything(spark, table, output):
     assert output.names() == ["load", "raw", "reports"]
     assert output.section("reports").names() == sorted(STANDARD_REPORTS)
     assert dict(tuples(table.read(), "event_id", "event_type")) == {"1": "later", "2": "PushEvent"}
-    assert dict(tuples(load.read("outcomes"))) == {"kept": 3, "null_id": 1}
-    assert tuples(load.read("quarantine"), "origin", "origin_position", "reason", "line") == [
-        ("2024-04-29-10.json.gz", 2, "null_id", raw_event(id=None))
+    assert dict(tuples(load.read("outcomes"))) == {"kept": 3, "null_id": 1, "malformed_json": 1}
+    assert sorted(tuples(load.read("quarantine"))) == [
+        ("archive", "2024-04-29-10.json.gz", 2, "null_id", raw_event(id=None)),
+        ("archive", "2024-04-29-9.json.gz", 1, "malformed_json", "{"),
     ]
     assert load.read("quality_profile").first().total_events == 2
     assert load.read("quality_type_counts").count() == 2

@@ -69,6 +69,10 @@ def test_per_repository_limits_apply_before_the_shuffle(data, report):
     assert re.search("WindowGroupLimit .* Partial", executed(report(data.spark, data.folder)))
 
 
+def test_the_levels_of_the_rollup_share_one_scan(data):
+    assert executed(queries.owner_activity_rollup(data.spark, data.folder)).count("FileScan") == 1
+
+
 def test_repeated_keys_collapse_before_the_shuffle(data):
     assert "partial_max_by" in executed(last_per_key(data.events, ["event_id"], ["processed_at"]))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.errors import CommitConflictError
 from forgepulse.schema import EVENT, STAGED_EVENT, STAGING_ORDER
-from forgepulse.sources.tables import EventTable
+from forgepulse.sources.event_table import EventTable
 from tests.support import event, frame, staged_rows, tuples
 
 
