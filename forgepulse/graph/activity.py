@@ -14,6 +14,9 @@ from forgepulse.scratch import materialize
 REPOSITORY = "repository"
 CONTRIBUTOR = "contributor"
 
+# The columns of a link between two nodes of any kind.
+ENDS = ("node", "neighbour")
+
 
 @dataclass(frozen=True)
 class ActivityGraph:
@@ -63,11 +66,6 @@ class ActivityGraph:
     def accounts(self) -> DataFrame:
         return self.nodes.filter(F.col("node_kind") == CONTRIBUTOR)
 
-    @property
-    def links(self) -> DataFrame:
-        """The edges as ``node`` and ``neighbour``, in one direction."""
-        return self.edges.select("repo", "account").toDF("node", "neighbour")
-
     def with_names(self, rows: DataFrame, **names: str) -> DataFrame:
         """Replace id columns by names, given as ``id column=name column``."""
         for node, name in names.items():

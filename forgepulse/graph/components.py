@@ -1,14 +1,12 @@
-"""Which repositories are connected through shared contributors, and how closely."""
+"""Which repositories are connected through shared contributors."""
 
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.graph.activity import REPOSITORY, ActivityGraph, both_ways, follow_moves
-from forgepulse.scratch import frees_scratch, materialize, scratch_folder
-
-_ENDS = ("node", "neighbour")
+from forgepulse.graph.activity import ENDS, REPOSITORY, ActivityGraph, both_ways, follow_moves
+from forgepulse.scratch import frees_scratch, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,8 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     moves = []
     for salt in count():
-        arcs = both_ways(links, _ENDS)
-        node_hash, neighbour_hash = (F.xxhash64(end, F.lit(salt)) for end in _ENDS)
+        arcs = both_ways(links, ENDS)
+        node_hash, neighbour_hash = (F.xxhash64(end, F.lit(salt)) for end in ENDS)
         lower = F.when(node_hash <= neighbour_hash, F.col("node")).otherwise(F.col("neighbour"))
         lowest = F.min_by(lower, F.least(node_hash, neighbour_hash))
         move = materialize(arcs.groupBy("node").agg(lowest.alias("label")))
@@ -47,7 +45,8 @@ def collaboration_components(events: DataFrame) -> DataFrame:
     """Split repositories into ecosystems, each named after its alphabetically first member."""
     graph = ActivityGraph.of(events)
     is_repo = F.col("node_kind") == REPOSITORY
-    members = materialize(graph.nodes.join(connected_components(graph.links), "node"))
+    labels = connected_components(graph.edges.select("repo", "account").toDF(*ENDS))
+    members = materialize(graph.nodes.join(labels, "node"))
     components = members.groupBy("label").agg(
         F.min(F.when(is_repo, F.col("name"))).alias("component"),
         F.count_if(is_repo).alias("component_repos"),
@@ -55,38 +54,3 @@ def collaboration_components(events: DataFrame) -> DataFrame:
     )
     repos = members.filter(is_repo).select("label", F.col("name").alias("repo_name"))
     return repos.join(materialize(components), "label").drop("label")
-
-
-@frees_scratch
-def watchlist_distance(events: DataFrame, watch_list: DataFrame) -> DataFrame:
-    """Every repository's fewest shared-contributor hops to a watched one, and which that is.
-
-    A breadth-first search from all watched repositories at once, stepping to accounts and back.
-    A level's neighbours lie only in the levels next to it, so no set of visited nodes is kept.
-    """
-    spark = events.sparkSession
-    graph = ActivityGraph.of(events)
-    shared_accounts = graph.edges.filter(F.col("account_degree") > 1)
-    arcs = both_ways(shared_accounts.select("repo", "account").toDF(*_ENDS), _ENDS)
-    sources = graph.repos.join(watch_list.select(F.col("repo_name").alias("name")), "name", "semi")
-
-    levels = scratch_folder(spark)
-    level = materialize(sources.select("node", F.col("node").alias("source")), f"{levels}/step=0")
-    level_before = level.limit(0)
-    for step in count(1):
-        if level.isEmpty():
-            break
-        reached = (
-            arcs.join(level, "node")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.min("source").alias("source"))
-            .join(level_before, "node", "anti")
-        )
-        level_before, level = level, materialize(reached, f"{levels}/step={step}")
-
-    distances = graph.with_names(spark.read.parquet(levels), source="nearest_watched")
-    return graph.repos.join(distances, "node", "left").select(
-        F.col("name").alias("repo_name"),
-        (F.col("step") / 2).cast("int").alias("hops"),
-        "nearest_watched",
-    )

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.dataset import Dataset
-from forgepulse.graph import communities, connectivity, forks, influence, similarity
+from forgepulse.graph import communities, components, distance, forks, influence, similarity
 
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate ecosystems that chains of shared contributors form."""
-    return connectivity.collaboration_components(Dataset(spark, data_dir).events)
+    return components.collaboration_components(Dataset(spark, data_dir).events)
 
 
 def watchlist_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared-contributor hops separate each repository from the watch list."""
     data = Dataset(spark, data_dir)
-    return connectivity.watchlist_distance(data.events, data.table("watched_repos"))
+    return distance.watchlist_distance(data.events, data.table("watched_repos"))
 
 
 def repository_communities(spark: SparkSession, data_dir: str) -> DataFrame:

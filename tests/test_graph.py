@@ -8,7 +8,8 @@ from itertools import combinations
 import pytest
 
 from forgepulse.graph.communities import repository_communities
-from forgepulse.graph.connectivity import collaboration_components, watchlist_distance
+from forgepulse.graph.components import collaboration_components
+from forgepulse.graph.distance import watchlist_distance
 from forgepulse.graph.forks import fork_lineage
 from forgepulse.graph.influence import influence
 from forgepulse.graph.similarity import related_repositories, similar_repositories
@@ -64,7 +65,8 @@ def test_components(spark):
     assert_same_rows(collaboration_components(events_of(spark, pairs)).collect(), expected.values())
 
 
-def test_watchlist_distance(spark):
+@pytest.mark.parametrize("plain_steps", [0, 1, 30])
+def test_watchlist_distance_is_exact_whenever_chains_are_shortened(spark, plain_steps):
     pairs = tangle() + chain(12)
     accounts = contributors_of(pairs)
     watched = ["r9", "r33", "chain008", "chain000", "r9"]
@@ -73,7 +75,15 @@ def test_watchlist_distance(spark):
     for repo in accounts:
         routes = [(hops[repo], source) for source, hops in reach.items() if repo in hops]
         expected.append((repo, *min(routes, default=(None, None))))
-    result = watchlist_distance(events_of(spark, pairs), watch_list_of(spark, [*watched, "u1", ""]))
+    watch_list = watch_list_of(spark, [*watched, "u1", ""])
+    result = watchlist_distance(events_of(spark, pairs), watch_list, plain_steps)
+    assert_same_rows(result.collect(), expected)
+
+
+def test_a_very_long_chain_does_not_take_a_pass_per_hop(spark):
+    watch_list = watch_list_of(spark, ["chain900", "chain000"])
+    result = watchlist_distance(events_of(spark, chain(900)), watch_list, plain_steps=2)
+    expected = [(f"chain{n:03d}", *min((n, "chain000"), (900 - n, "chain900"))) for n in range(901)]
     assert_same_rows(result.collect(), expected)
 
 
