@@ -7,6 +7,8 @@ from forgepulse.functions.json_values import JsonValue
 
 PARSED = "_parsed"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _evaluated_once(value: Column) -> Column:
     """Keep later filters from being pushed below ``value``, which would repeat its work."""
@@ -14,7 +16,7 @@ def _evaluated_once(value: Column) -> Column:
 
 
 def with_json(rows: DataFrame, column: str = "line") -> DataFrame:
-    """Parse a text column once per row, for :func:`is_json` and :func:`parsed` to read.
+    """Parse a text column once per row, for ``is_json`` and ``parsed`` to read.
 
     Spark's parser stops after the first value, so it would take ``502 Bad Gateway`` for a number.
     The text is therefore parsed as the first member of an array whose second member is the
@@ -30,12 +32,12 @@ def with_json(rows: DataFrame, column: str = "line") -> DataFrame:
 
 
 def is_json() -> Column:
-    """Whether the text given to :func:`with_json` is well-formed JSON of any kind."""
+    """Whether the text given to ``with_json`` is well-formed JSON of any kind."""
     return F.col(PARSED).isNotNull()
 
 
 def parsed() -> JsonValue:
-    """The value that :func:`with_json` found; missing where the text is not well-formed."""
+    """The value that ``with_json`` found; missing where the text is not well-formed."""
     return JsonValue(F.col(PARSED))[0]
 
 
@@ -53,6 +55,24 @@ def parse_or_default(lines: DataFrame, default: str | None = None) -> DataFrame:
     )
 
 
+def _with_members(documents: DataFrame, column: str) -> DataFrame:
+    """Add ``_members``: a variant per member, or null unless the text is exactly one JSON array.
+
+    A whole document may exceed the size limit of a variant, so it is never parsed as one. The
+    checksum serves the same purpose as in ``with_json``.
+    """
+    text = F.col(column)
+    checksum = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(",["), checksum, F.lit("]]"))
+    arrays = F.col("_arrays")
+    is_whole = JsonValue(F.get(F.get(arrays, 1), 0)).text() == checksum
+    return (
+        documents.withColumn("_arrays", F.from_json(wrapped, "array<array<variant>>", _STRICT))
+        .withColumn("_members", F.when(is_whole, F.get(arrays, 0)))
+        .drop("_arrays")
+    )
+
+
 def array_members(documents: DataFrame, column: str = "body") -> DataFrame:
     """Replace a column of JSON arrays by one row per member: ``position`` from 1, and ``line``.
 
@@ -61,12 +81,12 @@ def array_members(documents: DataFrame, column: str = "body") -> DataFrame:
     others = [name for name in documents.columns if name != column]
     # Copying an object's text is far cheaper than rendering its variant, and keeps its key order.
     members = F.arrays_zip(
-        parsed().members().alias("value"), F.from_json(column, "array<string>").alias("text")
+        F.col("_members").alias("value"), F.from_json(column, "array<string>").alias("text")
     )
     value = JsonValue(F.col("member.value"))
     line = F.when(value.is_object(), F.col("member.text")).otherwise(value.canonical())
     return (
-        with_json(documents, column)
+        _with_members(documents, column)
         .select(*others, F.posexplode(members).alias("index", "member"))
         .select(*others, (F.col("index") + 1).alias("position"), line.alias("line"))
     )
@@ -74,8 +94,5 @@ def array_members(documents: DataFrame, column: str = "body") -> DataFrame:
 
 def with_member_count(documents: DataFrame, column: str = "body") -> DataFrame:
     """Replace a column of JSON arrays by ``members``, their length; null for a damaged one."""
-    return (
-        with_json(documents, column)
-        .withColumn("members", F.array_size(parsed().members()))
-        .drop(PARSED, column)
-    )
+    counted = _with_members(documents, column).withColumn("members", F.array_size("_members"))
+    return counted.drop("_members", column)

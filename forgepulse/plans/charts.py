@@ -50,7 +50,6 @@ def publish_chart_data(
     The health data set includes the push and collaboration percentages. The pie of type shares,
     the stacked package composition and the dashboard summary are written too.
     """
-    comparison = package_comparison(events, as_of, packages)
     data_sets = {
         "event_types": rankings.event_types(events),
         "event_type_shares": rankings.event_type_shares(events),
@@ -59,7 +58,7 @@ def publish_chart_data(
         "weekday": calendar.weekday_pattern(events),
         "monthly": calendar.monthly_pattern(events),
         "health": rankings.repository_health(events, as_of, top_n=HEALTH_CHART_REPOS),
-        "packages": comparison,
+        "packages": package_comparison(events, as_of, packages),
         "dashboard_summary": overview.dashboard_summary(events),
     }
     written = output.write_all(data_sets, skip_empty=True)

@@ -83,16 +83,13 @@ def top_contributors(events: DataFrame, top_n: int = 20) -> DataFrame:
 
 def top_contributors_per_repository(events: DataFrame, top_n: int = 20) -> DataFrame:
     """The most active accounts of every repository, with their share of its events."""
-    activity = (
-        events.filter(is_named("repo_name") & is_named("actor_login"))
-        .groupBy("repo_name", "actor_login")
-        .agg(F.count("*").alias("total_events"), *time_span("first_activity", "last_activity"))
+    named = events.filter(is_named("repo_name") & is_named("actor_login"))
+    activity = named.groupBy("repo_name", "actor_login").agg(
+        F.count("*").alias("total_events"), *time_span("first_activity", "last_activity")
     )
     order = busiest_first("total_events", "actor_login")
     ranked = top_per_group(activity, ["repo_name"], order, top_n, "contributor_rank")
-    totals = count_by(
-        events.filter(is_named("repo_name") & is_named("actor_login")), "repo_name", "repo_events"
-    )
+    totals = count_by(named, "repo_name", "repo_events")
     return ranked.join(totals, "repo_name").select(
         "repo_name",
         "actor_login",

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Starting a Spark session that suits these jobs, and running jobs on it side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor

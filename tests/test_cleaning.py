@@ -6,10 +6,11 @@ from datetime import datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from forgepulse.operators.cleaning import rejected_lines, screen, with_typed_event
 from forgepulse.operators.dedup import distinct_events
-from forgepulse.operators.parsing import array_members, parse_or_default
+from forgepulse.operators.parsing import array_members, parse_or_default, with_member_count
 from forgepulse.schema import ARCHIVE_LINE, EVENT, SNAPSHOT_FILE
 from tests.support import MISSING, archive_rows, frame, raw_event, tuples
 
@@ -67,6 +68,7 @@ REJECTED_CASES = {
     raw_event(created_at=None, actor=None): "bad_timestamp",
     raw_event(created_at="Jan 5 2024"): "bad_timestamp",
     raw_event(created_at="2024"): "bad_timestamp",
+    raw_event(created_at="0000-01-01T00:00:00Z"): "bad_timestamp",
     raw_event(created_at="2023-02-29T00:00:00Z"): "bad_timestamp",
     raw_event(created_at="2024-01-01T25:00:00Z"): "bad_timestamp",
     raw_event(repo={"name": None}): "invalid_nested",
@@ -131,6 +133,23 @@ def test_array_members_survive_as_values(spark, values):
     assert found == list(enumerate(values, start=1))
 
 
+def test_only_exactly_one_array_has_members(spark):
+    damaged = ["", "[1", "[1,]", "[1]]", "[1],[2]", "[1] x", "['a']", "[NaN]", '[{"a":1},{"a":']
+    others = [None, "{}", '{"a":[1]}', "null", '""', '"[1]"', "5"]
+    bodies = [{"body": text, "file_name": text} for text in [*damaged, *others, "[]", "[null]"]]
+    documents = frame(spark, bodies, SNAPSHOT_FILE)
+    assert tuples(array_members(documents), "line") == [("null",)]
+    counted = with_member_count(documents).filter("members IS NOT NULL")
+    assert dict(tuples(counted, "file_name", "members")) == {"[]": 0, "[null]": 1}
+
+
+def test_an_array_larger_than_any_variant_is_still_read(spark):
+    member = raw_event(payload={"text": "x" * 2**20})
+    repeated = F.repeat(F.lit(f"{member},"), (F.col("id") + 135).cast("int"))
+    documents = spark.range(1).select(F.concat(F.lit("["), repeated, F.lit("1]")).alias("body"))
+    assert array_members(documents).count() == 136
+
+
 def test_a_misshapen_field_spares_the_others(spark):
     line = raw_event(repo={"id": "x", "name": "a/b"}, actor="ann", public="yes", created_at="soon")
     [row] = with_typed_event(lines_of(spark, [line, "[]", "{"])).select("event.*").collect()

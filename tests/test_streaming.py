@@ -94,11 +94,12 @@ def test_a_late_event_joins_sessions_across_midnight_in_a_running_stream(spark,
         running.stop()
 
 
-def test_a_job_leaves_the_session_settings_as_it_found_them(spark, tmp_path):
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
     before = spark.conf.getAll
     staging = StagingFolder(spark, str(tmp_path / "staging"))
-    staging.land(frame(spark, [], STAGED_EVENT))
-    Deduplicator(spark, str(tmp_path / "job")).catch_up(staging.stream())
+    staging.land(frame(spark, staged_rows([event()]), STAGED_EVENT))
+    Deduplicator(spark, str(tmp_path / "job")).catch_up(staging.stream(), state_partitions=2)
+    assert len(list(tmp_path.glob("job/progress/state/0/*/1.changelog"))) == 2
     assert spark.conf.getAll == before
 
 
