@@ -15,8 +15,9 @@ from forgepulse.operators.literals import literal_rows
 from forgepulse.operators.packages import DEFAULT_PACKAGES
 from forgepulse.operators.watchlist import DEFAULT_WATCH_LIST, watch_list_of
 from forgepulse.plans import collection, loading, runs
-from forgepulse.plans.analysis import STANDARD_REPORTS, publish_reports
+from forgepulse.plans.analysis import STANDARD_REPORTS, publish_reports, report_catalogue
 from forgepulse.plans.charts import publish_chart_data
+from forgepulse.plans.training import MODELS
 from forgepulse.schema import API_PAGE
 from forgepulse.scratch import scratch_scope
 from forgepulse.session import build_session
@@ -24,6 +25,8 @@ from forgepulse.sources.archive import ArchiveFolder
 from forgepulse.sources.event_table import EventTable
 from forgepulse.sources.outputs import RunOutput
 from forgepulse.sources.snapshots import read_array_files, read_snapshot
+from forgepulse.sources.staging import StagingFolder
+from forgepulse.streaming import arrivals, revisions
 from forgepulse.streaming.ingest import ArchiveIngest
 
 log = logging.getLogger(__name__)
@@ -33,10 +36,10 @@ def _archive(spark: SparkSession, args: Namespace) -> ArchiveFolder:
     return ArchiveFolder(spark, args.archive, args.salvage)
 
 
-def _events(spark: SparkSession, args: Namespace) -> DataFrame:
-    table = EventTable(spark, args.table)
+def _events(spark: SparkSession, path: str) -> DataFrame:
+    table = EventTable(spark, path)
     if not table.exists():
-        raise EmptyStageError(f"there is no event table at {args.table}")
+        raise EmptyStageError(f"there is no event table at {path}")
     return table.read()
 
 
@@ -46,6 +49,23 @@ def _output(spark: SparkSession, args: Namespace) -> RunOutput:
     return output
 
 
+def _live_health(spark: SparkSession, args: Namespace) -> revisions.LiveRepositoryHealth:
+    job = revisions.LiveRepositoryHealth(spark, args.state, args.as_of)
+    if args.start_from:
+        job.seed(_events(spark, args.start_from))
+    return job
+
+
+_STREAMS = {
+    "dedup": lambda spark, args: arrivals.Deduplicator(spark, args.state),
+    "packages": lambda spark, args: arrivals.PackageActivity(spark, args.state, args.packages),
+    "trending": lambda spark, args: arrivals.TrendingRepositories(spark, args.state),
+    "sessions": lambda spark, args: arrivals.ContributorSessions(spark, args.state),
+    "daily": lambda spark, args: revisions.LiveDailyAggregates(spark, args.state),
+    "health": _live_health,
+}
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Load the whole archive into the event table and publish the standard reports."""
     table = EventTable(spark, args.table)
@@ -97,18 +117,36 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     job.start(_archive(spark, args).stream(), args.every).awaitTermination()
 
 
+def backlog(spark: SparkSession, args: Namespace) -> None:
+    """Merge the staged loads that the table lacks, one by one, and show its load log."""
+    staged = StagingFolder(spark, args.staging).read()
+    loading.apply_backlog(staged, EventTable(spark, args.table)).show()
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Bring a live table up to date with the staged loads, or keep doing so."""
+    job = _STREAMS[args.live_table](spark, args)
+    job.start(StagingFolder(spark, args.staging).stream(), args.every).awaitTermination()
+    job.result().show()
+
+
 def analyze(spark: SparkSession, args: Namespace) -> None:
     """Publish reports from the event table."""
-    events = _events(spark, args)
+    events = _events(spark, args.table)
     publish_reports(events, args.as_of, _output(spark, args), args.reports, args.packages)
 
 
 def charts(spark: SparkSession, args: Namespace) -> None:
     """Publish the numbers behind the charts."""
-    events = _events(spark, args)
+    events = _events(spark, args.table)
     publish_chart_data(events, args.packages, args.as_of, _output(spark, args))
 
 
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Fit a model on the event table and publish it with its predictions and their quality."""
+    MODELS[args.model](_events(spark, args.table), args.as_of, _output(spark, args))
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one query on a dataset folder, save its result and show the first rows."""
     result = dataset_queries()[args.name](spark, args.data)
@@ -116,45 +154,45 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS = {
-    run: ["--archive", "--salvage", "--table", "--output", "--as-of"],
-    daily: ["--archive", "--salvage", "--table", "--output", "--as-of", "--packages"],
-    collect: [
-        "method",
-        "--archive",
-        "--salvage",
-        "--output",
-        "--as-of",
-        "--api-pages",
-        "--watch",
-        "--target",
-    ],
-    process: ["--snapshot", "--table", "--output"],
-    rebuild: ["--snapshot", "--table", "--output"],
-    ingest: ["--archive", "--salvage", "--table", "--state", "--every"],
-    analyze: ["--table", "--output", "--as-of", "--reports", "--packages"],
-    charts: ["--table", "--output", "--as-of", "--packages"],
-    query: ["name", "--data", "--output"],
+    run: "--archive --salvage --table --output --as-of",
+    daily: "--archive --salvage --table --output --as-of --packages",
+    collect: "method --archive --salvage --output --as-of --api-pages --watch --target",
+    process: "--snapshot --table --output",
+    rebuild: "--snapshot --table --output",
+    ingest: "--archive --salvage --table --state --every",
+    backlog: "--staging --table",
+    stream: "live_table --staging --state --every --as-of --packages --start-from",
+    analyze: "--table --output --as-of --reports --packages",
+    charts: "--table --output --as-of --packages",
+    train: "model --table --output --as-of",
+    query: "name --data --output",
 }
 
 
 def _options() -> dict[str, dict]:
+    today = utc_now().date()
+    reports = dict(choices=list(report_catalogue(today)), metavar="NAME", help="%(choices)s")
     return {
         "name": dict(choices=sorted(dataset_queries()), metavar="name", help="%(choices)s"),
         "method": dict(choices=["complete", "fast", "single", "standard", "fallback"]),
+        "live_table": dict(choices=list(_STREAMS)),
+        "model": dict(choices=list(MODELS)),
         "--data": dict(required=True, help="folder of Parquet tables"),
         "--archive": dict(required=True, help="folder of YYYY-MM-DD-H.json.gz files"),
         "--salvage": dict(action="store_true", help="keep what is readable of damaged files"),
         "--api-pages": dict(help="Parquet table of API responses"),
         "--snapshot": dict(required=True, help="folder to read"),
+        "--staging": dict(required=True, help="folder in which flattened loads arrive"),
+        "--start-from": dict(help="event table from which the health counters start"),
         "--table": dict(required=True, help="folder of the event table"),
         "--output": dict(required=True, help="folder in which each run gets a folder of its own"),
         "--state": dict(required=True, help="folder that keeps the job's progress"),
         "--every": dict(help="keep running and look for files this often, such as '5 minutes'"),
-        "--as-of": dict(type=date.fromisoformat, default=utc_now().date(), help="default: today"),
+        "--as-of": dict(type=date.fromisoformat, default=today, help="default: today"),
         "--target": dict(type=int, default=collection.SAMPLE_TARGET, help="records; 0 for all"),
         "--watch": dict(nargs="+", default=DEFAULT_WATCH_LIST, metavar="OWNER/NAME"),
         "--packages": dict(nargs="+", default=DEFAULT_PACKAGES, metavar="NAME"),
-        "--reports": dict(nargs="+", default=STANDARD_REPORTS, metavar="NAME"),
+        "--reports": dict(nargs="+", default=STANDARD_REPORTS, **reports),
     }
 
 
@@ -165,7 +203,7 @@ def build_parser() -> argparse.ArgumentParser:
     for job, names in _COMMANDS.items():
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for name in names:
+        for name in names.split():
             command.add_argument(name, **options[name])
     return parser
 

@@ -1,12 +1,10 @@
 """The models, trained and tested on a dataset folder."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.dataset import Dataset
-from forgepulse.functions.events import RECENT_DAYS
-from forgepulse.models import automation, churn, forecast, recommendations, segments
+from forgepulse.models import automation, segments
+from forgepulse.plans import training
 
 
 def repository_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,21 +16,19 @@ def repository_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def contributor_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who was predicted to stay silent during the last 30 days, and who did."""
     data = Dataset(spark, data_dir)
-    return churn.backtest(data.events, data.as_of - churn.HORIZON, data.output)
+    return training.train_churn(data.events, data.as_of, data.output)
 
 
 def weekly_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's forecast for the last full week, beside what happened."""
     data = Dataset(spark, data_dir)
-    last_full_week = data.as_of - timedelta(weeks=1, days=data.as_of.weekday())
-    return forecast.backtest(data.events, last_full_week, data.output)
+    return training.train_forecast(data.events, data.as_of, data.output)
 
 
 def repository_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new repositories per account, learned without the last 30 days."""
     data = Dataset(spark, data_dir)
-    cutoff = data.as_of - timedelta(days=RECENT_DAYS)
-    return recommendations.backtest(data.events, cutoff, data.output)
+    return training.train_recommendations(data.events, data.as_of, data.output)
 
 
 def automation_account_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The analysis stage: publish a named set of reports from one state of the event table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -8,9 +8,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.times import day_number
+from forgepulse.graph import communities, components, forks, influence, similarity
 from forgepulse.operators.packages import DEFAULT_PACKAGES
-from forgepulse.reports import calendar, overview, rankings, trends
-from forgepulse.reports.packages import package_comparison
+from forgepulse.reports import (
+    calendar,
+    community,
+    estimates,
+    feeds,
+    overview,
+    payloads,
+    rankings,
+    trends,
+)
+from forgepulse.reports.packages import (
+    package_comparison,
+    package_contributor_overlap,
+    package_weekly_trends,
+)
 from forgepulse.sources.outputs import RunOutput
 
 STANDARD_REPORTS = (
@@ -33,32 +47,65 @@ DAILY_REPORTS = (
 )
 
 
-def publish_reports(
-    events: DataFrame,
-    as_of: date,
-    output: RunOutput,
-    names: Sequence[str] = STANDARD_REPORTS,
-    packages: Sequence[str] = DEFAULT_PACKAGES,
-) -> dict[str, DataFrame]:
-    """Write each named report and return them as written. A report that fails raises.
-
-    A DataFrame from ``EventTable.read`` is tied to one version, so the reports agree with each
-    other even while a load commits.
-    """
-    catalogue = {
+def report_catalogue(
+    as_of: date, packages: Sequence[str] = DEFAULT_PACKAGES
+) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """Every report that needs only the events, by the name under which it is published."""
+    return {
         "basic_statistics": overview.basic_statistics,
         "insights": overview.insights,
+        "column_completeness": overview.column_completeness,
         "event_types": rankings.event_types,
         "top_repositories": rankings.top_repositories,
         "top_contributors": rankings.top_contributors,
+        "top_contributors_per_repository": rankings.top_contributors_per_repository,
         "repository_health": partial(rankings.repository_health, as_of=as_of),
         "repository_scorecard": partial(rankings.repository_scorecard, as_of=as_of),
         "hourly": calendar.hourly_pattern,
         "weekday": calendar.weekday_pattern,
         "monthly": calendar.monthly_pattern,
+        "daily_aggregates": calendar.daily_aggregates,
+        "owner_activity_rollup": calendar.owner_activity_rollup,
+        "weekly_activity": partial(trends.weekly_activity, as_of=as_of),
         "weekly_trends": partial(trends.weekly_trends, as_of=as_of),
+        "activity_spikes": trends.activity_spikes,
         "package_comparison": partial(package_comparison, as_of=as_of, packages=packages),
+        "package_weekly_trends": partial(package_weekly_trends, as_of=as_of, packages=packages),
+        "package_contributor_overlap": partial(package_contributor_overlap, packages=packages),
+        "latest_per_repository": feeds.latest_per_repository,
+        "contributor_retention": community.contributor_retention,
+        "rolling_active_contributors": community.rolling_active_contributors,
+        "contributor_concentration": community.contributor_concentration,
+        "payload_field_profile": payloads.payload_field_profile,
+        "commit_volume": payloads.commit_volume,
+        "issue_and_pr_resolution": payloads.issue_and_pr_resolution,
+        "repository_name_history": payloads.repository_name_history,
+        "approx_repository_reach": partial(estimates.approx_repository_reach, as_of=as_of),
+        "approx_heavy_hitters": estimates.approx_heavy_hitters,
+        "approx_event_gap_quantiles": estimates.approx_event_gap_quantiles,
+        "daily_sketches": estimates.daily_sketches,
+        "collaboration_components": components.collaboration_components,
+        "repository_communities": communities.repository_communities,
+        "repository_influence": influence.influence,
+        "related_repositories": similarity.related_repositories,
+        "similar_repositories": similarity.similar_repositories,
+        "fork_lineage": forks.fork_lineage,
     }
+
+
+def publish_reports(
+    events: DataFrame,
+    as_of: date,
+    output: RunOutput,
+    names: Sequence[str] = STANDARD_REPORTS,
+    packages: Sequence[str] = DEFAULT_PACKAGES,
+) -> dict[str, DataFrame]:
+    """Write each named report and return them as written. A report that fails raises.
+
+    A DataFrame from ``EventTable.read`` is tied to one version, so the reports agree with each
+    other even while a load commits.
+    """
+    catalogue = report_catalogue(as_of, packages)
     if unknown := set(names) - set(catalogue):
         raise ValueError(f"unknown reports {sorted(unknown)}; choose from {sorted(catalogue)}")
     return output.write_all({name: catalogue[name](events) for name in names})

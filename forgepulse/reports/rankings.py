@@ -16,6 +16,9 @@ from forgepulse.functions.measures import (
 from forgepulse.operators.ranking import top_per_group, total_of
 from forgepulse.reports.trends import latest_trend
 
+# A list of up to this many names is small enough to send to every executor.
+_BROADCAST_NAMES = 50_000
+
 
 def count_by(events: DataFrame, key: str, name: str = "total_events") -> DataFrame:
     return events.groupBy(key).agg(F.count("*").alias(name))
@@ -24,11 +27,10 @@ def count_by(events: DataFrame, key: str, name: str = "total_events") -> DataFra
 def _events_of_busiest(events: DataFrame, key: str, top_n: int) -> DataFrame:
     """The events of the ``top_n`` commonest keys.
 
-    Counting one column first is cheap, and it spares all other keys the distinct counts. The
-    planner sizes the list of leaders by ``top_n`` and broadcasts it if that is small.
+    Counting one column first is cheap, and it spares all other keys the distinct counts.
     """
     leaders = count_by(events, key).orderBy(busiest_first("total_events", key)).limit(top_n)
-    return events.join(leaders, key, "left_semi")
+    return events.join(F.broadcast(leaders) if top_n <= _BROADCAST_NAMES else leaders, key, "semi")
 
 
 def event_types(events: DataFrame, top_n: int = 10) -> DataFrame:

@@ -25,6 +25,10 @@ class StagingFolder:
             for load_no in sorted(map(int, files.partition_values(f"{drafts}/loads"))):
                 files.publish(f"{drafts}/loads/load={load_no}", f"{self.folder}/load-{load_no:06d}")
 
+    def read(self) -> DataFrame:
+        """All staged events that have arrived."""
+        return self.spark.read.schema(STAGED_EVENT).parquet(self.folder, recursiveFileLookup=True)
+
     def stream(self) -> DataFrame:
         """The staged events as a stream. A batch holds the loads that came since the last one."""
         reader = self.spark.readStream.schema(STAGED_EVENT)

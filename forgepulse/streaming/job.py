@@ -104,6 +104,7 @@ class StreamJob(ABC):
         The first start fixes the number of ``state_partitions``, by default to the session's
         number of shuffle partitions.
         """
+        self.refresh()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(stream)

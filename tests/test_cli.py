@@ -5,7 +5,10 @@ import gzip
 import pytest
 
 from forgepulse.cli import main
-from tests.support import json_array, raw_event
+from forgepulse.schema import STAGED_EVENT
+from forgepulse.sources.outputs import RunOutput
+from forgepulse.sources.staging import StagingFolder
+from tests.support import event, frame, json_array, raw_event, staged_rows
 
 
 @pytest.fixture
@@ -52,6 +55,24 @@ def test_rebuild_then_ingest(command, table, tmp_path):
     assert table.read().count() == 13
 
 
+def test_staged_loads_feed_the_table_and_a_live_table(spark, command, table, tmp_path):
+    staging = StagingFolder(spark, str(tmp_path / "staging"))
+    staging.land(frame(spark, staged_rows([event()], [event(), event()]), STAGED_EVENT))
+    table.append(frame(spark, [event() for _ in range(8)]))
+    folders = ["--staging", staging.folder, "--state", tmp_path / "state"]
+    _, printed = command("stream health --start-from", table.path, *folders)
+    assert any(line.replace(" ", "").startswith("|acme/widget|11|") for line in printed)
+    assert command("backlog --table --staging", staging.folder)[0] == 0
+    assert table.read().count() == 11
+
+
+def test_training_publishes_model_scores_and_quality(spark, command, table):
+    table.append(frame(spark, [event(at="2024-03-15T00:00")]))
+    _, [folder] = command("train churn --table --output --as-of 2024-04-30")
+    published = RunOutput(spark, folder).names()
+    assert published == ["churn_model.json", "churn_quality.json", "churn_scores"]
+
+
 def test_a_query_is_saved_under_its_name(spark, command, data_root):
     _, [folder, *_] = command("query weekday_pattern --output --data", f"{data_root}/sf0.001")
     assert spark.read.parquet(f"{folder}/weekday_pattern").count() == 7

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from forgepulse.errors import EmptyStageError
 from forgepulse.plans import loading, runs
 from forgepulse.plans.aggregates import DailyAggregates, changed_aggregates
-from forgepulse.plans.analysis import DAILY_REPORTS, STANDARD_REPORTS, publish_reports
+from forgepulse.plans.analysis import (
+    DAILY_REPORTS,
+    STANDARD_REPORTS,
+    publish_reports,
+    report_catalogue,
+)
 from forgepulse.plans.charts import CHART_SERIES, publish_chart_data
 from forgepulse.reports.calendar import daily_figures
 from forgepulse.schema import ARCHIVE_LINE, SNAPSHOT_FILE, STAGED_EVENT, STAGING_ORDER
@@ -128,6 +133,13 @@ def test_a_failing_report_is_an_error(spark, output):
         publish_reports(events, AS_OF, output, ["yearly"])
 
 
+def test_every_report_of_the_catalogue_can_be_published(spark, table, output):
+    table.append(frame(spark, [event(), event("acme/gadget")]))
+    names = list(report_catalogue(AS_OF))
+    publish_reports(table.read(), AS_OF, output, names)
+    assert output.names() == sorted(names)
+
+
 def test_charts_without_data_are_skipped(spark, output):
     publish_chart_data(frame(spark, [event()]), [], AS_OF, output)
     drawn = set(CHART_SERIES) - {"health", "packages"}

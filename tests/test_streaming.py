@@ -1,6 +1,7 @@
 """Streams are right after every batch, across restarts, and when a batch is replayed."""
 
 import gzip
+from datetime import date
 from functools import partial
 
 import pytest
@@ -94,6 +95,15 @@ def test_a_late_event_joins_sessions_across_midnight_in_a_running_stream(spark,
         running.stop()
 
 
+def test_health_counters_are_rebuilt_for_a_new_date_without_new_input(spark, tmp_path):
+    staging = StagingFolder(spark, str(tmp_path / "staging"))
+    staging.land(frame(spark, staged_rows([event() for _ in range(10)]), STAGED_EVENT))
+    for as_of, recent in [(AS_OF, 10), (date(2024, 6, 1), 0)]:
+        job = LiveRepositoryHealth(spark, str(tmp_path / "job"), as_of)
+        job.catch_up(staging.stream())
+        assert tuples(job.result(), "total_events", "recent_activity") == [(10, recent)]
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
     before = spark.conf.getAll
     staging = StagingFolder(spark, str(tmp_path / "staging"))
