@@ -1,16 +1,19 @@
-"""Short lists from job parameters as DataFrames."""
+"""Lists from job parameters as constants in a query plan."""
 
+import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """Rows held in the query plan itself.
+def literal_array(rows: Iterable[Sequence], schema: StructType) -> Column:
+    """Rows of texts and numbers as an array of structs that is one expression, however long."""
+    text = json.dumps([dict(zip(schema.names, row)) for row in rows])
+    return F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
+
 
-    Unlike ``createDataFrame`` this starts no Python workers, and the planner knows it is small.
-    """
-    structs = F.array(*(F.struct(*map(F.lit, row)).cast(schema) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(structs.cast(ArrayType(schema))))
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """The same as a DataFrame. Unlike ``createDataFrame`` this starts no Python workers."""
+    return spark.range(1, numPartitions=1).select(F.inline(literal_array(rows, schema)))

@@ -6,42 +6,55 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.operators.literals import literal_rows
+from forgepulse.operators.literals import literal_array, literal_rows
 from forgepulse.schema import TEXT, struct_of
 
 # Packages that are compared when no list is given.
 DEFAULT_PACKAGES = ("pandas", "numpy", "matplotlib", "pytorch", "tensorflow")
 
+# Up to this many packages are compiled into the scan one by one; a longer list is looped over.
+_COMPILED_PACKAGES = 32
 
-def _contains(text: Column, pattern: str) -> Column:
-    """Search for a pattern in which ``%`` and ``_`` are wildcards.
+_PATTERN = struct_of(name=TEXT, fixed_part=TEXT, escaped=TEXT)
+
+
+def _pattern(package: str) -> tuple[str, str, str]:
+    return package, max(re.split("[%_]", package), key=len), package.replace("\\", "\\\\")
+
+
+def _contains(text: Column, pattern: Column, suffix: str = "") -> Column:
+    """Search for a package's pattern followed by ``suffix``.
 
     Wildcards need a regular expression, which a plain search for the longest fixed part spares
     nearly all rows.
     """
-    fixed_part = max(re.split("[%_]", pattern), key=len)
-    if fixed_part == pattern:
-        return text.contains(pattern)
-    escaped = pattern.replace("\\", "\\\\")
-    return text.contains(fixed_part) & text.like(f"%{escaped}%")
+    plainly = text.contains(F.concat(pattern["name"], F.lit(suffix)))
+    like = F.like(text, F.concat(F.lit("%"), pattern["escaped"], F.lit(f"{suffix}%")))
+    is_plain = pattern["name"] == pattern["fixed_part"]
+    return text.contains(pattern["fixed_part"]) & F.when(is_plain, plainly).otherwise(like)
 
 
 def by_package(rows: DataFrame, packages: Sequence[str]) -> DataFrame:
     """One row per input row and matching ``package_name``. Works on streams too.
 
     A row matches if its lower-cased ``repo_name`` contains the package, or its name as written
-    contains the package followed by ``-dev`` or ``lib``. The patterns become constants in the
-    scan, so all packages take one pass and no join.
+    contains the package followed by ``-dev`` or ``lib``. In a package, ``%`` and ``_`` are
+    wildcards. The patterns become constants in the scan, so they take one pass and no join.
     """
-    written, lowered = F.col("repo_name"), F.col("_lowered")
+    names = sorted(set(packages))
+    patterns = literal_array(map(_pattern, names), _PATTERN)
 
-    def match(package: str) -> Column:
-        suffixed = _contains(written, f"{package}-dev") | _contains(written, f"{package}lib")
-        return F.when(_contains(lowered, package) | suffixed, package)
+    def is_match(pattern: Column) -> Column:
+        written = F.col("repo_name")
+        suffixed = _contains(written, pattern, "-dev") | _contains(written, pattern, "lib")
+        return _contains(F.col("_lowered"), pattern) | suffixed
 
-    matches = F.array(*map(match, sorted(set(packages)))).cast("array<string>")
+    if 0 < len(names) <= _COMPILED_PACKAGES:
+        matches = F.array(*(F.when(is_match(patterns[i]), name) for i, name in enumerate(names)))
+    else:
+        matches = F.filter(patterns, is_match)["name"]
     return (
-        rows.withColumn("_lowered", F.lower(written))
+        rows.withColumn("_lowered", F.lower("repo_name"))
         .select(*rows.columns, F.explode(matches).alias("package_name"))
         .filter(F.col("package_name").isNotNull())
     )

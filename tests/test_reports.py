@@ -13,6 +13,7 @@ from forgepulse.reports import (
     rankings,
     trends,
 )
+from tests.awkward import awkward_tables
 from tests.support import AS_OF, assert_same_rows, event, frame, tuples, write_dataset
 
 MONDAY = datetime(2024, 3, 4, 12)
@@ -132,6 +133,17 @@ def test_a_package_with_capitals_matches_only_before_dev_or_lib(spark):
     ]
 
 
+def test_a_long_package_list_matches_like_a_short_one(spark):
+    tables = awkward_tables()
+    events = frame(spark, tables["stored_events"])
+    listed = [row["package_name"] for row in tables["package_list"]]
+    unmatched = [f"no_such{number}" for number in range(3000)]
+    short = packages.package_comparison(events, AS_OF, listed).collect()
+    long = packages.package_comparison(events, AS_OF, listed + unmatched).collect()
+    assert [row for row in long if row.package_name in listed] == short
+    assert {row.total_events for row in long if row.package_name not in listed} == {0}
+
+
 def test_concentration_equals_its_pairwise_definition(spark):
     shapes = {"solo": [10], "even": [3, 3, 3, 3], "half": [6, 3, 2, 1], "tail": [4, 4, *[1] * 15]}
     rows, expected = [], []
