@@ -7,7 +7,6 @@ cuts it into words here, so that its Unicode tables apply; the ids come from ``M
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -19,31 +18,42 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from forgepulse.llm.batches import as_lists, even_slices, text_slices
+from forgepulse.llm.batches import as_lists, even_slices
 from forgepulse.llm.frames import text_bytes
 from forgepulse.llm.merge_table import MergeTable
 
 # A symbol that ends a word is spelled as its character moved up by this many code points.
 _WORD_END = 0x1000
 
-_CACHED_WORDS = 1 << 18
-_LONGEST_CACHED = 64
+_MEMO_BYTES = 32 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
+_STRINGS_AT_ONCE = 1 << 15
 _IDS_AT_ONCE = 1 << 19
+_IDS, _STRINGS = pa.list_(pa.int32()), pa.list_(pa.binary())
 
 
-class _Memo(dict):
-    """The results of a function of short strings, in bounded memory."""
+class _Memo:
+    """Encodes lists of strings, and remembers the ids of each distinct string in bounded memory."""
 
-    def __init__(self, compute: Callable) -> None:
+    def __init__(self, compute: Callable[[list[bytes]], pa.Array]) -> None:
         self._compute = compute
+        self._forget()
 
-    def __missing__(self, key: str | bytes) -> bytes:
-        value = self._compute(key)
-        if len(key) <= _LONGEST_CACHED:
-            if len(self) >= _CACHED_WORDS:
-                self.clear()
-            self[key] = value
-        return value
+    def _forget(self) -> None:
+        self._strings, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        known = len(self._strings)
+        coded = pa.concat_arrays([self._strings, lists.values]).dictionary_encode()
+        self._strings = coded.dictionary
+        starts = range(known, len(self._strings), _STRINGS_AT_ONCE)
+        new = (self._strings[start : start + _STRINGS_AT_ONCE].to_pylist() for start in starts)
+        self._ids = pa.concat_arrays([self._ids, *map(self._compute, new)])
+
+        found = self._ids.take(coded.indices[known:])
+        if self._strings.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._forget()
+        return pa.ListArray.from_arrays(found.offsets.take(lists.offsets), found.values)
 
 
 class Vocabulary:
@@ -73,33 +83,48 @@ class Vocabulary:
         self.pieces = _pieces(ids | self._added, self.decodes_bytes)
 
     def _words(self, text: str) -> list[str]:
-        if self._normalizer is not None:
-            text = self._normalizer.normalize_str(text)
-        return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
-
-    def encoder(self) -> Callable[[bytes], bytes]:
-        """A function from UTF-8 text to its ids, as 32-bit integers, that remembers its words."""
-
-        def encode_word(word: str) -> bytes:
-            if self._suffix:
-                word = word[:-1] + chr(ord(word[-1]) + _WORD_END)
-            return array("i", self._table.encode(word)).tobytes()
-
-        def encode_chunk(chunk: bytes) -> bytes:
-            ids = []
-            for part in self._added_pattern.split(chunk.decode(errors="replace")):
-                if part in self._added:
-                    ids.append(array("i", [self._added[part]]))
-                elif part:
-                    ids += map(words.__getitem__, self._words(part))
-            return b"".join(ids)
-
-        # Texts are first cut into chunks that no word crosses: at all white space if that is
-        # dropped, and otherwise before the space with which a word begins.
+        """The words in byte symbols. An added token is set apart by a space, which is no symbol."""
+        words = []
+        for part in self._added_pattern.split(text):
+            if part in self._added:
+                words.append(f" {part}")
+            elif part:
+                part = part if self._normalizer is None else self._normalizer.normalize_str(part)
+                words += [word for word, _ in self._pre_tokenizer.pre_tokenize_str(part)]
+        return words
+
+    def _word_ids(self, word: str) -> list[int]:
+        if word[0] == " ":
+            return [self._added[word[1:]]]
+        if self._suffix:
+            word = word[:-1] + chr(ord(word[-1]) + _WORD_END)
+        return self._table.encode(word)
+
+    def encoder(self) -> Callable[[pa.Array], pa.Array]:
+        """A function from a column of UTF-8 bytes to lists of ids that encodes each word once.
+
+        Texts are first cut into chunks that no word crosses: at all white space if that is
+        dropped, and otherwise before the space with which a word begins.
+        """
         drops_space = self._words("a \t\n\v\f\r b") == self._words("a") + self._words("b")
-        cut = bytes.split if drops_space else re.compile(rb"(?= [!-~])").split
-        words, chunks = _Memo(encode_word), _Memo(encode_chunk)
-        return lambda text: b"".join(map(chunks.__getitem__, cut(text)))
+
+        @_Memo
+        def word_ids(words: list[bytes]) -> pa.Array:
+            return pa.array([self._word_ids(word.decode()) for word in words], _IDS)
+
+        @_Memo
+        def chunk_ids(chunks: list[bytes]) -> pa.Array:
+            words = [self._words(chunk.decode(errors="replace")) for chunk in chunks]
+            return word_ids(pa.array(words, _STRINGS))
+
+        def text_ids(texts: pa.Array) -> pa.Array:
+            texts = texts.fill_null(b"").cast(pa.binary())
+            if drops_space:
+                return chunk_ids(pc.ascii_split_whitespace(texts.view(pa.string())).cast(_STRINGS))
+            chunks = [re.split(rb"(?= [!-~])", text) for text in texts.to_pylist()]
+            return chunk_ids(pa.array(chunks, _STRINGS))
+
+        return text_ids
 
 
 def _require_support(spec: dict) -> None:
@@ -142,10 +167,9 @@ def encode(
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = vocabulary.encoder()
-        for texts in text_slices(batches):
-            encoded = [encoder(text or b"") for text in texts]
-            ids = np.frombuffer(b"".join(encoded), np.int32)
-            yield as_lists(ids, [len(part) // ids.itemsize for part in encoded])
+        for texts in batches:
+            for start, stop in even_slices(pc.binary_length(texts), _TEXT_BYTES_AT_ONCE):
+                yield encoder(texts[start:stop])
 
     return docs.withColumn(ids_col, token_ids.asNondeterministic()(text_bytes(text_col)))
 

@@ -1,10 +1,10 @@
 import hashlib
 import os
-from array import array
 from functools import cache
 from itertools import pairwise
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -53,7 +53,7 @@ def test_query_equals_the_library(spark, data_root):
 @settings(max_examples=400, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join))
 def test_any_text_gets_the_ids_of_the_library(name, text):
-    ids = array("i", vocabulary(name).encoder()(text.encode())).tolist()
+    [ids] = vocabulary(name).encoder()(pa.array([text.encode()])).to_pylist()
     assert ids == expected(name, text)[0]
 
 
