@@ -27,7 +27,7 @@ from forgepulse.llm.frames import text_bytes
 from forgepulse.llm.hashing import window_hashes
 from forgepulse.llm.packing import byte_strings, joined_bytes, pack, unpack
 
-_PARTITIONS_PER_TASK = 4
+_FEW_PARTITIONS = 32
 _FINDINGS = "n_words long, n_removed long, removed_spans array<struct<start: long, stop: long>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -129,10 +129,9 @@ def remove_repeated_passages(
     if min(width, sketch_depth, cells_per_byte, partition_bytes) <= 0:
         raise ValueError("the width and all sizes must be positive")
     total_bytes = docs.agg(F.sum(F.octet_length(text_bytes(text_col)))).first()[0] or 1
-    partitions = math.ceil(total_bytes / partition_bytes)
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(tasks, math.ceil(partitions / _PARTITIONS_PER_TASK))
-    partitions = tasks * _PARTITIONS_PER_TASK
+    # Every partition writes to every shard, so there are no more of them than memory calls for.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    partitions = max(min(cores, _FEW_PARTITIONS), math.ceil(total_bytes / partition_bytes))
     columns = math.ceil(cells_per_byte * total_bytes / partitions)
     sketch = ShardedCountMin(partitions, columns, sketch_depth)
 
@@ -143,7 +142,7 @@ def remove_repeated_passages(
         F.pmod(F.xxhash64(id_col, text_col), F.lit(partitions)).alias("partition"),
         F.struct(*(docs[f"`{name}`"] for name in others)).alias("others"),
         text_bytes(text_col).alias("text"),
-    ).repartition(tasks, "partition")
+    ).repartition(partitions, "partition")
 
     def meeting(answers: DataFrame):
         return dealt.toDF(*dealt.columns).groupBy("partition").cogroup(answers.groupBy("partition"))
