@@ -76,10 +76,6 @@ class JsonValue:
         """JSON text with sorted keys, no spacing and uniform escapes."""
         return F.to_json(self._as("variant"))
 
-    def fingerprint(self) -> Column:
-        """A digest that is the same for every spelling of one JSON value."""
-        return F.sha2(self.canonical(), 256)
-
     def typed(self, declared: DataType) -> Column:
         """The value under a declared schema. A misshapen field is null and spares the others."""
         if isinstance(declared, StructType):

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.events import owner_of
+from forgepulse.functions.json_text import disguised, restored, restored_scalar
 from forgepulse.functions.json_values import JsonValue
 from forgepulse.functions.times import (
     day_name,
@@ -59,10 +60,10 @@ def _login(account: JsonValue) -> Column:
     return F.coalesce(login.text(), F.when(login.is_missing(), ""))
 
 
-def _payload(payload: JsonValue) -> Column:
-    # Copying an object's text is far cheaper than rendering its variant, and keeps its key order.
-    copied = F.when(payload.is_object(), F.get_json_object("line", "$.payload"))
-    return F.coalesce(copied, payload.canonical(), F.lit("{}"))
+def _payload(payload: JsonValue, copied: Column) -> Column:
+    is_nested = payload.is_object() | payload.members().isNotNull()
+    written = F.when(is_nested, restored(copied)).otherwise(restored_scalar(copied))
+    return F.coalesce(written, payload.canonical(), F.lit("{}"))
 
 
 def _outcome(event: JsonValue) -> Column:
@@ -104,7 +105,7 @@ def screen(lines: DataFrame, processed_at: datetime | None = None) -> DataFrame:
         "org_login": _login(event["org"]),
         "created_at": parse_iso_timestamp(event["created_at"].text()),
         "is_public": event["public"].boolean() | event["public"].is_missing(),
-        "payload": _payload(event["payload"]),
+        "payload": _payload(event["payload"], F.col("_payload")),
         "raw_event": F.col("line"),
         "processed_at": timestamp(processed_at or utc_now()),
     }
@@ -117,8 +118,10 @@ def screen(lines: DataFrame, processed_at: datetime | None = None) -> DataFrame:
         "outcome": _outcome(event),
     }
     others = [name for name in lines.columns if name != "line"]
-    flattened = with_json(lines).withColumns(fields).withColumns(derived)
-    return flattened.select(*others, "outcome", *EVENT.names)
+    # Writing out the payload's tokens is far cheaper than rendering its variant, and keeps order.
+    copied = F.get_json_object(disguised(F.col("line")), "$.payload")
+    flattened = with_json(lines).withColumn("_payload", copied).withColumns(fields)
+    return flattened.withColumns(derived).select(*others, "outcome", *EVENT.names)
 
 
 def kept_events(screened: DataFrame) -> DataFrame:

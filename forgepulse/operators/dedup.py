@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.operators.cleaning import validation_problem
-from forgepulse.operators.parsing import parsed, with_json
+from forgepulse.operators.parsing import canonical_line, with_json
 
 
 def _one_per_key(
@@ -37,6 +37,11 @@ def last_per_key(
     return _one_per_key(rows, keys, order, F.max_by, aggregates)
 
 
+def fingerprint() -> Column:
+    """A digest of a parsed ``line`` that is the same for every spelling of its value."""
+    return F.sha2(canonical_line(), 256)
+
+
 def distinct_events(
     lines: DataFrame, order: Sequence[str], carried: Sequence[Column | str] | None = None
 ) -> DataFrame:
@@ -47,5 +52,5 @@ def distinct_events(
     returned. They may read ``parsed()``.
     """
     valid = with_json(lines).filter(validation_problem().isNull())
-    marked = valid.select(*(carried or lines.columns), parsed().fingerprint().alias("fingerprint"))
+    marked = valid.select(*(carried or lines.columns), fingerprint().alias("fingerprint"))
     return first_per_key(marked, ["fingerprint"], order, F.count("*").alias("copies"))

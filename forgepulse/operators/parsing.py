@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.functions.json_text import canonical_text, disguised, is_fragile, restored
 from forgepulse.functions.json_values import JsonValue
 
 PARSED = "_parsed"
@@ -41,6 +42,13 @@ def parsed() -> JsonValue:
     return JsonValue(F.col(PARSED))[0]
 
 
+def canonical_line() -> Column:
+    """The one spelling of the value of a parsed ``line``; null where it is not well-formed."""
+    line = F.col("line")
+    careful = F.when(is_json() & is_fragile(line), canonical_text(line))
+    return F.coalesce(careful, parsed().canonical())
+
+
 def well_formed(lines: DataFrame) -> DataFrame:
     """The rows whose ``line`` is JSON of any kind, unchanged."""
     return with_json(lines).filter(is_json()).drop(PARSED)
@@ -50,7 +58,7 @@ def parse_or_default(lines: DataFrame, default: str | None = None) -> DataFrame:
     """Add ``json``: each ``line`` in canonical spelling, or ``default`` where ``is_default``."""
     return with_json(lines).select(
         *lines.columns,
-        F.coalesce(parsed().canonical(), F.lit(default)).alias("json"),
+        F.coalesce(canonical_line(), F.lit(default)).alias("json"),
         (~is_json()).alias("is_default"),
     )
 
@@ -79,16 +87,18 @@ def array_members(documents: DataFrame, column: str = "body") -> DataFrame:
     A document that is cut off or is no array gives no rows at all.
     """
     others = [name for name in documents.columns if name != column]
-    # Copying an object's text is far cheaper than rendering its variant, and keeps its key order.
+    safe = disguised(F.col(column))
+    # Writing out an object's tokens is far cheaper than rendering its variant, and keeps order.
     members = F.arrays_zip(
         F.col("_members").alias("value"), F.from_json(column, "array<string>").alias("text")
     )
     value = JsonValue(F.col("member.value"))
     line = F.when(value.is_object(), F.col("member.text")).otherwise(value.canonical())
     return (
-        _with_members(documents, column)
+        _with_members(documents.withColumn(column, _evaluated_once(safe)), column)
         .select(*others, F.posexplode(members).alias("index", "member"))
         .select(*others, (F.col("index") + 1).alias("position"), line.alias("line"))
+        .withColumn("line", restored(F.col("line")))
     )
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.times import seconds_between
 from forgepulse.operators.cleaning import KEPT, normalize, screen
+from forgepulse.operators.dedup import fingerprint
 from forgepulse.operators.literals import literal_rows
-from forgepulse.operators.parsing import is_json, parsed, with_json, with_member_count
+from forgepulse.operators.parsing import is_json, with_json, with_member_count
 from forgepulse.operators.sampling import FileCap, file_starts
 from forgepulse.operators.watchlist import only_watched, watched_names
 from forgepulse.schema import INT, TEXT, struct_of
@@ -134,7 +135,7 @@ def conflicting_versions(lines: DataFrame) -> DataFrame:
         with_json(lines.join(contested, ["file_name", "line_no"]))
         .groupBy("event_id")
         .agg(
-            F.count_distinct(parsed().fingerprint()).alias("versions"),
+            F.count_distinct(fingerprint()).alias("versions"),
             F.sum("deliveries").alias("deliveries"),
             first["file_name"].alias("first_file"),
             last["file_name"].alias("last_file"),

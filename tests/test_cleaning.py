@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
@@ -77,7 +78,11 @@ REJECTED_CASES = {
 }
 
 json_values = st.recursive(
-    st.none() | st.booleans() | st.integers(-(2**63), 2**63 - 1) | st.text(max_size=6),
+    st.none()
+    | st.booleans()
+    | st.integers()
+    | st.floats(allow_nan=False, allow_infinity=False)
+    | st.text(st.characters() | st.sampled_from('\ud83d\\"1'), max_size=6),
     lambda inner: st.lists(inner) | st.dictionaries(st.text(max_size=3), inner),
     max_leaves=6,
 )
@@ -168,3 +173,56 @@ def test_spelling_does_not_tell_events_apart_but_content_does(spark):
     lines = lines_of(spark, [first, respelled, *others, first, raw_event(actor=MISSING)])
     kept = distinct_events(lines.repartition(4), ["line_no"])
     assert sorted(tuples(kept, "line_no", "copies")) == [(1, 3), (3, 1), (4, 1), (5, 1)]
+
+
+FRAGILE_VALUES = [
+    *"9007199254740993.5 1e999 -1.5E-400 0.1234567890123456789012345678901234567890123".split(),
+    *["1" + "0" * 50 + "1", "12.50", "-0.00125e+2", "7e-3", "0e5"],
+    *[r'"\ud83d"', r'"\uDE00 😀"', r'"\\ud83d \" 1.5]"', r'{"\ud83d": [1.0, "2.0"]}'],
+]
+
+
+def exactly(text):
+    return json.loads(text, parse_float=Decimal)
+
+
+def with_payload(text):
+    return raw_event(payload="here").replace('"here"', text)
+
+
+def test_numbers_and_half_pairs_keep_their_value(spark):
+    values = [*FRAGILE_VALUES, *(f'{{"a": {value}}}' for value in FRAGILE_VALUES)]
+    body = {"body": f"[{','.join(values)}]"}
+    results = [
+        array_members(frame(spark, [body], SNAPSHOT_FILE)).select("position", "line"),
+        screen(lines_of(spark, map(with_payload, values))).select("line_no", "payload"),
+        parse_or_default(lines_of(spark, values)).select("line_no", "json"),
+    ]
+    for result in results:
+        assert [exactly(text) for _, text in sorted(tuples(result))] == list(map(exactly, values))
+
+
+def test_events_are_the_same_exactly_if_their_numbers_and_escapes_are(spark):
+    groups = [
+        ["100", "1e2", "100.0", "0.1E+3"],
+        ["0", "-0.0", "0e9"],
+        ["0.05", "5e-2", "0.050"],
+        ["1e999", "10e998"],
+        ["2e999"],
+        ["1" + "0" * 45, "1e45"],
+        ["1" + "0" * 20, "1e20"],
+        ["9007199254740993.5"],
+        ["9007199254740994"],
+        [r'"\ud83d"', r'"\uD83D"'],
+        [r'"\ud83e"'],
+        ['"?"'],
+        ['"100"'],
+    ]
+    lines = lines_of(spark, [with_payload(value) for group in groups for value in group])
+    kept = distinct_events(lines, ["line_no"]).orderBy("line_no")
+    assert tuples(kept, "line", "copies") == [(with_payload(g[0]), len(g)) for g in groups]
+
+
+def test_broken_numbers_are_not_mended(spark):
+    bodies = [{"body": f"[1.5, {text}]"} for text in ["01", "1.", "1e", "-", "{1: 2}", r'"\ud83x"']]
+    assert array_members(frame(spark, bodies, SNAPSHOT_FILE)).isEmpty()
