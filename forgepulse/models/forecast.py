@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.events import MIN_EVENTS, created_between, event_date, is_named
@@ -10,33 +10,40 @@ from forgepulse.models.linear import LinearModel, fit_median_regression
 from forgepulse.scratch import materialize, scratch_scope
 from forgepulse.sources.outputs import RunOutput
 
-# A forecast looks at the LAGS weeks before it, and the model learns from the last TRAINING_WEEKS.
+# A forecast looks at so many weeks before it. The model learns from every earlier week.
 LAGS = 8
-TRAINING_WEEKS = 6
 
 # Where training starts, and what is used if there is nothing to train on.
 _FIRST_GUESS = LinearModel({"last": 0, "mean_4": 0, "mean": 0.2, "median_3": 0.2, "median": 0.6})
 
 
 def _weekly_counts(events: DataFrame, week: date) -> DataFrame:
-    """Per repository an array of ``counts``: the target week, then the weeks before it.
+    """Per repository, its ``counts`` by the number of weeks back from the target week.
 
-    The last entry holds all events that are too old to be a feature.
+    ``earliest`` is the furthest week back that has enough events before it to be forecast.
     """
-    oldest = TRAINING_WEEKS + LAGS + 1
-    back = F.least(F.ceil(F.datediff(F.lit(week), event_date()) / 7), F.lit(oldest))
-    counts = [F.count_if(F.col("back") == weeks) for weeks in range(oldest + 1)]
+    back = F.ceil(F.datediff(F.lit(week), event_date()) / 7).alias("back")
+    so_far = F.sum("count").over(Window.partitionBy("repo_name").orderBy(F.desc("back")))
     return (
         events.filter(is_named("repo_name") & created_between(None, week + timedelta(weeks=1)))
-        .withColumn("back", back)
+        .groupBy("repo_name", back)
+        .count()
+        .withColumn("is_enough", so_far >= MIN_EVENTS)
         .groupBy("repo_name")
-        .agg(F.array(*counts).alias("counts"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("back", "count"))).alias("counts"),
+            F.max(F.when(F.col("is_enough"), F.col("back") - 1)).alias("earliest"),
+        )
+        .filter(F.col("earliest") >= 0)
     )
 
 
-def _examples(weekly: DataFrame, weeks_back: range) -> DataFrame:
+def _examples(weekly: DataFrame, weeks_back: Column) -> DataFrame:
     """For each repository and chosen week, what came before it and its ``actual_events``."""
-    back, past = F.col("back"), F.col("past")
+    past = F.col("past")
+
+    def events_before(weeks: int) -> Column:
+        return F.zeroifnull(F.try_element_at("counts", F.col("back") + weeks))
 
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
@@ -46,12 +53,12 @@ def _examples(weekly: DataFrame, weeks_back: range) -> DataFrame:
         return (ordered[(weeks - 1) // 2] + ordered[weeks // 2]) / 2
 
     return (
-        weekly.withColumn("back", F.explode(F.lit(list(weeks_back))))
-        .withColumn("past", F.slice("counts", back + 2, F.array_size("counts")))
-        .filter(total(past) >= MIN_EVENTS)
+        weekly.withColumn("back", weeks_back)
+        .withColumn("past", F.array(*map(events_before, range(1, LAGS + 1))))
         .select(
             "repo_name",
-            F.get("counts", back).alias("actual_events"),
+            "back",
+            events_before(0).alias("actual_events"),
             past[0].alias("last"),
             (total(F.slice(past, 1, 4)) / 4).alias("mean_4"),
             (total(F.slice(past, 1, LAGS)) / LAGS).alias("mean"),
@@ -70,9 +77,10 @@ def backtest(events: DataFrame, week: date, output: RunOutput) -> DataFrame:
     spark = events.sparkSession
     with scratch_scope(spark):
         weekly = materialize(_weekly_counts(events, week))
-        training = materialize(_examples(weekly, range(1, TRAINING_WEEKS + 1)))
+        every_week = F.explode(F.sequence(F.lit(0), "earliest"))
+        training = materialize(_examples(weekly, every_week).filter(F.col("back") > 0))
         model = fit_median_regression(training, _FIRST_GUESS, "actual_events")
-        predictions = _examples(weekly, range(1)).select(
+        predictions = _examples(weekly, F.lit(0)).select(
             "repo_name",
             F.col("last").alias("previous_events"),
             "actual_events",

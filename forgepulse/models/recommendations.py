@@ -1,32 +1,27 @@
 """Recommend repositories to contributors from who works where.
 
-The model is item-to-item. An account's *homes* are the few repositories where it does most. It
-votes, from each home, for every other repository it acts in, so the votes grow in step with the
-edges even for an account that acts everywhere. An account is then offered what the other
-residents of its homes voted for. Popularity settles ties and fills the places left over.
+The model is item-to-item. Each account ties its main repository to every other one it acts in, in
+both directions, so every edge counts and the model grows in step with the edges, even for an
+account that acts everywhere. A repository is offered to an account by its strongest tie to any of
+the account's own, or by popularity alone if that is stronger.
 """
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.events import created_between, is_contribution
-from forgepulse.graph.activity import ActivityGraph
-from forgepulse.operators.partitioning import spread
+from forgepulse.graph.activity import ActivityGraph, both_ways
 from forgepulse.operators.ranking import number_rows, top_per_group
 from forgepulse.scratch import materialize, scratch_scope
 from forgepulse.session import side_by_side
 from forgepulse.sources.outputs import RunOutput
 
-# The size of the model: homes per account and neighbours per repository.
-HOMES = 5
-NEIGHBOURS = 30
-_POPULARITY_WEIGHT = 0.1
 _PRECISION = 1e10
 
 _PAIR = ["account", "repo"]
-_CANDIDATE = [*_PAIR, "account_degree", "repo_degree"]
 _NAMES = {"account": "actor_login", "repo": "repo_name"}
 
 
@@ -35,33 +30,68 @@ def _rounded(total: Column) -> Column:
     return F.rint(total * _PRECISION) / _PRECISION
 
 
-def _homes(graph: ActivityGraph) -> DataFrame:
-    """Each ``account``'s homes, with their ``share`` of its involvement in all of them."""
-    edges = graph.edges.select(*_PAIR, "account_degree", "events")
-    busiest = top_per_group(edges, ["account"], [F.desc("events"), "repo"], HOMES, "rank")
-    share = F.log1p("events") / F.sum(F.log1p("events")).over(Window.partitionBy("account"))
-    return busiest.select(
-        "account", "account_degree", F.col("repo").alias("home"), share.alias("share")
+def _involvements(graph: ActivityGraph) -> DataFrame:
+    """Each edge's ``weight``, its ``share`` of the account's, and the account's ``main`` edge."""
+    edges = graph.edges.select(*_PAIR, "repo_degree", F.log1p("events").alias("weight"))
+    # Of equally used repositories, the smaller one says more about the account.
+    precedence = F.struct("weight", -F.col("repo_degree"), -F.col("repo"))
+    accounts = edges.groupBy("account").agg(
+        _rounded(F.sum("weight")).alias("total"),
+        F.max_by(F.struct("repo", "repo_degree", "weight"), precedence).alias("main"),
     )
-
-
-def _affinities(graph: ActivityGraph) -> DataFrame:
-    """Candidates with an ``affinity``, once for each of the account's homes that leads there."""
-    homes = materialize(_homes(graph))
-    dilution = F.greatest(F.col("account_degree") / HOMES, F.lit(1))
-    vote = F.col("share") * F.log1p("events") / dilution
-    votes = (
-        graph.edges.join(homes.drop("account_degree"), "account")
-        .filter(F.col("home") != F.col("repo"))
-        .groupBy("home", "repo", "repo_degree")
-        .agg(_rounded(F.sum(vote)).alias("votes"))
+    share = (F.col("weight") / F.col("total")).alias("share")
+    return materialize(edges.join(materialize(accounts), "account").select("*", share))
+
+
+def _ties(involvements: DataFrame, popularity: Column) -> DataFrame:
+    """From a ``source`` repository, the ``strength`` of each of its so many ``ties``."""
+    votes = involvements.filter(F.col("repo") != F.col("main.repo")).select(
+        F.col("main.repo").alias("source"),
+        F.col("main.repo_degree").alias("source_degree"),
+        "repo",
+        "repo_degree",
+        (F.col("share") * F.col("main.weight")).alias("vote"),
     )
-    # The added 1 makes a home that has cast few votes count for less.
-    strength = F.col("votes") / (F.sum("votes").over(Window.partitionBy("home")) + 1)
-    neighbours = top_per_group(votes, ["home"], [F.desc("votes"), "repo"], NEIGHBOURS, "rank")
-    return homes.join(materialize(neighbours.withColumn("strength", strength)), "home").select(
-        *_CANDIDATE, (F.col("share") * F.col("strength")).alias("affinity")
+    votes = materialize(
+        both_ways(votes, ("source", "repo"), ("source_degree", "repo_degree"))
+        .groupBy("source", "repo", "repo_degree")
+        .agg(_rounded(F.sum("vote")).alias("votes"))
     )
+    cast = votes.groupBy("source").agg(F.sum("votes").alias("cast"), F.count("*").alias("ties"))
+    # The added 1 makes a source that has cast few votes count for less.
+    strength = _rounded(F.col("votes") / (F.col("cast") + 1) + popularity).alias("strength")
+    ties = votes.join(materialize(cast), "source")
+    return materialize(ties.select("source", "repo", "ties", strength))
+
+
+def _tied_and_new(graph: ActivityGraph, popularity: Column, top_n: int) -> DataFrame:
+    """For every edge, at least the ``top_n`` strongest ties to repositories new to the account.
+
+    No weaker tie can reach the account's list. An edge whose strongest ties lead to repositories
+    that the account knows looks further down, until it has enough or has seen all.
+    """
+    involvements = _involvements(graph)
+    ties = _ties(involvements, popularity)
+    seeking = involvements.select("account", F.col("repo").alias("source"), "share")
+    known = graph.edges.select(*_PAIR, F.lit(True).alias("is_known"))
+    found, depth = [], 3 * top_n
+    while True:
+        strongest = top_per_group(ties, ["source"], [F.desc("strength"), "repo"], depth, "rank")
+        offers = seeking.join(materialize(strongest), "source")
+        offers = materialize(offers.join(known, _PAIR, "left"))
+        is_new = F.col("is_known").isNull()
+        score = (F.col("share") * F.col("strength")).alias("score")
+        found.append(offers.filter(is_new).select(*_PAIR, score))
+        seeking = materialize(
+            offers.filter(F.col("ties") > depth)
+            .groupBy(seeking.columns)
+            .agg(F.count_if(is_new).alias("new"))
+            .filter(F.col("new") < top_n)
+            .drop("new")
+        )
+        if seeking.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        depth *= 8
 
 
 def _popular_and_new(graph: ActivityGraph, top_n: int) -> DataFrame:
@@ -79,30 +109,20 @@ def _popular_and_new(graph: ActivityGraph, top_n: int) -> DataFrame:
     following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + top_n))
     free_ranks = starts.withColumn("rank", following).filter(in_reach).subtract(known)
     best = top_per_group(free_ranks, ["account"], ["rank"], top_n, "position")
-    return materialize(best.join(ranking, "rank").select(_CANDIDATE))
+    return materialize(best.join(ranking, "rank").select(*_PAIR, "repo_degree"))
 
 
 def recommend(events: DataFrame, top_n: int = 10) -> tuple[DataFrame, DataFrame]:
     """``top_n`` new repositories for each account, and what popularity alone would offer it."""
     graph = ActivityGraph.of(events)
-    affinities, popular = side_by_side(
-        events.sparkSession, [lambda: _affinities(graph), lambda: _popular_and_new(graph, top_n)]
-    )
     popularity = F.col("repo_degree") / max(graph.edges.count(), 1)
-    score = _rounded(F.sum("affinity") + _POPULARITY_WEIGHT * popularity)
-    position = F.row_number().over(Window.partitionBy("account").orderBy(F.desc("score"), "repo"))
-    # An account's few candidates are ranked in one place. Of the best, it can know only as many as
-    # its degree, so the rest need not be checked against the edges.
-    best = (
-        spread(affinities.unionByName(popular.withColumn("affinity", F.lit(0.0))), "account")
-        .groupBy(_CANDIDATE)
-        .agg(score.alias("score"))
-        .withColumn("position", position)
-        .filter(F.col("position") <= F.col("account_degree") + top_n)
-        .join(graph.edges, _PAIR, "anti")
-        .withColumn("position", position)
-        .filter(F.col("position") <= top_n)
+    tied, popular = side_by_side(
+        events.sparkSession,
+        [lambda: _tied_and_new(graph, popularity, top_n), lambda: _popular_and_new(graph, top_n)],
     )
+    candidates = tied.unionByName(popular.select(*_PAIR, popularity.alias("score")))
+    scored = candidates.groupBy(_PAIR).agg(F.max("score").alias("score"))
+    best = top_per_group(scored, ["account"], [F.desc("score"), "repo"], top_n, "position")
     return (
         graph.with_names(best, **_NAMES).select("actor_login", "position", "repo_name", "score"),
         graph.with_names(popular, **_NAMES).select("actor_login", "repo_name"),

@@ -207,3 +207,36 @@ def test_few_distinct_mixes_use_as_many_segments_as_they_can(spark, output, mixe
     assigned = set(tuples(result, "push_share", "segment"))
     assert len(assigned) == mixes
     assert {segment for _, segment in assigned} == set(range(min(mixes, 5)))
+
+
+def test_even_the_least_used_repository_of_an_account_leads_to_an_offer(spark):
+    rows = [event(f"own{n}", "ann") for n in range(6) for _ in range(7 - n)]
+    rows += [event(repo, "bob") for repo in ("own5", "hidden")]
+    rows += [event(f"popular{n}", f"fan{n}/{fan}") for n in range(60) for fan in range(2)]
+    offers, baseline = recommendations.recommend(frame(spark, rows))
+    assert ("ann", 1, "hidden") in tuples(offers, "actor_login", "position", "repo_name")
+    assert ("ann", "hidden") not in tuples(baseline)
+
+
+def test_ties_are_searched_past_any_number_of_known_repositories(spark):
+    rows = [event("hub", actor) for actor in ("ann", "bob") for _ in range(99)]
+    rows += [event(f"known{n}", actor) for n in range(40) for actor in ("ann", "bob")]
+    rows += [event("weakest", "bob")]
+    rows += [event(f"popular{n}", f"fan{n}/{fan}") for n in range(2000) for fan in range(2)]
+    offers, _ = recommendations.recommend(frame(spark, rows), top_n=1)
+    assert ("ann", "weakest") in tuples(offers, "actor_login", "repo_name")
+
+
+def test_the_forecast_learns_from_the_oldest_weeks_too(spark, output, monkeypatch):
+    taught = []
+
+    def fit(examples, start, label):
+        taught.extend(tuples(examples, "back", label))
+        return start
+
+    monkeypatch.setattr(forecast, "fit_median_regression", fit)
+    monday = datetime(2024, 4, 22)
+    counts = {40: 10, 39: 3, 1: 2, 0: 7}
+    rows = [event(at=monday - timedelta(weeks=n)) for n in counts for _ in range(counts[n])]
+    forecast.backtest(frame(spark, rows), TARGET_WEEK, output)
+    assert sorted(taught) == [(back, counts.get(back, 0)) for back in range(1, 40)]
