@@ -3,11 +3,14 @@
 Pairing the repositories of every account is quadratic in the busiest account, so accounts are
 split in two. *Ordinary* ones act in few repositories, and pairing those is linear in the edges.
 
-The repositories of a *hub* are grouped instead: those that also have the same busier hubs form one
-of its *circles*. Only circles are compared, however many repositories they hold. That loses
+The repositories of a *hub* are grouped instead. Each joins a *team* for every subset of its few
+busiest hubs. Two that share no other hubs meet in the team of just those they share, so nothing is
+compared, and the cost is linear however the hubs mix.
+
+A repository with further hubs is in a *circle* for each: with those that have that hub and the same
+busier ones. Only circles are compared, in tiles, however many repositories they hold. That loses
 nothing, because two repositories meet at their quietest common hub, and their circles there hold
-all the hubs they share. The busiest hub has a single circle and the next one at most two, so the
-accounts that would cost most to pair cost least.
+all the hubs they share.
 """
 
 import math
@@ -23,6 +26,9 @@ from forgepulse.scratch import frees_scratch, materialize
 
 # An account in more repositories than this is a hub. It affects the cost, never the result.
 HUB_DEGREE = 128
+# Nor do the number of hubs from which teams are formed, and the circles to a side of a tile.
+TEAM_HUBS = 8
+_TILE_CIRCLES = 512
 
 _PAIR = ("a", "b", "size_a", "size_b")
 _CIRCLES = ("circle_a", "circle_b")
@@ -39,13 +45,23 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
 
 
 class _Overlaps:
-    """Shared contributors among repositories that have at least ``min_size`` of them."""
+    """Shared contributors among repositories that have at least ``min_size`` of them.
+
+    Only pairs that share ``min_shared`` and reach the Jaccard index ``min_similarity`` are sought.
+    """
 
-    def __init__(self, graph: ActivityGraph, min_size: int, min_shared: int, hub_degree: int):
+    def __init__(
+        self,
+        graph: ActivityGraph,
+        min_size: int,
+        min_shared: int,
+        hub_degree: int,
+        min_similarity: float = 0.0,
+    ):
         edges = graph.edges.withColumnRenamed("repo_degree", "size").filter(
             (F.col("size") >= min_size) & (F.col("account_degree") > 1)
         )
-        self._min_shared = min_shared
+        self._min_shared, self._min_similarity = min_shared, min_similarity
         self._ordinary_edges = edges.filter(F.col("account_degree") <= hub_degree)
         self._hub_edges = edges.filter(F.col("account_degree") > hub_degree)
         self.has_hubs = not self._hub_edges.isEmpty()
@@ -72,10 +88,36 @@ class _Overlaps:
         names = signed.groupBy("digest").agg(F.min(F.struct("place", "repo")).alias("circle"))
         return materialize(signed.join(materialize(names), "digest").drop("digest"))
 
+    def _could_suffice(self, shared: Column) -> Column:
+        return (shared >= self._min_shared) & (shared / F.col("size") >= self._min_similarity)
+
+    @cached_property
+    def _team_members(self) -> DataFrame:
+        """The teams of several repositories, each as a ``circle`` with its ``shared`` hubs.
+
+        A team is named by its first ``repo`` and, as a negative ``place``, the bits that pick its
+        hubs from that repository's.
+        """
+        hubs = F.sort_array(F.collect_list(F.struct("place", "account")))["account"]
+        bits, subsets = F.col("bits"), F.pow(2, F.size("hubs")).cast("int")
+        joined = materialize(
+            self._placed_edges.filter(F.col("place") <= TEAM_HUBS)
+            .groupBy("repo", "size")
+            .agg(hubs.alias("hubs"))
+            .withColumn("bits", F.explode(F.sequence(F.lit(1), subsets - 1)))
+            .filter(self._could_suffice(F.bit_count(bits)))
+            .withColumn("hubs", F.filter("hubs", lambda _, index: F.getbit(bits, index) == 1))
+        )
+        name = F.min(F.struct((-bits).alias("place"), "repo")).alias("circle")
+        teams = joined.groupBy("hubs").agg(name, F.count("*").alias("repos")).filter("repos > 1")
+        named = joined.join(materialize(teams), "hubs")
+        return materialize(named.select("circle", "repo", "size", F.size("hubs").alias("shared")))
+
     @property
     def members(self) -> DataFrame:
-        """Every ``circle`` with each ``repo`` in it, and that repository's ``size``."""
-        return self._placed_edges.select("circle", "repo", "size")
+        """Every ``circle`` or team with each ``repo`` in it, and that repository's ``size``."""
+        columns = ["circle", "repo", "size"]
+        return self._placed_edges.select(columns).unionByName(self._team_members.select(columns))
 
     def _shared_hubs(self, circle_pairs: DataFrame) -> DataFrame:
         """Count two circles' common hubs by looking the fewer up among the more."""
@@ -115,13 +157,41 @@ class _Overlaps:
             )
         return pairs.filter(F.col("shared") >= self._min_shared)
 
+    def circle_candidates(self) -> DataFrame:
+        """Pairs of one hub's circles, of which the first lies beyond the reach of teams.
+
+        Each side is cut into blocks, and each two blocks meet under a join key of their own.
+        """
+        eligible = self._placed_edges.filter(self._could_suffice(F.col("place")))
+        smallest = F.min("size").alias("size")
+        circles = materialize(eligible.groupBy("circle", "account").agg(smallest))
+        is_beyond = F.col("circle.place") > TEAM_HUBS
+        hubs = circles.groupBy("account").agg(
+            F.ceil(F.count_if(is_beyond) / _TILE_CIRCLES).alias("blocks_a"),
+            F.ceil(F.count("*") / _TILE_CIRCLES).alias("blocks_b"),
+        )
+        circles = circles.join(materialize(hubs.filter(F.col("blocks_a") > 0)), "account")
+        tile = ["account", "block_a", "block_b"]
+
+        def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
+            own = F.pmod(F.xxhash64("circle"), f"blocks_{side}").alias(f"block_{side}")
+            every = F.explode(F.sequence(F.lit(0), F.col(f"blocks_{other}") - 1))
+            rows = rows.select("account", "circle", "size", own, every.alias(f"block_{other}"))
+            return spread(_side(rows, side), *tile)
+
+        return (
+            dealt(circles.filter(is_beyond), "a", "b")
+            .join(dealt(circles, "b", "a"), tile)
+            .withColumn("shared", F.least("circle_a.place", "circle_b.place"))
+            .filter((F.col("circle_a") >= F.col("circle_b")) & (_jaccard() >= self._min_similarity))
+        )
+
     def circle_pairs(self) -> DataFrame:
-        """Ordered pairs of one hub's circles, equal ones too, whose ``shared`` hubs are enough."""
-        eligible = self._placed_edges.filter(F.col("place") >= self._min_shared)
-        circles = materialize(eligible.select("circle", "account").distinct())
-        candidates = _side(spread(circles, "circle"), "a").join(_side(circles, "b"), "account")
-        counted = self._shared_hubs(candidates).withColumnRenamed("shared_hubs", "shared")
-        return materialize(counted.filter(F.col("shared") >= self._min_shared))
+        """Ordered pairs of circles whose ``shared`` hubs are enough, and each team with itself."""
+        counted = self._shared_hubs(self.circle_candidates()).toDF(*_CIRCLES, "shared")
+        enough = both_ways(counted.filter(F.col("shared") >= self._min_shared), _CIRCLES)
+        teams = self._team_members.select("circle", "circle", "shared").toDF(*enough.columns)
+        return materialize(enough.unionByName(teams).distinct())
 
 
 def _with_hub_pairs(pairs: DataFrame, through_hubs: DataFrame) -> DataFrame:
@@ -171,7 +241,8 @@ def similar_repositories(
     fewest_shared = 2 * min_contributors * min_similarity / (1 + min_similarity)
     is_similar = _jaccard() >= min_similarity
     graph = ActivityGraph.of(events)
-    overlaps = _Overlaps(graph, min_contributors, math.ceil(round(fewest_shared, 9)), hub_degree)
+    min_shared = math.ceil(round(fewest_shared, 9))
+    overlaps = _Overlaps(graph, min_contributors, min_shared, hub_degree, min_similarity)
     pairs = overlaps.ordinary_pairs().filter(is_similar)
     if overlaps.has_hubs:
         # Similarity is settled per circle and size, so only pairs of the result are ever formed.

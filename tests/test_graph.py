@@ -7,6 +7,8 @@ from itertools import combinations
 
 import pytest
 
+from forgepulse.graph import similarity
+from forgepulse.graph.activity import ActivityGraph
 from forgepulse.graph.communities import repository_communities
 from forgepulse.graph.components import collaboration_components
 from forgepulse.graph.distance import watchlist_distance
@@ -103,6 +105,15 @@ def test_influence_with_busy_nodes_split_into_shards(spark):
     assert sum(row.score for row in result) == pytest.approx(1)
 
 
+@pytest.fixture
+def few_teams_and_small_tiles(monkeypatch, hub_degree):
+    """With a hub degree of 4, most repositories have more hubs than teams are formed from."""
+    if hub_degree == 4:
+        monkeypatch.setattr(similarity, "TEAM_HUBS", 2)
+        monkeypatch.setattr(similarity, "_TILE_CIRCLES", 2)
+
+
+@pytest.mark.usefixtures("few_teams_and_small_tiles")
 @pytest.mark.parametrize(("hub_degree", "min_shared"), [(1, 2), (4, 2), (20, 2), (20, 1), (999, 2)])
 def test_related_repositories_are_exact_whoever_counts_as_a_hub(spark, hub_degree, min_shared):
     accounts, expected = contributors_of(tangle()), []
@@ -118,6 +129,7 @@ def test_related_repositories_are_exact_whoever_counts_as_a_hub(spark, hub_degre
     assert_same_rows(result.collect(), expected)
 
 
+@pytest.mark.usefixtures("few_teams_and_small_tiles")
 @pytest.mark.parametrize(("hub_degree", "min_size"), [(1, 5), (4, 5), (20, 5), (20, 2), (999, 5)])
 def test_similar_repositories_are_exact_whoever_counts_as_a_hub(spark, hub_degree, min_size):
     accounts = contributors_of(tangle())
@@ -148,6 +160,22 @@ def test_accounts_that_act_everywhere_do_not_pair_everything(spark):
     ]
 
 
+def test_irregular_hubs_cost_a_bounded_number_of_rows_per_repository(spark):
+    rng = random.Random(8)
+    hubs = [rng.sample(range(60), 6) for _ in range(2000)]
+    hubs[1] = hubs[0]
+    pairs = [(f"r{n:04d}", f"hub{hub}") for n, own in enumerate(hubs) for hub in own]
+    pairs += [(f"r{n:04d}", f"u{n}/{other}") for n in range(2000) for other in range(6)]
+    events = events_of(spark, pairs)
+    overlaps = similarity._Overlaps(ActivityGraph.of(events), 2, 2, similarity.HUB_DEGREE)
+    assert overlaps.circle_candidates().isEmpty() and overlaps.members.count() < 64 * 2000
+
+    sets = list(map(set, hubs))
+    expected = [(a, b) for a, b in combinations(range(2000), 2) if len(sets[a] & sets[b]) >= 4]
+    found = similar_repositories(events).collect()
+    assert sorted((int(row.repo_a[1:]), int(row.repo_b[1:])) for row in found) == expected
+
+
 def test_fork_lineage_follows_long_chains_and_marks_cycles(spark):
     def fork(parent, name, at="2024-04-01T00:00"):
         payload = json.dumps({"forkee": {"full_name": name}})
