@@ -30,8 +30,6 @@ TABLES = {
 AS_OF_SETTING = "spark.forgepulse.asOf"
 DEFAULT_AS_OF = "2024-04-30"
 
-_MAX_PACKAGES = 10_000
-
 
 class Dataset:
     """The tables in ``folder``, each stored as ``<name>.parquet``."""
@@ -41,9 +39,19 @@ class Dataset:
         self.folder = folder
         self.as_of = date.fromisoformat(spark.conf.get(AS_OF_SETTING, DEFAULT_AS_OF))
         self.load_time = datetime.combine(self.as_of, time.min)
-        self.workspace = scratch_folder(spark)
-        self.raw_folder = f"{self.workspace}/raw"
-        self.output = RunOutput.start(spark, f"{self.workspace}/output")
+
+    @cached_property
+    def workspace(self) -> str:
+        """Named on first use, so that a job that writes nothing needs no shared folder."""
+        return scratch_folder(self.spark)
+
+    @property
+    def raw_folder(self) -> str:
+        return f"{self.workspace}/raw"
+
+    @cached_property
+    def output(self) -> RunOutput:
+        return RunOutput.start(self.spark, f"{self.workspace}/output")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
@@ -64,10 +72,8 @@ class Dataset:
     @cached_property
     def packages(self) -> list[str]:
         """The hand-kept package list, which the reports take as a parameter."""
-        listed = self.table("package_list").select("package_name").take(_MAX_PACKAGES + 1)
-        if len(listed) > _MAX_PACKAGES:
-            raise ValueError(f"compare at most {_MAX_PACKAGES} packages in one run")
-        return sorted({row.package_name for row in listed})
+        listed = self.table("package_list").select("package_name").distinct()
+        return sorted(row.package_name for row in listed.collect())
 
     def new_event_table(self) -> EventTable:
         """An empty event table in the workspace."""

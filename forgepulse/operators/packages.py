@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ DEFAULT_PACKAGES = ("pandas", "numpy", "matplotlib", "pytorch", "tensorflow")
 
 # Up to this many packages are compiled into the scan one by one; a longer list is looped over.
 _COMPILED_PACKAGES = 32
+_PACKAGES_PER_PASS = 10_000
 
 _PATTERN = struct_of(name=TEXT, fixed_part=TEXT, escaped=TEXT)
 
@@ -39,9 +41,16 @@ def by_package(rows: DataFrame, packages: Sequence[str]) -> DataFrame:
 
     A row matches if its lower-cased ``repo_name`` contains the package, or its name as written
     contains the package followed by ``-dev`` or ``lib``. In a package, ``%`` and ``_`` are
-    wildcards. The patterns become constants in the scan, so they take one pass and no join.
+    wildcards. The patterns become constants in the scan, so they take no join, and one pass for
+    every 10,000 names.
     """
     names = sorted(set(packages))
+    starts = range(0, max(len(names), 1), _PACKAGES_PER_PASS)
+    passes = (_matches(rows, names[start : start + _PACKAGES_PER_PASS]) for start in starts)
+    return reduce(DataFrame.unionByName, passes)
+
+
+def _matches(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     patterns = literal_array(map(_pattern, names), _PATTERN)
 
     def is_match(pattern: Column) -> Column:

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from forgepulse.reports.queries import event_types
 from forgepulse.scratch import frees_scratch, materialize, scratch_scope, shared_folder
 
 
@@ -27,6 +28,11 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(session_like("yarn", None))
 
 
+def test_a_job_that_writes_nothing_needs_no_shared_folder(spark, data_root, monkeypatch):
+    monkeypatch.setattr("forgepulse.dataset.scratch_folder", None)
+    assert event_types(spark, f"{data_root}/sf0.001").count() > 0
+
+
 def test_a_scope_frees_its_own_data_even_after_a_failure(spark, shared):
     (shared / "someone else's").touch()
     with pytest.raises(ZeroDivisionError), scratch_scope(spark):
