@@ -1,5 +1,6 @@
 """The analysis stage: publish a named set of reports from one state of the event table."""
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
@@ -25,6 +26,7 @@ from forgepulse.reports.packages import (
     package_contributor_overlap,
     package_weekly_trends,
 )
+from forgepulse.session import side_by_side
 from forgepulse.sources.outputs import RunOutput
 
 STANDARD_REPORTS = (
@@ -108,7 +110,17 @@ def publish_reports(
     catalogue = report_catalogue(as_of, packages)
     if unknown := set(names) - set(catalogue):
         raise ValueError(f"unknown reports {sorted(unknown)}; choose from {sorted(catalogue)}")
-    return output.write_all({name: catalogue[name](events) for name in names})
+    reuses_leaders = {"insights", "top_repositories"} <= set(names)
+
+    def publish(name: str) -> dict[str, DataFrame]:
+        written = {name: output.write(name, catalogue[name](events))}
+        if reuses_leaders and name == "top_repositories":
+            written["insights"] = output.write("insights", overview.insights(events, written[name]))
+        return written
+
+    separate = [name for name in dict.fromkeys(names) if name != "insights" or not reuses_leaders]
+    published = ChainMap(*side_by_side(output.spark, [partial(publish, name) for name in separate]))
+    return {name: published[name] for name in names}
 
 
 def report_index(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -86,7 +86,7 @@ def column_completeness(events: DataFrame) -> DataFrame:
     )
 
 
-def _headlines(events: DataFrame) -> DataFrame:
+def _headlines(events: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
     """One row with the totals and, as structs, the leading ``type``, ``hour``, ``day``, ``repo``.
 
     One scan into a small type-by-hour-by-weekday table answers all but the repository.
@@ -113,9 +113,11 @@ def _headlines(events: DataFrame) -> DataFrame:
         leader("hour_of_day", F.col("hour_of_day")).alias("hour"),
         leader("day_of_week", day_number(F.col("day_of_week"))).alias("day"),
     )
-    repo = top_repositories(events, top_n=1).select(
-        F.struct("repo_name", "total_events", "unique_contributors")
-    )
+    if leaders is None:
+        first = top_repositories(events, top_n=1)
+    else:
+        first = leaders.orderBy(*busiest_first("total_events", "repo_name")).limit(1)
+    repo = first.select(F.struct("repo_name", "total_events", "unique_contributors"))
     return totals.withColumn("repo", repo.scalar())
 
 
@@ -123,9 +125,12 @@ def _share_of_all(finding: str) -> Column:
     return percentage(F.col(f"{finding}.events"), F.col("total_events"))
 
 
-def insights(events: DataFrame) -> DataFrame:
-    """The headline findings: scale, and the top event type, hour, repository and weekday."""
-    return _headlines(events).select(
+def insights(events: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
+    """The headline findings: scale, and the top event type, hour, repository and weekday.
+
+    Pass the events' ``top_repositories`` as ``leaders`` if they are at hand, to save their scan.
+    """
+    return _headlines(events, leaders).select(
         "total_events",
         _date_range_days(),
         F.col("type.name").alias("top_event_type"),
