@@ -2,8 +2,9 @@
 
 import argparse
 import logging
+import time
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,16 +25,17 @@ from forgepulse.session import build_session
 from forgepulse.sources.archive import ArchiveFolder
 from forgepulse.sources.event_table import EventTable
 from forgepulse.sources.outputs import RunOutput
-from forgepulse.sources.snapshots import read_array_files, read_snapshot
+from forgepulse.sources.snapshots import export_array_files, read_array_files, read_snapshot
 from forgepulse.sources.staging import StagingFolder
 from forgepulse.streaming import arrivals, revisions
 from forgepulse.streaming.ingest import ArchiveIngest
+from forgepulse.streaming.job import STEP_BYTES
 
 log = logging.getLogger(__name__)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> ArchiveFolder:
-    return ArchiveFolder(spark, args.archive, args.salvage)
+    return ArchiveFolder(spark, args.archive, args.on_damage)
 
 
 def _events(spark: SparkSession, path: str) -> DataFrame:
@@ -49,6 +51,14 @@ def _output(spark: SparkSession, args: Namespace) -> RunOutput:
     return output
 
 
+def _polls(every: float | None) -> Iterator[None]:
+    """Yield once, or without end and with a pause of ``every`` seconds."""
+    yield
+    while every:
+        time.sleep(every)
+        yield
+
+
 def _live_health(spark: SparkSession, args: Namespace) -> revisions.LiveRepositoryHealth:
     job = revisions.LiveRepositoryHealth(spark, args.state, args.as_of)
     if args.start_from:
@@ -86,7 +96,8 @@ def collect(spark: SparkSession, args: Namespace) -> None:
     if args.api_pages:
         pages = spark.read.schema(API_PAGE).parquet(args.api_pages)
     polled = (pages, watch_list_of(spark, args.watch))
-    sample = (archive, args.as_of, args.output, args.target or None)
+    target = () if args.target is None else (args.target or None,)
+    sample = (archive, args.as_of, args.output, *target)
     collectors = {
         "complete": lambda: collection.collect_everything(pages, archive, args.output),
         "fast": lambda: collection.collect_busy_hours(*sample),
@@ -95,7 +106,10 @@ def collect(spark: SparkSession, args: Namespace) -> None:
         "fallback": lambda: collection.collect_with_fallback(*polled, *sample),
     }
     saved = collectors[args.method]()
-    saved.require()
+    RunOutput.start(spark, args.output).report_damage(archive.damaged)
+    records = saved.require()
+    if args.json:
+        export_array_files(records, args.json)
     print(saved.path)
 
 
@@ -114,7 +128,12 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Merge the archive files that arrived since the last call, or keep doing so."""
     job = ArchiveIngest(EventTable(spark, args.table), args.state)
-    job.start(_archive(spark, args).stream(), args.every).awaitTermination()
+    for _ in _polls(args.every):
+        archive = _archive(spark, args)
+        try:
+            job.work_off(archive, args.step_bytes)
+        finally:
+            RunOutput.start(spark, f"{args.state}/loads").report_damage(archive.damaged)
 
 
 def backlog(spark: SparkSession, args: Namespace) -> None:
@@ -126,7 +145,8 @@ def backlog(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a live table up to date with the staged loads, or keep doing so."""
     job = _STREAMS[args.live_table](spark, args)
-    job.start(StagingFolder(spark, args.staging).stream(), args.every).awaitTermination()
+    for _ in _polls(args.every):
+        job.work_off(StagingFolder(spark, args.staging), args.step_bytes)
     job.result().show()
 
 
@@ -154,14 +174,14 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS = {
-    run: "--archive --salvage --table --output --as-of",
-    daily: "--archive --salvage --table --output --as-of --packages",
-    collect: "method --archive --salvage --output --as-of --api-pages --watch --target",
+    run: "--archive --on-damage --table --output --as-of",
+    daily: "--archive --on-damage --table --output --as-of --packages",
+    collect: "method --archive --on-damage --output --as-of --api-pages --watch --target --json",
     process: "--snapshot --table --output",
     rebuild: "--snapshot --table --output",
-    ingest: "--archive --salvage --table --state --every",
+    ingest: "--archive --on-damage --table --state --every --step-bytes",
     backlog: "--staging --table",
-    stream: "live_table --staging --state --every --as-of --packages --start-from",
+    stream: "live_table --staging --state --every --step-bytes --as-of --packages --start-from",
     analyze: "--table --output --as-of --reports --packages",
     charts: "--table --output --as-of --packages",
     train: "model --table --output --as-of",
@@ -179,7 +199,8 @@ def _options() -> dict[str, dict]:
         "model": dict(choices=list(MODELS)),
         "--data": dict(required=True, help="folder of Parquet tables"),
         "--archive": dict(required=True, help="folder of YYYY-MM-DD-H.json.gz files"),
-        "--salvage": dict(action="store_true", help="keep what is readable of damaged files"),
+        "--on-damage": dict(choices=["skip", "salvage", "fail"], default="skip"),
+        "--json": dict(help="new folder that also gets the records as JSON arrays"),
         "--api-pages": dict(help="Parquet table of API responses"),
         "--snapshot": dict(required=True, help="folder to read"),
         "--staging": dict(required=True, help="folder in which flattened loads arrive"),
@@ -187,9 +208,10 @@ def _options() -> dict[str, dict]:
         "--table": dict(required=True, help="folder of the event table"),
         "--output": dict(required=True, help="folder in which each run gets a folder of its own"),
         "--state": dict(required=True, help="folder that keeps the job's progress"),
-        "--every": dict(help="keep running and look for files this often, such as '5 minutes'"),
+        "--every": dict(type=float, metavar="SECONDS", help="keep looking for new files"),
+        "--step-bytes": dict(type=int, default=STEP_BYTES, help="input to commit at a time"),
         "--as-of": dict(type=date.fromisoformat, default=today, help="default: today"),
-        "--target": dict(type=int, default=collection.SAMPLE_TARGET, help="records; 0 for all"),
+        "--target": dict(type=int, help="records, 0 for all; each collector has its default"),
         "--watch": dict(nargs="+", default=DEFAULT_WATCH_LIST, metavar="OWNER/NAME"),
         "--packages": dict(nargs="+", default=DEFAULT_PACKAGES, metavar="NAME"),
         "--reports": dict(nargs="+", default=STANDARD_REPORTS, **reports),

@@ -2,13 +2,18 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def any_of(folder: str, names: Sequence[str] | None) -> str:
+    """A path pattern for the named entries of a folder, or without names for the whole of it."""
+    return folder if names is None else f"{folder}/{{{','.join(names) or '_none'}}}"
+
+
 class Files:
     """The file systems of one Spark session."""
 
@@ -35,6 +40,11 @@ class Files:
         """The values in the names of a folder's ``column=value`` entries."""
         return [name.partition("=")[2] for name in self.names_in(folder) if "=" in name]
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        system, location = self._resolve(path)
+        return system.getContentSummary(location).getLength()
+
     def make_folder(self, folder: str) -> None:
         system, location = self._resolve(folder)
         system.mkdirs(location)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.operators.parsing import is_json, well_formed, with_json
-from forgepulse.operators.ranking import number_rows
+from forgepulse.operators.ranking import number_rows, top_per_group
 from forgepulse.scratch import materialize
 
 _BLOCK_LINES = 8192
@@ -36,12 +36,15 @@ def _head_ends(lines: DataFrame, size: int) -> DataFrame:
     """Per file, a ``head_end`` shortly after its first ``size`` lines, and if it ``has_more``.
 
     Lines are only counted, in blocks of line numbers, so neither their text nor a sort is needed.
+    However far apart the numbers lie, only a file's first ``size + 1`` blocks meet in one task.
     """
     block = F.floor(F.col("line_no") / _BLOCK_LINES).alias("block")
     so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    blocks = lines.groupBy("file_name", block).agg(
+        F.count("*").alias("lines"), F.max("line_no").alias("block_end")
+    )
     return materialize(
-        lines.groupBy("file_name", block)
-        .agg(F.count("*").alias("lines"), F.max("line_no").alias("block_end"))
+        top_per_group(blocks, ["file_name"], ["block"], size + 1, "rank")
         .withColumn("in_head", so_far - F.col("lines") < size)
         .groupBy("file_name")
         .agg(
@@ -94,6 +97,13 @@ def file_heads(lines: DataFrame, cap: FileCap | None) -> DataFrame:
     return file_starts(lines, cap).filter(cap.admits()).select(lines.columns)
 
 
+def within_quota(records: DataFrame, quota: int) -> DataFrame:
+    """Drop what arrives after the first ``quota`` records. Only the keys are sorted to tell."""
+    keys = number_rows(records.select("arrival"), ["arrival"], "position")
+    last = keys.filter(F.col("position") <= quota).agg(F.max("arrival")).scalar()
+    return records.filter(F.col("arrival") <= last)
+
+
 def fill_quota(records: DataFrame, quota: int | None) -> DataFrame:
     """The first ``quota`` records by ``arrival``, with their ``position``.
 

@@ -1,6 +1,6 @@
 """Stored aggregates that follow a table of events without being recomputed in full.
 
-Each remembers which version of its source it reflects. A refresh starts from the files in which
+Each remembers which version of its source it reflects. A refresh starts from the rows in which
 the source differs since then, and does nothing if run again.
 """
 
@@ -15,7 +15,8 @@ from forgepulse.operators.joins import matching
 from forgepulse.reports.calendar import daily_figures
 from forgepulse.schema import DATE, LONG, TEXT, struct_of
 from forgepulse.scratch import materialize, scratch_scope
-from forgepulse.sources.tables import SOURCE_VERSION, CounterTable, ParquetTable
+from forgepulse.sources.counters import CounterTable
+from forgepulse.sources.tables import SOURCE_VERSION, ParquetTable
 
 DAILY_GROUP = ("date", "event_type")
 DAILY_FIGURES = ("event_count", "unique_repos", "unique_actors")
@@ -39,7 +40,7 @@ class DailyAggregates:
             return
         changes, marks = unseen
         events = self.events.read(self.events.version(marks[SOURCE_VERSION]))
-        if not self.table.version().files:
+        if not self.table.version().folders:
             self.table.append(daily_figures(events), marks)
             return
         with scratch_scope(self.events.spark):

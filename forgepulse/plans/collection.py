@@ -15,7 +15,7 @@ from forgepulse.errors import EmptyStageError
 from forgepulse.operators.dedup import distinct_events
 from forgepulse.operators.literals import literal_rows
 from forgepulse.operators.parsing import well_formed
-from forgepulse.operators.sampling import FileCap, file_heads, fill_quota
+from forgepulse.operators.sampling import FileCap, file_heads, fill_quota, within_quota
 from forgepulse.scratch import materialize, scratch_scope
 from forgepulse.sources.archive import HOUR_PRESETS, Archive, HourSelection
 from forgepulse.sources.records import RECORD, api_records, archive_records
@@ -122,9 +122,11 @@ def collect_watched(
 
     with scratch_scope(archive.spark):
         records = materialize(distinct(api_records(api_pages, watch_list)))
-        if quota is None or records.count() < quota:
+        if quota is None or (polled := records.count()) < quota:
             visits = [(HOUR_PRESETS["backfill"], None if quota is None else BACKFILL_CAP)]
             records = records.unionByName(distinct(_visit(archive, as_of, visits)))
+        elif polled > quota:
+            records = within_quota(records, quota)
         return _save("standard", fill_quota(records, quota), raw_folder)
 
 

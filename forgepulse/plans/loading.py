@@ -75,17 +75,26 @@ def load_records(
     """
     table.create()
     with scratch_scope(table.spark):
-        screened = materialize(screen(records, processed_at))
+        serial = F.monotonically_increasing_id()
+        screened = materialize(screen(records, processed_at).withColumn("serial", serial))
         usable = kept_events(screened)
-        origins = usable.select("event_id", "repo_name", *PROVENANCE, "arrival")
+        origins = usable.select("event_id", "repo_name", *PROVENANCE, "arrival", "serial")
         accounts = {
             "outcomes": screened.groupBy("outcome").agg(F.count("*").alias("records")),
             "quarantine": rejected_lines(screened).select(*PROVENANCE, "reason", "line"),
-            "lineage": last_per_key(origins, ["event_id"], ["arrival"]).drop("arrival"),
         }
 
         def prepare() -> Version | None:
-            return None if usable.isEmpty() else table.prepare_upsert(usable, ["arrival"])
+            # Each id's winner is picked once, without its text. The losers are the shorter list.
+            winners = materialize(last_per_key(origins, ["event_id"], ["arrival"]).drop("arrival"))
+            lineage = partial(output.write, "lineage", winners.drop("serial"))
+            return side_by_side(table.spark, [lineage, partial(merge, winners)])[1]
+
+        def merge(winners: DataFrame) -> Version | None:
+            if winners.isEmpty():
+                return None
+            losers = materialize(usable.select("serial").join(winners, "serial", "anti"))
+            return table.prepare_merge(usable.join(losers, "serial", "anti"), winners)
 
         # The commit comes last, so the table never holds a load that isn't accounted for.
         written, version = side_by_side(table.spark, [partial(output.write_all, accounts), prepare])

@@ -51,6 +51,7 @@ def collect_watched_with_backfill(spark: SparkSession, data_dir: str) -> DataFra
     data = Dataset(spark, data_dir)
     pages, watch_list = data.table("api_pages"), data.table("watched_repos")
     saved = collection.collect_watched(pages, watch_list, data.archive, data.as_of, data.raw_folder)
+    saved.require()
     return _with_event_id(saved).select(
         "position", "source", "origin", "origin_position", "event_id"
     )

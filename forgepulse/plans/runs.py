@@ -32,8 +32,9 @@ def full_run(
 
     Raises ``EmptyStageError`` if nothing is collected or nothing is usable.
     """
-    records = collect_archive(archive, output.path("raw")).require()
-    process(records, table, output.section("load"), processed_at).require()
+    collection = collect_archive(archive, output.path("raw"))
+    output.report_damage(archive.damaged)
+    process(collection.require(), table, output.section("load"), processed_at).require()
     return publish_reports(table.read(), as_of, output.section("reports"))
 
 
@@ -51,6 +52,7 @@ def daily_run(
     """
     load = output.section("load")
     collection = collect_single_hour(archive, as_of, output.path("raw"), target=None)
+    output.report_damage(archive.damaged)
     process(collection.records, table, load, processed_at)
     events = table.read()
     reports = publish_reports(events, as_of, output.section("reports"), DAILY_REPORTS, packages)
@@ -78,6 +80,7 @@ def watched_run(
     """
     load = output.section("load")
     collection = collect_watched(api_pages, watch_list, archive, as_of, output.path("raw"), None)
+    output.report_damage(archive.damaged)
     load_records(collection.require(), table, load, processed_at).require()
     events = table.read()
     register_views(events)

@@ -1,22 +1,33 @@
 """The hourly event archive: gzipped JSON lines in files named ``YYYY-MM-DD-H.json.gz``."""
 
+import logging
+import math
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
-from typing import Protocol
+from functools import reduce
+from typing import Literal, Protocol
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.files import Files
+from forgepulse.files import Files, any_of
 from forgepulse.operators.literals import literal_rows
 from forgepulse.operators.partitioning import spread
 from forgepulse.operators.ranking import number_blocks
 from forgepulse.schema import ARCHIVE_LINE, TIME
-from forgepulse.scratch import materialize, scratch_scope
 
-# The archive name in the path of a single file, or in that of one part of a long hour.
-_NAME_IN_PATH = r"/(\d{4}-\d\d-\d\d-\d\d?\.json\.gz)(/part=\d+/[^/]+)?$"
+log = logging.getLogger(__name__)
+
+_NAME = r"\d{4}-\d\d-\d\d-\d\d?\.json\.gz"
+# The archive name in the path of a single file, or in that of one part of an hour.
+_NAME_IN_PATH = rf"/({_NAME})(/part=\d+/[^/]+)?$"
+
+# A gzip member without content, less its last byte, which is zero.
+_EMPTY_GZIP_MEMBER = bytes.fromhex("1f8b0800000000000003 0300 00000000 000000")
 
 
 def file_hour(file_name: Column) -> Column:
@@ -62,6 +73,10 @@ class Archive(Protocol):
     @property
     def spark(self) -> SparkSession: ...
 
+    @property
+    def damaged(self) -> set[str]:
+        """The files that the reads so far had to skip or cut short."""
+
     def lines(self, file_names: Sequence[str] | None = None) -> DataFrame:
         """``file_name``, ``line_no`` and ``line`` of the named files that exist, or of all."""
 
@@ -71,6 +86,7 @@ class ArchiveTable:
     """An archive that has been unpacked into a table of lines."""
 
     rows: DataFrame
+    damaged: set[str] = field(default_factory=set)
 
     @property
     def spark(self) -> SparkSession:
@@ -86,55 +102,109 @@ class ArchiveTable:
 class ArchiveFolder:
     """An archive of gzipped files.
 
-    Gzip can't be split, so a very long hour may instead be a folder of the same name, with its
-    lines in ``part=00000000``, ``part=00000001`` and so on. A damaged file fails the read, unless
-    ``salvage`` accepts the lines before the damage.
+    Gzip can't be split for reading, so an hour may instead be a folder of the same name, with its
+    lines in the order of its sub-folders ``part=NNNNNNNN``. ``on_damage`` says what becomes of an
+    hour that can't be read to its end: the read may ``fail``, ``skip`` that hour, or ``salvage``
+    the lines before the damage. The last two take an extra pass and add its name to ``damaged``.
     """
 
     spark: SparkSession
     folder: str
-    salvage: bool = False
+    on_damage: Literal["fail", "skip", "salvage"] = "fail"
+    damaged: set[str] = field(default_factory=set)
 
-    def _read_options(self) -> dict[str, str | bool]:
-        return {"recursiveFileLookup": True, "lineSep": "\n", "ignoreCorruptFiles": self.salvage}
+    def names(self) -> list[str]:
+        """The hours that have landed, in order."""
+        entries = Files(self.spark).names_in(self.folder)
+        return in_archive_order([name for name in entries if re.fullmatch(_NAME, name)])
 
     def lines(self, file_names: Sequence[str] | None = None) -> DataFrame:
-        files = Files(self.spark)
-        wanted = [self.folder] if file_names is None else [f"{self.folder}/{n}" for n in file_names]
-        paths = [path for path in dict.fromkeys(wanted) if files.exists(path)]
-        if not paths:
+        wanted = [name for name in self.names() if file_names is None or name in file_names]
+        sound = self._sound(wanted)
+        cut = sorted(set(wanted) - set(sound))
+        texts = [self._text(None if file_names is None and not cut else sound)] if sound else []
+        if cut and self.on_damage == "salvage":
+            texts.append(self._text(cut, salvage=True))
+        if not texts:
             return literal_rows(self.spark, [], ARCHIVE_LINE)
-        return number_lines(_with_path(self.spark.read.options(**self._read_options()).text(paths)))
+        return number_lines(reduce(DataFrame.union, texts))
 
-    def stream(self) -> DataFrame:
-        """The text of newly arrived files. Pass each batch to ``number_lines``.
+    def stream(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The text of newly arrived files, or of those among ``names``, for ``number_lines``.
 
-        A batch holds all files that came since the last one. Smaller batches would be cut by
-        modification time, which need not follow the order of the hours.
+        Only named files are searched for damage beforehand.
+        """
+        salvage = self.on_damage == "salvage"
+        sound = None if names is None else self._sound(names)
+        reader = self.spark.readStream.options(maxFileAge="36500d", **_read_options(salvage))
+        return _with_path(reader.text(any_of(self.folder, names if salvage else sound)))
+
+    def _text(self, names: Sequence[str] | None, salvage: bool = False) -> DataFrame:
+        paths = [self.folder] if names is None else [f"{self.folder}/{name}" for name in names]
+        return _with_path(self.spark.read.options(**_read_options(salvage)).text(paths))
+
+    def _sound(self, names: Sequence[str]) -> list[str]:
+        """The hours that can be read to their end. Spark names the file at which a read fails."""
+        while self.on_damage != "fail" and (suspects := sorted(set(names) - self.damaged)):
+            try:
+                self._text(suspects).count()
+                break
+            except (Py4JJavaError, PySparkException) as error:
+                found = re.search(rf"FAILED_READ_FILE.*?/({_NAME})", str(error))
+                if not found or found[1] not in suspects:
+                    raise
+                log.warning("the archive file %s is damaged", found[1])
+                self.damaged.add(found[1])
+        return [name for name in names if name not in self.damaged]
+
+    def land(self, lines: DataFrame, lines_per_part: int = 100_000, as_parts: bool = False) -> None:
+        """Write archive lines. Each hour appears whole, and in archive order.
+
+        No task sorts and compresses much more than ``lines_per_part`` lines. Every hour becomes one
+        gzipped file, or with ``as_parts`` a folder of parts that can also be read in parallel.
         """
-        reader = self.spark.readStream.options(maxFileAge="36500d", **self._read_options())
-        return _with_path(reader.text(self.folder))
-
-    def land(self, lines: DataFrame, lines_per_part: int = 100_000) -> None:
-        """Write archive lines as gzipped files. Each hour appears whole, and in archive order."""
         files = Files(self.spark)
-        with scratch_scope(self.spark), files.temporary_folder(self.folder) as drafts:
-            (
-                spread(_with_part(lines, lines_per_part), "file_name", "part")
-                .sortWithinPartitions("file_name", "part", "line_no")
-                .select("file_name", "part", "line")
-                .write.partitionBy("file_name", "part")
-                .option("maxRecordsPerFile", 0)
-                .text(f"{drafts}/hours", compression="gzip", lineSep="\n")
-            )
-            for name in in_archive_order(files.partition_values(f"{drafts}/hours")):
-                draft = f"{drafts}/hours/file_name={name}"
-                first, *further = files.names_in(draft)
-                if not further:
-                    [only_file] = files.names_in(f"{draft}/{first}")
-                    draft = f"{draft}/{first}/{only_file}"
+        counts = dict(lines.groupBy("file_name").count().collect())
+        long = {name for name, count in counts.items() if as_parts or count > lines_per_part}
+        is_long = F.col("file_name").isin(long)
+        with files.temporary_folder(self.folder) as drafts:
+            _write_gzipped(spread(lines.filter(~is_long), "file_name"), f"{drafts}/short")
+            if long:
+                parts = math.ceil(sum(counts[name] for name in long) / lines_per_part)
+                part = F.lpad(F.spark_partition_id().cast("string"), 8, "0")
+                ranges = lines.filter(is_long).repartitionByRange(parts, "file_name", "line_no")
+                _write_gzipped(ranges.withColumn("part", part), f"{drafts}/parts", "part")
+                if not as_parts:
+                    self._join_parts(f"{drafts}/parts", f"{drafts}/long")
+            for name in in_archive_order(counts):
+                kind = "parts" if as_parts else "long" if name in long else "short"
+                draft = f"{drafts}/{kind}/file_name={name}"
+                if not as_parts:
+                    [only_file] = files.names_in(draft)
+                    draft = f"{draft}/{only_file}"
                 files.publish(draft, f"{self.folder}/{name}")
 
+    def _join_parts(self, source: str, target: str) -> None:
+        """Gzip files that follow each other are one gzip file, so this only copies bytes.
+
+        The text writer ends every row with a separator, here the last byte of an empty member.
+        """
+        parts = self.spark.read.format("binaryFile").load(source)
+        content = F.concat("content", F.lit(_EMPTY_GZIP_MEMBER)).cast("string")
+        ordered = spread(parts, "file_name").sortWithinPartitions("file_name", "part")
+        writer = ordered.select("file_name", content).write.partitionBy("file_name")
+        writer.option("maxRecordsPerFile", 0).text(target, lineSep="\0")
+
+
+def _read_options(salvage: bool) -> dict[str, str | bool]:
+    return {"recursiveFileLookup": True, "lineSep": "\n", "ignoreCorruptFiles": salvage}
+
+
+def _write_gzipped(lines: DataFrame, folder: str, *further_keys: str) -> None:
+    keys = ["file_name", *further_keys]
+    writer = lines.sortWithinPartitions(*keys, "line_no").select(*keys, "line").write
+    writer.partitionBy(keys).option("maxRecordsPerFile", 0).text(folder, "gzip", lineSep="\n")
+
 
 def number_lines(text: DataFrame) -> DataFrame:
     """Turn freshly read ``path`` and ``line`` rows into archive lines numbered from 1.
@@ -150,15 +220,3 @@ def number_lines(text: DataFrame) -> DataFrame:
 def _with_path(text: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     return text.filter(path.rlike(_NAME_IN_PATH)).select(path, "value").toDF("path", "line")
-
-
-def _with_part(lines: DataFrame, lines_per_part: int) -> DataFrame:
-    """Cut each file's range of line numbers into as many equal parts as its length calls for."""
-    span = F.max("line_no") - F.min("line_no") + 1.0
-    ranges = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("first"),
-        (span / F.ceil(F.count("*") / lines_per_part)).alias("width"),
-    )
-    index = F.floor((F.col("line_no") - F.col("first")) / F.col("width"))
-    part = F.lpad(index.cast("string"), 8, "0")
-    return lines.join(materialize(ranges), "file_name").select(*lines.columns, part.alias("part"))

@@ -6,7 +6,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.times import week_start
 from forgepulse.operators.dedup import last_per_key
 from forgepulse.schema import EVENT
 from forgepulse.scratch import materialize, scratch_scope
@@ -14,27 +13,29 @@ from forgepulse.sources.tables import ParquetTable, Version
 
 
 class EventTable(ParquetTable):
-    """One row per ``event_id``, partitioned by month and in time order within its files."""
+    """One row per ``event_id``, in folders by month and week, and in time order within files."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, EVENT, partition_by="month")
+        super().__init__(spark, path, EVENT, partition_by=["month", "week"])
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Keep each week's events together, so that revising recent ones spares older files."""
-        weekly = rows.withColumn("_week", week_start(F.col("created_at")))
-        balanced = weekly.hint("rebalance", "month", "_week").drop("_week")
-        return balanced.sortWithinPartitions("month", "created_at")
+        """Keep each week's events together, so that revising recent ones spares older folders."""
+        weekly = super()._arrange(rows.withColumn("week", F.weekofyear("created_at")))
+        return weekly.sortWithinPartitions("month", "week", "created_at")
 
     def prepare_upsert(self, incoming: DataFrame, order: Sequence[str]) -> Version:
         """Write a version in which each id's last ``incoming`` row replaces any stored row."""
         needed = dict.fromkeys([*order, *EVENT.names])
         winners = last_per_key(incoming.select(*needed), ["event_id"], order)
         with scratch_scope(self.spark):
-            ids = materialize(incoming.select("event_id").distinct())
-            # Ids tend to rise with time, so their range lets the search skip most older data.
-            lowest, highest = ids.agg(F.min("event_id"), F.max("event_id")).first()
-            in_range = F.col("event_id").between(lowest, highest)
-            return self.prepare_replace(ids, winners.select(EVENT.names), in_range)
+            return self.prepare_merge(winners, materialize(incoming.select("event_id").distinct()))
+
+    def prepare_merge(self, winners: DataFrame, ids: DataFrame) -> Version:
+        """The same for one row per id. ``ids`` lists these again, and is read several times."""
+        # Ids tend to rise with time, so their range lets the search skip most older data.
+        lowest, highest = ids.agg(F.min("event_id"), F.max("event_id")).first()
+        in_range = F.col("event_id").between(lowest, highest)
+        return self.prepare_replace(ids.select("event_id"), winners.select(EVENT.names), in_range)
 
     def upsert(
         self, incoming: DataFrame, order: Sequence[str], marks: Mapping[str, Any] | None = None

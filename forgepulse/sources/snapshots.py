@@ -5,7 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.times import timestamp, utc_now
+from forgepulse.operators.parsing import well_formed
 from forgepulse.operators.partitioning import spread
+from forgepulse.operators.ranking import number_rows
 from forgepulse.schema import SNAPSHOT_FILE, TIME
 from forgepulse.sources.outputs import run_label, write_unless_empty
 from forgepulse.sources.records import RECORD
@@ -60,3 +63,17 @@ def write_array_files(snapshot_files: DataFrame, folder: str) -> None:
         "body",
     )
     spread(labelled, "shelf").write.partitionBy("shelf", "snapshot").text(folder)
+
+
+def export_array_files(
+    records: DataFrame, folder: str, run_time: datetime | None = None, per_file: int = 10_000
+) -> None:
+    """Write the well-formed records, in order, as JSON arrays from which a table can be rebuilt."""
+    run_time = run_time or utc_now()
+    numbered = number_rows(well_formed(records.select("arrival", "line")), ["arrival"], "number")
+    part = F.floor((F.col("number") - 1) / per_file)
+    name = F.format_string(f"events_%010d_{run_time:%Y%m%d_%H%M%S}.json", part)
+    members = F.sort_array(F.collect_list(F.struct("number", "line")))["line"]
+    body = F.concat(F.lit("["), F.array_join(members, ",\n"), F.lit("]"))
+    arrays = numbered.groupBy(name.alias("file_name")).agg(body.alias("body"))
+    write_array_files(arrays.withColumn("saved_at", timestamp(run_time)), folder)

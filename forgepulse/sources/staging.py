@@ -1,11 +1,12 @@
 """The folder in which flattened loads arrive for the streaming jobs."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.files import Files
+from forgepulse.files import Files, any_of
 from forgepulse.schema import STAGED_EVENT
 
 
@@ -29,7 +30,13 @@ class StagingFolder:
         """All staged events that have arrived."""
         return self.spark.read.schema(STAGED_EVENT).parquet(self.folder, recursiveFileLookup=True)
 
-    def stream(self) -> DataFrame:
-        """The staged events as a stream. A batch holds the loads that came since the last one."""
-        reader = self.spark.readStream.schema(STAGED_EVENT)
-        return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(self.folder)
+    def names(self) -> list[str]:
+        """The folders of the loads that have arrived, in order."""
+        names = [name for name in Files(self.spark).names_in(self.folder) if name[0] not in "._"]
+        return sorted(names, key=lambda name: (len(name), name))
+
+    def stream(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The named loads, or all, as a stream. A batch holds those that came since the last."""
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(STAGED_EVENT).options(**options)
+        return reader.parquet(any_of(self.folder, names))

@@ -1,14 +1,14 @@
 """Parquet tables that can be merged into safely.
 
 Plain Parquet has no ``MERGE``, and overwriting partitions in place loses rows if a job dies half
-way. So a change writes new files and then one small JSON file that lists the table's current
-files. Readers see the old state or the new one, and existing files are never altered or removed.
+way. So a change writes new folders and then one small JSON file that lists the table's current
+folders. Readers see the old state or the new one, and existing files are never altered or removed.
 A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
@@ -22,8 +22,6 @@ from forgepulse.errors import CommitConflictError
 from forgepulse.files import Files
 from forgepulse.operators.joins import matching, not_matching
 from forgepulse.operators.literals import literal_rows
-from forgepulse.schema import LONG, struct_of
-from forgepulse.scratch import materialize, scratch_scope
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -39,20 +37,20 @@ class Version:
     """
 
     number: int = 0
-    files: Sequence[str] = ()
+    folders: Sequence[str] = ()
     marks: Mapping[str, Any] = field(default_factory=dict)
 
 
 class ParquetTable:
-    """A table with a fixed schema, optionally partitioned by one column."""
+    """A table with a fixed schema. Each write has a folder for each value of ``partition_by``."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._partitioning = [partition_by] if partition_by else []
+        self._partitioning = list(partition_by)
         self._files = Files(spark)
 
     def exists(self) -> bool:
@@ -70,16 +68,16 @@ class ParquetTable:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later commits don't change them."""
-        return self._scan((version or self.version()).files).select(self.schema.names)
+        return self._stored((version or self.version()).folders)
 
     def changes(self, since: Version, until: Version) -> DataFrame:
         """Rows written (``sign`` 1) and retired (``sign`` -1) between two versions.
 
-        A row that was only copied to a new file appears with both signs.
+        A row that was only copied to a new folder appears with both signs.
         """
-        old, new = set(since.files), set(until.files)
-        written = self.read(Version(files=sorted(new - old))).withColumn("sign", F.lit(1))
-        retired = self.read(Version(files=sorted(old - new))).withColumn("sign", F.lit(-1))
+        old, new = set(since.folders), set(until.folders)
+        written = self._stored(sorted(new - old)).withColumn("sign", F.lit(1))
+        retired = self._stored(sorted(old - new)).withColumn("sign", F.lit(-1))
         return written.unionByName(retired)
 
     def changes_to_follow(self, source: ParquetTable) -> tuple[DataFrame, dict[str, int]] | None:
@@ -96,17 +94,17 @@ class ParquetTable:
         """Write the next version without publishing it.
 
         ``affected`` narrows the stored rows to those that may change; without it rows are only
-        added. ``revise`` gets all rows of the files that hold any of them and returns the rows
-        that take their place. No other file is rewritten.
+        added. ``revise`` gets all rows of the folders that hold any of them and returns the rows
+        that take their place. No other folder is rewritten.
         """
         base = self.version()
         touched: set[str] = set()
-        if affected and base.files:
-            stored = self._scan(base.files).withColumn("_file", F.col("_metadata.file_path"))
+        if affected and base.folders:
+            stored = self._scan(base.folders).withColumn("_file", F.col("_metadata.file_path"))
             holders = affected(stored).select("_file").distinct()
-            touched = {self._relative(row["_file"]) for row in holders.collect()}
-        written = self._write(revise(self.read(Version(files=sorted(touched)))))
-        return Version(base.number + 1, sorted({*base.files, *written} - touched), base.marks)
+            folders = holders.select(F.regexp_extract("_file", r".*/(write=.*)/", 1)).distinct()
+            touched = {unquote(folder) for (folder,) in folders.collect()}
+        return self._successor(base, touched, revise(self._stored(sorted(touched))))
 
     def prepare_replace(
         self, keys: DataFrame, rows: DataFrame, among: Column | None = None
@@ -140,15 +138,14 @@ class ParquetTable:
         """Rewrite the many small files that frequent loads leave into a few large ones."""
         return self.commit(self.prepare(lambda held: held, affected))
 
-    def retired_files(self, keep_versions: int = 1) -> list[str]:
-        """The files that only older versions use, for a retention policy to expire.
+    def retired_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that only older versions use, for a retention policy to expire.
 
         Keep enough versions for running readers, and for derived tables that have yet to catch up.
         """
         oldest_kept = max(self._latest_number() - keep_versions + 1, 0)
-        used_before = {name for number in range(oldest_kept) for name in self.version(number).files}
-        retired = used_before - set(self.version(oldest_kept).files)
-        return [f"{self.path}/data/{name}" for name in sorted(retired)]
+        used = {name for number in range(oldest_kept) for name in self.version(number).folders}
+        return sorted(map(self._data_path, used - set(self.version(oldest_kept).folders)))
 
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last of any number."""
@@ -163,47 +160,32 @@ class ParquetTable:
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
-    def _relative(self, uri: str) -> str:
-        return unquote(uri[uri.rindex("/write=") + 1 :])
+    def _data_path(self, folder: str = "") -> str:
+        return f"{self.path}/data/{folder}"
 
-    def _scan(self, files: Sequence[str]) -> DataFrame:
-        if not files:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return literal_rows(self.spark, [], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{name}" for name in files))
+        reader = self.spark.read.schema(self.schema).option("basePath", self._data_path())
+        return reader.parquet(*map(self._data_path, folders))
+
+    def _stored(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders).select(self.schema.names)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Even out file sizes: rebalancing splits a large partition and merges small ones."""
         return rows.hint("rebalance", *self._partitioning)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"write=w{uuid4().hex}"
+    def _successor(self, base: Version, retired: Collection[str], rows: DataFrame) -> Version:
+        """Write the version that has ``rows`` in place of the ``retired`` folders."""
+        written = [f"write=w{uuid4().hex}"]
         arranged = self._arrange(rows.select(self.schema.names).to(self.schema))
-        arranged.write.partitionBy(self._partitioning).parquet(f"{self.path}/data/{folder}")
-        return [self._relative(uri) for uri in self._scan([folder]).inputFiles()]
-
-
-class CounterTable(ParquetTable):
-    """A table of running totals, with one row per combination of ``keys``."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: StructType, counters: Sequence[str]
-    ) -> None:
-        totals = struct_of(**dict.fromkeys(counters, LONG))
-        super().__init__(spark, path, StructType([*keys, *totals]))
-        self.keys = keys.names
-        self.counters = counters
-
-    def add(self, deltas: DataFrame, marks: Mapping[str, Any]) -> Version:
-        """Add to the totals. A row whose totals all reach 0 disappears."""
-        with scratch_scope(self.spark):
-            changes = materialize(self._net(deltas))
-            version = self.prepare(
-                affected=lambda stored: matching(stored, changes, self.keys),
-                revise=lambda held: self._net(held.unionByName(changes)),
-            )
-        return self.commit(version, marks)
-
-    def _net(self, rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(self.keys).agg(*(F.sum(name).alias(name) for name in self.counters))
-        return totals.filter(sum(F.abs(name) for name in self.counters) > 0)
+        arranged.write.partitionBy(self._partitioning).parquet(self._data_path(written[0]))
+        for column in self._partitioning:
+            written = [
+                f"{parent}/{column}={value}"
+                for parent in written
+                for value in self._files.partition_values(self._data_path(parent))
+            ]
+        kept = [folder for folder in base.folders if folder not in retired]
+        return Version(base.number + 1, [*kept, *written], base.marks)

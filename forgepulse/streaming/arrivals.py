@@ -18,7 +18,8 @@ from forgepulse.operators.ranking import top_per_group
 from forgepulse.operators.sequences import merge_sessions, session_fragments
 from forgepulse.schema import INT, LONG, STAGED_EVENT, STAGING_ORDER, TEXT, TIME, struct_of
 from forgepulse.scratch import materialize
-from forgepulse.sources.tables import CounterTable, ParquetTable
+from forgepulse.sources.counters import CounterTable, RowSet
+from forgepulse.sources.tables import ParquetTable
 from forgepulse.streaming.job import StreamJob, first_arrivals
 
 
@@ -52,19 +53,14 @@ class PackageActivity(StreamJob):
         self.packages = packages
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """One row per thing to count for the first time, labelled with its ``counter``."""
-        identities = {
-            "deliveries": F.col("staging_id").cast("string"),
-            "events": F.col("event_id"),
-            "star_events": F.when(is_type(STAR), F.col("event_id")),
-        }
-        countable = (
-            by_package(stream, self.packages)
-            .withColumns({"hour_start": floor_time(F.col("created_at"), HOUR), **identities})
-            .unpivot(self.table.keys, list(identities), "counter", "identity")
-            .filter(F.col("identity").isNotNull())
-        )
-        return first_arrivals(countable, [*self.table.keys, "counter", "identity"])
+        """One row per thing to count, labelled with its ``counter``. Deliveries need no state."""
+        hour = floor_time(F.col("created_at"), HOUR)
+        matches = by_package(stream, self.packages).withColumn("hour_start", hour)
+        deliveries = matches.select(*self.table.keys, F.lit("deliveries").alias("counter"))
+        counters = F.array_compact(F.array(F.lit("events"), F.when(is_type(STAR), "star_events")))
+        events = matches.withColumn("counter", F.explode(counters))
+        new_events = first_arrivals(events, [*deliveries.columns, "event_id"])
+        return deliveries.unionByName(new_events.drop("event_id"))
 
     def apply(self, batch: DataFrame, marks: Mapping[str, int]) -> None:
         increments = {name: (F.col("counter") == name).cast("long") for name in self.table.counters}
@@ -130,11 +126,13 @@ class TrendingRepositories(StreamJob):
 class ContributorSessions(StreamJob):
     """Each account's working sessions. A late event may join two of them into one."""
 
+    table: RowSet
+
     def __init__(
         self, spark: SparkSession, folder: str, max_pause: timedelta = timedelta(minutes=30)
     ) -> None:
         schema = struct_of(actor_login=TEXT, session_start=TIME, session_end=TIME, events=LONG)
-        super().__init__(ParquetTable(spark, f"{folder}/sessions", schema), folder)
+        super().__init__(RowSet(spark, f"{folder}/sessions", schema), folder)
         self.max_pause = max_pause
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -144,15 +142,14 @@ class ContributorSessions(StreamJob):
     def apply(self, batch: DataFrame, marks: Mapping[str, int]) -> None:
         fragments = materialize(session_fragments(batch, "actor_login", self.max_pause))
         active_days = fragments.withColumn("day", F.col("session_start").cast("date"))
-        version = self.table.prepare(
-            affected=lambda stored: matching(
-                stored.withColumn("day", self._days_in_reach()), active_days, ["actor_login", "day"]
-            ),
-            revise=lambda held: merge_sessions(
-                held.unionByName(fragments), "actor_login", self.max_pause
-            ),
-        )
-        self.table.commit(version, marks)
+
+        def in_reach(stored: DataFrame) -> DataFrame:
+            by_day = stored.withColumn("day", self._days_in_reach())
+            return matching(by_day, active_days, ["actor_login", "day"])
+
+        held = materialize(self.table.lookup(in_reach))
+        merged = merge_sessions(held.unionByName(fragments), "actor_login", self.max_pause)
+        self.table.exchange(held, merged, marks)
 
     def _days_in_reach(self) -> Column:
         """One row per day on which a new event could extend a stored session."""

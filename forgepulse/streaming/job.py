@@ -7,11 +7,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forgepulse.files import Files
 from forgepulse.operators.dedup import first_per_key
 from forgepulse.scratch import scratch_folder, scratch_scope
 from forgepulse.sources.tables import ParquetTable
@@ -25,6 +27,20 @@ _STATE_DEFAULTS = {
 }
 _settings_lock = Lock()
 
+STEP_BYTES = 8 << 30
+
+
+class Arrivals(Protocol):
+    """A folder in which loads or archive hours arrive, each whole and under a name of its own."""
+
+    folder: str
+
+    def names(self) -> list[str]:
+        """What has arrived, in the order in which it is to be processed."""
+
+    def stream(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the named arrivals, or of all, as a stream."""
+
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Pass each key on once, in the batch that first holds it.
@@ -120,6 +136,31 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         self.start(stream, state_partitions=state_partitions).awaitTermination()
 
+    def work_off(
+        self, arrivals: Arrivals, step_bytes: int = STEP_BYTES, state_partitions: int | None = None
+    ) -> None:
+        """Process a backlog in order, in steps of whole arrivals that fill about ``step_bytes``.
+
+        Spark would cut batches by modification time, even through a load, so each step is a run of
+        the stream that sees only the step's files. A failure costs no more than its own step.
+        """
+        files, log = Files(self.spark), f"{self.folder}/steps"
+        finished = [name for name in files.names_in(log) if name.endswith(".json")]
+        done = {name for step in finished for name in files.read_json(f"{log}/{step}")}
+        steps: list[list[str]] = []
+        room = 0
+        for name in (name for name in arrivals.names() if name not in done):
+            size = files.size(f"{arrivals.folder}/{name}")
+            if size > room or not steps:
+                steps.append([])
+                room = step_bytes
+            steps[-1].append(name)
+            room -= size
+        self.refresh()
+        for number, names in enumerate(steps, start=len(finished)):
+            self.catch_up(arrivals.stream(names), state_partitions)
+            files.write_json(f"{log}/{number:010d}.json", names)
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with new progress files, and so does the query's id.
         mark = "stream " + self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")

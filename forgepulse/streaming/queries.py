@@ -39,7 +39,7 @@ def _replay_loads(data: Dataset, new_job: Callable[[SparkSession, str], StreamJo
     for loads in _halves(staged, "load_no", F.col("load_no")):
         staging.land(loads)
         job = new_job(data.spark, f"{data.workspace}/job")
-        job.catch_up(staging.stream(), state_partitions)
+        job.work_off(staging, state_partitions=state_partitions)
     return job.result()
 
 
@@ -50,7 +50,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = ArchiveFolder(spark, f"{data.workspace}/archive")
     for lines in _halves(data.archive.lines(), "file_name", file_hour(F.col("file_name"))):
         archive.land(lines)
-        ArchiveIngest(table, f"{data.workspace}/job", data.load_time).catch_up(archive.stream())
+        ArchiveIngest(table, f"{data.workspace}/job", data.load_time).work_off(archive)
     return table.read().select(
         "event_id",
         "event_type",

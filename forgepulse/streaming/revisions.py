@@ -15,7 +15,8 @@ from forgepulse.operators.dedup import last_per_key
 from forgepulse.operators.joins import matching
 from forgepulse.plans.aggregates import DailyAggregates, HealthCounters
 from forgepulse.schema import STAGED_EVENT, STAGING_ORDER
-from forgepulse.sources.tables import ParquetTable
+from forgepulse.scratch import materialize
+from forgepulse.sources.counters import RowSet
 from forgepulse.streaming.job import StreamJob
 
 _FACTS = ("event_id", "event_type", "repo_name", "actor_login", "created_at", "month")
@@ -25,8 +26,10 @@ LEDGER = StructType([STAGED_EVENT[name] for name in (*STAGING_ORDER, *_FACTS)])
 class _LedgerJob(StreamJob):
     """Keeps the ledger. Rows carry their load order, so it doesn't matter which comes first."""
 
+    table: RowSet
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(ParquetTable(spark, f"{folder}/ledger", LEDGER, "month"), folder)
+        super().__init__(RowSet(spark, f"{folder}/ledger", LEDGER), folder)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(LEDGER.names)
@@ -35,11 +38,9 @@ class _LedgerJob(StreamJob):
         return super().settle(last_per_key(batch, ["event_id"], STAGING_ORDER))
 
     def apply(self, batch: DataFrame, marks: Mapping[str, int]) -> None:
-        version = self.table.prepare(
-            affected=lambda stored: matching(stored, batch, ["event_id"]),
-            revise=lambda held: last_per_key(held.unionByName(batch), ["event_id"], STAGING_ORDER),
-        )
-        self.table.commit(version, marks)
+        held = materialize(self.table.lookup(lambda stored: matching(stored, batch, ["event_id"])))
+        current = last_per_key(held.unionByName(batch), ["event_id"], STAGING_ORDER)
+        self.table.exchange(held, current, marks)
 
 
 class LiveDailyAggregates(_LedgerJob):

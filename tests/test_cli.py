@@ -5,6 +5,7 @@ import gzip
 import pytest
 
 from forgepulse.cli import main
+from forgepulse.plans import collection
 from forgepulse.schema import STAGED_EVENT
 from forgepulse.sources.outputs import RunOutput
 from forgepulse.sources.staging import StagingFolder
@@ -76,3 +77,13 @@ def test_training_publishes_model_scores_and_quality(spark, command, table):
 def test_a_query_is_saved_under_its_name(spark, command, data_root):
     _, [folder, *_] = command("query weekday_pattern --output --data", f"{data_root}/sf0.001")
     assert spark.read.parquet(f"{folder}/weekday_pattern").count() == 7
+
+
+@pytest.mark.parametrize(
+    ("arguments", "quota"), [("standard", 150_000), ("fast", 50_000), ("single --target 0", None)]
+)
+def test_each_collector_has_its_own_default_quota(command, monkeypatch, arguments, quota):
+    quotas = []
+    monkeypatch.setattr(collection, "fill_quota", lambda rows, size: quotas.append(size) or rows)
+    command(f"collect {arguments} --archive --output --as-of 2024-04-30")
+    assert quotas == [quota]

@@ -1,6 +1,7 @@
 """Collectors when their limits bite and when their sources fail. The damaged input is made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from forgepulse.errors import EmptyStageError
 from forgepulse.operators.watchlist import watch_list_of
@@ -94,3 +95,31 @@ def test_finding_nothing_is_a_failure_that_saves_nothing(spark, polled, tmp_path
     assert (saved.method, list(tmp_path.iterdir())) == ("none", [])
     with pytest.raises(EmptyStageError):
         saved.require()
+
+
+def long_hours(spark, names, length):
+    line = F.format_string(raw_event(id="%s/%d"), "file_name", "line_no")
+    numbers = spark.range(length).toDF("line_no").withColumn("file_name", F.explode(F.lit(names)))
+    return ArchiveTable(numbers.select("file_name", "line_no", line.alias("line")))
+
+
+def sizes(saved):
+    return dict(tuples(saved.records.groupBy("origin").count()))
+
+
+def test_the_default_caps_of_the_fast_collector(spark, tmp_path):
+    names = [f"2024-04-30-{hour}.json.gz" for hour in (12, 10, 11)]
+    saved = collection.collect_busy_hours(long_hours(spark, names, 26_000), AS_OF, str(tmp_path))
+    assert sizes(saved) == dict(zip(names, (20_000, 25_000, 5_000)))
+
+
+def test_the_default_caps_of_the_standard_collector(spark, polled, tmp_path):
+    names = [f"2024-04-{day}-13.json.gz" for day in (30, 29, 28)]
+    archive = long_hours(spark, names, 50_100)
+    saved = collection.collect_watched(*polled, archive, AS_OF, str(tmp_path))
+    assert sizes(saved) == {"9": 1, "10": 1, "1": 1, **dict(zip(names, (50_000, 50_000, 49_997)))}
+
+
+def test_a_quota_that_the_api_exceeds_keeps_its_first_records(spark, polled, tmp_path):
+    saved = collection.collect_watched(*polled, archive_of(spark, {}), AS_OF, str(tmp_path), 2)
+    assert origins(saved) == [(1, "9", 2), (2, "10", 1)]

@@ -13,7 +13,7 @@ from tests.support import assert_matches_definition, write_dataset
 
 QUERIES = dataset_queries()
 DEFINED = [name for name in QUERIES if has_definition(name)]
-NEED_INPUT = ["archive_to_reports", "collect_load_and_profile"]
+NEED_INPUT = ["archive_to_reports", "collect_load_and_profile", "collect_watched_with_backfill"]
 
 
 def check_all(spark, names, data_dir, settings):

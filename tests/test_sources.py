@@ -1,6 +1,7 @@
 """Archive files and raw snapshots on disk. The damaged files are made up."""
 
 import gzip
+import json
 import random
 from datetime import date, datetime
 from pathlib import Path
@@ -8,11 +9,20 @@ from pathlib import Path
 import pytest
 
 from forgepulse.files import Files
+from forgepulse.plans.loading import rebuild_table
+from forgepulse.plans.runs import full_run
 from forgepulse.schema import ARCHIVE_LINE
 from forgepulse.sources.archive import HOUR_PRESETS, ArchiveFolder, HourSelection
+from forgepulse.sources.event_table import EventTable
 from forgepulse.sources.records import archive_records
-from forgepulse.sources.snapshots import read_array_files, read_snapshot, save_snapshot
-from tests.support import archive_rows, assert_same_rows, frame, raw_event, tuples
+from forgepulse.sources.snapshots import (
+    export_array_files,
+    read_array_files,
+    read_snapshot,
+    save_snapshot,
+)
+from forgepulse.streaming.ingest import ArchiveIngest
+from tests.support import AS_OF, archive_rows, assert_same_rows, frame, raw_event, tuples
 
 FILES = {
     "2024-04-29-15.json.gz": [raw_event(id="ö🌱"), "", "  ", "{", ""],
@@ -36,8 +46,10 @@ def test_selection_names_files_newest_day_first_without_padding():
     ]
 
 
-def test_landing_writes_plain_gzip_files(spark, tmp_path):
-    landed(spark, tmp_path)
+@pytest.mark.parametrize("lines_per_part", [4, 20, 1000])
+def test_landing_writes_plain_gzip_files_however_long_the_hours(spark, tmp_path, lines_per_part):
+    archive = landed(spark, tmp_path, lines_per_part=lines_per_part)
+    assert_same_rows(archive.lines().collect(), [row.values() for row in archive_rows(FILES)])
     files = sorted(tmp_path.glob("[!.]*"))
     assert [path.name for path in files] == sorted(FILES)
     for path in files:
@@ -51,12 +63,20 @@ def test_hours_appear_in_archive_order(spark, tmp_path, monkeypatch):
     assert appeared == ["2024-04-29-2.json.gz", "2024-04-29-15.json.gz"]
 
 
-def test_a_long_hour_lands_in_parts_and_reads_back_as_one(spark, tmp_path):
-    archive = landed(spark, tmp_path, lines_per_part=4)
+def test_an_hour_can_land_in_parts_and_reads_back_as_one(spark, tmp_path):
+    archive = landed(spark, tmp_path, lines_per_part=4, as_parts=True)
     assert len(list((tmp_path / "2024-04-29-2.json.gz").glob("part=*/*.gz"))) == 13
     assert_same_rows(archive.lines().collect(), [row.values() for row in archive_rows(FILES)])
 
 
+def test_parts_are_even_despite_a_huge_gap_in_the_line_numbers(spark, tmp_path):
+    rows = archive_rows({"2024-04-29-2.json.gz": map(str, range(100))})
+    rows[-1]["line_no"] = 10**15
+    ArchiveFolder(spark, str(tmp_path)).land(frame(spark, rows, ARCHIVE_LINE), 20, as_parts=True)
+    parts = tmp_path.glob("*/part=*/*.gz")
+    assert [len(gzip.decompress(part.read_bytes()).split()) for part in parts] == [20] * 5
+
+
 def test_landing_never_overwrites(spark, tmp_path):
     landed(spark, tmp_path)
     with pytest.raises(FileExistsError):
@@ -77,12 +97,43 @@ def test_files_with_other_names_are_ignored(spark, tmp_path):
     assert tuples(ArchiveFolder(spark, str(tmp_path)).lines(), "line") == [("1",)]
 
 
-def test_a_damaged_file_fails_the_read_unless_salvaged(spark, tmp_path):
+def write_damaged_hour(folder):
     whole = gzip.compress("\n".join(map(str, range(100_000))).encode())
-    (tmp_path / "2024-04-29-15.json.gz").write_bytes(whole[: len(whole) // 2])
+    (folder / "2024-04-29-15.json.gz").write_bytes(whole[: len(whole) // 2])
+
+
+def test_a_damaged_file_fails_the_read_unless_skipped_or_salvaged(spark, tmp_path):
+    write_damaged_hour(tmp_path)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         ArchiveFolder(spark, str(tmp_path)).lines().count()
-    assert 0 < ArchiveFolder(spark, str(tmp_path), salvage=True).lines().count() < 100_000
+    skipping, salvaging = (ArchiveFolder(spark, str(tmp_path), way) for way in ("skip", "salvage"))
+    assert 0 == skipping.lines().count() < salvaging.lines().count() < 100_000
+    assert skipping.damaged == salvaging.damaged == {"2024-04-29-15.json.gz"}
+
+
+def test_runs_go_on_past_damaged_files_and_name_them(spark, table, output, tmp_path):
+    folder = tmp_path / "archive"
+    folder.mkdir()
+    write_damaged_hour(folder)
+    (folder / "2024-04-29-16.json.gz").write_bytes(b"not gzip, but long enough to tell")
+    (folder / "2024-04-29-17.json.gz").write_bytes(gzip.compress(raw_event().encode()))
+    full_run(ArchiveFolder(spark, str(folder), "skip"), table, output, AS_OF)
+    named = json.loads(Path(output.path("damaged_files.json")).read_text())
+    assert named == ["2024-04-29-15.json.gz", "2024-04-29-16.json.gz"]
+
+    streamed = EventTable(spark, str(tmp_path / "streamed"))
+    archive = ArchiveFolder(spark, str(folder), "skip")
+    ArchiveIngest(streamed, str(tmp_path / "job")).work_off(archive, step_bytes=1)
+    assert table.read().count() == streamed.read().count() == 1 and sorted(archive.damaged) == named
+
+
+def test_a_table_can_be_rebuilt_from_exported_arrays(spark, table, output, tmp_path):
+    lines = [raw_event(id=number % 3, type=f"version {number}") for number in range(25)]
+    rows = archive_rows({"2024-04-29-2.json.gz": ["{", *lines]})
+    folder = str(tmp_path / "arrays")
+    export_array_files(archive_records(frame(spark, rows, ARCHIVE_LINE)), folder, per_file=2)
+    assert rebuild_table(read_array_files(spark, folder), table, output).kept == 25
+    assert sorted(tuples(table.read(), "event_type")) == [(f"version {n}",) for n in (22, 23, 24)]
 
 
 def test_each_run_saves_its_own_snapshot_and_an_empty_one_saves_nothing(spark, tmp_path):

@@ -4,8 +4,10 @@ import gzip
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from forgepulse.dataset import Dataset
 from forgepulse.schema import ARCHIVE_LINE, STAGED_EVENT
@@ -138,3 +140,56 @@ def test_ingest_reads_each_file_once_and_in_order(spark, table, tmp_path, monkey
     ingest()
     assert table.version().number == 2
     assert sorted(tuples(table.read(), "event_id")) == [("1",), ("10",), ("11",), ("9",)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_repository_health", "stream_trending_repositories", "stream_contributor_sessions"],
+)
+def test_a_small_load_writes_a_small_part_of_the_state(spark, data_root, tmp_path, name):
+    data, staging = Dataset(spark, f"{data_root}/sf0.1"), StagingFolder(spark, f"{tmp_path}/in")
+    staged = data.table("staged_events")
+    revised = staged.orderBy("staging_id").limit(20).withColumn("load_no", F.lit(99))
+    revised = revised.withColumns({"actor_login": F.lit("new"), "repo_name": F.lit("new/new")})
+    written = []
+    for loads in (staged, revised):
+        staging.land(loads)
+        JOBS[name](data, f"{tmp_path}/job").work_off(staging, state_partitions=2)
+        files = [f for f in tmp_path.glob("job/**/data/*/*.parquet") if "ranking" not in f.parts]
+        written.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert 0 < written[1] - written[0] <= 120 < written[0] / 30
+
+
+def test_a_backlog_is_worked_off_in_order_and_resumes_where_it_failed(spark, tmp_path, monkeypatch):
+    tables = awkward_tables()
+    staged = frame(spark, tables["staged_events"], STAGED_EVENT)
+    loads = sorted({row["load_no"] for row in tables["staged_events"]})
+    staging = StagingFolder(spark, str(tmp_path / "staging"))
+    for load_no in reversed(loads):
+        staging.land(staged.filter(f"load_no = {load_no}"))
+    apply, seen = Deduplicator.apply, []
+
+    def fail_once(job, batch, marks):
+        seen.append({load_no for (load_no,) in tuples(batch, "load_no")})
+        if len(seen) == 2:
+            raise OSError("made-up outage")
+        apply(job, batch, marks)
+
+    monkeypatch.setattr(Deduplicator, "apply", fail_once)
+    job = Deduplicator(spark, str(tmp_path / "job"))
+    with pytest.raises(StreamingQueryException, match="outage"):
+        job.work_off(staging, step_bytes=1, state_partitions=2)
+    job.work_off(staging, step_bytes=1)
+    assert seen == [{load_no} for load_no in [*loads[:2], *loads[1:]]]
+    data_dir = write_dataset(tmp_path, **tables)
+    assert_matches_definition(job.result(), "stream_dedup_events", data_dir)
+
+
+def test_repeated_deliveries_add_no_state(spark, tmp_path):
+    staging = StagingFolder(spark, str(tmp_path / "staging"))
+    staging.land(frame(spark, staged_rows([event()] * 50), STAGED_EVENT))
+    job = PackageActivity(spark, str(tmp_path / "job"), ["widget"])
+    running = job.start(staging.stream(), state_partitions=1)
+    running.awaitTermination()
+    assert running.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert tuples(job.result(), "deliveries", "events") == [(50, 1)]

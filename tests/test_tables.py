@@ -5,7 +5,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from forgepulse.errors import CommitConflictError
-from forgepulse.schema import EVENT, STAGED_EVENT, STAGING_ORDER
+from forgepulse.schema import EVENT, LONG, STAGED_EVENT, STAGING_ORDER, struct_of
+from forgepulse.sources.counters import CounterTable
 from forgepulse.sources.event_table import EventTable
 from tests.support import event, frame, staged_rows, tuples
 
@@ -56,13 +57,13 @@ def test_creating_again_keeps_the_rows(spark, table):
     assert reopened.read().count() == 1
 
 
-def test_only_files_that_hold_a_replaced_id_are_rewritten(table):
+def test_only_folders_that_hold_a_replaced_id_are_rewritten(table):
     before = upsert(table, *(row(str(month), "Push", month) for month in (1, 2, 3)))
     after = upsert(table, row("2", "Fork", 2), row("9", "Push", 3))
-    [retired] = set(before.files) - set(after.files)
+    [retired] = set(before.folders) - set(after.folders)
     assert "month=2024-02" in retired
-    assert table.retired_files() == [f"{table.path}/data/{retired}"]
-    assert table.retired_files(keep_versions=2) == []
+    assert table.retired_folders() == [f"{table.path}/data/{retired}"]
+    assert table.retired_folders(keep_versions=2) == []
     assert sorted(tuples(table.changes(before, after), "event_id", "event_type", "sign")) == [
         ("2", "Fork", 1),
         ("2", "Push", -1),
@@ -106,5 +107,25 @@ def test_compaction_merges_files_and_keeps_rows_and_marks(table):
         table.append(batch(table, row(str(number), "Push", 1)), {f"load {number}": True})
     before = table.version()
     after = table.compact()
-    assert (len(before.files), len(after.files), after.marks) == (3, 1, before.marks)
+    assert (len(before.folders), len(after.folders), after.marks) == (3, 1, before.marks)
     assert contents(table.read(after)) == contents(table.read(before))
+
+
+def test_a_version_does_not_grow_with_the_number_of_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 1)
+    table = EventTable(session, str(tmp_path))
+    version = upsert(table, *(row(str(number), "Push", 1) for number in range(40)))
+    assert (len(version.folders), len(table.read().inputFiles())) == (1, 40)
+
+
+def test_small_deltas_are_folded_without_rewriting_the_large_old_ones(spark, tmp_path):
+    counters = CounterTable(spark, str(tmp_path), struct_of(id=LONG), ["total"])
+    first = counters.add(spark.range(50_000).withColumn("total", F.lit(1)))
+    for number in range(6):
+        last = counters.add(spark.range(number, number + 2).withColumn("total", F.lit(-1)))
+    assert last.folders[0] == first.folders[0] and len(last.folders) == 3
+    totals = sorted(tuples(counters.read().filter("id < 8")))
+    assert totals == [*((n, -1) for n in range(1, 6)), (7, 1)]
+    changes = sorted(tuples(counters.changes(first, last), "sign", "id", "total"))
+    assert changes == [*((-1, n, 1) for n in range(7)), *((1, n, -1) for n in range(1, 6))]
