@@ -92,7 +92,7 @@ class BinaryCoder:
 def _trial_pairs(
     sample: np.ndarray, cosine: float, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sample vectors, each with a partner that is turned towards another as far as a link allows."""
+    """Sample vectors, each with a partner turned towards another as far as a link allows."""
     first, aim = sample[random.integers(len(sample), size=(2, _TRIAL_PAIRS))]
     aim = aim + 1e-6 * random.normal(size=aim.shape)
     sideways = unit_length(aim - (aim * first).sum(axis=1, keepdims=True) * first)

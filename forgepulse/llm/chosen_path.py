@@ -135,18 +135,19 @@ def _with_shingles(items: DataFrame, texts: DataFrame, width: int) -> DataFrame:
 def _leaves(items: DataFrame, plan: PathPlan, bucket_limit: int) -> DataFrame:
     """The memberships of the buckets that are left for brute force, lone members aside.
 
-    A clique counts as one member, as it needs no comparing. Buckets that are still crowded at the
+    A clique doesn't crowd a bucket, as it needs no comparing. Buckets that are still crowded at the
     end of the paths hold sets that resemble each other, and are left for brute force too.
     """
     run = F.explode(F.sequence(F.lit(1), F.lit(plan.runs)))
     crowded = items.withColumn("bucket", run)
+    loose = F.count_if(F.col("clique") == NO_CLIQUE).alias("loose")
     leaves = []
     for depth in count(1):
         children = plan.children(F.col("bucket"), F.col("signature"))
         members = crowded.select(F.explode(children).alias("bucket"), "id", "clique", "places")
         shared = materialize(
             members.groupBy("bucket")
-            .agg(F.count("*").alias("size"), F.count_if(F.col("clique") == NO_CLIQUE).alias("loose"))
+            .agg(F.count("*").alias("size"), loose)
             .filter(F.col("size") > 1)
         )
         placed = materialize(members.join(shared, "bucket"))
@@ -290,7 +291,8 @@ def drop_near_duplicates(
     linked = _classes(docs, id_col, text_col, **options).filter(F.col("n_links") > 0)
     versions = linked.groupBy("label", "key", "locator").count()
     first = F.min(F.struct(F.col("key").isNull(), "key", "locator", "count")).alias("first")
-    keepers = materialize(versions.groupBy("label").agg(first).select("first.locator", "first.count"))
+    keepers = versions.groupBy("label").agg(first)
+    keepers = materialize(keepers.select("first.locator", "first.count"))
 
     locator = _locator(id_col, text_col)
     others = linked.select("locator").join(keepers.filter(F.col("count") == 1), "locator", "anti")

@@ -20,7 +20,7 @@ MESSAGE = "partition long, shard long, packed binary"
 
 @dataclass(frozen=True)
 class ShardedCountMin:
-    """``shards`` sketches of ``depth`` rows and ``width`` columns, for keys of two 64-bit halves."""
+    """``shards`` sketches of ``depth`` rows and ``width`` columns, for keys in two 64-bit lanes."""
 
     shards: int
     width: int

@@ -39,7 +39,9 @@ def _keys(vector: Column, curves: Curves) -> Column:
 
 
 def _in_slices(batches: Iterable, rows: int) -> Iterator:
-    return (batch[start : start + rows] for batch in batches for start in range(0, len(batch), rows))
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch[start : start + rows]
 
 
 def _rerank(

@@ -89,8 +89,9 @@ def _hamming_candidates(width: int, radius: int) -> Candidates:
         if left is right:
             np.fill_diagonal(near, False)
         if near.any():
-            earlier = (substrings(side, bucket >> _TABLE_SHIFT, width) for side in (bits, other_bits))
-            for keys, other_keys in zip(*(side.T for side in earlier)):
+            table = bucket >> _TABLE_SHIFT
+            earlier = (substrings(side, table, width).T for side in (bits, other_bits))
+            for keys, other_keys in zip(*earlier):
                 near &= keys[:, None] != other_keys
         return near
 

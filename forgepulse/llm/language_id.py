@@ -26,8 +26,8 @@ _LETTER = regex.compile(r"\p{L}")
 class SparseRows(NamedTuple):
     """N-gram counts of pieces of text, as a sparse matrix with an entry for each occurrence.
 
-    Piece ``i`` belongs to text ``owners[i]`` and begins at position ``starts[i]``. ``buckets`` holds
-    the column of each position's n-gram, in one row for each n.
+    Piece ``i`` belongs to text ``owners[i]`` and begins at position ``starts[i]``. ``buckets``
+    holds the column of each position's n-gram, in one row for each n.
     """
 
     owners: np.ndarray
@@ -183,7 +183,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
                 joint = evidence[:, scored] / longest + log_priors[:, None]
                 best[scored] = joint.argmax(axis=0)
                 scores[scored] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-            yield pa.record_batch({"lang_pred": names.take(best), "score": scores}).to_struct_array()
+            fields = {"lang_pred": names.take(best), "score": scores}
+            yield pa.record_batch(fields).to_struct_array()
 
     prediction = predict.asNondeterministic()(text_bytes(text_col))
     return with_fields(docs, prediction, {"lang_pred": "lang_pred", "score": "score"})

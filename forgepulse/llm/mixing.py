@@ -20,7 +20,9 @@ _TICKET_BITS = 60
 _BUCKET_BITS = 12
 
 
-def cycling_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:
+def cycling_weights(
+    docs: DataFrame, cycle: Sequence[float], source_col: str = "source"
+) -> DataFrame:
     """Deal the weights of ``cycle`` in turn to the sources, by code point and with null last."""
     sources = docs.select(F.col(source_col).cast("string").alias("source")).distinct()
     ranked = number_rows(sources, [F.asc_nulls_last("source")], "place")
@@ -29,7 +31,7 @@ def cycling_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "
 
 
 def _targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFrame:
-    """Share a budget by weight, and share again what exceeds a source's limit until nothing does."""
+    """Share a budget by weight, and again what exceeds a source's limit, until nothing does."""
     limit, weight = F.col("source_size") * max_repeats, F.col("weight")
     level, known_full = 0.0, None
     while True:
@@ -53,7 +55,7 @@ def _histogram(items: DataFrame, shift: int) -> DataFrame:
 
 
 def _thresholds(items: DataFrame, histogram: DataFrame, searches: DataFrame) -> DataFrame:
-    """For each ``source`` and ``budget``, the ticket below which sizes come nearest to ``wanted``."""
+    """Per ``source`` and ``budget``, the ticket below which sizes come nearest to ``wanted``."""
     searches = searches.withColumn("parent", F.lit(0).cast("long"))
     in_order = Window.partitionBy("source", "budget").orderBy("bucket")
     size, wanted = F.col("size"), F.col("wanted")

@@ -71,7 +71,7 @@ def settle_surrogates(entities: DataFrame, surrogates: Surrogates) -> DataFrame:
 
 @frees_scratch
 def _exceptions(texts: DataFrame, surrogates: Surrogates) -> DataFrame:
-    """By the hash of a text, the attempts of its mentions that drew again, keyed by their starts."""
+    """By the hash of a text, the attempts of its mentions that drew again, with their starts."""
     found = texts.select(F.xxhash64("text").alias("hash"), mentions_in(F.col("text")).alias("all"))
     mentions = found.select("hash", F.inline("all")).filter(F.col("kind") != GIVEN_NAME)
     mentions = materialize(mentions)

@@ -136,7 +136,7 @@ def _identifiers(text: str) -> Iterator[Mention]:
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """A title or a given name opens a full name. Its parts then count wherever the text has them."""
+    """A title or a given name opens a full name. Its parts then count anywhere in the text."""
     parts = set()
     for cue in _NAME_CUE.finditer(text):
         match = _FULL_NAME.match(text, cue.start())

@@ -37,7 +37,9 @@ def _fit(measured: DataFrame, labels: DataFrame, max_examples: int) -> ShapeClas
     return ShapeClassifier.fit(features, sample["y"].to_numpy())
 
 
-def _strength(groups: DataFrame, level: str, parent: Column, parents: int, variance: float) -> float:
+def _strength(
+    groups: DataFrame, level: str, parent: Column, parents: int, variance: float
+) -> float:
     """The weight of a level's prior, in documents, by the method of moments.
 
     The groups' means scatter around their parents' partly by chance. What is left is the variance
@@ -125,9 +127,9 @@ def score_quality(
     rows count one by one, further columns are ignored, and an empty table gives no rows.
     """
     features = text_features(text_bytes(text_col)).alias("features")
-    measured = docs.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"), features)
-    measured = materialize(measured)
-    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
+    key = F.col(id_col).alias("id")
+    measured = materialize(docs.select(key, host.alias("host"), path.alias("path"), features))
+    labels = labels.select(key, F.col(label_col).cast("double").alias("label"))
     classifier = _fit(measured, labels, max_examples)
     text_score = classifier.probability(F.col("features")).alias("text_score")
     scored = shrink_by_site(measured.select("id", "host", "path", text_score))

@@ -105,7 +105,7 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document."""
     size, key = word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("key")
-    sized = materialize(documents(spark, sf_dir).select("doc_id", "source", size, key))
+    sized = materialize(_table(spark, sf_dir, "documents").select("doc_id", "source", size, key))
     mixed = mix_sources(sized, cycling_weights(sized, SOURCE_WEIGHTS), F.col("size"), F.col("key"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 

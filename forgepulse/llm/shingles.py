@@ -86,7 +86,9 @@ def _entries(values: np.ndarray, sizes: np.ndarray, shared: np.ndarray) -> tuple
     return rows[columns >= 0], columns[columns >= 0]
 
 
-def _incidence(rows: np.ndarray, columns: np.ndarray, sets: int, start: int, stop: int) -> np.ndarray:
+def _incidence(
+    rows: np.ndarray, columns: np.ndarray, sets: int, start: int, stop: int
+) -> np.ndarray:
     inside = (columns >= start) & (columns < stop)
     matrix = np.zeros((sets, stop - start), np.float32)
     matrix[rows[inside], columns[inside] - start] = 1

@@ -47,10 +47,8 @@ def _like(character: str, random: Random) -> str:
         letter = random.choice(vowels if is_vowel else consonants)
         return letter.upper() if character.isupper() else letter
     block = map(chr, range(ord(character) & ~127, (ord(character) | 127) + 1))
-    category = unicodedata.category(character)
-    return random.choice(
-        [other for other in block if (_script(other), unicodedata.category(other)) == (script, category)]
-    )
+    letters = (c for c in block if unicodedata.category(c) == unicodedata.category(character))
+    return random.choice([letter for letter in letters if _script(letter) == script])
 
 
 def _scrambled(text: str, random: Random) -> str:

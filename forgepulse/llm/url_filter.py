@@ -61,7 +61,7 @@ def site_rules(rules: DataFrame) -> DataFrame:
     """
     host, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     name = F.concat(host, path)
-    host_regex, path_regex = (F.regexp_replace(part, r"\p{Punct}", r"\\$0") for part in (host, path))
+    host_regex, path_regex = (F.regexp_replace(p, r"\p{Punct}", r"\\$0") for p in (host, path))
     regex = F.concat(F.lit(r"^(?:[^/?#]*\.)?"), host_regex, F.lit(r"(?![^/?#])"), path_regex)
     literal = F.concat(F.lit("."), host, F.lit("/"), path)
     return _compiled(rules, SITE, name, F.length(name), regex, literal)

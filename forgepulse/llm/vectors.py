@@ -15,7 +15,7 @@ def is_usable(vector: Column) -> Column:
 
 
 def commonest_dimension(rows: DataFrame, vector: Column) -> tuple[int, int]:
-    """The commonest length of the usable vectors, and how many have it. (0, 0) if none is usable."""
+    """The commonest length of the usable vectors, and how many have it; else (0, 0)."""
     lengths = rows.filter(is_usable(vector)).groupBy(F.size(vector).alias("length")).count()
     return tuple(lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0))
 

@@ -62,14 +62,17 @@ def expected_classes(ids: Sequence[int | None], linked: np.ndarray) -> list[tupl
         if start not in names:
             reached, frontier = {start}, [start]
             while frontier:
-                frontier = list(set(np.flatnonzero(linked[frontier].any(axis=0)).tolist()) - reached)
+                neighbours = np.flatnonzero(linked[frontier].any(axis=0)).tolist()
+                frontier = list(set(neighbours) - reached)
                 reached.update(frontier)
             known = [ids[row] for row in reached if ids[row] is not None]
             names |= dict.fromkeys(reached, min(known, default=None))
     return [(ids[row], names[row], int(linked[row].sum())) for row in range(len(ids))]
 
 
-def jaccard_links(texts: Sequence[str | None], width: int = 5, threshold: float = 0.8) -> np.ndarray:
+def jaccard_links(
+    texts: Sequence[str | None], width: int = 5, threshold: float = 0.8
+) -> np.ndarray:
     sets: list[set[Hashable]] = []
     for words in map(words_of, texts):
         starts = range(max(len(words) - width + 1, 1) if words else 0)

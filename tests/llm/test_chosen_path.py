@@ -34,7 +34,8 @@ def test_query_equals_brute_force(spark, data_root):
 def test_odd_rows_and_pairs_right_at_the_threshold(spark):
     random = Random(2)
     long, words = prose(random, 60_000), prose(random, 104).split()
-    rows = [(1, None), (2, None), (3, ""), (4, " "), (5, "two words"), (6, "two\nwords "), (7, "two")]
+    rows = [(1, None), (2, None), (3, ""), (4, " ")]
+    rows += [(5, "two words"), (6, "two\nwords "), (7, "two")]
     rows += [(8, long), (9, edited(random, long, 50)), (None, long), (None, "alone")]
     rows += [(10, " ".join(words)), (11, " ".join(words[:84])), (12, " ".join(words[21:]))]
     rows += [(13, "same row"), (13, "same row"), (13, "same id")]

@@ -42,7 +42,8 @@ def test_the_curve_visits_every_cell_in_single_steps(axes, bits):
 def test_search_query_reaches_its_recall(spark, data_root):
     points = np.array([row["embedding"] for row in read_table(data_root, "embeddings", "sf0.1")])
     found = embedding_neighbours(spark, f"{data_root}/sf0.1")
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert found.columns == ["query_id", "rank", "vec_id", "score"]
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     assert recall_of(found.collect(), points, range(0, len(points), 100)) >= 0.95
 
 

@@ -32,7 +32,8 @@ def test_query_meets_every_target_without_python(spark, data_root):
     before = last_execution(spark)
     mixed = source_mix(spark, f"{data_root}/sf0.01").collect()
     assert not uses_python(spark, before)
-    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in read_table(data_root, "documents")}
+    docs = read_table(data_root, "documents")
+    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in docs}
     assert {row.doc_id: row.size for row in mixed} == sizes
 
     sources = [rows for _, rows in sorted(grouped(mixed, "source").items())]
@@ -59,13 +60,14 @@ def test_the_excess_of_small_sources_is_shared_until_none_is_above(spark):
         + [(n, 0.0, 0, "mine") for n in (4, 5, None)],
     )
     assert sorted(tuples(repeat_copies(mixed), "doc_id")) == [(1,)] * 3 + [(2,)] * 3 + [(3,)]
-    in_turn = [("B", 1.0), ("a", 2.0), ("é", 3.0), ("\ufffd", 1.0), ("\U0001f600", 2.0), (None, 3.0)]
-    assert_same_rows(cycling_weights(docs, (1, 2, 3)).collect(), in_turn)
+    in_turn = [("B", 1.0), ("a", 2.0), ("é", 3.0), ("\ufffd", 1.0), ("\U0001f600", 2.0)]
+    assert_same_rows(cycling_weights(docs, (1, 2, 3)).collect(), [*in_turn, (None, 3.0)])
 
 
 def test_mixes_are_nested_close_and_independent_of_the_layout(spark):
     random = Random(5)
-    rows = [(n, random.choice(["hot", "hot", "b", None]), random.randrange(9)) for n in range(20_000)]
+    sources = ["hot", "hot", "b", None]
+    rows = [(n, random.choice(sources), random.randrange(9)) for n in range(20_000)]
     docs = rows_of(spark, rows, "doc_id long, source string, words long")
     weights = rows_of(spark, [("hot", 1), ("b", 2), (None, 3)], WEIGHT)
 

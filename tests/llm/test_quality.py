@@ -15,9 +15,11 @@ def site(host, path, good, bad):
 
 
 def test_held_out_accuracy(spark, data_root):
-    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{n}.parquet") for n in ("documents", "labels"))
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     training = labels.filter(F.col("doc_id") % 3 > 0)
-    keep = dict(tuples(score_quality(docs, training, F.col("source"), F.col("lang")), "doc_id", "keep"))
+    scored = score_quality(docs, training, F.col("source"), F.col("lang"))
+    keep = dict(tuples(scored, "doc_id", "keep"))
     held_out = [row for row in read_table(data_root, "labels", "sf0.1") if row["doc_id"] % 3 == 0]
     for quality, least in ((1, 0.99), (0, 0.9)):
         right = [keep[row["doc_id"]] == quality for row in held_out if row["quality"] == quality]

@@ -60,7 +60,8 @@ def test_query_matches_its_definition_and_shuffles_the_texts_once(spark, data_ro
     result = repeated_passages(spark, folder)
     with connect(folder) as connection:
         connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
-        assert_same_rows(result.collect(), connection.sql(definition("repeated_passages")).fetchall())
+        expected = connection.sql(definition("repeated_passages")).fetchall()
+    assert_same_rows(result.collect(), expected)
     assert final_plan(result).split("Initial Plan")[0].count("FileScan") == 1
 
 
