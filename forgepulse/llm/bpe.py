@@ -8,6 +8,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +20,12 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from forgepulse.llm.batches import as_lists, even_slices
-from forgepulse.llm.frames import text_bytes
+from forgepulse.llm.frames import text_bytes, with_fields
 from forgepulse.llm.merge_table import MergeTable
 
 # A symbol that ends a word is spelled as its character moved up by this many code points.
 _WORD_END = 0x1000
+_LATIN = range(0x250)
 
 _MEMO_BYTES = 32 << 20
 _TEXT_BYTES_AT_ONCE = 4 << 20
@@ -57,7 +59,7 @@ class _Memo:
 
 
 class Vocabulary:
-    """A byte-level BPE tokenizer, read from ``path`` or a file of that name in ``TOKENIZER_DIR``."""
+    """A byte-level BPE tokenizer, read from ``path`` or that file in ``TOKENIZER_DIR``."""
 
     def __init__(self, path: str) -> None:
         if not Path(path).exists():
@@ -78,9 +80,13 @@ class Vocabulary:
         self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
         stages = Tokenizer.from_str(text)
         self._normalizer, self._pre_tokenizer = stages.normalizer, stages.pre_tokenizer
+        self._letters = self._letter_symbols()
+        letters = "".join(map(chr, self._letters))
+        self._plain_word = re.compile(f"([{letters}]+)([!-/:-@]*)" if letters else "(?!)")
 
-        self.decodes_bytes = spec["decoder"] is not None
-        self.pieces = _pieces(ids | self._added, self.decodes_bytes)
+        decodes_bytes = spec["decoder"] is not None
+        pieces = _pieces(ids | self._added, decodes_bytes)
+        self.decoder = partial(_joined, pieces, b"" if decodes_bytes else b" ")
 
     def _words(self, text: str) -> list[str]:
         """The words in byte symbols. An added token is set apart by a space, which is no symbol."""
@@ -93,6 +99,15 @@ class Vocabulary:
                 words += [word for word, _ in self._pre_tokenizer.pre_tokenize_str(part)]
         return words
 
+    def _letter_symbols(self) -> dict[int, str]:
+        """What the tokenizer makes of each Latin letter that it keeps inside a word."""
+        trials = {code: self._words(f"a{chr(code)}a.") for code in _LATIN if chr(code).isalpha()}
+        return {
+            code: words[0][1:-1]
+            for code, words in trials.items()
+            if words[1:] == ["."] and re.fullmatch("a.+a", words[0])
+        }
+
     def _word_ids(self, word: str) -> list[int]:
         if word[0] == " ":
             return [self._added[word[1:]]]
@@ -108,13 +123,22 @@ class Vocabulary:
         """
         drops_space = self._words("a \t\n\v\f\r b") == self._words("a") + self._words("b")
 
+        words_of_marks = lru_cache(_STRINGS_AT_ONCE)(self._words)
+
+        def words_of(chunk: str) -> list[str]:
+            # Most chunks are letters and perhaps some marks, and need no call to the tokenizer.
+            plain = self._plain_word.fullmatch(chunk)
+            if not plain or self._added_pattern.search(chunk):
+                return self._words(chunk)
+            return [plain[1].translate(self._letters), *words_of_marks(plain[2])]
+
         @_Memo
         def word_ids(words: list[bytes]) -> pa.Array:
             return pa.array([self._word_ids(word.decode()) for word in words], _IDS)
 
         @_Memo
         def chunk_ids(chunks: list[bytes]) -> pa.Array:
-            words = [self._words(chunk.decode(errors="replace")) for chunk in chunks]
+            words = [words_of(chunk.decode(errors="replace")) for chunk in chunks]
             return word_ids(pa.array(words, _STRINGS))
 
         def text_ids(texts: pa.Array) -> pa.Array:
@@ -154,6 +178,23 @@ def _pieces(ids: dict[str, int], decodes_bytes: bool) -> pa.Array:
     return pa.array(pieces, pa.binary())
 
 
+def _joined(pieces: pa.Array, separator: bytes, lists: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    found = pieces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(pieces))))
+    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+    if found.null_count:
+        ends -= np.searchsorted(np.flatnonzero(found.is_null()), ends)
+    texts = pc.binary_join(as_lists(found.drop_null(), np.diff(ends, prepend=0)), separator)
+    return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+
+def _encoded(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    encoder = vocabulary.encoder()
+    for texts in batches:
+        for start, stop in even_slices(pc.binary_length(texts), _TEXT_BYTES_AT_ONCE):
+            yield encoder(texts[start:stop])
+
+
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "ids"
 ) -> DataFrame:
@@ -166,10 +207,7 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = vocabulary.encoder()
-        for texts in batches:
-            for start, stop in even_slices(pc.binary_length(texts), _TEXT_BYTES_AT_ONCE):
-                yield encoder(texts[start:stop])
+        yield from _encoded(batches, vocabulary)
 
     return docs.withColumn(ids_col, token_ids.asNondeterministic()(text_bytes(text_col)))
 
@@ -182,21 +220,26 @@ def decode(
     A vocabulary without a decoder gives its tokens' names, joined by spaces. Null and unknown ids
     are skipped, and a null list gives an empty text. A column named ``text_col`` is replaced.
     """
-    pieces, separator = vocabulary.pieces, b"" if vocabulary.decodes_bytes else b" "
-
-    def joined(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        found = pieces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(pieces))))
-        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-        if found.null_count:
-            ends -= np.searchsorted(np.flatnonzero(found.is_null()), ends)
-        texts = pc.binary_join(as_lists(found.drop_null(), np.diff(ends, prepend=0)), separator)
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+    decoder = vocabulary.decoder
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             for start, stop in even_slices(lists.value_lengths(), _IDS_AT_ONCE):
-                yield joined(lists[start:stop])
+                yield decoder(lists[start:stop])
 
     return docs.withColumn(text_col, decoded(F.col(ids_col).cast("array<int>")))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """Add ``ids`` and ``decoded`` as ``encode`` and then ``decode`` would, in one Python worker."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in _encoded(batches, vocabulary):
+            for start, stop in even_slices(lists.value_lengths(), _IDS_AT_ONCE):
+                ids = lists[start:stop]
+                yield pa.StructArray.from_arrays([ids, vocabulary.decoder(ids)], ["ids", "decoded"])
+
+    results = both.asNondeterministic()(text_bytes(text_col))
+    return with_fields(docs, results, {"ids": "ids", "decoded": "decoded"})

@@ -121,9 +121,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what they decode to."""
-    vocabulary = bpe.Vocabulary(VOCABULARY_FILE)
-    encoded = bpe.encode(documents(spark, sf_dir), vocabulary).select("doc_id", "ids")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(documents(spark, sf_dir), bpe.Vocabulary(VOCABULARY_FILE)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -22,6 +22,7 @@ FRAGMENTS = [
     *"the|ing|'s|'LL|  |ΟΔΟΣ|日本語|👩‍👩‍👧|</w>|aaaaaaa".split("|"),
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
 ]
+LATIN = st.from_regex(r" [A-Za-z\xaa-\u024f]{1,6}[!-@]{0,3} ", fullmatch=True)
 
 
 @cache
@@ -51,7 +52,7 @@ def test_query_equals_the_library(spark, data_root):
 
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=400, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS) | LATIN | st.text(max_size=4)).map("".join))
 def test_any_text_gets_the_ids_of_the_library(name, text):
     [ids] = vocabulary(name).encoder()(pa.array([text.encode()])).to_pylist()
     assert ids == expected(name, text)[0]
@@ -63,11 +64,12 @@ def test_odd_rows(spark, name):
     docs = with_clashes(docs_of(spark, enumerate(texts)), "ids decoded")
     result = bpe.decode(bpe.encode(docs, vocabulary(name)), vocabulary(name)).orderBy("doc_id")
     assert tuples(result, "ids", "decoded") == [expected(name, text) for text in texts]
+    assert bpe.round_trip(docs, vocabulary(name)).orderBy("doc_id").collect() == result.collect()
     assert bpe.encode(docs_of(spark, []), vocabulary(name)).collect() == []
 
 
 def test_decoding_skips_what_is_no_token(spark):
-    rows = rows_of(spark, [(0, None), (1, [-1, 64, None, 10**6, 65]), (2, [66])], "n int, ids array<int>")
+    rows = rows_of(spark, [[None], [[-1, 64, None, 10**6, 65]], [[66]]], "ids array<int>")
     decoded = bpe.decode(rows.coalesce(1), vocabulary(VOCABULARY_FILE))
     assert tuples(decoded, "decoded") == [("",), ("a b",), ("c",)]
 
