@@ -51,7 +51,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources, null included, have their share of words."""
+    """Leave out and repeat documents until each source, null included, has its share of words."""
 
     def mix(rows: DataFrame) -> DataFrame:
         weights = cycling_weights(rows, SOURCE_WEIGHTS)
@@ -63,10 +63,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ``ids``, none for a null text, and a digest of what they decode to."""
-    vocabulary = bpe.Vocabulary(VOCABULARY_FILE)
-    encoded = bpe.encode(docs, vocabulary).select("doc_id", "lang", "source", "ids")
-    return bpe.decode(encoded, vocabulary).select(
-        *encoded.columns,
+    return bpe.round_trip(docs, bpe.Vocabulary(VOCABULARY_FILE)).select(
+        "doc_id",
+        "lang",
+        "source",
+        "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
@@ -87,5 +88,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch_scope(spark):
         docs = documents(spark, sf_dir)
         for number, (_, stage) in enumerate(STAGES, 1):
-            docs = materialize(stage(spark, docs, sf_dir), result if number == len(STAGES) else None)
+            path = result if number == len(STAGES) else None
+            docs = materialize(stage(spark, docs, sf_dir), path)
     return docs
