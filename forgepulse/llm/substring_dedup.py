@@ -23,11 +23,15 @@ from pyspark.sql.types import StructType
 
 from forgepulse.llm.batches import run_starts
 from forgepulse.llm.count_min import MESSAGE, ShardedCountMin, messages, replies
-from forgepulse.llm.frames import text_bytes
+from forgepulse.llm.frames import filter_by_keys, text_bytes, word_count
 from forgepulse.llm.hashing import window_hashes
 from forgepulse.llm.packing import byte_strings, joined_bytes, pack, unpack
+from forgepulse.scratch import materialize
 
 _FEW_PARTITIONS = 32
+_ROW_BYTES = 32
+_PILE = ("hash", "rows", "bytes")
+_FINDING_NAMES = ("n_words", "n_removed", "removed_spans")
 _FINDINGS = "n_words long, n_removed long, removed_spans array<struct<start: long, stop: long>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -103,6 +107,51 @@ def _cut(docs: pa.Table, answers: pa.Table, width: int) -> pa.Table:
     )
 
 
+def _three_passes(rows: DataFrame, sketch: ShardedCountMin, width: int) -> DataFrame:
+    partition = F.pmod("hash", F.lit(sketch.shards)).alias("partition")
+    dealt = rows.select(partition, "others", "text").repartition(sketch.shards, "partition")
+
+    def meeting(answers: DataFrame):
+        return dealt.toDF(*dealt.columns).groupBy("partition").cogroup(answers.groupBy("partition"))
+
+    sketches = dealt.groupBy("partition").applyInArrow(
+        lambda docs: sketch.sketch(docs["partition"][0].as_py(), _windows(docs, width)[0]), MESSAGE
+    )
+    estimates = sketches.groupBy("shard").applyInArrow(lambda sent: sketch.merge(sent), MESSAGE)
+    suspects = meeting(estimates).applyInArrow(
+        lambda docs, answers: _suspects(docs, answers, sketch, width),
+        f"{MESSAGE}, fingerprints binary",
+    )
+    repeats = suspects.groupBy("shard").applyInArrow(_confirm, MESSAGE)
+    schema = StructType([*dealt.drop("partition").schema, *StructType.fromDDL(_FINDINGS)])
+    return meeting(repeats).applyInArrow(lambda docs, answers: _cut(docs, answers, width), schema)
+
+
+def _cut_around_piles(
+    rows: DataFrame, hashes: DataFrame, sketch: ShardedCountMin, width: int
+) -> DataFrame:
+    """Keep piles of rows that are equal in id and text from overfilling their partitions.
+
+    All windows of such rows repeat, so they need no search. One stand-in for each pile is enough
+    for other documents to learn what they share with it.
+    """
+    piled, rest = (filter_by_keys(rows, F.col("hash"), hashes, how) for how in ("semi", "anti"))
+    stand_ins = piled.select("hash", "text").distinct()
+    searched = _three_passes(rest.unionByName(stand_ins, allowMissingColumns=True), sketch, width)
+
+    text, n_words = F.col("text").cast("string"), F.col("n_words")
+    is_cut = n_words >= width
+    whole = F.struct(F.lit(0).cast("long").alias("start"), n_words.alias("stop"))
+    settled = piled.withColumn("n_words", word_count(text)).select(
+        "others",
+        F.when(is_cut, F.regexp_extract(text, r"^[ \t-\r]*", 0)).otherwise(text).cast("binary"),
+        n_words,
+        F.when(is_cut, n_words).otherwise(0),
+        F.array_compact(F.array(F.when(is_cut, whole))),
+    )
+    return searched.filter(F.col("others").isNotNull()).union(settled)
+
+
 def remove_repeated_passages(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -128,37 +177,28 @@ def remove_repeated_passages(
     """
     if min(width, sketch_depth, cells_per_byte, partition_bytes) <= 0:
         raise ValueError("the width and all sizes must be positive")
-    total_bytes = docs.agg(F.sum(F.octet_length(text_bytes(text_col)))).first()[0] or 1
-    # Every partition writes to every shard, so there are no more of them than memory calls for.
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, _FEW_PARTITIONS), math.ceil(total_bytes / partition_bytes))
-    columns = math.ceil(cells_per_byte * total_bytes / partitions)
-    sketch = ShardedCountMin(partitions, columns, sketch_depth)
-
-    findings = StructType.fromDDL(_FINDINGS)
-    kept = [name for name in docs.columns if name.lower() not in findings.names]
+    kept = [name for name in docs.columns if name.lower() not in _FINDING_NAMES]
     others = [name for name in kept if name.lower() != text_col.lower()]
-    dealt = docs.select(
-        F.pmod(F.xxhash64(id_col, text_col), F.lit(partitions)).alias("partition"),
+    rows = docs.select(
+        F.xxhash64(id_col, text_col).alias("hash"),
         F.struct(*(docs[f"`{name}`"] for name in others)).alias("others"),
         text_bytes(text_col).alias("text"),
-    ).repartition(partitions, "partition")
-
-    def meeting(answers: DataFrame):
-        return dealt.toDF(*dealt.columns).groupBy("partition").cogroup(answers.groupBy("partition"))
-
-    sketches = dealt.groupBy("partition").applyInArrow(
-        lambda rows: sketch.sketch(rows["partition"][0].as_py(), _windows(rows, width)[0]), MESSAGE
     )
-    estimates = sketches.groupBy("shard").applyInArrow(lambda rows: sketch.merge(rows), MESSAGE)
-    suspects = meeting(estimates).applyInArrow(
-        lambda rows, answers: _suspects(rows, answers, sketch, width),
-        f"{MESSAGE}, fingerprints binary",
-    )
-    repeats = suspects.groupBy("shard").applyInArrow(_confirm, MESSAGE)
-    schema = StructType([dealt.schema["others"], dealt.schema["text"], *findings])
-    cut = meeting(repeats).applyInArrow(lambda rows, answers: _cut(rows, answers, width), schema)
+    size = F.zeroifnull(F.length("text")) + _ROW_BYTES
+    piles = materialize(rows.groupBy("hash").agg(F.count("*"), F.sum(size)).toDF(*_PILE))
+    is_tall = (F.col("rows") > 1) & (F.col("bytes") > partition_bytes)
+    total_bytes, tall_piles = piles.agg(F.sum("bytes"), F.count_if(is_tall)).first()
+
+    # Every partition writes to every shard, so there are no more of them than memory calls for.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    partitions = max(min(cores, _FEW_PARTITIONS), math.ceil((total_bytes or 0) / partition_bytes))
+    columns = math.ceil(cells_per_byte * (total_bytes or 1) / partitions)
+    sketch = ShardedCountMin(partitions, columns, sketch_depth)
+    if tall_piles:
+        cut = _cut_around_piles(rows, piles.filter(is_tall).select("hash"), sketch, width)
+    else:
+        cut = _three_passes(rows, sketch, width)
 
     text = F.col("text").cast("string")
     restored = [(F.col("others")[name] if name in others else text).alias(name) for name in kept]
-    return cut.select(*restored, *findings.names)
+    return cut.select(*restored, *_FINDING_NAMES)

@@ -51,6 +51,16 @@ def test_the_rest_of_a_text_and_other_columns_are_untouched(spark):
     ]
 
 
+def test_rows_repeated_more_often_than_a_partition_holds(spark):
+    piles = [(1, " a b c d"), (None, "too short"), (None, None)] * 300
+    docs = docs_of(spark, [*piles, (2, "x b c d y"), (3, "p q r")])
+    whole, around = (
+        remove_repeated_passages(docs, width=3, partition_bytes=size) for size in (10**6, 5000)
+    )
+    assert_same_rows(around.collect(), whole.collect())
+    assert {(1, " "), (2, "x y"), (None, "too short")} <= set(tuples(around, "doc_id", "text"))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(docs_of(spark, [])).collect() == []
 
