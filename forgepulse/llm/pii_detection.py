@@ -114,7 +114,7 @@ _GIVEN = frozenset(name.lower() for names in GIVEN_NAMES.values() for name in na
 _NAME_CUE = re.compile(f"(?:{'|'.join([*sorted(map(str.capitalize, _GIVEN)), *TITLES])})[ .]")
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}]*"
 _FULL_NAME = regex.compile(
-    rf"(?<!\w)(?P<title>(?:{'|'.join(TITLES)})\.? )*"
+    rf"(?<!\w)(?P<title>(?:{'|'.join(TITLES)})\.? ){{0,3}}"
     rf"(?P<part>{_CAPITALISED})(?: \p{{Lu}}\.)?(?:[ -](?P<part>{_CAPITALISED})){{0,2}}"
 )
 _WORD = regex.compile(r"(?<!\w)\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+")
