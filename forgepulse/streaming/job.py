@@ -144,7 +144,7 @@ class StreamJob(ABC):
         Spark would cut batches by modification time, even through a load, so each step is a run of
         the stream that sees only the step's files. A failure costs no more than its own step.
         """
-        files, log = Files(self.spark), f"{self.folder}/steps"
+        files, log = Files(self.spark), f"{self.folder}/progress/steps"
         finished = [name for name in files.names_in(log) if name.endswith(".json")]
         done = {name for step in finished for name in files.read_json(f"{log}/{step}")}
         steps: list[list[str]] = []
