@@ -85,16 +85,11 @@ def load_records(
         }
 
         def prepare() -> Version | None:
-            # Each id's winner is picked once, without its text. The losers are the shorter list.
+            # Each id's winner is picked once, without its text, for both the lineage and the table.
             winners = materialize(last_per_key(origins, ["event_id"], ["arrival"]).drop("arrival"))
+            merge = partial(table.prepare_merge, usable.join(winners, "serial", "semi"), winners)
             lineage = partial(output.write, "lineage", winners.drop("serial"))
-            return side_by_side(table.spark, [lineage, partial(merge, winners)])[1]
-
-        def merge(winners: DataFrame) -> Version | None:
-            if winners.isEmpty():
-                return None
-            losers = materialize(usable.select("serial").join(winners, "serial", "anti"))
-            return table.prepare_merge(usable.join(losers, "serial", "anti"), winners)
+            return side_by_side(table.spark, [merge, lineage])[0]
 
         # The commit comes last, so the table never holds a load that isn't accounted for.
         written, version = side_by_side(table.spark, [partial(output.write_all, accounts), prepare])

@@ -23,17 +23,22 @@ class EventTable(ParquetTable):
         weekly = super()._arrange(rows.withColumn("week", F.weekofyear("created_at")))
         return weekly.sortWithinPartitions("month", "week", "created_at")
 
-    def prepare_upsert(self, incoming: DataFrame, order: Sequence[str]) -> Version:
-        """Write a version in which each id's last ``incoming`` row replaces any stored row."""
+    def prepare_upsert(self, incoming: DataFrame, order: Sequence[str]) -> Version | None:
+        """Write a version in which each id's last ``incoming`` row replaces any stored row.
+
+        Without rows nothing is written, and there is no version.
+        """
         needed = dict.fromkeys([*order, *EVENT.names])
         winners = last_per_key(incoming.select(*needed), ["event_id"], order)
         with scratch_scope(self.spark):
             return self.prepare_merge(winners, materialize(incoming.select("event_id").distinct()))
 
-    def prepare_merge(self, winners: DataFrame, ids: DataFrame) -> Version:
+    def prepare_merge(self, winners: DataFrame, ids: DataFrame) -> Version | None:
         """The same for one row per id. ``ids`` lists these again, and is read several times."""
         # Ids tend to rise with time, so their range lets the search skip most older data.
         lowest, highest = ids.agg(F.min("event_id"), F.max("event_id")).first()
+        if lowest is None and ids.isEmpty():
+            return None
         in_range = F.col("event_id").between(lowest, highest)
         return self.prepare_replace(ids.select("event_id"), winners.select(EVENT.names), in_range)
 
@@ -41,6 +46,5 @@ class EventTable(ParquetTable):
         self, incoming: DataFrame, order: Sequence[str], marks: Mapping[str, Any] | None = None
     ) -> Version:
         """Insert new events and replace known ones whole. An empty batch writes nothing."""
-        if incoming.isEmpty():
-            return self.version()
-        return self.commit(self.prepare_upsert(incoming, order), marks)
+        version = self.prepare_upsert(incoming, order)
+        return self.commit(version, marks) if version else self.version()
