@@ -7,7 +7,6 @@ signature, then exactly. Enough runs for the target recall go through the same S
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
@@ -16,13 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from forgepulse.llm.batches import as_lists, as_matrix, as_ragged, text_slices
+from forgepulse.llm.batches import as_matrix, as_ragged
 from forgepulse.llm.classes import assign_classes, collapse_copies
 from forgepulse.llm.frames import filter_by_keys, text_bytes
-from forgepulse.llm.samples import bounded_sample
-from forgepulse.llm.shingles import SIGNATURE_LENGTH, agreements, overlaps, shingle_sets, signature
+from forgepulse.llm.shingles import SIGNATURE_LENGTH, agreements, overlaps, sketch_of, with_shingles
+from forgepulse.llm.templates import with_cliques
 from forgepulse.llm.tiles import NO_CLIQUE, clique_links, deal_tiles, shortlist, verified_links
 from forgepulse.scratch import frees_scratch, materialize
 
@@ -33,12 +31,6 @@ _MIN_DEPTH = 3
 # A set takes one place in a block for each so many shingles, which bounds a tile's memory.
 _SHINGLES_PER_PLACE = 1024
 
-# Templates are sought among so many signatures, and each is agreed on by so many texts.
-_TEMPLATE_SAMPLE = 2048
-_TEMPLATE_VOTERS = 9
-_MAX_TEMPLATES = 32
-_MAX_TEMPLATE_SHINGLES = 30_000
-
 
 @dataclass(frozen=True)
 class PathPlan:
@@ -98,40 +90,6 @@ def _locator(id_col: str, text_col: str) -> Column:
     return F.xxhash64(id_col, text_col)
 
 
-def _sketch(text: Column, width: int) -> Column:
-    @F.arrow_udf("fingerprint binary, size int, signature array<smallint>")
-    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches):
-            sets = shingle_sets(texts, width)
-            fingerprints = [xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-            signatures = np.concatenate([signature(shingles) for shingles in sets])
-            fields = {
-                "fingerprint": pa.array(fingerprints, pa.binary()),
-                "size": pa.array(map(len, sets), pa.int32()),
-                "signature": as_lists(signatures, [SIGNATURE_LENGTH] * len(sets)),
-            }
-            yield pa.record_batch(fields).to_struct_array()
-
-    return sketch.asNondeterministic()(text)
-
-
-def _shingles(text: Column, width: int) -> Column:
-    @F.arrow_udf("array<long>")
-    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches):
-            sets = shingle_sets(texts, width)
-            yield as_lists(np.concatenate(sets), [len(shingles) for shingles in sets])
-
-    return shingles.asNondeterministic()(text)
-
-
-def _with_shingles(items: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """Read the texts of some items again, and add their full sets."""
-    found = filter_by_keys(texts, F.col("locator"), items.select("locator"), "semi")
-    found = items.join(found.dropDuplicates(["locator"]), "locator")
-    return found.withColumn("shingles", _shingles(F.col("text"), width)).drop("text")
-
-
 def _leaves(items: DataFrame, plan: PathPlan, bucket_limit: int) -> DataFrame:
     """The memberships of the buckets that are left for brute force, lone members aside.
 
@@ -159,69 +117,6 @@ def _leaves(items: DataFrame, plan: PathPlan, bucket_limit: int) -> DataFrame:
         crowded = materialize(crowded)
 
 
-def _template_voters(items: DataFrame, total: int, radius: float) -> list[tuple[int, int]]:
-    """(clique, id) of a few members of each group that fills a notable part of a sample."""
-    short = items.filter(F.col("size") <= _MAX_TEMPLATE_SHINGLES)
-    short = short.select("id", "signature", "fingerprint")
-    sample = bounded_sample(short, F.col("fingerprint"), _TEMPLATE_SAMPLE, total)
-    if not len(sample):
-        return []
-    ids, signatures = sample["id"].to_numpy(), as_matrix(sample["signature"].combine_chunks())
-    close = agreements(signatures, signatures) >= (1 - 2 * radius) * SIGNATURE_LENGTH
-    voters = []
-    for clique in range(1, _MAX_TEMPLATES + 1):
-        group = np.flatnonzero(close[close.sum(axis=1).argmax()])
-        if len(group) < max(_TEMPLATE_VOTERS, _TEMPLATE_SAMPLE // 100):
-            break
-        voters += [(clique, int(member)) for member in ids[group[:_TEMPLATE_VOTERS]]]
-        close[group] = close[:, group] = False
-    return voters
-
-
-def _with_cliques(
-    items: DataFrame, total: int, texts: DataFrame, width: int, threshold: float
-) -> DataFrame:
-    """Mark the sets that lie so close to a much-copied template that they all link.
-
-    Jaccard distance is a metric, so two sets within half the allowed distance of a template are
-    linked for certain. A template is the shingles that most of a group's sampled members hold.
-    """
-    radius = (1 - threshold) / 2
-    voters = _template_voters(items, total, radius)
-    if not voters:
-        return items.withColumn("clique", F.lit(NO_CLIQUE))
-
-    chosen = items.sparkSession.createDataFrame(voters, "clique int, id long")
-    chosen = items.select("id", "locator").join(F.broadcast(chosen), "id")
-    votes = _with_shingles(chosen, texts, width).select("clique", F.explode("shingles"))
-    agreed = votes.groupBy("clique", "col").count().filter(2 * F.col("count") > _TEMPLATE_VOTERS)
-    agreed = agreed.groupBy("clique").agg(F.collect_list("col")).orderBy("clique").toArrow()
-    templates = [np.sort(shingles.values.to_numpy()) for shingles in agreed[1]]
-    shared = items.sparkSession.sparkContext.broadcast(templates)
-    marks = np.array([signature(template) for template in templates])
-
-    @F.arrow_udf("int")
-    def likeliest(signatures: pa.Array) -> pa.Array:
-        agreeing = agreements(as_matrix(signatures), marks)
-        close = agreeing.max(axis=1) >= threshold * SIGNATURE_LENGTH
-        return pa.array(np.where(close, agreeing.argmax(axis=1) + 1, NO_CLIQUE), pa.int32())
-
-    @F.arrow_udf("boolean")
-    def is_close(cliques: pa.Array, sets: pa.Array) -> pa.Array:
-        def close(template: np.ndarray, shingles: np.ndarray) -> bool:
-            common = len(np.intersect1d(template, shingles, assume_unique=True))
-            return common / (len(template) + len(shingles) - common) > 1 - radius
-
-        pairs = zip(cliques.to_pylist(), sets)
-        return pa.array([close(shared.value[n - 1], s.values.to_numpy()) for n, s in pairs], "bool")
-
-    likely = items.select("id", "locator", likeliest("signature").alias("clique"))
-    likely = materialize(likely).filter(F.col("clique") != NO_CLIQUE)
-    members = _with_shingles(likely, texts, width).filter(is_close("clique", "shingles"))
-    marked = items.join(members.select("id", "clique"), "id", "left")
-    return materialize(marked.fillna({"clique": NO_CLIQUE}))
-
-
 @frees_scratch
 def _classes(
     docs: DataFrame,
@@ -236,19 +131,20 @@ def _classes(
         raise ValueError("need 0 < threshold <= 1, 0 < recall < 1 and a positive width")
     locator, text = _locator(id_col, text_col).alias("locator"), text_bytes(text_col)
     texts = docs.select(locator, text.alias("text"))
-    rows = docs.select(F.col(id_col).alias("key"), locator, _sketch(text, width).alias("sketch"))
+    rows = docs.select(F.col(id_col).alias("key"), locator, sketch_of(text, width).alias("sketch"))
     rows = materialize(rows.select("key", "locator", "sketch.*"))
 
     items = collapse_copies(rows, "locator", "size", "signature")
     total = items.count()
-    items = _with_cliques(items, total, texts, width, threshold)
+    items = with_cliques(items, total, texts, width, threshold)
     plan = PathPlan.reaching(recall, threshold, total, bucket_limit)
     places = F.ceil(F.col("size") / _SHINGLES_PER_PLACE).alias("places")
     leaves = _leaves(items.select("id", "clique", "signature", places), plan, bucket_limit)
 
     sketches = leaves.groupBy("id").agg(F.collect_list("bucket").alias("leaves"))
     sketches = sketches.join(items.select("id", "signature"), "id")
-    listed = shortlist(deal_tiles(leaves, bucket_limit).join(sketches, "id"), plan.candidates)
+    dealt = deal_tiles(leaves, bucket_limit)
+    listed = shortlist(dealt.join(sketches, "id"), plan.candidates)
     wanted = materialize(items.select("id", "locator", "weight").join(listed, "id", "semi"))
 
     def similar(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
@@ -257,7 +153,7 @@ def _classes(
         together = as_ragged(sets)[1][:, None] + as_ragged(other_sets)[1] - common
         return common / together >= threshold
 
-    listed = listed.join(_with_shingles(wanted, texts, width).drop("locator"), "id")
+    listed = listed.join(with_shingles(wanted, texts, width).drop("locator"), "id")
     links = verified_links(listed, plan.candidates, similar).union(clique_links(items))
     return assign_classes(rows.select("key", "locator", "fingerprint"), items, links)
 
@@ -274,7 +170,7 @@ def jaccard_join(
     * ``width`` (5): words per shingle. Words are taken as they are, case and punctuation included.
     * ``threshold`` (0.8): the least Jaccard similarity of a link.
     * ``recall`` (0.999): the least chance of finding a link. Most links fare far better.
-    * ``bucket_limit`` (1024): the size above which a bucket is split, and the size of a block.
+    * ``bucket_limit`` (1024): the size above which a bucket is split.
 
     A text shorter than a shingle links only with texts of the same words. Null and empty texts
     link with nothing. Rows count one by one even if they repeat, and a null id names a class only

@@ -1,11 +1,15 @@
 """Sets of word shingles, their MinHash signatures, and exact overlaps between many sets."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from forgepulse.llm.batches import as_ragged, run_starts
+from forgepulse.llm.batches import as_lists, as_ragged, run_starts, text_slices
+from forgepulse.llm.frames import filter_by_keys
 from forgepulse.llm.hashing import scramble, window_hashes
 
 SIGNATURE_LENGTH = 128
@@ -40,6 +44,42 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (lowest ^ lowest >> 16).astype(np.int16)
 
 
+def sketch_of(text: Column, width: int) -> Column:
+    """The ``size`` and ``signature`` of a text's set, and unless it is empty a ``fingerprint``."""
+
+    @F.arrow_udf("fingerprint binary, size int, signature array<smallint>")
+    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_slices(batches):
+            sets = shingle_sets(texts, width)
+            fingerprints = [xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
+            signatures = np.concatenate([signature(shingles) for shingles in sets])
+            fields = {
+                "fingerprint": pa.array(fingerprints, pa.binary()),
+                "size": pa.array(map(len, sets), pa.int32()),
+                "signature": as_lists(signatures, [SIGNATURE_LENGTH] * len(sets)),
+            }
+            yield pa.record_batch(fields).to_struct_array()
+
+    return sketch.asNondeterministic()(text)
+
+
+def _shingles(text: Column, width: int) -> Column:
+    @F.arrow_udf("array<long>")
+    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_slices(batches):
+            sets = shingle_sets(texts, width)
+            yield as_lists(np.concatenate(sets), [len(shingles) for shingles in sets])
+
+    return shingles.asNondeterministic()(text)
+
+
+def with_shingles(items: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Find the texts of some items by their ``locator``, and add their full sets."""
+    found = filter_by_keys(texts, F.col("locator"), items.select("locator"), "semi")
+    found = items.join(found.dropDuplicates(["locator"]), "locator")
+    return found.withColumn("shingles", _shingles(F.col("text"), width)).drop("text")
+
+
 def agreements(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """In how many places each signature of ``left`` agrees with each one of ``right``."""
     counts = np.empty((len(left), len(right)), np.uint8)

@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from forgepulse.llm import classes
 from forgepulse.llm.chosen_path import PathPlan, drop_near_duplicates, jaccard_join
+from forgepulse.llm.frames import text_bytes
 from forgepulse.llm.queries import near_duplicate_documents
+from forgepulse.llm.shingles import sketch_of
+from forgepulse.llm.templates import with_cliques
 from forgepulse.llm.tiles import deal_tiles
+from forgepulse.scratch import materialize
 from tests.llm.support import (
     docs_of,
     edited,
@@ -95,3 +99,14 @@ def test_components_are_the_same_in_one_task_and_in_many(spark, monkeypatch, lin
     labels = classes.component_labels(rows_of(spark, links, "id long, reaches long")).collect()
     assert len(labels) == 43
     assert len({label for _, label in labels}) == len({(n % 3, label) for n, label in labels}) == 3
+
+
+def test_close_copies_of_a_much_copied_text_form_a_clique(spark):
+    random = Random(7)
+    template = prose(random, 400)
+    rows = [(n, edited(random, template, 1 if n < 60 else 9)) for n in range(70)]
+    texts = docs_of(spark, rows).select(F.col("doc_id").alias("locator"), text_bytes("text"))
+    items = texts.select("locator", sketch_of(F.col("text"), 5).alias("sketch"))
+    items = materialize(items.select("locator", "sketch.*").withColumn("id", F.col("locator")))
+    marked = with_cliques(items, len(rows), texts.toDF("locator", "text"), 5, 0.8)
+    assert sorted(tuples(marked, "id", "clique")) == [(n, int(n < 60)) for n in range(70)]
