@@ -16,6 +16,13 @@ def text_slices(batches: Iterable[pa.Array]) -> Iterator[list[bytes | None]]:
     for batch in batches:
         for start, stop in even_slices(pc.binary_length(batch), _SLICE_BYTES):
             yield batch[start:stop].to_pylist()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Spark reuses its workers, which would otherwise keep their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def even_slices(sizes: pa.Array, budget: int) -> Iterator[tuple[int, int]]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from forgepulse.llm.batches import as_lists, even_slices
+from forgepulse.llm.batches import as_lists, even_slices, release_memory
 from forgepulse.llm.frames import text_bytes, with_fields
 from forgepulse.llm.merge_table import MergeTable
 
@@ -28,7 +28,7 @@ _WORD_END = 0x1000
 _LATIN = range(0x250)
 
 _MEMO_BYTES = 32 << 20
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 5 << 19
 _STRINGS_AT_ONCE = 1 << 15
 _IDS_AT_ONCE = 1 << 19
 _IDS, _STRINGS = pa.list_(pa.int32()), pa.list_(pa.binary())
@@ -192,7 +192,11 @@ def _encoded(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa
     encoder = vocabulary.encoder()
     for texts in batches:
         for start, stop in even_slices(pc.binary_length(texts), _TEXT_BYTES_AT_ONCE):
-            yield encoder(texts[start:stop])
+            ids = encoder(texts[start:stop])
+            release_memory()
+            yield ids
+    del encoder
+    release_memory()
 
 
 def encode(

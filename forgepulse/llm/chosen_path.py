@@ -30,6 +30,7 @@ _BACKGROUND_SIMILARITY = 0.5
 _MIN_DEPTH = 3
 # A set takes one place in a block for each so many shingles, which bounds a tile's memory.
 _SHINGLES_PER_PLACE = 1024
+_BLOCK_PLACES = 256
 
 
 @dataclass(frozen=True)
@@ -143,7 +144,7 @@ def _classes(
 
     sketches = leaves.groupBy("id").agg(F.collect_list("bucket").alias("leaves"))
     sketches = sketches.join(items.select("id", "signature"), "id")
-    dealt = deal_tiles(leaves, bucket_limit)
+    dealt = deal_tiles(leaves, min(bucket_limit, _BLOCK_PLACES))
     listed = shortlist(dealt.join(sketches, "id"), plan.candidates)
     wanted = materialize(items.select("id", "locator", "weight").join(listed, "id", "semi"))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space. ``bytes.split`` cuts at the same places.
@@ -11,6 +11,15 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def limit_buffers(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session names a size of its own.
+
+    The JVM and the worker each hold several copies of a batch, outside the executor's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, "4m"))
+
+
 def word_count(text: Column) -> Column:
     """The number of words in a text, and 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -73,10 +73,15 @@ def _shingles(text: Column, width: int) -> Column:
     return shingles.asNondeterministic()(text)
 
 
-def with_shingles(items: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """Find the texts of some items by their ``locator``, and add their full sets."""
+def with_texts(items: DataFrame, texts: DataFrame) -> DataFrame:
+    """Find the ``text`` of some items by their ``locator``."""
     found = filter_by_keys(texts, F.col("locator"), items.select("locator"), "semi")
-    found = items.join(found.dropDuplicates(["locator"]), "locator")
+    return items.join(found.dropDuplicates(["locator"]), "locator")
+
+
+def with_shingles(items: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Add the full sets of some items."""
+    found = with_texts(items, texts)
     return found.withColumn("shingles", _shingles(F.col("text"), width)).drop("text")
 
 

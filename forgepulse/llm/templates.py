@@ -5,9 +5,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.batches import as_matrix
+from forgepulse.llm.batches import as_matrix, text_slices
 from forgepulse.llm.samples import bounded_sample
-from forgepulse.llm.shingles import SIGNATURE_LENGTH, agreements, signature, with_shingles
+from forgepulse.llm.shingles import (
+    SIGNATURE_LENGTH,
+    agreements,
+    shingle_sets,
+    signature,
+    with_shingles,
+    with_texts,
+)
 from forgepulse.llm.tiles import NO_CLIQUE
 from forgepulse.scratch import materialize
 
@@ -73,17 +80,19 @@ def with_cliques(
         close = agreeing.max(axis=1) >= threshold * SIGNATURE_LENGTH
         return pa.array(np.where(close, agreeing.argmax(axis=1) + 1, NO_CLIQUE), pa.int32())
 
-    @F.arrow_udf("boolean")
-    def is_close(cliques: pa.Array, sets: pa.Array) -> pa.Array:
-        def close(template: np.ndarray, shingles: np.ndarray) -> bool:
-            common = len(np.intersect1d(template, shingles, assume_unique=True))
-            return common / (len(template) + len(shingles) - common) > 1 - radius
+    def close(clique: int, shingles: np.ndarray) -> bool:
+        template = shared.value[clique - 1]
+        common = len(np.intersect1d(template, shingles, assume_unique=True))
+        return common / (len(template) + len(shingles) - common) > 1 - radius
 
-        pairs = zip(cliques.to_pylist(), sets)
-        return pa.array([close(shared.value[n - 1], s.values.to_numpy()) for n, s in pairs], "bool")
+    @F.arrow_udf("boolean")
+    def is_close(cliques: pa.Array, column: pa.Array) -> pa.Array:
+        sets = (one for some in text_slices([column]) for one in shingle_sets(some, width))
+        return pa.array(map(close, cliques.to_pylist(), sets), pa.bool_())
 
     likely = items.select("id", "locator", likeliest("signature").alias("clique"))
     likely = materialize(likely).filter(F.col("clique") != NO_CLIQUE)
-    members = with_shingles(likely, texts, width).filter(is_close("clique", "shingles"))
+    confirmed = is_close.asNondeterministic()("clique", "text")
+    members = with_texts(likely, texts).withColumn("confirmed", confirmed).filter("confirmed")
     marked = items.join(members.select("id", "clique"), "id", "left")
     return materialize(marked.fillna({"clique": NO_CLIQUE}))
