@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.llm import bpe
 from forgepulse.llm.chosen_path import drop_near_duplicates
-from forgepulse.llm.frames import apply_to_columns, word_count
+from forgepulse.llm.frames import apply_to_columns, limit_buffers, word_count
 from forgepulse.llm.language_id import UNDETERMINED, identify_language, train_language_model
 from forgepulse.llm.mixing import cycling_weights, mix_sources, repeat_copies
 from forgepulse.llm.pii import replace_personal_data
@@ -31,11 +31,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
         return judged.filter(known).withColumn("lang", F.col("lang_pred"))
 
+    limit_buffers(spark)
     return apply_to_columns(docs, ["text", "lang"], relabel)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near duplicates and repeated rows, keep one with the smallest id. Empty texts all stay."""
+    limit_buffers(spark)
     return drop_near_duplicates(docs)
 
 
@@ -47,6 +49,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
         length = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("n_chars"))
         return replaced.withColumn("n_chars", length)
 
+    limit_buffers(spark)
     return apply_to_columns(docs, ["text", "n_chars"], hide)
 
 
@@ -63,6 +66,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ``ids``, none for a null text, and a digest of what they decode to."""
+    limit_buffers(spark)
     return bpe.round_trip(docs, bpe.Vocabulary(VOCABULARY_FILE)).select(
         "doc_id",
         "lang",
