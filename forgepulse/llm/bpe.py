@@ -27,18 +27,16 @@ from forgepulse.llm.merge_table import MergeTable
 _WORD_END = 0x1000
 _LATIN = range(0x250)
 
-_MEMO_BYTES = 32 << 20
-_TEXT_BYTES_AT_ONCE = 5 << 19
-_STRINGS_AT_ONCE = 1 << 15
-_IDS_AT_ONCE = 1 << 19
+_STRINGS_AT_ONCE = 1 << 13
+_IDS_AT_ONCE = 1 << 18
 _IDS, _STRINGS = pa.list_(pa.int32()), pa.list_(pa.binary())
 
 
 class _Memo:
     """Encodes lists of strings, and remembers the ids of each distinct string in bounded memory."""
 
-    def __init__(self, compute: Callable[[list[bytes]], pa.Array]) -> None:
-        self._compute = compute
+    def __init__(self, compute: Callable[[list[bytes]], pa.Array], capacity: int) -> None:
+        self._compute, self._capacity = compute, capacity
         self._forget()
 
     def _forget(self) -> None:
@@ -53,15 +51,19 @@ class _Memo:
         self._ids = pa.concat_arrays([self._ids, *map(self._compute, new)])
 
         found = self._ids.take(coded.indices[known:])
-        if self._strings.nbytes + self._ids.nbytes > _MEMO_BYTES:
+        if self._strings.nbytes + self._ids.nbytes > self._capacity:
             self._forget()
         return pa.ListArray.from_arrays(found.offsets.take(lists.offsets), found.values)
 
 
 class Vocabulary:
-    """A byte-level BPE tokenizer, read from ``path`` or that file in ``TOKENIZER_DIR``."""
+    """A byte-level BPE tokenizer, read from ``path`` or that file in ``TOKENIZER_DIR``.
 
-    def __init__(self, path: str) -> None:
+    A task remembers about ``memo_bytes`` of encoded words, and needs several times that in all.
+    """
+
+    def __init__(self, path: str, memo_bytes: int = 32 << 20) -> None:
+        self.memo_bytes = memo_bytes
         if not Path(path).exists():
             path = Path(os.environ["TOKENIZER_DIR"], path)
         text = Path(path).read_text(encoding="utf-8")
@@ -123,6 +125,7 @@ class Vocabulary:
         """
         drops_space = self._words("a \t\n\v\f\r b") == self._words("a") + self._words("b")
 
+        memo = partial(_Memo, capacity=self.memo_bytes)
         words_of_marks = lru_cache(_STRINGS_AT_ONCE)(self._words)
 
         def words_of(chunk: str) -> list[str]:
@@ -132,11 +135,11 @@ class Vocabulary:
                 return self._words(chunk)
             return [plain[1].translate(self._letters), *words_of_marks(plain[2])]
 
-        @_Memo
+        @memo
         def word_ids(words: list[bytes]) -> pa.Array:
             return pa.array([self._word_ids(word.decode()) for word in words], _IDS)
 
-        @_Memo
+        @memo
         def chunk_ids(chunks: list[bytes]) -> pa.Array:
             words = [words_of(chunk.decode(errors="replace")) for chunk in chunks]
             return word_ids(pa.array(words, _STRINGS))
@@ -191,7 +194,7 @@ def _joined(pieces: pa.Array, separator: bytes, lists: pa.Array) -> pa.Array:
 def _encoded(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
     encoder = vocabulary.encoder()
     for texts in batches:
-        for start, stop in even_slices(pc.binary_length(texts), _TEXT_BYTES_AT_ONCE):
+        for start, stop in even_slices(pc.binary_length(texts), vocabulary.memo_bytes // 8):
             ids = encoder(texts[start:stop])
             release_memory()
             yield ids

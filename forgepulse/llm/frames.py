@@ -10,14 +10,20 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 MAX_BROADCAST_KEYS = 2_000_000
 
+# Outside the heap, the JVM and the worker each hold copies of an Arrow batch, and every thread of a
+# vectored read keeps a buffer as large as the column chunk that it read.
+_SMALL_BUFFERS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "parquet.hadoop.vectored.io.enabled": "false",
+    "parquet.read.allocation.size": str(256 << 10),
+}
 
-def limit_buffers(spark: SparkSession) -> None:
-    """Send texts to Python 4 MB at a time, unless the session names a size of its own.
 
-    The JVM and the worker each hold several copies of a batch, outside the executor's heap.
-    """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    spark.conf.set(setting, spark.conf.get(setting, "4m"))
+def limit_buffers(spark: SparkSession) -> None:
+    """Keep the buffers for long texts small. What the session has set itself stays as it is."""
+    for setting, value in _SMALL_BUFFERS.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
 
 
 def word_count(text: Column) -> Column:
