@@ -17,6 +17,8 @@ from forgepulse.llm.queries import SOURCE_WEIGHTS, VOCABULARY_FILE, documents, s
 from forgepulse.scratch import materialize, scratch_folder, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.5
+# By the last stage the executors' heaps have grown to their full size, which leaves Python less.
+_MEMO_BYTES = 6 << 20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +69,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ``ids``, none for a null text, and a digest of what they decode to."""
     limit_buffers(spark)
-    return bpe.round_trip(docs, bpe.Vocabulary(VOCABULARY_FILE)).select(
+    return bpe.round_trip(docs, bpe.Vocabulary(VOCABULARY_FILE, _MEMO_BYTES)).select(
         "doc_id",
         "lang",
         "source",
