@@ -53,7 +53,12 @@ def number_blocks(rows: DataFrame, keys: Sequence[str], block: str, number: str)
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], number: str) -> DataFrame:
-    """Number all rows from 1 in ``order``, by a distributed sort."""
-    ordered = rows.orderBy(*order).withColumn("_block", F.spark_partition_id())
-    return number_blocks(ordered, [], "_block", number)
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], number: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Number all rows, or each group of non-null ``keys``, from 1 in ``order``.
+
+    The sort is distributed, so a large group is shared among many tasks.
+    """
+    ordered = rows.orderBy(*keys, *order).withColumn("_block", F.spark_partition_id())
+    return number_blocks(ordered, keys, "_block", number)

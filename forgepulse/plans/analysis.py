@@ -78,8 +78,10 @@ def report_catalogue(
         "contributor_retention": community.contributor_retention,
         "rolling_active_contributors": community.rolling_active_contributors,
         "contributor_concentration": community.contributor_concentration,
+        "contributor_funnel": community.contributor_funnel,
         "payload_field_profile": payloads.payload_field_profile,
         "commit_volume": payloads.commit_volume,
+        "commit_history": payloads.commit_history,
         "issue_and_pr_resolution": payloads.issue_and_pr_resolution,
         "repository_name_history": payloads.repository_name_history,
         "approx_repository_reach": partial(estimates.approx_repository_reach, as_of=as_of),

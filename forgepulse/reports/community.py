@@ -5,8 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.functions.events import MIN_EVENTS, event_date, is_contribution, is_named
+from forgepulse.functions.events import (
+    FORK,
+    MIN_EVENTS,
+    PULL_REQUEST,
+    PUSH,
+    STAR,
+    event_date,
+    is_contribution,
+    is_named,
+)
 from forgepulse.functions.measures import percentage
+from forgepulse.functions.times import seconds_between
+from forgepulse.operators.medians import exact_median
+from forgepulse.scratch import materialize
 
 
 def contributor_retention(events: DataFrame) -> DataFrame:
@@ -115,3 +127,43 @@ def contributor_concentration(events: DataFrame, min_events: int = MIN_EVENTS) -
             (F.sum(inequality).cast("double") / contributors / total).alias("gini"),
         )
     )
+
+
+def contributor_funnel(events: DataFrame) -> DataFrame:
+    """Whether popularity brings a repository contributors, leaving out declared bots.
+
+    ``prospects`` starred or forked it before any push or pull request of theirs. Of these, the
+    ``converted`` went on to make one, after ``median_hours``, and the ``returned`` did so on more
+    than one date. Three times per account say all this, so events collapse before the shuffle.
+    """
+
+    def time_of(*event_types: str) -> Column:
+        return F.when(F.col("event_type").isin(*event_types), F.col("created_at"))
+
+    interest, first, last = F.col("interest"), F.col("first"), F.col("last")
+    prospects = materialize(
+        events.filter(is_contribution() & F.col("event_type").isin(STAR, FORK, PUSH, PULL_REQUEST))
+        .groupBy("repo_name", "actor_login")
+        .agg(
+            F.min(time_of(STAR, FORK)).alias("interest"),
+            F.min(time_of(PUSH, PULL_REQUEST)).alias("first"),
+            F.max(time_of(PUSH, PULL_REQUEST)).alias("last"),
+        )
+        .filter(interest.isNotNull() & (first.isNull() | (first > interest)))
+        .select(
+            "repo_name",
+            (seconds_between(interest, first).cast("double") / 3600).alias("hours"),
+            (last.cast("date") > first.cast("date")).alias("has_returned"),
+        )
+    )
+    medians = exact_median(prospects, ["repo_name"], "hours")
+    return (
+        prospects.groupBy("repo_name")
+        .agg(
+            F.count("*").alias("prospects"),
+            F.count("hours").alias("converted"),
+            F.count_if("has_returned").alias("returned"),
+        )
+        .withColumn("conversion_percentage", percentage(F.col("converted"), F.col("prospects")))
+        .join(medians.withColumnRenamed("median", "median_hours"), "repo_name", "left")
+    )

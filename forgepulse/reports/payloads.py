@@ -7,8 +7,10 @@ from forgepulse.functions.events import ISSUE, PULL_REQUEST, PUSH, is_named
 from forgepulse.functions.json_values import JsonValue
 from forgepulse.functions.measures import percentage, time_span
 from forgepulse.functions.times import seconds_between
+from forgepulse.operators.dedup import first_per_key
 from forgepulse.operators.medians import exact_median
 from forgepulse.operators.parsing import parsed, with_json
+from forgepulse.operators.ranking import number_rows
 from forgepulse.operators.sequences import value_runs
 from forgepulse.scratch import materialize
 
@@ -53,6 +55,37 @@ def commit_volume(events: DataFrame) -> DataFrame:
     )
 
 
+def commit_history(events: DataFrame) -> DataFrame:
+    """One row per repository and commit, numbered by ``commit_no`` in the order of arrival.
+
+    A commit that is pushed again keeps its first listing: by time, event id as text, then place in
+    the push. Listings without a textual ``sha`` are passed over; other fields are null unless text.
+    """
+    payload, commit = parsed(), JsonValue(F.col("commit"))
+    pushes = events.filter((F.col("event_type") == PUSH) & is_named("repo_name"))
+    push = ["event_id", "pushed_at", "pusher_login", "ref"]
+    listings = (
+        with_json(pushes, "payload")
+        .withColumnsRenamed({"created_at": "pushed_at", "actor_login": "pusher_login"})
+        .withColumn("ref", payload["ref"].string())
+        .select("*", F.posexplode(payload["commits"].members()).alias("place", "commit"))
+        .select(
+            "repo_name",
+            *push,
+            "place",
+            commit["sha"].string().alias("sha"),
+            commit["author"]["name"].string().alias("author_name"),
+            commit["message"].string().alias("message"),
+        )
+        .filter(F.col("sha").isNotNull())
+    )
+    arrival = ["pushed_at", "event_id", "place"]
+    commits = first_per_key(listings, ["repo_name", "sha"], arrival)
+    return number_rows(commits, arrival, "commit_no", ["repo_name"]).select(
+        "repo_name", "sha", "commit_no", *push, "author_name", "message"
+    )
+
+
 def tickets(events: DataFrame) -> DataFrame:
     """One row per opened issue or pull request, with ``hours_to_close`` and ``is_merged``.
 

@@ -183,6 +183,11 @@ def contributor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return community.contributor_concentration(Dataset(spark, data_dir).events)
 
 
+def contributor_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of those who star or fork a repository go on to contribute, and how soon."""
+    return community.contributor_funnel(Dataset(spark, data_dir).events)
+
+
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload fields of each event type, and when each appeared."""
     return payloads.payload_field_profile(Dataset(spark, data_dir).events)
@@ -193,6 +198,12 @@ def commit_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.commit_volume(Dataset(spark, data_dir).events)
 
 
+def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table of every repository's commits in the order they arrived, and return it."""
+    data = Dataset(spark, data_dir)
+    return data.output.write("commit_history", payloads.commit_history(data.events))
+
+
 def issue_and_pr_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tickets each repository closes, and how fast."""
     return payloads.issue_and_pr_resolution(Dataset(spark, data_dir).events)

@@ -216,3 +216,52 @@ def test_a_package_list_may_be_longer_than_one_pass_takes(run):
     rows = run("package_comparison", stored_events=events, package_list=packages)
     assert len(rows) == 10_001
     assert [row[:2] for row in rows if row.total_events] == [("p00000", 1), ("p10000", 1)]
+
+
+def test_history_keeps_the_first_listing_of_each_commit(run):
+    def push(event_id, commits, ref="main", **columns):
+        payload = json.dumps({"ref": ref, "commits": commits})
+        return event(event_id=event_id, payload=payload, **columns)
+
+    described = {"sha": "b", "author": {"name": " Zoë "}, "message": 'one\n"two"'}
+    misshapen = {"sha": "A", "author": "ann", "message": 5}
+    events = [
+        push("9", [{"sha": "a", "message": "again"}, misshapen], ref=7, actor=None),
+        push("10", [described, None, "c", {"sha": 4}, {"sha": "a"}, {"sha": "b"}]),
+        push("11", [{"sha": "a"}], repo="bob/widget"),
+        push("12", {"sha": "d"}),
+        push("13", [{"sha": "e"}], repo=""),
+        push("14", [{"sha": "f"}], kind="pushevent"),
+    ]
+    noon = datetime(2024, 4, 15, 12)
+    assert_same_rows(
+        run("commit_history", stored_events=events),
+        [
+            ("acme/widget", "b", 1, "10", noon, "ann", "main", " Zoë ", 'one\n"two"'),
+            ("acme/widget", "a", 2, "10", noon, "ann", "main", None, None),
+            ("acme/widget", "A", 3, "9", noon, None, None, None, None),
+            ("bob/widget", "a", 1, "11", noon, "ann", "main", None, None),
+        ],
+    )
+
+
+def test_funnel_counts_only_those_whose_interest_came_first(run):
+    stories = {
+        "ann": [("Watch", "01T00:00"), ("Fork", "01T00:30"), ("Push", "01T01:00")],
+        "bob": [("Fork", "01T21:00"), ("PullRequest", "01T23:00:00.36"), ("Push", "02T00:00")],
+        "cy": [("Watch", "01T00:00"), ("Issues", "02T00:00")],
+        "dee": [("Watch", "01T00:00"), ("Push", "01T00:00"), ("Push", "03T00:00")],
+        "eve": [("Push", "01T00:00")],
+        "ci[bot]": [("Watch", "01T00:00"), ("Push", "02T00:00")],
+        "": [("Watch", "01T00:00")],
+    }
+    events = [
+        event(actor=actor, kind=f"{kind}Event", at=f"2024-04-{time}")
+        for actor, story in stories.items()
+        for kind, time in story
+    ]
+    events += [event(at="2024-04-01T23:59"), event(repo="bob/widget", kind="WatchEvent")]
+    assert_same_rows(
+        run("contributor_funnel", stored_events=events),
+        [("acme/widget", 3, 2, 1, 66.67, 1.50005), ("bob/widget", 1, 0, 0, 0.0, None)],
+    )
