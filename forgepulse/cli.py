@@ -109,7 +109,7 @@ def collect(spark: SparkSession, args: Namespace) -> None:
     RunOutput.start(spark, args.output).report_damage(archive.damaged)
     records = saved.require()
     if args.json:
-        export_array_files(records, args.json)
+        export_array_files(records, args.json, saved.method)
     print(saved.path)
 
 
@@ -119,6 +119,15 @@ def process(spark: SparkSession, args: Namespace) -> None:
     loading.process(records, EventTable(spark, args.table), _output(spark, args)).require()
 
 
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Merge an archive folder into the event table, past any damaged files, and list its files."""
+    table, output = EventTable(spark, args.table), _output(spark, args)
+    files = loading.load_archive_folder(args.archive, table, output)
+    files.orderBy("status", "file_name").show(truncate=False)
+    if files.filter("usable_events > 0").isEmpty():
+        raise EmptyStageError("no record is usable")
+
+
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Fill an event table from a folder of files that each hold a JSON array of events."""
     files = read_array_files(spark, args.snapshot)
@@ -178,6 +187,7 @@ _COMMANDS = {
     daily: "--archive --on-damage --table --output --as-of --packages",
     collect: "method --archive --on-damage --output --as-of --api-pages --watch --target --json",
     process: "--snapshot --table --output",
+    load: "--archive --table --output",
     rebuild: "--snapshot --table --output",
     ingest: "--archive --on-damage --table --state --every --step-bytes",
     backlog: "--staging --table",
@@ -200,7 +210,7 @@ def _options() -> dict[str, dict]:
         "--data": dict(required=True, help="folder of Parquet tables"),
         "--archive": dict(required=True, help="folder of YYYY-MM-DD-H.json.gz files"),
         "--on-damage": dict(choices=["skip", "salvage", "fail"], default="skip"),
-        "--json": dict(help="new folder that also gets the records as JSON arrays"),
+        "--json": dict(help="folder to which the run is also added as JSON arrays"),
         "--api-pages": dict(help="Parquet table of API responses"),
         "--snapshot": dict(required=True, help="folder to read"),
         "--staging": dict(required=True, help="folder in which flattened loads arrive"),

@@ -18,12 +18,13 @@ from forgepulse.operators.partitioning import spread
 from forgepulse.reports.audits import snapshot_inventory
 from forgepulse.reports.calendar import register_views
 from forgepulse.reports.overview import quality_profile, quality_type_counts
-from forgepulse.schema import INT, LONG, STAGING_ORDER, struct_of
+from forgepulse.schema import INT, LONG, STAGING_ORDER, TEXT, struct_of
 from forgepulse.scratch import materialize, scratch_scope
 from forgepulse.session import side_by_side
+from forgepulse.sources.archive import ArchiveFolder
 from forgepulse.sources.event_table import EventTable
 from forgepulse.sources.outputs import RunOutput
-from forgepulse.sources.records import PROVENANCE, snapshot_records
+from forgepulse.sources.records import PROVENANCE, archive_records, snapshot_records
 from forgepulse.sources.tables import Version
 
 log = logging.getLogger(__name__)
@@ -120,6 +121,48 @@ def process(
     return result
 
 
+def load_archive_folder(
+    folder: str, table: EventTable, output: RunOutput, processed_at: datetime | None = None
+) -> DataFrame:
+    """Load a folder of hourly files as if the damaged ones were absent, and account for each file.
+
+    A file is damaged if it doesn't decompress to its end; broken JSON only costs its own line.
+    ``output`` names these files with their errors, and keeps the returned account as ``files``:
+    each file's ``status``, its ``lines`` and ``usable_events``, and how many rows of the table
+    were ``inserted`` or ``replaced`` from it. A damaged file has zeros.
+    """
+    archive = ArchiveFolder(table.spark, folder, on_damage="skip")
+    names = archive.names()
+    lines = archive.lines(names)
+    output.report_damage(archive.damaged)
+    table.create()
+    known = table.read().select("event_id", F.lit(True).alias("is_known"))
+    load_records(archive_records(lines), table, output, processed_at)
+
+    statuses = [(name, "damaged" if name in archive.damaged else "loaded") for name in names]
+    file_name = F.col("origin").alias("file_name")
+    received = lines.groupBy("file_name").agg(F.count("*").alias("lines"))
+    rejected = output.read("quarantine").groupBy(file_name).agg(F.count("*").alias("rejected"))
+    written = (
+        output.read("lineage")
+        .join(known, "event_id", "left")
+        .groupBy(file_name)
+        .agg(F.count("*").alias("written"), F.count("is_known").alias("replaced"))
+    )
+    files = literal_rows(table.spark, statuses, struct_of(file_name=TEXT, status=TEXT))
+    for counts in (received, rejected, written):
+        files = files.join(counts, "file_name", "left")
+    account = files.fillna(0).select(
+        "file_name",
+        "status",
+        "lines",
+        (F.col("lines") - F.col("rejected")).alias("usable_events"),
+        (F.col("written") - F.col("replaced")).alias("inserted"),
+        "replaced",
+    )
+    return output.write("files", account)
+
+
 def rebuild_table(
     snapshot_files: DataFrame,
     table: EventTable,

@@ -1,6 +1,7 @@
 """The batch jobs, run on a dataset folder. Loads merge into a copy of its stored events."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,13 @@ from forgepulse.reports.audits import outcome_counts
 from forgepulse.schema import STAGING_ORDER
 from forgepulse.session import side_by_side
 from forgepulse.sources.archive import HOUR_PRESETS
-from forgepulse.sources.records import archive_records
-from forgepulse.sources.snapshots import read_array_files, write_array_files
+from forgepulse.sources.records import api_records, archive_records
+from forgepulse.sources.snapshots import (
+    export_array_files,
+    places_in_runs,
+    read_array_files,
+    write_array_files,
+)
 
 
 def _with_event_id(saved: collection.Collection) -> DataFrame:
@@ -126,6 +132,38 @@ def rebuild_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def json_backup_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the API's records and then the archive's as JSON files, and restore a table from those.
+
+    Each event comes with the run that it was last saved in, and its position there.
+    """
+    data = Dataset(spark, data_dir)
+    folder, table = f"{data.workspace}/backup", data.new_event_table()
+    pages = data.table("api_pages")
+    collected = {"api": api_records(pages), "archive": archive_records(data.lines)}
+    saves = [
+        partial(export_array_files, records, folder, run, data.load_time + timedelta(hours=turn))
+        for turn, (run, records) in enumerate(collected.items())
+    ]
+    side_by_side(spark, saves)
+    loading.rebuild_table(read_array_files(spark, folder), table, data.output, data.load_time)
+    return (
+        table.read()
+        .join(places_in_runs(data.output.read("lineage")), "event_id")
+        .select(
+            "event_id",
+            "run",
+            "position",
+            "event_type",
+            "repo_name",
+            "actor_login",
+            "org_login",
+            "created_at",
+            "raw_event",
+        )
+    )
+
+
 def upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table, less its raw text, after merging all staged events at once."""
     data = Dataset(spark, data_dir)

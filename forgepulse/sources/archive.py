@@ -19,12 +19,15 @@ from forgepulse.operators.literals import literal_rows
 from forgepulse.operators.partitioning import spread
 from forgepulse.operators.ranking import number_blocks
 from forgepulse.schema import ARCHIVE_LINE, TIME
+from forgepulse.sources.damage import INSPECTED_BYTES, inspect_gzip_files
 
 log = logging.getLogger(__name__)
 
 _NAME = r"\d{4}-\d\d-\d\d-\d\d?\.json\.gz"
 # The archive name in the path of a single file, or in that of one part of an hour.
 _NAME_IN_PATH = rf"/({_NAME})(/part=\d+/[^/]+)?$"
+# The archive name and the cause in the error of a read that failed.
+_READ_FAILURE = rf"FAILED_READ_FILE.*?/({_NAME}).*?Caused by: ([^\n]*)"
 
 # A gzip member without content, less its last byte, which is zero.
 _EMPTY_GZIP_MEMBER = bytes.fromhex("1f8b0800000000000003 0300 00000000 000000")
@@ -74,8 +77,8 @@ class Archive(Protocol):
     def spark(self) -> SparkSession: ...
 
     @property
-    def damaged(self) -> set[str]:
-        """The files that the reads so far had to skip or cut short."""
+    def damaged(self) -> dict[str, str]:
+        """The files that the reads so far had to skip or cut short, each with its error."""
 
     def lines(self, file_names: Sequence[str] | None = None) -> DataFrame:
         """``file_name``, ``line_no`` and ``line`` of the named files that exist, or of all."""
@@ -86,7 +89,7 @@ class ArchiveTable:
     """An archive that has been unpacked into a table of lines."""
 
     rows: DataFrame
-    damaged: set[str] = field(default_factory=set)
+    damaged: dict[str, str] = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
@@ -105,13 +108,14 @@ class ArchiveFolder:
     Gzip can't be split for reading, so an hour may instead be a folder of the same name, with its
     lines in the order of its sub-folders ``part=NNNNNNNN``. ``on_damage`` says what becomes of an
     hour that can't be read to its end: the read may ``fail``, ``skip`` that hour, or ``salvage``
-    the lines before the damage. The last two take an extra pass and add its name to ``damaged``.
+    the lines before the damage. The last two take an extra pass and enter it in ``damaged``.
     """
 
     spark: SparkSession
     folder: str
     on_damage: Literal["fail", "skip", "salvage"] = "fail"
-    damaged: set[str] = field(default_factory=set)
+    damaged: dict[str, str] = field(default_factory=dict)
+    inspected_bytes: int = INSPECTED_BYTES
 
     def names(self) -> list[str]:
         """The hours that have landed, in order."""
@@ -119,7 +123,8 @@ class ArchiveFolder:
         return in_archive_order([name for name in entries if re.fullmatch(_NAME, name)])
 
     def lines(self, file_names: Sequence[str] | None = None) -> DataFrame:
-        wanted = [name for name in self.names() if file_names is None or name in file_names]
+        chosen = None if file_names is None else set(file_names)
+        wanted = [name for name in self.names() if chosen is None or name in chosen]
         sound = self._sound(wanted)
         cut = sorted(set(wanted) - set(sound))
         texts = [self._text(None if file_names is None and not cut else sound)] if sound else []
@@ -144,18 +149,41 @@ class ArchiveFolder:
         return _with_path(self.spark.read.options(**_read_options(salvage)).text(paths))
 
     def _sound(self, names: Sequence[str]) -> list[str]:
-        """The hours that can be read to their end. Spark names the file at which a read fails."""
-        while self.on_damage != "fail" and (suspects := sorted(set(names) - self.damaged)):
+        """The hours that can be read to their end."""
+        suspects = sorted(set(names) - self.damaged.keys())
+        if suspects and self.on_damage != "fail":
+            for name, error in self._errors(suspects).items():
+                log.warning("the archive file %s is damaged: %s", name, error)
+                self.damaged[name] = error
+        return [name for name in names if name not in self.damaged]
+
+    def _errors(self, names: Sequence[str]) -> dict[str, str]:
+        paths = [f"{self.folder}/{name}" for name in names]
+        hours = (
+            inspect_gzip_files(self.spark, paths, self.inspected_bytes)
+            .groupBy(F.regexp_extract("path", _NAME_IN_PATH, 1).alias("name"))
+            .agg(F.min("error").alias("error"), F.every("is_inspected").alias("is_inspected"))
+            .filter(F.col("name") != "")
+            .collect()
+        )
+        errors = dict.fromkeys(set(names) - {hour.name for hour in hours}, "The file is empty")
+        errors |= {hour.name: hour.error for hour in hours if hour.error}
+        too_large = {hour.name for hour in hours if not hour.is_inspected and not hour.error}
+        return errors | self._read_errors(too_large)
+
+    def _read_errors(self, names: set[str]) -> dict[str, str]:
+        """Stream through hours of any size. Spark names the file at which a read fails."""
+        errors: dict[str, str] = {}
+        while suspects := sorted(names - errors.keys()):
             try:
                 self._text(suspects).count()
                 break
             except (Py4JJavaError, PySparkException) as error:
-                found = re.search(rf"FAILED_READ_FILE.*?/({_NAME})", str(error))
+                found = re.search(_READ_FAILURE, str(error), re.DOTALL)
                 if not found or found[1] not in suspects:
                     raise
-                log.warning("the archive file %s is damaged", found[1])
-                self.damaged.add(found[1])
-        return [name for name in names if name not in self.damaged]
+                errors[found[1]] = found[2]
+        return errors
 
     def land(self, lines: DataFrame, lines_per_part: int = 100_000, as_parts: bool = False) -> None:
         """Write archive lines. Each hour appears whole, and in archive order.

@@ -1,0 +1,53 @@
+"""Telling from their bytes which gzipped files can't be decompressed to their end."""
+
+import zlib
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The largest file that a task takes into memory.
+INSPECTED_BYTES = 256 * 1024 * 1024
+
+# Deflate expands about a thousandfold at most, which bounds the text held for one piece.
+_PIECE_BYTES = 16 * 1024
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+
+
+def inspect_gzip_files(
+    spark: SparkSession, paths: Sequence[str], max_bytes: int = INSPECTED_BYTES
+) -> DataFrame:
+    """Every non-empty file under ``paths`` with its ``error``, which is null for an intact one.
+
+    Spark's text reader can only fail on damage or pass over it in silence. Here damage is data:
+    one pass finds all of it, and no task fails. A file above ``max_bytes`` isn't opened, and has
+    ``is_inspected`` false.
+    """
+
+    # These are local functions so that executors need no copy of the package.
+    def gzip_error(content: memoryview) -> str | None:
+        member = zlib.decompressobj(_GZIP_FORMAT)
+        try:
+            for start in range(0, len(content), _PIECE_BYTES):
+                piece = content[start : start + _PIECE_BYTES]
+                while piece:
+                    if member.eof:
+                        member = zlib.decompressobj(_GZIP_FORMAT)
+                    member.decompress(piece)
+                    piece = member.unused_data
+        except zlib.error as error:
+            return str(error)
+        return None if member.eof else "The file ends before its compressed data does"
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            errors = [gzip_error(memoryview(content.as_buffer())) for content in batch["content"]]
+            yield pa.record_batch({"path": batch["path"], "error": pa.array(errors, pa.string())})
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    fits = F.col("length") <= max_bytes
+    contents = files.filter(fits).select("path", "content")
+    inspected = contents.mapInArrow(inspect, "path string, error string")
+    too_large = files.filter(~fits).select("path", F.lit(None), F.lit(False))
+    return inspected.withColumn("is_inspected", F.lit(True)).union(too_large)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -72,10 +72,11 @@ class RunOutput:
         writes = [partial(self.write, name, rows, skip_empty) for name, rows in results.items()]
         return dict(zip(results, side_by_side(self.spark, writes)))
 
-    def report_damage(self, file_names: Collection[str]) -> None:
-        """List any input files that were skipped or cut short in ``damaged_files.json``."""
-        if file_names:
-            Files(self.spark).write_json(self.path("damaged_files.json"), sorted(file_names))
+    def report_damage(self, errors: Mapping[str, str]) -> None:
+        """Name any input files that were skipped or cut short in ``damaged_files.json``."""
+        if errors:
+            by_name = dict(sorted(errors.items()))
+            Files(self.spark).write_json(self.path("damaged_files.json"), by_name)
 
     def report(self, name: str, figures: Mapping[str, float | None]) -> None:
         """Log a few figures and keep them as ``<name>.json``."""

@@ -1,11 +1,13 @@
 """Raw snapshots: collected records saved as they came, so that the table can be rebuilt."""
 
 from datetime import datetime
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forgepulse.functions.times import timestamp, utc_now
+from forgepulse.files import Files
+from forgepulse.functions.times import utc_now
 from forgepulse.operators.parsing import well_formed
 from forgepulse.operators.partitioning import spread
 from forgepulse.operators.ranking import number_rows
@@ -14,6 +16,8 @@ from forgepulse.sources.outputs import run_label, write_unless_empty
 from forgepulse.sources.records import RECORD
 
 _TIME_IN_NAME = r".*_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.json$"
+# The run, and the position of the file's first record, in the name of an exported file.
+_PLACE_IN_NAME = r"^(.*)_(\d{15})_\d{8}_\d{6}\.json$"
 
 # Spark lists folders in parallel once there are more than 32 of them.
 _MIN_SHELVES = 64
@@ -39,7 +43,7 @@ def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots that hold one JSON array per file, as ``file_name``, ``saved_at`` and ``body``.
 
     Each file is read whole, so its layout doesn't matter. The folder holds either files named
-    ``PREFIX_YYYYMMDD_HHMMSS.json`` or what ``write_array_files`` wrote.
+    ``PREFIX_YYYYMMDD_HHMMSS.json``, or what ``write_array_files`` or ``export_array_files`` wrote.
     """
     documents = spark.read.text(folder, wholetext=True)
     if "snapshot" in documents.columns:
@@ -66,14 +70,47 @@ def write_array_files(snapshot_files: DataFrame, folder: str) -> None:
 
 
 def export_array_files(
-    records: DataFrame, folder: str, run_time: datetime | None = None, per_file: int = 10_000
-) -> None:
-    """Write the well-formed records, in order, as JSON arrays from which a table can be rebuilt."""
+    records: DataFrame,
+    folder: str,
+    run: str = "events",
+    run_time: datetime | None = None,
+    per_file: int = 10_000,
+    file_bytes: int = 32 * 1024 * 1024,
+) -> str | None:
+    """Add a run to ``folder``: its well-formed records, in order, as files of one JSON array each.
+
+    Each record's text is copied as it is. A file ends after ``per_file`` records, or with the
+    record that takes it to ``file_bytes``. The run gets a sub-folder named by its time, which
+    appears only when complete and is returned. Without records nothing is saved.
+    """
     run_time = run_time or utc_now()
     numbered = number_rows(well_formed(records.select("arrival", "line")), ["arrival"], "number")
-    part = F.floor((F.col("number") - 1) / per_file)
-    name = F.format_string(f"events_%010d_{run_time:%Y%m%d_%H%M%S}.json", part)
+    batch = F.floor((F.col("number") - 1) / per_file).alias("batch")
+    size = F.octet_length("line")
+    bytes_before = F.sum(size).over(Window.partitionBy("batch").orderBy("number")) - size
+    label = F.format_string(
+        f"{run_time}_%s_%015d_{run_time:%Y%m%d_%H%M%S}.json", F.lit(run), F.min("number")
+    )
     members = F.sort_array(F.collect_list(F.struct("number", "line")))["line"]
     body = F.concat(F.lit("["), F.array_join(members, ",\n"), F.lit("]"))
-    arrays = numbered.groupBy(name.alias("file_name")).agg(body.alias("body"))
-    write_array_files(arrays.withColumn("saved_at", timestamp(run_time)), folder)
+    arrays = (
+        spread(numbered.select(batch, "number", "line"), "batch")
+        .withColumn("file", F.floor(bytes_before / file_bytes))
+        .groupBy("batch", "file")
+        .agg(label.alias("snapshot"), body.alias("body"))
+        .select("snapshot", "body")
+    )
+    files, name = Files(records.sparkSession), f"run={run_label(run_time)}_{quote(run, safe='')}"
+    with files.temporary_folder(folder) as drafts:
+        arrays.write.partitionBy("snapshot").text(f"{drafts}/{name}")
+        if not files.partition_values(f"{drafts}/{name}"):
+            return None
+        files.publish(f"{drafts}/{name}", f"{folder}/{name}")
+    return f"{folder}/{name}"
+
+
+def places_in_runs(lineage: DataFrame) -> DataFrame:
+    """The ``run`` and the ``position`` in it of each event that was loaded from exported files."""
+    run, first = (F.regexp_extract("origin", _PLACE_IN_NAME, group) for group in (1, 2))
+    position = first.try_cast("long") + F.col("origin_position") - 1
+    return lineage.select("event_id", run.alias("run"), position.alias("position"))

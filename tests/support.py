@@ -21,6 +21,9 @@ from forgepulse.schema import EVENT
 AS_OF = date(2024, 4, 30)
 MISSING = object()
 
+# Queries whose last column is JSON text that may be spelled in any way.
+_RESPELLED = ["json_backup_and_restore"]
+
 _serial = count(1)
 
 
@@ -132,11 +135,18 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def _respelled(text: str) -> str:
+    return json.dumps(json.loads(text), sort_keys=True)
+
+
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(definition(name))
         assert result.columns == expected.columns
-        assert_same_rows(result.collect(), expected.fetchall())
+        both = result.collect(), expected.fetchall()
+    if name in _RESPELLED:
+        both = [[(*row[:-1], _respelled(row[-1])) for row in rows] for rows in both]
+    assert_same_rows(*both)
 
 
 def final_plan(rows: DataFrame) -> str:

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from forgepulse.files import Files
-from forgepulse.plans.loading import rebuild_table
+from forgepulse.plans.loading import load_archive_folder, rebuild_table
 from forgepulse.plans.runs import full_run
 from forgepulse.schema import ARCHIVE_LINE
 from forgepulse.sources.archive import HOUR_PRESETS, ArchiveFolder, HourSelection
@@ -17,12 +17,13 @@ from forgepulse.sources.event_table import EventTable
 from forgepulse.sources.records import archive_records
 from forgepulse.sources.snapshots import (
     export_array_files,
+    places_in_runs,
     read_array_files,
     read_snapshot,
     save_snapshot,
 )
 from forgepulse.streaming.ingest import ArchiveIngest
-from tests.support import AS_OF, archive_rows, assert_same_rows, frame, raw_event, tuples
+from tests.support import AS_OF, archive_rows, assert_same_rows, event, frame, raw_event, tuples
 
 FILES = {
     "2024-04-29-15.json.gz": [raw_event(id="ö🌱"), "", "  ", "{", ""],
@@ -108,7 +109,63 @@ def test_a_damaged_file_fails_the_read_unless_skipped_or_salvaged(spark, tmp_pat
         ArchiveFolder(spark, str(tmp_path)).lines().count()
     skipping, salvaging = (ArchiveFolder(spark, str(tmp_path), way) for way in ("skip", "salvage"))
     assert 0 == skipping.lines().count() < salvaging.lines().count() < 100_000
-    assert skipping.damaged == salvaging.damaged == {"2024-04-29-15.json.gz"}
+    assert skipping.damaged == salvaging.damaged
+    assert list(skipping.damaged) == ["2024-04-29-15.json.gz"]
+
+
+@pytest.mark.parametrize("inspected_bytes", [1_000_000, 0])
+def test_every_kind_of_damage_is_found_in_files_of_any_size(spark, tmp_path, inspected_bytes):
+    whole = gzip.compress("".join(f"{number}\n" for number in range(30_000)).encode())
+    intact = [whole, whole + whole, gzip.compress(b"")]
+    wrong_checksum = whole[:-8] + bytes(4) + whole[-4:]
+    damaged = [b"", b"oops", whole[:-1], whole + whole[:40], whole + bytes(20), wrong_checksum]
+    for hour, content in enumerate(intact + damaged):
+        (tmp_path / f"2024-04-29-{hour}.json.gz").write_bytes(content)
+    archive = ArchiveFolder(spark, str(tmp_path), "skip", inspected_bytes=inspected_bytes)
+    assert archive.lines().count() == 90_000
+    assert sorted(archive.damaged) == archive.names()[len(intact) :]
+    assert all(archive.damaged.values())
+
+
+def test_a_load_accounts_for_every_file_and_takes_nothing_from_a_damaged_one(
+    spark, table, output, tmp_path
+):
+    def gzipped(*lines):
+        return gzip.compress("".join(f"{line}\n" for line in lines).encode())
+
+    table.create()
+    table.append(frame(spark, [event(event_id="1", kind="old"), event(event_id="9", kind="old")]))
+    hours = {
+        2: gzipped(raw_event(id=1, type="early"), "", "{", raw_event(id=2), raw_event(id=2)),
+        10: gzipped(raw_event(id="1", type="late")),
+        11: gzipped(raw_event(id=1, type="lost"), raw_event(id=3))[:-4],
+        12: gzipped(),
+    }
+    for hour, content in hours.items():
+        (tmp_path / f"2024-04-29-{hour}.json.gz").write_bytes(content)
+    assert_same_rows(
+        load_archive_folder(str(tmp_path), table, output).collect(),
+        [
+            ("2024-04-29-2.json.gz", "loaded", 5, 3, 1, 0),
+            ("2024-04-29-10.json.gz", "loaded", 1, 1, 0, 1),
+            ("2024-04-29-11.json.gz", "damaged", 0, 0, 0, 0),
+            ("2024-04-29-12.json.gz", "loaded", 0, 0, 0, 0),
+        ],
+    )
+    stored = dict(tuples(table.read(), "event_id", "event_type"))
+    assert stored == {"1": "late", "2": "PushEvent", "9": "old"}
+    assert json.loads(Path(output.path("damaged_files.json")).read_text()) == {
+        "2024-04-29-11.json.gz": "The file ends before its compressed data does"
+    }
+
+
+def test_a_load_of_damaged_files_alone_leaves_the_table_as_it_is(spark, table, output, tmp_path):
+    table.create()
+    table.append(frame(spark, [event()]))
+    before = table.version()
+    write_damaged_hour(tmp_path)
+    assert tuples(load_archive_folder(str(tmp_path), table, output), "status") == [("damaged",)]
+    assert table.version() == before
 
 
 def test_runs_go_on_past_damaged_files_and_name_them(spark, table, output, tmp_path):
@@ -119,12 +176,12 @@ def test_runs_go_on_past_damaged_files_and_name_them(spark, table, output, tmp_p
     (folder / "2024-04-29-17.json.gz").write_bytes(gzip.compress(raw_event().encode()))
     full_run(ArchiveFolder(spark, str(folder), "skip"), table, output, AS_OF)
     named = json.loads(Path(output.path("damaged_files.json")).read_text())
-    assert named == ["2024-04-29-15.json.gz", "2024-04-29-16.json.gz"]
+    assert list(named) == ["2024-04-29-15.json.gz", "2024-04-29-16.json.gz"]
 
     streamed = EventTable(spark, str(tmp_path / "streamed"))
     archive = ArchiveFolder(spark, str(folder), "skip")
     ArchiveIngest(streamed, str(tmp_path / "job")).work_off(archive, step_bytes=1)
-    assert table.read().count() == streamed.read().count() == 1 and sorted(archive.damaged) == named
+    assert table.read().count() == streamed.read().count() == 1 and archive.damaged == named
 
 
 def test_a_table_can_be_rebuilt_from_exported_arrays(spark, table, output, tmp_path):
@@ -136,6 +193,36 @@ def test_a_table_can_be_rebuilt_from_exported_arrays(spark, table, output, tmp_p
     assert sorted(tuples(table.read(), "event_type")) == [(f"version {n}",) for n in (22, 23, 24)]
 
 
+def test_exported_runs_are_plain_json_and_leave_each_other_alone(spark, table, output, tmp_path):
+    folder = tmp_path / "backup"
+
+    def export(lines, run, hour, **limits):
+        rows = frame(spark, archive_rows({"2024-04-29-2.json.gz": lines}, step=7), ARCHIVE_LINE)
+        run_time = datetime(2024, 3, 10, hour)
+        return export_array_files(archive_records(rows), str(folder), run, run_time, **limits)
+
+    def contents(path):
+        return [file.read_bytes() for file in sorted(Path(path).glob("*/part-*"))]
+
+    lines = ["null", raw_event(id="ö🌱", payload=None), "[1]", raw_event(id=2), raw_event(id=3)]
+    first = export(["{", *lines], "weekly_100%", 2, per_file=4, file_bytes=100)
+    saved = contents(first)
+    assert [len(json.loads(content)) for content in saved] == [2, 2, 1]
+    assert [value for content in saved for value in json.loads(content)] == [
+        json.loads(line) for line in lines
+    ]
+    assert export(["7", raw_event(id=3)], "daily", 3) and not export(["{"], "broken", 4)
+    with pytest.raises(FileExistsError):
+        export(["7"], "weekly_100%", 2)
+    assert contents(first) == saved and len(list(folder.iterdir())) == 2
+
+    assert rebuild_table(read_array_files(spark, str(folder)), table, output).skipped == 3
+    assert_same_rows(
+        places_in_runs(output.read("lineage")).collect(),
+        [("ö🌱", "weekly_100%", 2), ("2", "weekly_100%", 4), ("3", "daily", 2)],
+    )
+
+
 def test_each_run_saves_its_own_snapshot_and_an_empty_one_saves_nothing(spark, tmp_path):
     records = archive_records(frame(spark, archive_rows(FILES), ARCHIVE_LINE))
     first = save_snapshot(records, str(tmp_path), datetime(2024, 4, 30, 6))
