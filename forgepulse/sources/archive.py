@@ -3,7 +3,7 @@
 import logging
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from functools import reduce
@@ -26,8 +26,11 @@ log = logging.getLogger(__name__)
 _NAME = r"\d{4}-\d\d-\d\d-\d\d?\.json\.gz"
 # The archive name in the path of a single file, or in that of one part of an hour.
 _NAME_IN_PATH = rf"/({_NAME})(/part=\d+/[^/]+)?$"
-# The archive name and the cause in the error of a read that failed.
-_READ_FAILURE = rf"FAILED_READ_FILE.*?/({_NAME}).*?Caused by: ([^\n]*)"
+# The archive name and the cause in the error of a read that failed on a file's bytes. Failures of
+# the storage, such as time-outs and refused access, have exception classes of their own.
+_READ_FAILURE = (
+    rf"FAILED_READ_FILE.*?/({_NAME}).*?Caused by: [\w.]+\.((?:IO|EOF|Checksum|Zip)Exception[^\n]*)"
+)
 
 # A gzip member without content, less its last byte, which is zero.
 _EMPTY_GZIP_MEMBER = bytes.fromhex("1f8b0800000000000003 0300 00000000 000000")
@@ -150,14 +153,19 @@ class ArchiveFolder:
 
     def _sound(self, names: Sequence[str]) -> list[str]:
         """The hours that can be read to their end."""
-        suspects = sorted(set(names) - self.damaged.keys())
-        if suspects and self.on_damage != "fail":
-            for name, error in self._errors(suspects).items():
-                log.warning("the archive file %s is damaged: %s", name, error)
-                self.damaged[name] = error
+        suspects = set() if self.on_damage == "fail" else set(names) - self.damaged.keys()
+        for name, error in _past_failed_reads(self._inspect, suspects).items():
+            log.warning("the archive file %s is damaged: %s", name, error)
+            self.damaged[name] = error
         return [name for name in names if name not in self.damaged]
 
-    def _errors(self, names: Sequence[str]) -> dict[str, str]:
+    def _inspect(self, names: Sequence[str]) -> dict[str, str]:
+        """The errors of the damaged hours. Files too large to inspect are streamed through."""
+
+        def stream_through(large: Sequence[str]) -> dict[str, str]:
+            self._text(large).count()
+            return {}
+
         paths = [f"{self.folder}/{name}" for name in names]
         hours = (
             inspect_gzip_files(self.spark, paths, self.inspected_bytes)
@@ -169,21 +177,7 @@ class ArchiveFolder:
         errors = dict.fromkeys(set(names) - {hour.name for hour in hours}, "The file is empty")
         errors |= {hour.name: hour.error for hour in hours if hour.error}
         too_large = {hour.name for hour in hours if not hour.is_inspected and not hour.error}
-        return errors | self._read_errors(too_large)
-
-    def _read_errors(self, names: set[str]) -> dict[str, str]:
-        """Stream through hours of any size. Spark names the file at which a read fails."""
-        errors: dict[str, str] = {}
-        while suspects := sorted(names - errors.keys()):
-            try:
-                self._text(suspects).count()
-                break
-            except (Py4JJavaError, PySparkException) as error:
-                found = re.search(_READ_FAILURE, str(error), re.DOTALL)
-                if not found or found[1] not in suspects:
-                    raise
-                errors[found[1]] = found[2]
-        return errors
+        return errors | _past_failed_reads(stream_through, too_large)
 
     def land(self, lines: DataFrame, lines_per_part: int = 100_000, as_parts: bool = False) -> None:
         """Write archive lines. Each hour appears whole, and in archive order.
@@ -224,6 +218,22 @@ class ArchiveFolder:
         writer.option("maxRecordsPerFile", 0).text(target, lineSep="\0")
 
 
+def _past_failed_reads(
+    check: Callable[[Sequence[str]], dict[str, str]], names: Collection[str]
+) -> dict[str, str]:
+    """The errors that ``check`` returns, and those of the hours it had to be run again without."""
+    errors: dict[str, str] = {}
+    while suspects := sorted(set(names) - errors.keys()):
+        try:
+            return errors | check(suspects)
+        except (Py4JJavaError, PySparkException) as error:
+            found = re.search(_READ_FAILURE, str(error), re.DOTALL)
+            if not found or found[1] not in suspects:
+                raise
+            errors[found[1]] = found[2]
+    return errors
+
+
 def _read_options(salvage: bool) -> dict[str, str | bool]:
     return {"recursiveFileLookup": True, "lineSep": "\n", "ignoreCorruptFiles": salvage}
 

@@ -87,3 +87,14 @@ def test_each_collector_has_its_own_default_quota(command, monkeypatch, argument
     monkeypatch.setattr(collection, "fill_quota", lambda rows, size: quotas.append(size) or rows)
     command(f"collect {arguments} --archive --output --as-of 2024-04-30")
     assert quotas == [quota]
+
+
+def test_load_fails_only_if_no_intact_file_has_a_usable_event(spark, table, tmp_path, capsys):
+    # A made-up error page in place of a download.
+    (tmp_path / "2024-04-29-4.json.gz").write_text("Bad Gateway")
+    arguments = ["load", "--archive", str(tmp_path), "--table", table.path]
+    arguments += ["--output", str(tmp_path / "output")]
+    assert main(arguments, spark) == 1
+    (tmp_path / "2024-04-29-5.json.gz").write_bytes(gzip.compress(raw_event().encode()))
+    assert main(arguments, spark) == 0 and table.read().count() == 1
+    assert "2024-04-29-4.json.gz|damaged" in capsys.readouterr().out

@@ -142,3 +142,12 @@ def test_exact_median(spark):
     rows += [("hot", None), ("only nulls", None)]
     values = spark.createDataFrame(rows, "key string, value double")
     assert_same_rows(exact_median(values, ["key"], "value").collect(), expected)
+
+
+def test_a_large_group_is_numbered_across_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(900).selectExpr("id", "greatest(id div 3, 199) AS key")
+    numbers = dict(tuples(number_rows(rows, ["id"], "number", ["key"]), "id", "number"))
+    assert numbers == {row: row + 1 if row < 600 else row % 3 + 1 for row in range(900)}

@@ -127,6 +127,14 @@ def test_every_kind_of_damage_is_found_in_files_of_any_size(spark, tmp_path, ins
     assert all(archive.damaged.values())
 
 
+def test_a_file_that_no_longer_fits_its_stored_checksum_is_damaged(spark, tmp_path):
+    landed(spark, tmp_path)
+    spoiled = tmp_path / "2024-04-29-15.json.gz"
+    spoiled.write_bytes(spoiled.read_bytes()[:30])
+    archive = ArchiveFolder(spark, str(tmp_path), "skip")
+    assert archive.lines().count() == 50 and list(archive.damaged) == [spoiled.name]
+
+
 def test_a_load_accounts_for_every_file_and_takes_nothing_from_a_damaged_one(
     spark, table, output, tmp_path
 ):
