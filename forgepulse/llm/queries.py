@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forgepulse.llm import bpe
+from forgepulse.llm import alignment, bpe, lexical_search, sequence_packing
 from forgepulse.llm.chosen_path import jaccard_join
 from forgepulse.llm.curve_search import nearest_neighbours
 from forgepulse.llm.embedding_dedup import embedding_near_duplicates
@@ -27,11 +27,14 @@ from forgepulse.llm.url_filter import (
 )
 from forgepulse.operators.literals import literal_rows
 from forgepulse.operators.partitioning import across_cores
-from forgepulse.scratch import materialize
+from forgepulse.scratch import frees_scratch, materialize
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (1, 2, 3)
 QUERY_EVERY = 100
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT = 1
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 SITE_RULES = [
     ("net", "/", BLOCK),
@@ -147,3 +150,35 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select(
         "page_id", "host", "path", rule.alias("rule"), "verdict", pattern.alias("pattern")
     )
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of a document lies in the training sequences, and a checksum of its ids."""
+    docs = documents(spark, sf_dir)
+    tokenized = sequence_packing.with_tokens(docs, VOCABULARY_FILE, END_OF_DOCUMENT)
+    pieces = sequence_packing.cut_into_pieces(tokenized, SEQUENCE_TOKENS).select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens"
+    )
+    return sequence_packing.place_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+
+    @frees_scratch
+    def index_and_search(items: DataFrame) -> DataFrame:
+        return lexical_search.search(items, lexical_search.build_index(documents(spark, sf_dir)))
+
+    return index_and_search(_table(spark, sf_dir, "benchmark"))
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links are."""
+    pair = alignment.TokenizerPair(spark, *ALIGNED_TOKENIZERS)
+    summary = alignment.summary(pair.alignment()).alias("summary")
+    aligned = materialize(
+        documents(spark, sf_dir).select("doc_id", summary).select("doc_id", "summary.*")
+    )
+    return alignment.score_links(aligned, alignment.count_links(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
