@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from forgepulse.llm.batches import as_lists, run_starts, sorted_groups
 from forgepulse.llm.hilbert import Curves
 from forgepulse.llm.samples import bounded_sample
-from forgepulse.llm.vectors import commonest_dimension, doubles, is_usable
+from forgepulse.llm.vectors import by_length, doubles, is_usable
 from forgepulse.operators.partitioning import spread
 from forgepulse.scratch import frees_scratch, materialize
 
@@ -182,9 +182,10 @@ def nearest_neighbours(
     that the queries in a sample of at most ``probes`` reach ``recall``. The curves are scaled on
     at most ``sample_size`` vectors, and all vectors are indexed.
 
-    Rows take no part if the id is null, or if the vector is null or zero, holds a null or
-    non-finite component, or differs from the corpus's commonest length. Rows count one by one even
-    if they repeat. Further columns are ignored, and an empty table gives no rows.
+    Rows take no part if the id is null, or if the vector is null or zero or holds a null or
+    non-finite component. Vectors of different lengths have no distance, so each length is indexed
+    and searched on its own. Rows count one by one even if they repeat. Further columns are
+    ignored, and an empty table gives no rows.
     """
     if min(k, curves, probes, sample_size) < 1:
         raise ValueError("k, curves, probes and sample_size must be positive")
@@ -195,16 +196,18 @@ def nearest_neighbours(
         for rows, is_query in ((corpus, False), (queries, True))
     )
     vector = F.col("vector")
-    dimension, total = commonest_dimension(corpus, vector)
-    matches = corpus.sparkSession.createDataFrame([], _MATCH)
-    if total:
-        usable = is_usable(vector) & (F.size(vector) == dimension)
-        sample = bounded_sample(corpus.filter(usable), F.struct("id", vector), sample_size, total)
+    both = corpus.union(queries).filter(is_usable(vector))
+    found = _merge(corpus.sparkSession.createDataFrame([], _MATCH).limit(0), k)
+    for group in by_length(both, vector, F.max("is_query") & ~F.min("is_query")):
+        indexed = group.filter(~F.col("is_query"))
+        total = indexed.count()
+        sample = bounded_sample(indexed, F.struct("id", vector), sample_size, total)
         fitted = Curves.fit(doubles(sample["vector"].combine_chunks()), curves, seed)
         added = {"keys": _keys(vector, fitted), "serial": F.monotonically_increasing_id()}
-        points = materialize(corpus.union(queries).filter(usable).withColumns(added))
+        points = materialize(group.withColumns(added))
         positions = _positions(points)
-        if window is None:
-            window = max(_MIN_WINDOW, _measure_window(points, positions, k, recall, probes))
-        matches = _search(points, positions, total, k, max(window, k + 1))
-    return _merge(matches, k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+        reach = window
+        if reach is None:
+            reach = max(_MIN_WINDOW, _measure_window(points, positions, k, recall, probes))
+        found = found.union(_merge(_search(points, positions, total, k, max(reach, k + 1)), k))
+    return found.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -25,7 +25,7 @@ from forgepulse.llm.tiles import (
     shortlist,
     verified_links,
 )
-from forgepulse.llm.vectors import commonest_dimension, is_usable, unit_length, well_scaled
+from forgepulse.llm.vectors import by_length, is_usable, unit_length, well_scaled
 from forgepulse.scratch import frees_scratch, materialize
 
 # Keys are as long as leaves about so many vectors in a bucket. A bucket's top bits name its table.
@@ -102,8 +102,6 @@ def _links(
     items: DataFrame, threshold: float, recall: float, sample_size: int, block_rows: int, seed: int
 ) -> DataFrame:
     total = items.count()
-    if total < 2:
-        return items.sparkSession.createDataFrame([], LINKS)
     sample = bounded_sample(items.select("vector"), F.col("vector"), sample_size, total)
     sample = unit_length(well_scaled(sample["vector"].combine_chunks()))
     centres = _clique_centres(sample, threshold)
@@ -148,24 +146,24 @@ def embedding_near_duplicates(
     found with about the chance ``recall``, and closer pairs more surely. The codes are learned
     from at most ``sample_size`` vectors, and all vectors are indexed.
 
-    Vectors that are null or zero, hold a null or non-finite component, or differ from the
-    commonest length link with nothing. Rows count one by one even if they repeat. A null id names
-    a component only if it has no other. Further columns are ignored, and an empty table gives no
-    rows.
+    Vectors that are null or zero, or hold a null or non-finite component, link with nothing. Those
+    of different lengths have no cosine, so each length gets codes and tables of its own. Rows count
+    one by one even if they repeat. A null id names a component only if it has no other. Further
+    columns are ignored, and an empty table gives no rows.
     """
     if not (0 < threshold < 1 and 0 < recall <= 1):
         raise ValueError("need 0 < threshold < 1 and 0 < recall <= 1")
     vector = F.col(vector_col)
-    dimension, _ = commonest_dimension(vectors, vector)
     halves = (F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low"))
-    usable = is_usable(vector) & (F.size(vector) == dimension)
     rows = vectors.select(
         F.col(id_col).alias("key"),
-        F.when(usable, F.struct(*halves)).alias("fingerprint"),
+        F.when(is_usable(vector), F.struct(*halves)).alias("fingerprint"),
         vector.alias("vector"),
     )
     items = collapse_copies(rows, "vector")
-    links = _links(items, threshold, recall, sample_size, block_rows, seed)
+    links = vectors.sparkSession.createDataFrame([], LINKS).limit(0)
+    for group in by_length(items, F.col("vector"), F.count("*") > 1):
+        links = links.union(_links(group, threshold, recall, sample_size, block_rows, seed))
     return assign_classes(rows.drop("vector"), items, links).select(
         F.col("key").alias(id_col),
         "n_links",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.llm.batches import as_matrix
+from forgepulse.scratch import materialize
 
 
 def is_usable(vector: Column) -> Column:
@@ -14,10 +15,18 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def commonest_dimension(rows: DataFrame, vector: Column) -> tuple[int, int]:
-    """The commonest length of the usable vectors, and how many have it; else (0, 0)."""
-    lengths = rows.filter(is_usable(vector)).groupBy(F.size(vector).alias("length")).count()
-    return tuple(lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0))
+def by_length(rows: DataFrame, vector: Column, is_wanted: Column) -> list[DataFrame]:
+    """The rows in one group for each length of vector whose aggregate ``is_wanted`` holds.
+
+    Only vectors of equal length can be compared. Those of the rarer lengths are set aside in one
+    pass, so that the whole table isn't read again for each of them.
+    """
+    length = F.size(vector)
+    groups = rows.groupBy(length.alias("length")).agg(F.count("*").alias("rows"), is_wanted)
+    ranked = sorted(groups.collect(), key=lambda group: (-group.rows, group.length))
+    lengths = [size for size, _, wanted in ranked if wanted]
+    rare = materialize(rows.filter(length.isin(lengths[1:]))) if lengths[1:] else None
+    return [(rare if place else rows).filter(length == n) for place, n in enumerate(lengths)]
 
 
 def doubles(vectors: pa.Array) -> np.ndarray:

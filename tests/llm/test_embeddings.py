@@ -14,7 +14,7 @@ from forgepulse.llm.vectors import unit_length
 from tests.llm.support import expected_classes, read_table, vectors_of, with_clashes
 from tests.support import assert_same_rows, tuples
 
-UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
+UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
 
 
 def recall_of(found, points, queries, k=10):
@@ -70,6 +70,21 @@ def test_search_among_odd_rows(spark):
     ]
 
 
+def test_vectors_of_rarer_lengths_find_and_link_each_other(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [-1.0, 0.0]), (3, [0.0, -3.0])]
+    rows += [(100, [1.0, 2.0, 3.0]), (101, [1.0, 2.0, 3.0]), (102, [1.0, 2.0, 3.5])]
+    rows += [(200, [5.0]), (301, [1.0] * 4), (302, [2.0] * 4)]
+    vectors = vectors_of(spark, rows)
+    found = nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"), k=2)
+    expected = [(0, 1, 1, math.sqrt(2)), (0, 2, 2, 2.0), (100, 1, 101, 0.0), (100, 2, 102, 0.5)]
+    assert_same_rows(found.collect(), expected)
+    linked = embedding_near_duplicates(vectors).filter("n_links > 0")
+    assert sorted(tuples(linked, "vec_id", "n_links", "component_id")) == [
+        *((n, 2, 100) for n in (100, 101, 102)),
+        *((n, 1, 301) for n in (301, 302)),
+    ]
+
+
 def test_search_without_rows_or_without_queries(spark):
     nothing, one = vectors_of(spark, []), vectors_of(spark, [(1, [1.0])])
     assert nearest_neighbours(nothing, one).collect() == []
@@ -110,11 +125,28 @@ def test_near_duplicates_among_odd_rows(spark):
     rows += [(4, [0.0, 1.0])] * 2 + list(enumerate(UNUSABLE * 2, 10))
     found = embedding_near_duplicates(with_clashes(vectors_of(spark, rows), "key vector kept"))
     expected = [(2, 2, 1, False), (1, 2, 1, True), (None, 2, 1, False), (3, 0, 3, True)]
-    expected += [(4, 1, 4, True)] * 2 + [(n, 0, n, True) for n in range(10, 24)]
+    expected += [(4, 1, 4, True)] * 2 + [(n, 0, n, True) for n in range(10, 22)]
     assert_same_rows(found.collect(), expected)
     assert embedding_near_duplicates(vectors_of(spark, [])).collect() == []
 
 
+def test_near_duplicate_query_finds_planted_links_down_to_the_threshold(spark, tmp_path):
+    random = np.random.default_rng(5)
+    points = unit_length(random.normal(size=(3000, 48)))
+    sideways = points[2000:] - (points[2000:] * points[:1000]).sum(axis=1)[:, None] * points[:1000]
+    cosines = random.uniform(0.93, 1, (1000, 1))
+    points[2000:] = cosines * points[:1000] + np.sqrt(1 - cosines**2) * unit_length(sideways)
+    # The second of these has the length 20, so their cosine is 19 / 20 without any rounding.
+    points[1500:1502] = np.pad([[1, 0, 0, 0, 0], [19, 5, 3, 2, 1]], [(0, 0), (0, 43)])
+    vectors_of(spark, enumerate(points)).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = near_duplicate_embeddings(spark, str(tmp_path))
+    found = sorted(tuples(found, "vec_id", "component_id", "n_links"))
+    expected = expected_classes(range(3000), unit_length(points) @ unit_length(points).T >= 0.95)
+    assert found[1501] == (1501, 1500, 1) and sum(row[2] for row in expected) > 1300
+    assert all(got[2] <= wanted[2] for got, wanted in zip(found, expected))
+    assert sum(got != wanted for got, wanted in zip(found, expected)) <= 4
+
+
 def test_near_duplicate_query_links_nothing_among_unrelated_vectors(spark, data_root):
     found = near_duplicate_embeddings(spark, f"{data_root}/sf0.001")
     assert found.columns == ["vec_id", "n_links", "component_id", "kept"]
