@@ -110,15 +110,15 @@ def train_language_model(
     """Count the n-grams of all labelled texts, whole.
 
     Rows with a null label, or without a letter, teach nothing. Each task adds up its own counts,
-    and only the matrix of languages by buckets is collected. More labels than fit a matrix of
-    ``MAX_MODEL_BYTES`` are an error that fewer ``bits`` resolve.
+    and only the matrix of languages by buckets is collected. Every label is learned: where there
+    are so many that it would exceed ``MAX_MODEL_BYTES``, it gets fewer than ``2 ** bits`` buckets.
     """
-    buckets = 1 << bits
     lang = F.col(lang_col).cast("string").alias("lang")
     labelled = docs.select(lang, text_bytes(text_col).alias("text")).dropna(subset="lang")
     labels = labelled.select("lang").distinct().count()
-    if 4 * labels * buckets > MAX_MODEL_BYTES:
-        raise ValueError(f"{labels} languages with {buckets} buckets make too large a model")
+    while bits > 1 and (4 * labels << bits) > MAX_MODEL_BYTES:
+        bits -= 1
+    buckets = 1 << bits
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = NgramHasher(longest, bits)

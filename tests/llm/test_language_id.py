@@ -1,5 +1,9 @@
+import math
+import re
 import zlib
 from collections import Counter
+from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -55,9 +59,34 @@ def test_ties_go_to_the_first_label_and_an_empty_model_knows_nothing(spark):
     assert identify_language(docs_of(spark, []), empty).collect() == []
 
 
-def test_a_model_that_is_too_large_to_broadcast_is_refused(spark):
-    with pytest.raises(ValueError):
-        train_language_model(docs_of(spark, [(n, "a", f"l{n}") for n in range(600)]))
+def test_any_number_of_labels_is_learned_in_a_model_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_MODEL_BYTES", 8 << 20)
+    random = Random(1)
+    rows = [(n, "".join(random.choices(ascii_lowercase, k=20)) * 9, f"l{n}") for n in range(600)]
+    docs = docs_of(spark, rows)
+    model = train_language_model(docs)
+    assert len(model.languages) == 600 and model.log_probabilities.nbytes <= 8 << 20
+    assert identify_language(docs, model).filter("lang_pred <> lang").isEmpty()
+
+
+def test_scores_equal_naive_bayes_on_unhashed_n_grams(spark):
+    def grams(text):
+        spaced = f" {' '.join(re.findall(r'[a-zа-я]+', text.lower()))} "
+        return [f"{spaced}  "[at : at + n] for at in range(len(spaced)) for n in (1, 2, 3)]
+
+    known = [(1, ENGLISH, "en"), (2, "they were", "en"), (3, "the wetter war gut", "de")]
+    known += [(4, RUSSIAN, "ru")]
+    texts = ["War, 1 the", "wet", "и he"]
+    model = train_language_model(docs_of(spark, known), bits=20)
+    for row in identify_language(docs_of(spark, enumerate(texts)), model).collect():
+        joint = {}
+        for lang, n_texts in Counter(lang for _, _, lang in known).items():
+            counts = Counter(gram for _, text, own in known if own == lang for gram in grams(text))
+            total = counts.total() + 0.1 * 2**20
+            likelihood = math.prod((counts[gram] + 0.1) / total for gram in grams(row.text))
+            joint[lang] = n_texts * likelihood ** (1 / 3)
+        assert row.lang_pred == max(joint, key=joint.get)
+        assert row.score == pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-4)
 
 
 def test_cutting_a_text_into_pieces_changes_no_count(monkeypatch):
