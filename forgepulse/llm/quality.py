@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from forgepulse.llm.batches import as_ragged
 from forgepulse.llm.frames import null_safe, text_bytes
-from forgepulse.llm.quality_classifier import FEATURES, ShapeClassifier, text_features
+from forgepulse.llm.quality_classifier import FEATURES, TextClassifier, text_features
 from forgepulse.llm.samples import bounded_sample
 from forgepulse.llm.url_filter import url_host, url_path
+from forgepulse.llm.word_evidence import WordEvidence
 from forgepulse.scratch import frees_scratch, materialize
 
 # A prior weighs as much as this many documents at least and at most.
 _MIN_STRENGTH, _MAX_STRENGTH = 2.0, 1e9
 _NEAR_ZERO = 1e-9
+_SUMS = ("size", "good", "squares")
 
 
 def site_of(url: Column) -> tuple[Column, Column]:
@@ -28,31 +30,44 @@ def site_of(url: Column) -> tuple[Column, Column]:
     return url_host(url), F.regexp_extract(url_path(url), r"^/[^/]*/", 0)
 
 
-def _fit(measured: DataFrame, labels: DataFrame, max_examples: int) -> ShapeClassifier:
+def _training_labels(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The mean label ``y`` of at most ``max_examples`` ids, which is why they may be broadcast."""
     known = labels.filter(F.col("label").between(0, 1)).groupBy("id").agg(F.avg("label").alias("y"))
-    examples = measured.select("id", "features").dropna().distinct().join(known, "id")
-    examples = materialize(examples)
+    chosen = known.join(texts, "id", "semi").orderBy(F.xxhash64("id")).limit(max_examples)
+    return F.broadcast(materialize(chosen))
+
+
+def _fit(measured: DataFrame, known: DataFrame, max_examples: int) -> TextClassifier:
+    examples = materialize(measured.select("id", "features").dropna().join(known, "id").distinct())
     sample = bounded_sample(examples, F.struct("id", "features"), max_examples, examples.count())
     features = as_ragged(sample["features"].combine_chunks())[0].reshape(-1, FEATURES)
-    return ShapeClassifier.fit(features, sample["y"].to_numpy())
+    return TextClassifier.fit(features, sample["y"].to_numpy())
 
 
-def _strength(
-    groups: DataFrame, level: str, parent: Column, parents: int, variance: float
-) -> float:
-    """The weight of a level's prior, in documents, by the method of moments.
+def _strength(groups: DataFrame, level: str, parent_keys: list[str]) -> float:
+    """The weight of a level's prior, in documents: the variance within groups over that between.
 
-    The groups' means scatter around their parents' partly by chance. What is left is the variance
-    of the prior.
+    Both come from an analysis of variance for groups of uneven size. A parent with a single group
+    says nothing about how groups differ, however many documents it has, and is left out.
     """
-    size, good = F.col(f"{level}_size"), F.col(f"{level}_good")
-    scatter, count, documents = groups.agg(
-        F.sum(size * (good / size - parent) ** 2), F.count("*"), F.sum(size)
-    ).first()
-    between = ((scatter or 0) - (count - parents) * variance) / (documents or 1)
-    if between <= 0 or count <= parents:
+    size, good, squares = (F.col(f"{level}_{name}") for name in _SUMS)
+    total, explained = F.sum(size), F.sum(good * good / size)
+    parents = groups.filter(size > 0).groupBy(parent_keys).agg(
+        (F.count("*") - 1).alias("freedom_between"),
+        (total - F.count("*")).alias("freedom_within"),
+        (explained - F.sum(good) ** 2 / total).alias("scatter_between"),
+        (F.sum(squares) - explained).alias("scatter_within"),
+        (total - F.sum(size**2) / total).alias("spread"),
+    )
+    sums = [F.sum(name).alias(name) for name in parents.drop(*parent_keys).columns]
+    pooled = parents.filter(F.col("freedom_between") > 0).agg(*sums).first()
+    if not pooled.freedom_within:
         return _MAX_STRENGTH
-    return float(np.clip(variance / between - 1, _MIN_STRENGTH, _MAX_STRENGTH))
+    within = pooled.scatter_within / pooled.freedom_within
+    between = (pooled.scatter_between - pooled.freedom_between * within) / pooled.spread
+    if between <= 0:
+        return _MAX_STRENGTH
+    return float(np.clip(within / between, _MIN_STRENGTH, _MAX_STRENGTH))
 
 
 def _logit(chance: Column) -> Column:
@@ -69,23 +84,17 @@ def shrink_by_site(scored: DataFrame) -> DataFrame:
     """
     text_score = F.col("text_score")
     scored = materialize(scored.withColumns({n: null_safe(F.col(n)) for n in ("host", "path")}))
-    mean, variance = scored.agg(F.avg(text_score), F.var_pop(text_score)).first()
-    mean, variance = 0.5 if mean is None else mean, variance or 0.0
+    [mean] = scored.agg(F.coalesce(F.avg(text_score), F.lit(0.5))).first()
 
-    def totals(rows: DataFrame, keys: list[str], size: Column, good: Column) -> DataFrame:
-        sums = (size.alias(f"{keys[-1]}_size"), F.zeroifnull(good).alias(f"{keys[-1]}_good"))
-        return materialize(rows.groupBy(keys).agg(*sums))
+    def totals(rows: DataFrame, keys: list[str], sums: list[Column]) -> DataFrame:
+        named = (F.zeroifnull(total).alias(f"{keys[-1]}_{n}") for total, n in zip(sums, _SUMS))
+        return materialize(rows.groupBy(keys).agg(*named))
 
-    paths = totals(scored, ["host", "path"], F.count(text_score), F.sum(text_score))
-    hosts = totals(paths, ["host"], F.sum("path_size"), F.sum("path_good"))
+    moments = [F.count(text_score), F.sum(text_score), F.sum(text_score * text_score)]
+    paths = totals(scored, ["host", "path"], moments)
+    hosts = totals(paths, ["host"], [F.sum(f"path_{name}") for name in _SUMS])
     sites = materialize(paths.join(hosts, "host"))
-
-    hosts, paths = hosts.filter(F.col("host_size") > 0), sites.filter(F.col("path_size") > 0)
-    host_mean = F.col("host_good") / F.col("host_size")
-    strengths = {
-        "host": _strength(hosts, "host", F.lit(mean), 1, variance),
-        "path": _strength(paths, "path", host_mean, hosts.count(), variance),
-    }
+    strengths = {"host": _strength(hosts, "host", []), "path": _strength(paths, "path", ["host"])}
 
     def posterior(level: str, prior: Column, without_own: bool = False) -> Column:
         size, good = F.col(f"{level}_size"), F.col(f"{level}_good")
@@ -122,15 +131,19 @@ def score_quality(
     row: its id, ``host``, ``path``, ``text_score``, the columns of ``shrink_by_site``, and ``keep``
     (whether ``score`` reaches ``threshold``).
 
-    A text without words has no text score and is not kept. Null is a host or path like any other.
-    Null labels are ignored and repeated ones averaged; without any, all texts score 1/2. Repeated
-    rows count one by one, further columns are ignored, and an empty table gives no rows.
+    A text without words has no text score and is not kept, and a very long one is measured whole.
+    Null is a host or path like any other. Null labels are ignored and repeated ones averaged;
+    without any, all texts score 1/2. Repeated rows count one by one, further columns are ignored,
+    and an empty table gives no rows.
     """
-    features = text_features(text_bytes(text_col)).alias("features")
     key = F.col(id_col).alias("id")
-    measured = materialize(docs.select(key, host.alias("host"), path.alias("path"), features))
+    texts = docs.select(key, host, path, text_bytes(text_col)).toDF("id", "host", "path", "text")
     labels = labels.select(key, F.col(label_col).cast("double").alias("label"))
-    classifier = _fit(measured, labels, max_examples)
+    known = _training_labels(texts, labels, max_examples)
+    evidence = WordEvidence.fit(texts.join(known, "id").select("text", "y"))
+    features = text_features(F.col("text"), evidence).alias("features")
+    measured = materialize(texts.select("id", "host", "path", features))
+    classifier = _fit(measured, known, max_examples)
     text_score = classifier.probability(F.col("features")).alias("text_score")
     scored = shrink_by_site(measured.select("id", "host", "path", text_score))
     return scored.withColumn("keep", F.col("score") >= threshold).withColumnRenamed("id", id_col)

@@ -1,4 +1,4 @@
-"""A classifier that judges a text by its shape: length, kinds of characters and repetition."""
+"""A classifier that judges a text by its words and by its length, characters and repetition."""
 
 import math
 import string
@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forgepulse.llm.batches import as_matrix, text_slices
+from forgepulse.llm.word_evidence import WordEvidence
 
 _PROSE_MARKS = ".,;:'\"()-"
 _BYTE_CLASSES = np.array(
@@ -27,14 +28,14 @@ _BYTE_CLASSES = np.array(
     ],
     float,
 )
-FEATURES = len(_BYTE_CLASSES) + 7
+FEATURES = len(_BYTE_CLASSES) + 8
 
 _KNOT_QUANTILES = (0, 0.01, 0.03, 0.1, 0.3, 0.5, 0.7, 0.9, 0.97, 0.99, 1)
 _PENALTY = 0.5
 _MAX_STEPS = 50
 
 
-def _measure(text: bytes) -> list[float] | None:
+def _measure(text: bytes, evidence: WordEvidence) -> list[float] | None:
     words = text.split()
     if not words:
         return None
@@ -50,22 +51,24 @@ def _measure(text: bytes) -> list[float] | None:
         max(uses.values()) / len(words),
         sum(map(len, set(lines))) / sum(map(len, lines)),
         sum(line.endswith((b".", b"!", b"?", b'"')) for line in lines) / len(lines),
+        evidence.of(text),
     ]
 
 
-def text_features(text: Column) -> Column:
+def text_features(text: Column, evidence: WordEvidence) -> Column:
     """The measures of each whole text, given as bytes; null for a text without words."""
 
     @F.arrow_udf("array<float>")
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches):
-            yield pa.array([_measure(text or b"") for text in texts], pa.list_(pa.float32()))
+            measures = [_measure(text or b"", evidence) for text in texts]
+            yield pa.array(measures, pa.list_(pa.float32()))
 
     return features(text)
 
 
 @dataclass(frozen=True)
-class ShapeClassifier:
+class TextClassifier:
     """Logistic regression with a piecewise linear curve for each measure.
 
     Too little of a measure is often as telling as too much, which one weight could not express.
@@ -75,7 +78,7 @@ class ShapeClassifier:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray) -> "ShapeClassifier":
+    def fit(cls, features: np.ndarray, labels: np.ndarray) -> "TextClassifier":
         """Fit by Newton's method with a ridge penalty. Without examples every text scores 1/2."""
         columns = features.T if len(labels) else []
         knots = [np.unique(np.quantile(column, _KNOT_QUANTILES)) for column in columns]

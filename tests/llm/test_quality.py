@@ -1,3 +1,8 @@
+import codecs
+from collections import defaultdict
+from random import Random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +52,72 @@ def test_sites_that_differ_only_by_chance_get_the_global_prior(spark):
         assert row.score == pytest.approx(row.text_score)
 
 
+def planted_sites(random, strength):
+    """Hosts of very uneven size, whose paths scatter around them with a prior of this strength."""
+    rows = []
+    for host in range(40):
+        share = random.beta(12, 8)
+        for path in range(1 + host % 25):
+            chance = random.beta(strength * share, strength * (1 - share))
+            size = 6000 if host == 0 else random.integers(1, 60)
+            rows += [(f"h{host}", f"/{path}", float(x)) for x in random.random(size) < chance]
+    return [(str(n), host, path, 0.05 + 0.9 * x) for n, (host, path, x) in enumerate(rows)]
+
+
+def strength_by_hand(families):
+    families = [[np.array(group) for group in groups] for groups in families if len(groups) > 1]
+    groups = [group for family in families for group in family]
+    within = sum(g.var() * len(g) for g in groups) / sum(len(g) - 1 for g in groups)
+    excess = spread = 0
+    for family in families:
+        sizes, whole = np.array(list(map(len, family))), np.concatenate(family)
+        excess += sizes @ [(g.mean() - whole.mean()) ** 2 for g in family]
+        excess -= (len(family) - 1) * within
+        spread += len(whole) - sizes @ sizes / len(whole)
+    return within / (excess / spread)
+
+
+def test_posteriors_equal_a_plain_computation_that_recovers_a_planted_strength(spark):
+    rows = planted_sites(np.random.default_rng(1), strength=10)
+    hosts, paths = defaultdict(list), defaultdict(lambda: defaultdict(list))
+    for _, host, path, score in rows:
+        hosts[host].append(score)
+        paths[host][path].append(score)
+    of_hosts = strength_by_hand([hosts.values()])
+    of_paths = strength_by_hand([own.values() for own in paths.values()])
+    assert of_paths == pytest.approx(10, rel=0.2)
+
+    mean = np.mean([score for *_, score in rows])
+    found = shrink_by_site(rows_of(spark, rows, SCORED)).drop("id").distinct().collect()
+    for row in found:
+        host, path = hosts[row.host], paths[row.host][row.path]
+        host_posterior = (sum(host) + of_hosts * mean) / (len(host) + of_hosts)
+        path_posterior = (sum(path) + of_paths * host_posterior) / (len(path) + of_paths)
+        assert row[3:5] == pytest.approx((host_posterior, path_posterior))
+        others = (sum(host) - row.text_score + of_hosts * mean) / (len(host) - 1 + of_hosts)
+        prior = (sum(path) - row.text_score + of_paths * others) / (len(path) - 1 + of_paths)
+        good, bad = row.text_score * prior / mean, (1 - row.text_score) * (1 - prior) / (1 - mean)
+        assert row.score == pytest.approx(good / (good + bad))
+
+
+def test_a_huge_host_with_one_path_does_not_excuse_another_hosts_spam(spark):
+    rows = site("mixed", "/", 95, 5) + site("mixed", "/spam/", 2, 38)
+    rows = rows_of(spark, [*rows, ("doubtful", "mixed", "/spam/", 0.5)], SCORED)
+    score = F.when(F.col("id") % 10 < 7, 0.95).otherwise(0.05)
+    huge = spark.range(400_000).select(F.lit("other"), F.lit("huge"), F.lit("/"), score)
+    assert shrink_by_site(rows.union(huge)).filter("id = 'doubtful'").first().score < 0.11
+
+
+def test_words_tell_texts_of_the_same_shape_apart(spark):
+    random = Random(2)
+    words = "the a of river hills walked quietly through morning light and old town".split()
+    texts = [" ".join(random.choices(words, k=random.randrange(20, 60))) for _ in range(200)]
+    rows = list(enumerate(texts + [codecs.encode(text, "rot13") for text in texts]))
+    labels = rows_of(spark, [(n, int(n < 200)) for n in range(400) if n % 4], LABEL)
+    scored = score_quality(docs_of(spark, rows), labels, F.col("source"), F.col("lang"))
+    assert sorted(tuples(scored, "doc_id", "keep")) == [(n, n < 200) for n in range(400)]
+
+
 @pytest.mark.parametrize("labels", [[], [(3, 1), (3, 1), (1, 0), (4, None), (None, 0)]])
 def test_odd_rows(spark, labels):
     rows = [(1, None), (2, " "), *[(3, "Fine words.", "en", "a")] * 2, (None, "long " * 300_000)]
