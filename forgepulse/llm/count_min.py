@@ -1,8 +1,9 @@
 """A count-min sketch (Cormode and Muthukrishnan, 2005) that is too wide for any one machine.
 
 To tell once from twice, a sketch needs several cells for each key, so it grows with the corpus.
-It is therefore cut into shards of a fixed size and never assembled or broadcast. A partition sends
-each shard its own sketch's non-zero cells there, and hears back which of them reached two.
+It is therefore cut into shards of a fixed size and never assembled or broadcast. A key's cells all
+lie in one narrow block of columns, so that a single short number, its *entry*, names them. A
+partition's sketch is the sorted list of its entries, and merging sketches merges these lists.
 """
 
 from dataclasses import dataclass
@@ -10,66 +11,58 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from forgepulse.llm.batches import run_starts
-from forgepulse.llm.hashing import scramble
-from forgepulse.llm.packing import pack, unpack
+from forgepulse.llm import packing
 
-# What a partition and a shard tell each other.
-MESSAGE = "partition long, shard long, packed binary"
+_BLOCK_BITS = 4
+BLOCK_COLUMNS = 1 << _BLOCK_BITS
+
+
+def share_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """In which of ``parts`` even ranges the first lane of each key lies."""
+    return ((keys[0] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).view(np.int64)
 
 
 @dataclass(frozen=True)
 class ShardedCountMin:
-    """``shards`` sketches of ``depth`` rows and ``width`` columns, for keys in two 64-bit lanes."""
+    """``shards`` sketches, each of ``depth`` rows and ``blocks`` times ``BLOCK_COLUMNS`` columns.
+
+    As a ``relays.Question`` it asks whether the smallest count of an entry is two or more.
+    """
 
     shards: int
-    width: int
+    blocks: int
     depth: int
 
-    def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        """The shard that counts each key. Ascending keys fall into ascending shards."""
-        return ((keys[0] >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)).view(np.int64)
-
-    def _cells(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's cell in each row, numbered through all shards."""
-        first = self.shard_of(keys) * (self.depth * self.width)
-        columns = (scramble(keys[1], row) % np.uint64(self.width) for row in range(self.depth))
-        return np.stack(
-            [first + row * self.width + column.view(np.int64) for row, column in enumerate(columns)]
-        )
-
-    def sketch(self, partition: int, keys: np.ndarray) -> pa.Table:
-        """A partition's sketch, with counts that stop at two, as one message for each shard."""
-        hits = np.sort(self._cells(keys), axis=None)
-        starts = run_starts(hits)
-        twice = np.diff(starts, append=len(hits)) > 1
-        shards, cells = np.divmod(hits[starts], self.depth * self.width)
-        return messages(partition, *pack(shards, 2 * cells + twice))
-
-    def merge(self, sketches: pa.Table) -> pa.Table:
-        """Add up one shard's sketches, and tell each sender which of its cells reached two."""
-        senders, entries = unpack(sketches["packed"])
-        cells = entries >> 1
-        counts = np.zeros(self.depth * self.width, np.uint32)
-        np.add.at(counts, cells, (entries & 1).astype(np.uint32) + 1)
-        return replies(sketches, senders, cells, counts[cells] > 1)
-
-    def seem_repeated(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-        """Whether each key's smallest merged count is two or more. True for all that repeat."""
-        senders, cells = unpack(answers["packed"])
-        full = answers["shard"].to_numpy()[senders] * (self.depth * self.width) + cells
-        full = np.append(np.sort(full), np.iinfo(np.int64).max)
-        wanted = self._cells(keys)
-        return (full[np.searchsorted(full, wanted)] == wanted).all(axis=0)
-
-
-def messages(partition: int, shards: np.ndarray, packed: pa.Array) -> pa.Table:
-    """Rows from one partition to several shards."""
-    senders = np.full(len(shards), partition, np.int64)
-    return pa.table({"partition": senders, "shard": shards, "packed": packed})
-
-
-def replies(asked: pa.Table, senders: np.ndarray, values: np.ndarray, keep: np.ndarray) -> pa.Table:
-    """Send back some of the values of the messages ``asked``."""
-    answered, packed = pack(senders[keep], values[keep])
-    return asked.select(["partition", "shard"]).take(answered).append_column("packed", packed)
+    def __post_init__(self) -> None:
+        if self.shards * self._entries_of_a_shard >= 2**63:
+            raise ValueError(f"a sketch this wide can't have {self.depth} rows")
+
+    @property
+    def _entries_of_a_shard(self) -> int:
+        return self.blocks << _BLOCK_BITS * self.depth
+
+    def entries(self, keys: np.ndarray) -> np.ndarray:
+        """For keys in two lanes: their shard, their block, and their column there in each row."""
+        inside = (keys[1] % np.uint64(self._entries_of_a_shard)).view(np.int64)
+        return (share_of(keys, self.shards) * self._entries_of_a_shard + inside)[None]
+
+    def homes(self, entries: np.ndarray) -> np.ndarray:
+        return entries[0] // self._entries_of_a_shard
+
+    def pack(self, receivers: np.ndarray, entries: np.ndarray) -> pa.Array:
+        return packing.pack(receivers, entries[0])[1]
+
+    def unpack(self, strings: pa.ChunkedArray) -> np.ndarray:
+        return packing.unpack(strings)[1][None]
+
+    def answer(self, entries: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+        """Count one shard's entries in every row. All that repeat reach two, and a few others."""
+        inside = entries[0] % self._entries_of_a_shard
+        first_column = (inside >> _BLOCK_BITS * self.depth) * BLOCK_COLUMNS
+        reaches_two = np.ones(len(inside), bool)
+        for row in range(self.depth):
+            columns = first_column + (inside >> _BLOCK_BITS * row) % BLOCK_COLUMNS
+            counts = np.zeros(self.blocks * BLOCK_COLUMNS, np.uint32)
+            np.add.at(counts, columns, repeats + np.uint32(1))
+            reaches_two &= counts[columns] > 1
+        return reaches_two

@@ -1,6 +1,7 @@
 """DataFrame helpers that several corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,23 @@ def limit_buffers(spark: SparkSession) -> None:
         spark.conf.set(setting, spark.conf.get(setting, value))
 
 
+@contextmanager
+def limited_buffers(spark: SparkSession) -> Iterator[None]:
+    """The same for a ``with`` block, after which the session has its own settings back."""
+    unset = [setting for setting in _SMALL_BUFFERS if spark.conf.get(setting, None) is None]
+    limit_buffers(spark)
+    try:
+        yield
+    finally:
+        for setting in unset:
+            spark.conf.unset(setting)
+
+
+def column_named(name: str) -> Column:
+    """The column of exactly this name, whatever dots or backticks it holds."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def word_count(text: Column) -> Column:
     """The number of words in a text, and 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -64,7 +82,7 @@ def apply_to_columns(
     The other columns travel in a struct, where nothing that the step adds can replace them.
     """
     others = [name for name in rows.columns if name not in names]
-    packed = F.struct(*(rows[f"`{name}`"] for name in others)).alias("others")
+    packed = F.struct(*map(column_named, others)).alias("others")
     return step(rows.select(*names, packed)).select(
         [F.col("others")[name].alias(name) if name in others else name for name in rows.columns]
     )

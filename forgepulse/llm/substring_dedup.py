@@ -8,12 +8,13 @@ times:
 2. The other windows are grouped by a 128-bit fingerprint, which clears the false alarms.
 3. The words under the windows that did repeat are cut out.
 
-A window leaves a partition at most once however often it occurs there, and messages name windows
-by their rank among the partition's sorted fingerprints. Nothing depends on the order of rows, so
-a task that is run again gives the same answer.
+A window leaves a partition at most once however often it occurs there. Sketches and fingerprints
+are merged through ``relays``, so a partition writes to no more than about the square root of their
+number. Nothing depends on the order of rows, so a task that is run again gives the same answer.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgepulse.llm.batches import run_starts
-from forgepulse.llm.count_min import MESSAGE, ShardedCountMin, messages, replies
-from forgepulse.llm.frames import filter_by_keys, text_bytes, word_count
+from forgepulse.llm.count_min import BLOCK_COLUMNS, ShardedCountMin, share_of
+from forgepulse.llm.frames import column_named, filter_by_keys, text_bytes, word_count
 from forgepulse.llm.hashing import window_hashes
-from forgepulse.llm.packing import byte_strings, joined_bytes, pack, unpack
+from forgepulse.llm.packing import byte_strings, joined_bytes
+from forgepulse.llm.relays import MESSAGE, Network, group_keys, verdicts
 from forgepulse.scratch import materialize
 
 _FEW_PARTITIONS = 32
@@ -37,38 +39,32 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
-def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct 128-bit keys, how often each occurs, and each key's rank among them."""
-    order = np.argsort(keys[0])
-    starts = run_starts(*(ordered := keys[:, order]))
-    if len(starts) != len(run_starts(ordered[0])):
-        order = np.lexsort(keys[::-1])
-        starts = run_starts(*(ordered := keys[:, order]))
-    counts = np.diff(starts, append=len(order))
-    ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.repeat(np.arange(len(starts)), counts)
-    return ordered[:, starts], counts, ranks
+@dataclass(frozen=True)
+class _Fingerprints:
+    """The ``relays.Question`` whether another partition holds the same 128-bit fingerprint."""
 
+    nodes: int
 
-def _windows(docs: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return window_hashes(((t or b"").split() for t in docs["text"].to_pylist()), width, lanes=2)
+    def homes(self, keys: np.ndarray) -> np.ndarray:
+        return share_of(keys, self.nodes)
+
+    def pack(self, receivers: np.ndarray, keys: np.ndarray) -> pa.Array:
+        return byte_strings(keys.T, 16 * run_starts(receivers))
 
+    def unpack(self, strings: pa.ChunkedArray) -> np.ndarray:
+        return joined_bytes(strings).view(np.uint64).reshape(-1, 2).T
 
-def _suspects(docs: pa.Table, answers: pa.Table, sketch: ShardedCountMin, width: int) -> pa.Table:
-    """The fingerprints and ranks of the windows that the merged sketch takes for repeated."""
-    distinct = _group(_windows(docs, width)[0])[0]
-    ranks = np.flatnonzero(sketch.seem_repeated(distinct, answers))
-    suspects = distinct[:, ranks]
-    shards = sketch.shard_of(suspects)
-    asked = messages(docs["partition"][0].as_py(), *pack(shards, ranks))
-    return asked.append_column("fingerprints", byte_strings(suspects.T, 16 * run_starts(shards)))
+    def answer(self, keys: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+        return repeats
+
+
+def _windows(docs: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    return window_hashes(((t or b"").split() for t in docs["text"].to_pylist()), width, lanes=2)
 
 
-def _confirm(asked: pa.Table) -> pa.Table:
-    """Tell each partition which of its suspects another one holds too."""
-    keys = joined_bytes(asked["fingerprints"]).view(np.uint64).reshape(-1, 2).T
-    _, counts, groups = _group(keys)
-    return replies(asked, *unpack(asked["packed"]), counts[groups] > 1)
+def _seem_repeated(windows: np.ndarray, estimates: pa.Table, sketch: ShardedCountMin) -> np.ndarray:
+    """Which of a partition's distinct windows the merged sketch takes for repeated elsewhere."""
+    return verdicts(estimates)[group_keys(sketch.entries(windows))[2]]
 
 
 def _spans(repeated: np.ndarray, width: int) -> list[tuple[int, int]]:
@@ -88,11 +84,12 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
 
 
-def _cut(docs: pa.Table, answers: pa.Table, width: int) -> pa.Table:
+def _cut(docs: pa.Table, replies: pa.Table, sketch: ShardedCountMin, width: int) -> pa.Table:
     keys, n_words = _windows(docs, width)
-    _, counts, ranks = _group(keys)
-    repeats = counts > 1
-    repeats[unpack(answers["packed"])[1]] = True
+    distinct, repeats, ranks = group_keys(keys)
+    is_exact = replies["is_exact"].to_numpy()
+    suspects = _seem_repeated(distinct, replies.filter(~is_exact), sketch)
+    repeats[suspects] |= verdicts(replies.filter(is_exact))
     by_text = np.split(repeats[ranks], np.cumsum(np.maximum(n_words - width + 1, 0)))[:-1]
     removed = [_spans(repeated, width) for repeated in by_text]
     texts = zip(docs["text"].to_pylist(), removed)
@@ -107,28 +104,36 @@ def _cut(docs: pa.Table, answers: pa.Table, width: int) -> pa.Table:
     )
 
 
-def _three_passes(rows: DataFrame, sketch: ShardedCountMin, width: int) -> DataFrame:
-    partition = F.pmod("hash", F.lit(sketch.shards)).alias("partition")
-    dealt = rows.select(partition, "others", "text").repartition(sketch.shards, "partition")
+def _three_passes(
+    rows: DataFrame, network: Network, sketch: ShardedCountMin, width: int
+) -> DataFrame:
+    node = F.pmod("hash", F.lit(network.nodes)).alias("node")
+    dealt = rows.select(node, "others", "text").repartition(network.nodes, "node")
+    fingerprints = _Fingerprints(network.nodes)
 
-    def meeting(answers: DataFrame):
-        return dealt.toDF(*dealt.columns).groupBy("partition").cogroup(answers.groupBy("partition"))
+    def meeting(replies: DataFrame):
+        return dealt.toDF(*dealt.columns).groupBy("node").cogroup(replies.groupBy("node"))
 
-    sketches = dealt.groupBy("partition").applyInArrow(
-        lambda docs: sketch.sketch(docs["partition"][0].as_py(), _windows(docs, width)[0]), MESSAGE
-    )
-    estimates = sketches.groupBy("shard").applyInArrow(lambda sent: sketch.merge(sent), MESSAGE)
-    suspects = meeting(estimates).applyInArrow(
-        lambda docs, answers: _suspects(docs, answers, sketch, width),
-        f"{MESSAGE}, fingerprints binary",
-    )
-    repeats = suspects.groupBy("shard").applyInArrow(_confirm, MESSAGE)
-    schema = StructType([*dealt.drop("partition").schema, *StructType.fromDDL(_FINDINGS)])
-    return meeting(repeats).applyInArrow(lambda docs, answers: _cut(docs, answers, width), schema)
+    def send_sketch(docs: pa.Table) -> pa.Table:
+        entries = np.sort(sketch.entries(_windows(docs, width)[0]))
+        return network.ask(sketch, docs["node"][0].as_py(), entries[:, run_starts(*entries)])
+
+    def send_suspects(docs: pa.Table, estimates: pa.Table) -> pa.Table:
+        distinct = group_keys(_windows(docs, width)[0])[0]
+        suspects = distinct[:, _seem_repeated(distinct, estimates, sketch)]
+        return network.ask(fingerprints, docs["node"][0].as_py(), suspects)
+
+    # The last pass needs the estimates again, which come to a bit for each window.
+    sketches = dealt.groupBy("node").applyInArrow(send_sketch, MESSAGE)
+    estimates = network.replies(sketch, sketches).repartition(network.nodes, "node")
+    repeats = network.replies(fingerprints, meeting(estimates).applyInArrow(send_suspects, MESSAGE))
+    replies = estimates.withColumn("is_exact", F.lit(False)).union(repeats.select("*", F.lit(True)))
+    schema = StructType([*dealt.drop("node").schema, *StructType.fromDDL(_FINDINGS)])
+    return meeting(replies).applyInArrow(lambda docs, got: _cut(docs, got, sketch, width), schema)
 
 
 def _cut_around_piles(
-    rows: DataFrame, hashes: DataFrame, sketch: ShardedCountMin, width: int
+    rows: DataFrame, hashes: DataFrame, network: Network, sketch: ShardedCountMin, width: int
 ) -> DataFrame:
     """Keep piles of rows that are equal in id and text from overfilling their partitions.
 
@@ -137,7 +142,8 @@ def _cut_around_piles(
     """
     piled, rest = (filter_by_keys(rows, F.col("hash"), hashes, how) for how in ("semi", "anti"))
     stand_ins = piled.select("hash", "text").distinct()
-    searched = _three_passes(rest.unionByName(stand_ins, allowMissingColumns=True), sketch, width)
+    searched = rest.unionByName(stand_ins, allowMissingColumns=True)
+    searched = _three_passes(searched, network, sketch, width)
 
     text, n_words = F.col("text").cast("string"), F.col("n_words")
     is_cut = n_words >= width
@@ -172,8 +178,9 @@ def remove_repeated_passages(
     and ``partition_bytes`` change the cost but never the result.
 
     Null and empty texts stay as they are and have no words. Texts shorter than a window are never
-    cut. Repeated rows are repeats like any other, and ids may be null. Further columns are passed
-    on, unless a result takes their name. An empty table gives no rows.
+    cut, and a very long one is searched whole, in one task. Repeated rows are repeats like any
+    other, and ids may be null. Further columns are passed on, unless a result takes their name. An
+    empty table gives no rows.
     """
     if min(width, sketch_depth, cells_per_byte, partition_bytes) <= 0:
         raise ValueError("the width and all sizes must be positive")
@@ -181,7 +188,7 @@ def remove_repeated_passages(
     others = [name for name in kept if name.lower() != text_col.lower()]
     rows = docs.select(
         F.xxhash64(id_col, text_col).alias("hash"),
-        F.struct(*(docs[f"`{name}`"] for name in others)).alias("others"),
+        F.struct(*map(column_named, others)).alias("others"),
         text_bytes(text_col).alias("text"),
     )
     size = F.zeroifnull(F.length("text")) + _ROW_BYTES
@@ -189,15 +196,15 @@ def remove_repeated_passages(
     is_tall = (F.col("rows") > 1) & (F.col("bytes") > partition_bytes)
     total_bytes, tall_piles = piles.agg(F.sum("bytes"), F.count_if(is_tall)).first()
 
-    # Every partition writes to every shard, so there are no more of them than memory calls for.
     cores = docs.sparkSession.sparkContext.defaultParallelism
     partitions = max(min(cores, _FEW_PARTITIONS), math.ceil((total_bytes or 0) / partition_bytes))
-    columns = math.ceil(cells_per_byte * (total_bytes or 1) / partitions)
-    sketch = ShardedCountMin(partitions, columns, sketch_depth)
+    network = Network.of_at_least(partitions)
+    blocks = math.ceil(cells_per_byte * (total_bytes or 1) / network.nodes / BLOCK_COLUMNS)
+    sketch = ShardedCountMin(network.nodes, blocks, sketch_depth)
     if tall_piles:
-        cut = _cut_around_piles(rows, piles.filter(is_tall).select("hash"), sketch, width)
+        cut = _cut_around_piles(rows, piles.filter(is_tall).select("hash"), network, sketch, width)
     else:
-        cut = _three_passes(rows, sketch, width)
+        cut = _three_passes(rows, network, sketch, width)
 
     text = F.col("text").cast("string")
     restored = [(F.col("others")[name] if name in others else text).alias(name) for name in kept]

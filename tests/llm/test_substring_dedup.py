@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from random import Random
 
@@ -8,9 +9,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from forgepulse.definitions import definition
+from forgepulse.llm import relays
 from forgepulse.llm.count_min import ShardedCountMin
 from forgepulse.llm.packing import pack, unpack
 from forgepulse.llm.queries import repeated_passages
+from forgepulse.llm.relays import MESSAGE, Network, group_keys, verdicts
 from forgepulse.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import docs_of, prose, with_clashes, words_of
 from tests.support import assert_same_rows, connect, final_plan, tuples
@@ -25,8 +28,11 @@ def brute_force(rows, width):
         yield doc_id, len(words), len(gone), [w for i, w in enumerate(words) if i not in gone]
 
 
-@pytest.mark.parametrize("cells_per_byte", [1.0, 1e-6])
-def test_result_is_exact_however_narrow_the_sketch(spark, cells_per_byte):
+@pytest.mark.parametrize("cells_per_byte, hops", [(1.0, 1), (1e-6, 1), (1.0, 2), (0.1, 3)])
+def test_result_is_exact_however_narrow_the_sketch(spark, monkeypatch, cells_per_byte, hops):
+    if hops > 1:
+        monkeypatch.setattr(relays, "_DIRECT_NODES", 0)
+        monkeypatch.setattr(relays, "_MAX_FAN_OUT", {2: 3, 3: 2.1}[hops])
     random = Random(1)
     passage = prose(random, 30)
     rows = [(n, prose(random, random.randrange(60), vocabulary=4)) for n in range(60)]
@@ -34,14 +40,15 @@ def test_result_is_exact_however_narrow_the_sketch(spark, cells_per_byte):
     rows += [(200, None), (201, ""), (202, " \n\x0b"), (None, passage), (203, "a\u00a0b " * 3)]
     rows += [(204, "ö " * 7), (205, "ü " * 8), *[(206, prose(random, 7))] * 2]
     rows += [(207, f"{prose(random, 150_000)} {passage}")]
-    cut = remove_repeated_passages(docs_of(spark, rows), width=7, cells_per_byte=cells_per_byte)
+    sizes = {"cells_per_byte": cells_per_byte, "partition_bytes": 140_000}
+    cut = remove_repeated_passages(docs_of(spark, rows), width=7, **sizes)
     found = [(r.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in cut.collect()]
     assert_same_rows(found, brute_force(rows, 7))
 
 
 def test_the_rest_of_a_text_and_other_columns_are_untouched(spark):
     rows = [(1, " keep\n\nthis  a b c\nand\tthis ", "en"), (2, "a  b c"), (3, None), (4, "")]
-    docs = with_clashes(docs_of(spark, rows), "partition others n_words a.b")
+    docs = with_clashes(docs_of(spark, rows), "partition others n_words a.b a`b node")
     cut = remove_repeated_passages(docs, width=3).orderBy("doc_id")
     assert tuples(cut, "text", "lang", "partition", "others", "n_words", "removed_spans") == [
         (" keep\n\nthis  and\tthis ", "en", "mine", "mine", 7, [(2, 5)]),
@@ -75,20 +82,51 @@ def test_query_matches_its_definition_and_shuffles_the_texts_once(spark, data_ro
     assert final_plan(result).split("Initial Plan")[0].count("FileScan") == 1
 
 
-def test_merged_sketches_miss_no_repeat_and_clear_most_others():
+@pytest.mark.parametrize("network", [Network(4, 1), Network(2, 2)])
+def test_merged_sketches_miss_no_repeat_and_clear_most_others(spark, network):
     random = np.random.default_rng(0)
     keys = random.integers(2**64, size=(2, 30_000), dtype=np.uint64)
-    parts = [keys[:, :10_500], keys[:, 10_000:20_000], np.hstack([keys[:, 20_000:], keys[:, -9:]])]
-    sketch = ShardedCountMin(shards=5, width=40_000, depth=2)
+    parts = [keys[:, :10_500], keys[:, 10_000:20_000], keys[:, 20_000:], keys[:, -9:]]
+    sketch = ShardedCountMin(shards=4, blocks=3125, depth=2)
+    grouped = [group_keys(sketch.entries(part)) for part in parts]
+    sent = pa.concat_tables(network.ask(sketch, n, own[0]) for n, own in enumerate(grouped))
+    replies = network.replies(sketch, spark.createDataFrame(sent, MESSAGE)).toArrow()
+    flags = [
+        verdicts(replies.filter(replies["node"].to_numpy() == node))[ranks]
+        for node, (_, _, ranks) in enumerate(grouped)
+    ]
+    assert flags[0][10_000:].all() and flags[1][:500].all() and flags[2][-9:].all()
+    assert flags[3].all() and flags[0][:10_000].mean() < 0.04
+
+
+def test_four_times_the_partitions_send_at_most_eight_times_the_messages(spark, monkeypatch):
+    random = Random(2)
+    docs = docs_of(spark, [(n, prose(random, 100).ljust(768)) for n in range(1000)])
+    replies, messages = Network.replies, []
+
+    def counted(network, question, asked, hop=1):
+        if isinstance(question, ShardedCountMin) and hop == 1:
+            messages.append(asked.count())
+        return replies(network, question, asked, hop)
+
+    monkeypatch.setattr(Network, "replies", counted)
+    for partitions in (25, 100):
+        remove_repeated_passages(docs, width=5, partition_bytes=800_000 // partitions)
+    assert messages == [25 * 5, 100 * 10]
+
+
+@pytest.mark.parametrize("nodes", [1, 16, 17, 206, 20_600, 25_000_000])
+def test_the_fan_out_stays_bounded_at_any_size(nodes):
+    network = Network.of_at_least(nodes)
+    assert nodes <= network.nodes < 1.5 * nodes
+    assert network.fan_out <= max(16, min(128, nodes**0.5 + 1))
 
-    def those(table, column, value):
-        return table.filter(table[column].to_numpy() == value)
 
-    sent = pa.concat_tables(sketch.sketch(n, part) for n, part in enumerate(parts))
-    answers = pa.concat_tables(sketch.merge(those(sent, "shard", n)) for n in range(5))
-    flags = [sketch.seem_repeated(p, those(answers, "partition", n)) for n, p in enumerate(parts)]
-    assert flags[0][10_000:].all() and flags[1][:500].all() and flags[2][-18:].all()
-    assert flags[0][:10_000].mean() < 0.04
+def test_relays_compute_nothing_twice(spark):
+    docs = docs_of(spark, [(n, "a b c d " * 10) for n in range(20)])
+    plan = final_plan(remove_repeated_passages(docs, width=3, partition_bytes=120))
+    stages = re.findall(r"ShuffleQueryStage \d+\n[ :]*\+- (\w+)", plan.split("Initial Plan")[0])
+    assert stages.count("Exchange") <= 10
 
 
 @settings(suppress_health_check=[HealthCheck.function_scoped_fixture], deadline=None)
