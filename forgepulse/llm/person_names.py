@@ -26,13 +26,57 @@ GIVEN_NAMES = {
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
 
-# Forms of address that come before a name, and those that follow one in Chinese and Japanese.
-TITLES = """
-    Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Srta
-    Господин Госпожа
-""".split()
+# Forms of address that come before a name, by the gender they show, and those that follow a name in
+# Chinese and Japanese.
+TITLES = {
+    "female": "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Srta Госпожа".split(),
+    "male": "Mr Sir Herr Monsieur Señor Sr Господин".split(),
+    None: "Mx Dr Prof Professor President Senator Judge".split(),
+}
 TRAILING_TITLES = ["先生", "女士", "小姐", "さん"]
 
+# The commonest Chinese family names, and first characters of common Japanese ones.
+HAN_SURNAMES = (
+    "王李张張刘劉陈陳杨楊黄黃赵趙吴吳周徐孙孫马馬朱胡郭何林罗羅高郑鄭梁谢謝宋唐许許韩韓冯邓曹彭曾肖董袁潘蔡"
+    "佐鈴田伊渡山"
+)
+
+# Words in lower case inside a name. They say little about a person, and are kept.
+PARTICLES = "al bin da de del della den der di dos du el ibn la le ten ter van von zu".split()
+
+# Words that often stand right before or right after a person's name.
+GREETINGS = frozenset("dear hello hi hallo liebe lieber cher chère bonjour hola".split())
+BEFORE_PEOPLE = GREETINGS | frozenset(
+    "asked author called contact met name named regards said says signed sincerely told".split()
+)
+AFTER_PEOPLE = frozenset(
+    "asked born died explained replied said says told who wrote sagte schrieb dijo écrit".split()
+)
+
+# Words that stand before the name of a place or a thing, and words that end such a name.
+BEFORE_THINGS = frozenset("a an the at in near our this your".split())
+THINGS = frozenset(
+    """
+    academy agency airport association avenue bank center centre city college commons company corp
+    corporation council county department foundation gmbh group hospital hotel inc institute island
+    licence license llc ltd ministry mountains museum policy press project republic river road
+    school service society square states station street systems team university valley
+    """.split()
+)
+
+# Beside those, the function words of English, German, French and Spanish, and words of address.
+NEVER_NAMES = (BEFORE_PEOPLE | AFTER_PEOPLE | BEFORE_THINGS | THINGS) | frozenset(
+    """
+    about after all and are as be before but by for from had has have he her his how if is it its
+    my no not of on or please she so thanks that their then there these they to today was we were
+    what when where which why with yesterday you
+    aber auf das dem den der die ein eine er es für ich im ist mit nicht sie und wir
+    avec ce dans des elle en est et il je la le les mais nous pas pour que qui sur un une vous
+    con del el las los para pero por se una
+    colleagues customer everyone friends madam reader world
+    """.split()
+)
+
 # Endings of surnames that show the bearer's gender.
 GENDERED_ENDINGS = """
     ова ева ина ская ов ев ин ский ova eva ska ov ev ski dóttir ου ος ης

@@ -1,9 +1,9 @@
 """Replacing personal data throughout a corpus with consistent surrogates.
 
-A surrogate is a keyed function of its entity, so every task gives the same one without a lookup
-table. What that can't rule out are collisions. A first pass therefore lists the corpus's distinct
-entities and checks their surrogates against each other and against all real values. The few that
-collide draw again, and only those exceptions are joined back to the texts.
+Each text is searched once, for identifiers and for capitalised words. All that follows works on
+those few findings. The corpus tells which of the words are everyday ones, and the rest are weighed
+as names. A surrogate is a keyed function of its entity; it is checked against all other surrogates
+and all real values, and the few that collide draw again. Only texts with findings are rewritten.
 """
 
 from collections.abc import Iterator
@@ -13,80 +13,180 @@ from itertools import count
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from forgepulse.llm.batches import text_slices
-from forgepulse.llm.frames import text_bytes, unused_name, with_fields
-from forgepulse.llm.pii_detection import GIVEN_NAME, find_mentions
-from forgepulse.llm.surrogates import Surrogates, written_like
+from forgepulse.llm.frames import column_named, filter_by_keys, text_bytes, unused_name, with_fields
+from forgepulse.llm.name_detection import (
+    GIVEN_NAME,
+    LISTED_NAMES,
+    SURNAME,
+    Mention,
+    Run,
+    find_capitals,
+    find_runs,
+)
+from forgepulse.llm.pii_detection import EMAIL, certain_mentions, mailbox_parts, with_names
+from forgepulse.llm.surrogates import Surrogates, unaccented, written_like
 from forgepulse.scratch import frees_scratch, materialize
 
 _ENTITY = ["kind", "value"]
-_SPAN = [("start", pa.int32()), ("stop", pa.int32()), ("kind", pa.string())]
+_MENTIONS = "array<struct<start: int, stop: int, kind: string, value: string, gender: string>>"
+_FINDINGS = (
+    f"struct<certain: {_MENTIONS}, "
+    "runs: array<struct<start: int, text: string, before: string, after: string>>, "
+    "capitals: array<struct<start: int, word: string>>>"
+)
+_SPANS = "array<struct<start: int, stop: int, kind: string>>"
 
 
 def _decoded(text: bytes | None) -> str:
     return (text or b"").decode(errors="surrogateescape")
 
 
-def mentions_in(text: Column) -> Column:
-    """The personal data in a text that is given as bytes, with character offsets."""
+def _arrow_type(declared: str) -> pa.DataType:
+    return to_arrow_type(DataType.fromDDL(declared))
 
-    @F.arrow_udf("array<struct<start: int, stop: int, kind: string, value: string>>")
-    def mentions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([*_SPAN, ("value", pa.string())]))
-        for texts in text_slices(batches):
-            yield pa.array([list(map(tuple, find_mentions(_decoded(t)))) for t in texts], kind)
 
-    return mentions.asNondeterministic()(text)
+def _digest(text: Column) -> Column:
+    return F.struct(*(F.xxhash64(F.lit(half), text).alias(half) for half in ("high", "low")))
+
+
+def _findings(texts: DataFrame) -> DataFrame:
+    """For each distinct text that has any: its ``certain`` mentions, ``runs`` and ``capitals``."""
+    kind = _arrow_type(_FINDINGS)
+
+    def search(text: str) -> tuple | None:
+        certain, runs = certain_mentions(text), find_runs(text)
+        found = list(map(tuple, certain)), list(map(tuple, runs)), find_capitals(text, runs)
+        return found if certain or runs else None
+
+    @F.arrow_udf(_FINDINGS)
+    def findings(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for some in text_slices(batches):
+            yield pa.array([search(_decoded(text)) for text in some], kind)
+
+    text = F.col("text")
+    found = texts.select(_digest(text), findings.asNondeterministic()(text)).toDF("digest", "found")
+    distinct = found.dropna().groupBy("digest").agg(F.any_value("found").alias("found"))
+    return materialize(distinct.select("digest", "found.*"))
+
+
+def lower_shares(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """For each capitalised ``word``, the ``share`` of the corpus's uses that are in lower case.
+
+    Only uses that stand between spaces count, so those inside addresses and paths don't.
+    """
+    name = F.lower("word")
+    spellings = words.select("word", F.explode(F.array(name, F.initcap(name), "word")).alias("as"))
+    marked = F.array(*(F.concat("as", F.lit(mark)) for mark in ("", ",", ".")))
+    forms = spellings.distinct().select("word", F.col("as") == name, F.explode(marked))
+    forms = materialize(forms.toDF("word", "is_lower", "form"))
+
+    text = F.replace(F.col("text").cast("string"), F.lit("\n"), F.lit(" "))
+    uses = texts.select(F.explode(F.split(text, " ")).alias("form")).groupBy("form").count()
+    share = F.sum(F.when(F.col("is_lower"), F.col("count"))) / F.sum("count")
+    counted = forms.join(uses.join(forms, "form", "semi"), "form", "left")
+    return counted.groupBy("word").agg(F.zeroifnull(share).alias("share"))
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    """All personal data, by the ``digest`` of its text."""
+    kind = _arrow_type(_MENTIONS)
+
+    def decide(row: dict) -> list[tuple]:
+        certain, runs = [Mention(**m) for m in row["certain"]], [Run(**r) for r in row["runs"]]
+        capitals = [(use["start"], use["word"]) for use in row["capitals"]]
+        shares = {entry["word"].lower(): entry["share"] for entry in row["shares"] or ()}
+        return list(map(tuple, with_names(certain, runs, capitals, shares)))
+
+    @F.arrow_udf(_MENTIONS)
+    def mentions(rows: pa.Array) -> pa.Array:
+        return pa.array((decide(row.as_py()) for row in rows), kind)
+
+    found = _findings(texts)
+    words = found.select("digest", F.explode(F.array_distinct("capitals.word")).alias("word"))
+    shares = (
+        words.join(materialize(lower_shares(texts, words)), "word")
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_list(F.struct("share", "word"))).alias("shares"))
+    )
+    decided = mentions.asNondeterministic()(F.struct("certain", "runs", "capitals", "shares"))
+    judged = found.join(shares, "digest", "left").select("digest", decided.alias("mentions"))
+    return materialize(judged.select("digest", F.inline("mentions")))
 
 
 def settle_surrogates(entities: DataFrame, surrogates: Surrogates) -> DataFrame:
-    """Give distinct (``kind``, ``value``) the first ``attempt`` whose ``surrogate`` is free.
+    """Give distinct (``kind``, ``value``) the first ``surrogate`` they draw that is free.
 
     Free means that it is no entity's real value and no other entity's surrogate. Of several that
-    draw the same at once, the smallest value keeps it.
+    draw the same at once, the smallest value keeps it. Listed given names trade places, and come
+    first. ``gender`` and ``names`` are passed on to ``Surrogates.draw``.
     """
 
     @F.arrow_udf("string")
-    def draw(kinds: pa.Array, values: pa.Array, attempts: pa.Array) -> pa.Array:
-        columns = (column.to_pylist() for column in (kinds, values, attempts))
-        return pa.array(map(surrogates.draw, *columns), pa.string())
+    def draw(rows: pa.Array) -> pa.Array:
+        return pa.array([surrogates.draw(**row) for row in rows.to_pylist()], pa.string())
 
     taken = entities.select("kind", F.col("value").alias("surrogate"))
-    is_first = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("value")) == 1
+    trades = (F.col("kind") == GIVEN_NAME) & F.array_contains(
+        F.split(F.lit(" ".join(sorted(LISTED_NAMES))), " "), F.col("value")
+    )
+    rivals = Window.partitionBy("kind", "surrogate").orderBy(~trades, "value")
+    is_free = trades | ((F.row_number().over(rivals) == 1) & F.col("taken").isNull())
     settled = []
     for attempt in count():
         drawn = materialize(
-            entities.withColumn("attempt", F.lit(attempt))
-            .withColumn("surrogate", draw(*_ENTITY, "attempt"))
+            entities.withColumn("surrogate", draw(F.struct("*", F.lit(attempt).alias("attempt"))))
             .join(taken.withColumn("taken", F.lit(True)), ["kind", "surrogate"], "left")
-            .withColumn("free", is_first & F.col("taken").isNull())
+            .withColumn("free", is_free)
         )
-        settled.append(drawn.filter("free").select(*_ENTITY, "attempt", "surrogate"))
-        entities = drawn.filter(~F.col("free")).select(_ENTITY)
+        settled.append(drawn.filter("free").select(*_ENTITY, "surrogate"))
+        entities = drawn.filter(~F.col("free")).select(entities.columns)
         if entities.isEmpty():
             return reduce(DataFrame.union, settled)
-        taken = taken.union(settled[-1].select("kind", "surrogate"))
+        taken = taken.union(drawn.filter("free AND taken IS NULL").select("kind", "surrogate"))
+
+
+def _with_owners(addresses: DataFrame, settled: DataFrame) -> DataFrame:
+    """Add ``names``: the surrogates of the corpus's names that each address's mailbox spells."""
+
+    @F.arrow_udf("string")
+    def plain(names: pa.Array) -> pa.Array:
+        return pa.array(map(unaccented, names.to_pylist()), pa.string())
+
+    @F.arrow_udf("array<string>")
+    def parts(values: pa.Array) -> pa.Array:
+        found = [sorted(mailbox_parts(unaccented(value))) for value in values.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
+
+    names = settled.filter(F.col("kind").isin(GIVEN_NAME, SURNAME))
+    names = names.withColumn("part", plain("value")).groupBy("part")
+    names = materialize(names.agg(F.min_by("surrogate", F.struct(*_ENTITY)).alias("surrogate")))
+    spelled = addresses.select("value", F.explode(parts("value")).alias("part")).join(names, "part")
+    owners = F.map_from_entries(F.collect_list(F.struct("part", "surrogate"))).alias("names")
+    return materialize(addresses.join(spelled.groupBy("value").agg(owners), "value", "left"))
 
 
 @frees_scratch
-def _exceptions(texts: DataFrame, surrogates: Surrogates) -> DataFrame:
-    """By the hash of a text, the attempts of its mentions that drew again, with their starts."""
-    found = texts.select(F.xxhash64("text").alias("hash"), mentions_in(F.col("text")).alias("all"))
-    mentions = found.select("hash", F.inline("all")).filter(F.col("kind") != GIVEN_NAME)
-    mentions = materialize(mentions)
-    settled = settle_surrogates(materialize(mentions.select(_ENTITY).distinct()), surrogates)
-    redrawn = materialize(settled.filter(F.col("attempt") > 0))
-    attempts = F.collect_set(F.struct("start", "attempt")).alias("attempts")
-    return mentions.join(redrawn, _ENTITY).groupBy("hash").agg(attempts)
-
-
-def _rewrite(raw: bytes | None, redrawn: list[dict] | None, surrogates: Surrogates) -> tuple:
+def _edits(texts: DataFrame, surrogates: Surrogates) -> DataFrame:
+    """By the ``digest`` of a text, its mentions in order, each with its surrogate."""
+    mentions = _mentions(texts)
+    gender = F.mode("gender", deterministic=True).alias("gender")
+    entities = materialize(mentions.groupBy(_ENTITY).agg(gender))
+    is_address = F.col("kind") == EMAIL
+    settled = settle_surrogates(entities.filter(~is_address), surrogates)
+    addresses = settle_surrogates(_with_owners(entities.filter(is_address), settled), surrogates)
+    edits = F.sort_array(F.collect_list(F.struct("start", "stop", "kind", "surrogate")))
+    replaced = mentions.join(settled.union(addresses), _ENTITY)
+    return replaced.groupBy("digest").agg(edits.alias("all"))
+
+
+def _rewrite(raw: bytes | None, edits: list[dict] | None) -> tuple:
     text = _decoded(raw)
-    attempts = {entry["start"]: entry["attempt"] for entry in redrawn or ()}
     pieces, spans, done, length = [], [], 0, 0
-    for start, stop, kind, value in find_mentions(text):
-        surrogate = surrogates.draw(kind, value, attempts.get(start, 0))
+    for start, stop, kind, surrogate in map(dict.values, edits or ()):
         written = written_like(text[start:stop], surrogate)
         pieces += [text[done:start], written]
         length += start - done + len(written)
@@ -101,33 +201,40 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """Replace names, contact details, account numbers and credentials in each whole text.
 
     Found are people's names, e-mail and IP addresses, phone, payment card, bank account and US
-    social security numbers, and access tokens. A surrogate keeps the format, capitals and script
-    of what it replaces, valid check digits, and a name's gender. Under one ``key`` an entity gets
-    the same surrogate throughout the corpus, however it is written, and no two entities get the
-    same. No surrogate is a real value of the corpus, except that listed given names trade places.
-    Where a format has no free value left, surrogates grow longer.
+    social security numbers, access tokens, passwords and private keys. A surrogate keeps the
+    format, capitals and script of what it replaces, and valid check digits. A given name keeps the
+    gender that a list or the corpus's titles give it, and otherwise its ending. Under one ``key``
+    an entity gets the same surrogate throughout the corpus, however it is written and also inside
+    a mailbox, and no two entities get the same. No surrogate is a real value of the corpus, except
+    that listed given names trade places. Where a format has no free value left, surrogates grow.
 
     Adds ``n_replaced`` and ``replaced_spans``: the kinds and character offsets in the new text.
-    Texts without personal data stay as they are, null and empty ones too. Repeated rows stay
-    repeated, columns with the names of results are replaced, and an empty table gives no rows.
+    Texts without personal data stay as they are, null and empty ones too, and a very long one is
+    searched whole. Repeated rows stay repeated, columns with the names of results are replaced,
+    and an empty table gives no rows.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
-    surrogates, text = Surrogates(key), text_bytes(text_col)
-    name = unused_name(docs, "exception")
-    exceptions = _exceptions(docs.select(text.alias("text")), surrogates)
-    exceptions = exceptions.select(F.struct("*").alias(name))
+    text, name = text_bytes(text_col), unused_name(docs, "edits")
+    edits = _edits(docs.select(text.alias("text")), Surrogates(key))
+    declared = f"struct<text: binary, spans: {_SPANS}>"
+    kind = _arrow_type(declared)
 
-    @F.arrow_udf("text binary, spans array<struct<start: int, stop: int, kind: string>>")
+    @F.arrow_udf(declared)
     def rewrite(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        kind = pa.struct([("text", pa.binary()), ("spans", pa.list_(pa.struct(_SPAN)))])
-        for batch, redrawn in batches:
-            redrawn = iter(redrawn.to_pylist())
+        for batch, lists in batches:
+            lists = iter(lists)
             for texts in text_slices([batch]):
-                yield pa.array([_rewrite(raw, next(redrawn), surrogates) for raw in texts], kind)
-
-    joined = docs.join(exceptions, F.xxhash64(text) == F.col(name)["hash"], "left")
-    rewritten = rewrite.asNondeterministic()(text, F.col(name)["attempts"])
-    results = {text_col: F.col(text_col).cast("string"), "n_replaced": F.size("replaced_spans")}
+                yield pa.array([_rewrite(raw, next(lists).as_py()) for raw in texts], kind)
+
+    touched, clean = (
+        filter_by_keys(docs, _digest(text)["high"], edits.select("digest.high"), how)
+        for how in ("semi", "anti")
+    )
+    edits, own = edits.select(F.struct("*").alias(name)), F.col(name)
+    joined = touched.join(edits, _digest(text) == own["digest"], "left")
+    rewritten = rewrite.asNondeterministic()(text, own["all"])
     replaced = with_fields(joined, rewritten, {text_col: "text", "replaced_spans": "spans"})
-    return replaced.withColumns(results).drop(name)
+    replaced = replaced.drop(name).withColumn(text_col, column_named(text_col).cast("string"))
+    both = replaced.union(clean.withColumn("replaced_spans", F.array().cast(_SPANS)))
+    return both.withColumn("n_replaced", F.size("replaced_spans"))

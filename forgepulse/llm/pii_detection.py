@@ -1,25 +1,26 @@
-"""Finding personal data in a text: identifiers by shape and check digits, names by word lists."""
+"""Finding personal data in a text: identifiers by shape and check digits, and people's names."""
 
 import ipaddress
 import re
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import regex
 
-from forgepulse.llm.person_names import GIVEN_NAMES, TITLES, TRAILING_TITLES
+from forgepulse.llm.name_detection import (
+    Mention,
+    Run,
+    find_capitals,
+    find_names,
+    find_runs,
+    han_names,
+)
 
 EMAIL, SECRET, IBAN, CARD, IP_ADDRESS = "email", "secret", "iban", "card", "ip_address"
-NATIONAL_ID, PHONE, GIVEN_NAME, SURNAME = "national_id", "phone", "given_name", "surname"
-
-
-class Mention(NamedTuple):
-    """A stretch of text, and its entity: a ``value`` that all ways to write it have in common."""
+NATIONAL_ID, PHONE = "national_id", "phone"
 
-    start: int
-    stop: int
-    kind: str
-    value: str
+# A word of a mailbox, and the fewest letters by which a name is known in one.
+MAILBOX_WORD = re.compile(r"([^\W\d_]{1,64})")
+_SHORTEST_NAME = 3
 
 
 def luhn_remainder(digits: str) -> int:
@@ -53,6 +54,10 @@ def _secret(written: str) -> str | None:
     return written if any(map(str.isdigit, written)) else None
 
 
+def _password(written: str) -> str | None:
+    return written if _plain(written) else None
+
+
 def _ip_address(written: str) -> str | None:
     try:
         ipaddress.ip_address(written)
@@ -62,6 +67,7 @@ def _ip_address(written: str) -> str | None:
 
 
 _ALONE, _ENDED = r"(?<![\w+])(?<!\d[.,-])", r"(?!\w|[.,-]\d)"
+_PASSWORD = r"""(?i:pass(?:word|wort|wd|phrase)|pwd)["']? ?"""
 
 # The kinds in order of precedence. A pattern's group ``value`` is replaced, and the function gives
 # the entity that it stands for, or None if it only looks like one.
@@ -69,13 +75,18 @@ _IDENTIFIERS: list[tuple[str, re.Pattern, Callable[[str], str | None]]] = [
     (kind, re.compile(pattern), entity)
     for kind, pattern, entity in (
         (EMAIL, r"(?<![\w.%+-])[.%+-]*(?P<value>\w[\w.%+-]*@(?:[\w-]+\.)+[^\W\d_]{2,})", str.lower),
-        (SECRET, r"\b(?:AKIA|gh[pousr]_|sk-|xox[abp]-)(?P<value>[A-Za-z0-9_-]{16,})", _secret),
+        (SECRET, r"\b(?:AKIA|gh[pousr]_|xox[abp]-)(?P<value>[A-Za-z0-9_-]{16,})", _password),
+        (SECRET, r"\bsk-(?P<value>[A-Za-z0-9_-]{16,})", _secret),
         (
             SECRET,
             r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)["']? ?[=:] ?["']?"""
             r"(?P<value>[A-Za-z0-9_+/-]{8,}(?:\.[A-Za-z0-9_+/-]+)*)",
             _secret,
         ),
+        # A password without digits differs from prose by quotes, by an "=", or by ending a line.
+        (SECRET, rf"""{_PASSWORD}[=:] ?(["'])(?P<value>[^"'\n]{{4,128}})\1""", _password),
+        (SECRET, rf"{_PASSWORD}=(?P<value>[\w!#%*+@^~-]{{6,}})(?![^\s&;])", _password),
+        (SECRET, rf"{_PASSWORD}[=:] ?(?P<value>[\w!#$%*+@^~-]{{6,}})\s*$", _password),
         (IBAN, r"\b(?P<value>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _iban),
         (
             CARD,
@@ -106,25 +117,29 @@ _IDENTIFIERS: list[tuple[str, re.Pattern, Callable[[str], str | None]]] = [
             rf"(?P<value>(?:\([0-9]{{1,4}}\)|[0-9]{{1,4}})(?:[ .-]?[0-9]{{2,4}}){{2,4}}){_ENDED}",
             _phone,
         ),
+        (
+            PHONE,
+            rf"{_ALONE}(?<!\d )(?:1 )?"
+            rf"(?P<value>(?:[2-9][0-9]{{2}} ){{2}}[0-9]{{4}}){_ENDED}(?! \d)",
+            _phone,
+        ),
+        (
+            PHONE,
+            r"\b(?i:t[eé]l(?:[eé](?:phone|fono?))?|phone|mobile?|cell|fax|call)\.?:? ?"
+            rf"(?P<value>\(?[0-9]{{2,5}}\)?(?:[ ./-]?[0-9]{{2,8}}){{1,4}}){_ENDED}",
+            _phone,
+        ),
     )
 ]
-_IDENTIFIER_CUE = re.compile(r"[0-9@]")
-
-_GIVEN = frozenset(name.lower() for names in GIVEN_NAMES.values() for name in names)
-_NAME_CUE = re.compile(f"(?:{'|'.join([*sorted(map(str.capitalize, _GIVEN)), *TITLES])})[ .]")
-_CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}]*"
-_FULL_NAME = regex.compile(
-    rf"(?<!\w)(?P<title>(?:{'|'.join(TITLES)})\.? ){{0,3}}"
-    rf"(?P<part>{_CAPITALISED})(?: \p{{Lu}}\.)?(?:[ -](?P<part>{_CAPITALISED})){{0,2}}"
-)
-_WORD = regex.compile(r"(?<!\w)\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+")
-_HAN_NAME = regex.compile(
-    rf"(?<!\p{{Han}})(?P<part>\p{{Han}}{{1,3}})(?:{'|'.join(TRAILING_TITLES)})"
+_IDENTIFIER_CUE = re.compile(r"[0-9@=:_]|AKIA")
+_PRIVATE_KEY = regex.compile(
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----"
+    r"(?P<value>(?:[^-]++|-(?!----))*+(?=-----END)|(?:\s+[A-Za-z0-9+/=]{16,})+)"
 )
 
 
 def _identifiers(text: str) -> Iterator[Mention]:
-    """Every identifier has a digit or an ``@``, so the patterns run only on lines with one."""
+    """Most lines of prose lack every sign of an identifier, so the patterns skip them."""
     stop = 0
     while cue := _IDENTIFIER_CUE.search(text, stop):
         start, stop = text.rfind("\n", 0, cue.start()) + 1, text.find("\n", cue.start())
@@ -133,30 +148,39 @@ def _identifiers(text: str) -> Iterator[Mention]:
             for match in pattern.finditer(text, start, stop):
                 if value := entity(match["value"]):
                     yield Mention(*match.span("value"), kind, value)
+    for match in _PRIVATE_KEY.finditer(text):
+        if value := _plain(match["value"]):
+            yield Mention(*match.span("value"), SECRET, value)
+
 
+def certain_mentions(text: str) -> list[Mention]:
+    """The personal data that can be told from the text alone."""
+    return [*_identifiers(text), *han_names(text)]
 
-def _names(text: str) -> Iterator[Mention]:
-    """A title or a given name opens a full name. Its parts then count anywhere in the text."""
-    parts = set()
-    for cue in _NAME_CUE.finditer(text):
-        match = _FULL_NAME.match(text, cue.start())
-        if match and (match["title"] or len(match.captures("part")) > 1):
-            parts.update(part.lower() for part in match.captures("part"))
-    if parts:
-        for word in _WORD.finditer(text):
-            if (name := word[0].lower()) in _GIVEN:
-                yield Mention(*word.span(), GIVEN_NAME, name)
-            elif name in parts:
-                yield Mention(*word.span(), SURNAME, name)
-    if any(title in text for title in TRAILING_TITLES):
-        for match in _HAN_NAME.finditer(text):
-            yield Mention(*match.span("part"), SURNAME, match["part"])
-
-
-def find_mentions(text: str) -> list[Mention]:
+
+def mailbox_parts(address: str) -> set[str]:
+    """What might be a name before the ``@``: each word, and the beginnings and ends of each."""
+    words = MAILBOX_WORD.findall(address.partition("@")[0])
+    parts = (part for word in words for at in range(len(word)) for part in (word[:at], word[at:]))
+    return {part for part in parts if len(part) >= _SHORTEST_NAME}
+
+
+def with_names(
+    certain: list[Mention],
+    runs: Iterable[Run],
+    capitals: Iterable[tuple[int, str]],
+    lower_shares: Mapping[str, float],
+) -> list[Mention]:
     """All mentions in order. Of overlapping ones the first wins, and then the longest."""
-    mentions = []
-    for mention in sorted([*_identifiers(text), *_names(text)], key=lambda m: (m.start, -m.stop)):
+    mailboxes = frozenset().union(*(mailbox_parts(m.value) for m in certain if m.kind == EMAIL))
+    names, mentions = find_names(runs, capitals, lower_shares, mailboxes), []
+    for mention in sorted([*certain, *names], key=lambda m: (m.start, -m.stop)):
         if not mentions or mention.start >= mentions[-1].stop:
             mentions.append(mention)
     return mentions
+
+
+def find_mentions(text: str, lower_shares: Mapping[str, float] | None = None) -> list[Mention]:
+    """Both steps for a single text. Without a corpus's ``lower_shares``, a name needs a cue."""
+    runs = find_runs(text)
+    return with_names(certain_mentions(text), runs, find_capitals(text, runs), lower_shares or {})

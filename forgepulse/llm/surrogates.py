@@ -2,25 +2,29 @@
 
 import hmac
 import ipaddress
+import re
 import string
 import unicodedata
+from collections.abc import Iterable
 from random import Random
 
+from forgepulse.llm.name_detection import GIVEN_NAME, SURNAME
 from forgepulse.llm.person_names import GENDERED_ENDINGS, GIVEN_NAMES
 from forgepulse.llm.pii_detection import (
     CARD,
     EMAIL,
-    GIVEN_NAME,
     IBAN,
     IP_ADDRESS,
+    MAILBOX_WORD,
     SECRET,
-    SURNAME,
     iban_remainder,
     luhn_remainder,
 )
 
 # After so many collisions a format is taken to be used up, and surrogates grow longer.
 ATTEMPTS_IN_FORMAT = 8
+# A given name tries so often for a listed name of its gender, before it blends two of them.
+_ATTEMPTS_IN_LIST = 2
 
 # The vowels and the consonants of each alphabet.
 _ALPHABETS = {
@@ -69,6 +73,32 @@ def _ip_address(value: str, random: Random, used_up: bool) -> str:
     return ".".join(str(random.randint(*ranges[len(part)])) for part in value.split("."))
 
 
+def unaccented(text: str) -> str:
+    letters = (c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c))
+    return unicodedata.normalize("NFC", "".join(letters))
+
+
+def _unlisted_name(value: str, gender: str | None, attempt: int, random: Random) -> str:
+    """Blends end like a listed name of the same gender. Without a gender the ending is kept."""
+    filler = _scrambled(value[:2] * max(0, attempt - _ATTEMPTS_IN_LIST - 1), random)
+    listed = GIVEN_NAMES.get((_script(value[0]).lower(), gender))
+    if not listed:
+        return filler + _scrambled(value[:-1], random) + value[-1]
+    first, second = (name.lower() for name in random.sample(listed, 2))
+    return first if attempt < _ATTEMPTS_IN_LIST else first[:3] + filler + second[-3:]
+
+
+def _mailbox(mailbox: str, names: dict[str, str], random: Random) -> str:
+    """Names in it get their own surrogates, also two run together. The rest is scrambled."""
+    pieces = []
+    for piece in MAILBOX_WORD.split(mailbox):
+        word = unaccented(piece)
+        splits = [(piece,), *((word[:at], word[at:]) for at in range(len(word) * word.isalpha()))]
+        parts = max(splits, key=lambda parts: sum(len(part) for part in parts if part in names))
+        pieces += [unaccented(names[p]) if p in names else _scrambled(p, random) for p in parts]
+    return "".join(pieces)
+
+
 class Surrogates:
     """Draws surrogates under a secret ``key``. Without the key they tell only the format."""
 
@@ -84,12 +114,23 @@ class Surrogates:
     def _digest(self, *parts: object) -> bytes:
         return hmac.digest(self._key, "\0".join(map(str, parts)).encode(), "sha256")
 
-    def draw(self, kind: str, value: str, attempt: int = 0) -> str:
-        """The surrogate of an entity. Each further ``attempt`` gives an independent one."""
+    def draw(
+        self,
+        kind: str,
+        value: str,
+        attempt: int = 0,
+        gender: str | None = None,
+        names: Iterable[tuple[str, str]] | None = None,
+    ) -> str:
+        """The surrogate of an entity. Each further ``attempt`` gives an independent one.
+
+        A given name may come with its ``gender``, and an address with the unaccented ``names``
+        that its mailbox spells, each with its surrogate.
+        """
         random = Random(self._digest(kind, value, attempt))
         extra = max(0, attempt - ATTEMPTS_IN_FORMAT + 1)
         if kind == GIVEN_NAME:
-            return self._given_names[value]
+            return self._given_names.get(value) or _unlisted_name(value, gender, attempt, random)
         if kind == SURNAME:
             ending = next((e for e in GENDERED_ENDINGS if value[2:].endswith(e)), "")
             return _scrambled(value[0] * extra + value.removesuffix(ending), random) + ending
@@ -97,7 +138,8 @@ class Surrogates:
             mailbox, domain = value.split("@")
             site, _, top_level = domain.rpartition(".")
             site = _scrambled(site, Random(self._digest("domain", domain)))
-            return f"{_scrambled(mailbox + '0' * extra, random)}@{site}.{top_level}"
+            mailbox = _mailbox(mailbox + "0" * extra, dict(names or ()), random)
+            return f"{mailbox}@{site}.{top_level}"
         if kind == IP_ADDRESS:
             return _ip_address(value, random, used_up=extra > 0)
 
@@ -116,6 +158,10 @@ class Surrogates:
 
 def written_like(original: str, surrogate: str) -> str:
     """The surrogate with the separators and capitals of one mention of the original."""
+    pieces, new_pieces = (re.split(r"([\W_]+)", text) for text in (original, surrogate))
+    if "@" in surrogate[1:-1] and pieces[1::2] == new_pieces[1::2]:
+        new_pieces[::2] = map(written_like, pieces[::2], new_pieces[::2])
+        return "".join(new_pieces)
     places = [place for place, character in enumerate(original) if character.isalnum()]
     characters = [character for character in surrogate if character.isalnum()]
     if len(places) != len(characters):
