@@ -1,15 +1,19 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes the session, the documents that its predecessor kept, and the dataset's folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. Every stage takes
+texts of any length whole, and gives no rows for an empty table. Called on their own, the stages
+leave the session's buffers small, as their results need that; ``run`` restores them.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.llm import bpe
 from forgepulse.llm.chosen_path import drop_near_duplicates
-from forgepulse.llm.frames import apply_to_columns, limit_buffers, word_count
+from forgepulse.llm.frames import apply_to_columns, limit_buffers, limited_buffers, word_count
 from forgepulse.llm.language_id import UNDETERMINED, identify_language, train_language_model
 from forgepulse.llm.mixing import cycling_weights, mix_sources, repeat_copies
 from forgepulse.llm.pii import replace_personal_data
@@ -20,16 +24,24 @@ MIN_LANGUAGE_SCORE = 0.5
 # By the last stage the executors' heaps have grown to their full size, which leaves Python less.
 _MEMO_BYTES = 6 << 20
 
+_log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` by a model learned from the documents' own labels, and drop what it rejects.
 
-    It rejects texts that are null or have no letter, those with no likely language, and all if no
-    document has a label.
+    It rejects texts that are null or have no letter, and those with no likely language. If no
+    document has a label there is nothing to judge by, and all texts with a letter pass as ``und``.
+    Repeated rows stay repeated.
     """
 
     def relabel(rows: DataFrame) -> DataFrame:
-        judged = identify_language(rows, train_language_model(rows))
+        model = train_language_model(rows)
+        if not model.languages:
+            _log.warning("no document has a language label, so none is rejected for its language")
+            has_letter = F.col("text").rlike(r"\p{L}")
+            return rows.filter(has_letter).withColumn("lang", F.lit(UNDETERMINED))
+        judged = identify_language(rows, model)
         known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
         return judged.filter(known).withColumn("lang", F.col("lang_pred"))
 
@@ -44,7 +56,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and count the changed texts' characters anew."""
+    """Put surrogates in place of personal data, and count the changed texts' characters anew.
+
+    Every row stays, repeated ones too. Null and empty texts and those without any are unchanged.
+    """
 
     def hide(rows: DataFrame) -> DataFrame:
         replaced = replace_personal_data(rows, surrogate_key(spark))
@@ -56,7 +71,10 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until each source, null included, has its share of words."""
+    """Leave out and repeat documents until each source, null included, has its share of words.
+
+    Null and empty texts have no words. Rows equal in id and text are taken or left together.
+    """
 
     def mix(rows: DataFrame) -> DataFrame:
         weights = cycling_weights(rows, SOURCE_WEIGHTS)
@@ -91,7 +109,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each to the written result of the one before."""
     result = scratch_folder(spark)
-    with scratch_scope(spark):
+    with scratch_scope(spark), limited_buffers(spark):
         docs = documents(spark, sf_dir)
         for number, (_, stage) in enumerate(STAGES, 1):
             path = result if number == len(STAGES) else None

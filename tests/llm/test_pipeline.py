@@ -14,8 +14,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     # The address is made up for the test.
     rows = [(1, text, "en", "a"), (2, f"{text} more", "en", "a"), (3, "123"), (4, None), (5, "")]
     rows += [(6, "write to someone@example.com", None, None, 28)] * 2
-    rows += [(None, prose(random, 50), "en", "a")]
-    docs = with_clashes(docs_of(spark, rows), "score size others copies n_replaced")
+    rows += [(None, prose(random, 150_000), "en", "a")]
+    docs = with_clashes(docs_of(spark, rows), "score size others copies n_replaced a`b a.b")
     states = [docs]
     for _, stage in corpus_pipeline.STAGES:
         states.append(materialize(stage(spark, states[-1], "unused")))
@@ -40,6 +40,21 @@ def test_a_run_keeps_no_two_copies(spark, data_root):
     assert all(row.n_tokens == len(row.ids) > 0 for row in found)
 
 
+def test_a_run_leaves_the_sessions_settings_as_they_were(spark, tmp_path):
+    docs_of(spark, [(1, "a few words", "en", "a")]).write.parquet(f"{tmp_path}/documents.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", "512")
+    before = session.conf.getAll
+    assert corpus_pipeline.run(session, str(tmp_path)).count() == 1
+    assert session.conf.getAll == before
+
+
+def test_a_corpus_without_labels_keeps_its_texts(spark):
+    docs = docs_of(spark, [(1, "words"), (2, "слова"), (3, "123"), (4, None)])
+    known = corpus_pipeline.keep_known_languages(spark, docs, "unused")
+    assert sorted(tuples(known, "doc_id", "lang")) == [(1, "und"), (2, "und")]
+
+
 def test_a_run_over_no_documents(spark, tmp_path):
     docs_of(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
