@@ -132,7 +132,8 @@ def mix_sources(
 
     Null is a source like any other. A source without a positive weight gives nothing, and repeated
     weights add up. Null and negative sizes count as 0. Rows with equal keys, null included, are
-    taken or left together. An empty table gives no rows.
+    taken or left together, and so is each document whole, however long. An empty table gives no
+    rows.
     """
     if not budgets or min(budgets) < 0 or max_repeats < 1:
         raise ValueError("need at least one budget, none negative, and max_repeats >= 1")

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from itertools import accumulate
 from random import Random
 
 import pytest
@@ -83,6 +84,20 @@ def test_mixes_are_nested_close_and_independent_of_the_layout(spark):
         assert copies == sorted(copies) and copies[-1] <= 3
 
 
+def test_the_choice_equals_a_sort_and_a_running_sum(spark):
+    random = Random(7)
+    rows = [(n, "w " * random.randrange(1, 40), None, random.choice("aab")) for n in range(9000)]
+    docs = docs_of(spark, [*rows, (9000, "long " * 200_000, None, "a")])
+    weights = rows_of(spark, [("a", 3), ("b", 1)], WEIGHT)
+    mixed = mix_sources(docs, weights, word_count(F.col("text")), F.col("doc_id"))
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id"), 4)
+    for rows in grouped(mixed.drop("text").orderBy(ticket).collect(), "source").values():
+        passes, wanted = divmod(rows[0].target, sum(row.size for row in rows))
+        misses = [abs(wanted - taken) for taken in accumulate((r.size for r in rows), initial=0)]
+        nearest = min(reversed(range(len(misses))), key=misses.__getitem__)
+        assert [row.copies for row in rows] == [passes + (n < nearest) for n in range(len(rows))]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = docs_of(spark, [])
     mixed = mix_sources(docs, cycling_weights(docs, [1]), F.col("n_chars"), F.col("doc_id"))

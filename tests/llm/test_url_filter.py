@@ -1,3 +1,6 @@
+import re
+from random import Random
+
 import duckdb
 import pytest
 
@@ -77,6 +80,38 @@ def test_rules_without_a_whole_token_still_apply(spark):
     )
 
 
+def test_the_index_finds_what_trying_every_rule_finds(spark):
+    random = Random(8)
+
+    def joined(marks, most):
+        words = random.choices(["a", "ab", "b", "c1", "net"], k=random.randint(1, most))
+        return "".join(random.choice(marks) + word for word in words)[1:]
+
+    def verdict():
+        return random.choice(["allow", "block"])
+
+    sites = [(f"{joined('.', 2)}.net", f"/{joined('/', 2)}", verdict()) for _ in range(120)]
+    patterns = [(f"{joined('./*^', 2)}/{joined('./*^', 3)}^", verdict()) for _ in range(40)]
+    addresses = [(joined(".", 4), f"/{joined('/.-', 3)}") for _ in range(3000)]
+
+    def expected(host, path):
+        fitting = [
+            (len(site + folder), verdict, site + folder)
+            for site, folder, verdict in sites
+            if f".{host}".endswith(f".{site}") and path.startswith(folder)
+        ]
+        for pattern, verdict in patterns:
+            regex = pattern.replace(".", r"\.").replace("*", ".*").replace("^", r"(\A|\W|\Z)")
+            fitting += [(-1, verdict, pattern)] * bool(re.search(regex, host + path))
+        return max(fitting, default=(0, "allow", None))[1:]
+
+    rules = site_rules(rows_of(spark, sites, SITE))
+    rules = rules.union(pattern_rules(rows_of(spark, patterns, PATTERN)))
+    pages = rows_of(spark, enumerate(f"x://{host}{path}" for host, path in addresses), PAGE)
+    found = tuples(judge_urls(pages, rules).orderBy("page_id"), "verdict", "rule")
+    assert found == [expected(*address) for address in addresses] and len(set(found)) > 40
+
+
 def test_a_rule_is_filed_under_its_rarest_token(spark):
     addresses = [(f"www.example.com/shop/{n}",) for n in range(5)] + [("www.example.com/ads/",)]
     rules = site_rules(rows_of(spark, [("example.com", "/ads/s", "block")], SITE))
