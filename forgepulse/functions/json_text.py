@@ -5,6 +5,8 @@ the few texts that hold such a thing, it is disguised as marked plain text befor
 restored afterwards.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,13 +19,26 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _HIGH, _LOW = r"\\u[dD][89abAB]\w\w", r"\\u[dD][c-fC-F]\w\w"
 _ESCAPE = rf"\G((?:[^\\]++|{_HIGH}{_LOW}|\\(?!u(?i:d[89a-f]|fdd0)).)*+)\\u(\p{{XDigit}}{{4}})"
-_FRAGILE_NUMBER = r"[:,\[]\s*+-?(?:\d{19}|\d++[.eE])[\d.eE+-]*+\s*+[,\]}]"
+
+# How the numbers begin that a variant can't hold exactly: with an exponent, or too many digits for
+# a decimal. Copying a text's tokens also passes fractions through a double, which only short ones
+# survive.
+_BEYOND_VARIANT = rf"[\d.]++[eE]|[\d.]{{{_DECIMAL_DIGITS}}}"
+_BEYOND_COPYING = r"[\d.]++[eE]|\d{19}|(?=\d++\.)[\d.]{13}"
+
+
+def _may_hold(text: Column, beginning: str) -> Column:
+    """Whether JSON text may hold half a pair, or a number with this ``beginning``."""
+    number = rf"\s*+-?(?=\d)(?:{beginning})[\d.eE+-]*+\s*+"
+    has_number = text.rlike(rf"[:,\[]{number}[,\]}}]")
+    is_number = ~text.endswith("}") & text.rlike(rf"\A{number}\z")
+    has_escape = text.contains(_MARK) | (text.contains("\\u") & text.rlike(_ESCAPE))
+    return has_number | is_number | has_escape
 
 
-def is_fragile(text: Column) -> Column:
-    """Whether JSON text may hold a fraction, an exponent, a long integer or half a pair."""
-    has_number = F.concat(F.lit("["), text, F.lit("]")).rlike(_FRAGILE_NUMBER)
-    return has_number | text.contains(_MARK) | (text.contains("\\u") & text.rlike(_ESCAPE))
+def exceeds_variant(text: Column) -> Column:
+    """Whether parsing JSON text as a variant may lose something. Plain fractions are exact."""
+    return _may_hold(text, _BEYOND_VARIANT)
 
 
 def _hide_escapes(text: Column) -> Column:
@@ -32,10 +47,10 @@ def _hide_escapes(text: Column) -> Column:
 
 
 def disguised(text: Column) -> Column:
-    """A fragile text with its numbers and half pairs in disguise, and any other as it is."""
+    """The text with its numbers and half pairs in disguise, if copying could harm any of them."""
     numbers = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})(?!\s*:)'
     hidden = F.regexp_replace(_hide_escapes(text), numbers, f'$1"{_NUMBER_MARK}$2"')
-    return F.when(is_fragile(text), hidden).otherwise(text)
+    return F.when(_may_hold(text, _BEYOND_COPYING), hidden).otherwise(text)
 
 
 def restored(text: Column) -> Column:
@@ -51,40 +66,58 @@ def restored_scalar(content: Column) -> Column:
     return F.when(content.contains(_MARK), restored(F.substring(listed, 2, F.length(listed) - 2)))
 
 
-def _uniform_number(number: Column) -> Column:
-    """One spelling for each value: plain where a decimal holds it, or else with an exponent."""
-    sign, whole, fraction, exponent = (
-        F.regexp_extract(number, r"(-?)(\d+)\.?(\d*)[eE]?(.*)", group) for group in range(1, 5)
-    )
-    unpadded = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    digits = F.rtrim(unpadded, F.lit("0"))
-    written_power = F.when(exponent == "", "0").otherwise(exponent).try_cast("decimal(30)")
-    power = written_power - F.length(fraction) + F.length(unpadded) - F.length(digits)
-    width = F.greatest(F.length(digits) + F.greatest(power, F.lit(0)), -power)
-
-    decimals = (-power).cast("int")
-    padded = F.lpad(digits, F.greatest(F.length(digits), decimals + 1), "0")
-    pointed = F.overlay(padded, F.lit("."), F.length(padded) - decimals + 1, 0)
-    spelling = (
-        F.when(width > _DECIMAL_DIGITS, F.concat(digits, F.lit("e"), power.cast("string")))
-        .when(power >= 0, F.concat(digits, F.repeat(F.lit("0"), power.cast("int"))))
-        .otherwise(pointed)
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Name a value, so that the plan holds it and computes it once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _spelling(number: Column) -> Column:
+    """``digits`` times ten to a ``power``: plain if a decimal holds it, or with an exponent."""
+    digits, power = number["digits"], number["power"]
+    length, decimals = F.length(digits), (-power).cast("int")
+    padded = F.lpad(digits, F.greatest(length, decimals + 1), "0")
+    is_wide = F.greatest(length, length + power, -power) > _DECIMAL_DIGITS
+    return (
+        F.when(is_wide, F.concat(digits, F.lit("e"), power.cast("string")))
+        .when(power >= 0, F.rpad(digits, length - decimals, "0"))
+        .otherwise(F.overlay(padded, F.lit("."), F.length(padded) - decimals + 1, 0))
     )
-    uniform = F.when(digits == "", "0").when(power.isNull(), number)
-    uniform = uniform.otherwise(F.concat(sign, spelling))
-    return F.concat(F.lit(f'"{_NUMBER_MARK}'), uniform, F.lit('"'))
+
+
+def _uniform_number(number: Column) -> Column:
+    """One spelling for each value. It is the variant's own wherever a variant holds the value."""
+
+    def respelled(parts: Column) -> Column:
+        sign, whole, fraction, exponent = (parts[place] for place in range(4))
+        unpadded = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+        digits = F.rtrim(unpadded, F.lit("0"))
+        written_power = F.when(exponent == "", "0").otherwise(exponent).try_cast("decimal(30)")
+        power = written_power + (F.length(unpadded) - F.length(digits) - F.length(fraction))
+        spelling = _let(F.struct(digits.alias("digits"), power.alias("power")), _spelling)
+        return F.when(digits == "", "0").otherwise(F.coalesce(F.concat(sign, spelling), number))
+
+    parts = F.split(F.regexp_replace(number, r"(-?)(\d+)\.?(\d*)[eE]?(.*)", "$1 $2 $3 $4"), " ")
+    return F.concat(F.lit(f'"{_NUMBER_MARK}'), _let(parts, respelled), F.lit('"'))
 
 
 def canonical_text(text: Column) -> Column:
-    """Well-formed JSON with sorted keys, no spacing, and uniform escapes and numbers."""
+    """Well-formed JSON with sorted keys, no spacing, and uniform escapes and numbers.
+
+    Only the numbers that a variant can't hold are cut out and respelled.
+    """
 
     def lower_escape(piece: Column, index: Column) -> Column:
         return F.when(index == 0, piece).otherwise(F.overlay(piece, F.lower(piece[1:4]), 1))
 
-    def uniform(token: Column) -> Column:
-        return F.when(token.rlike(r"^[\d-]"), _uniform_number(token)).otherwise(token)
+    def uniform(piece: Column, index: Column) -> Column:
+        return F.when(index % 2 == 1, _uniform_number(piece)).otherwise(piece)
 
-    pieces = F.transform(F.split(_hide_escapes(text), _ESCAPE_MARK), lower_escape)
-    token = F.lit(rf'{_STRING}|{_NUMBER}|[^"\d-]++')
-    tokens = F.regexp_extract_all(F.array_join(pieces, _ESCAPE_MARK), token, 0)
-    return restored(F.to_json(F.try_parse_json(F.array_join(F.transform(tokens, uniform), ""))))
+    escapes = F.transform(F.split(_hide_escapes(text), _ESCAPE_MARK), lower_escape)
+    harmless = rf'{_STRING}|[^"\d-]++|(?!-?(?:{_BEYOND_VARIANT})){_NUMBER}'
+    cut = F.regexp_replace(
+        F.array_join(escapes, _ESCAPE_MARK),
+        rf"\G((?:{harmless})*+)({_NUMBER})",
+        f"$1{_NUMBER_MARK}$2{_NUMBER_MARK}",
+    )
+    pieces = F.transform(F.split(cut, _NUMBER_MARK), uniform)
+    return restored(F.to_json(F.try_parse_json(F.array_join(pieces, ""))))

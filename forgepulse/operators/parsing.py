@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.json_text import canonical_text, disguised, is_fragile, restored
+from forgepulse.functions.json_text import canonical_text, disguised, exceeds_variant, restored
 from forgepulse.functions.json_values import JsonValue
 
 PARSED = "_parsed"
@@ -45,7 +45,7 @@ def parsed() -> JsonValue:
 def canonical_line() -> Column:
     """The one spelling of the value of a parsed ``line``; null where it is not well-formed."""
     line = F.col("line")
-    careful = F.when(is_json() & is_fragile(line), canonical_text(line))
+    careful = F.when(is_json() & exceeds_variant(line), canonical_text(line))
     return F.coalesce(careful, parsed().canonical())
 
 
@@ -81,10 +81,13 @@ def _with_members(documents: DataFrame, column: str) -> DataFrame:
     )
 
 
-def array_members(documents: DataFrame, column: str = "body") -> DataFrame:
+def array_members(
+    documents: DataFrame, column: str = "body", mark_damaged: bool = False
+) -> DataFrame:
     """Replace a column of JSON arrays by one row per member: ``position`` from 1, and ``line``.
 
-    A document that is cut off or is no array gives no rows at all.
+    A document that is cut off or is no array gives no rows at all, or with ``mark_damaged`` a
+    single row whose ``line`` is null.
     """
     others = [name for name in documents.columns if name != column]
     safe = disguised(F.col(column))
@@ -92,6 +95,8 @@ def array_members(documents: DataFrame, column: str = "body") -> DataFrame:
     members = F.arrays_zip(
         F.col("_members").alias("value"), F.from_json(column, "array<string>").alias("text")
     )
+    if mark_damaged:
+        members = F.coalesce(members, F.array(F.lit(None)))
     value = JsonValue(F.col("member.value"))
     line = F.when(value.is_object(), F.col("member.text")).otherwise(value.canonical())
     return (

@@ -3,12 +3,14 @@
 import json
 from datetime import datetime
 from decimal import Decimal
+from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from forgepulse.functions.json_text import exceeds_variant
 from forgepulse.operators.cleaning import rejected_lines, screen, with_typed_event
 from forgepulse.operators.dedup import distinct_events
 from forgepulse.operators.parsing import array_members, parse_or_default, with_member_count
@@ -177,7 +179,7 @@ def test_spelling_does_not_tell_events_apart_but_content_does(spark):
 
 FRAGILE_VALUES = [
     *"9007199254740993.5 1e999 -1.5E-400 0.1234567890123456789012345678901234567890123".split(),
-    *["1" + "0" * 50 + "1", "12.50", "-0.00125e+2", "7e-3", "0e5"],
+    *["1" + "0" * 50 + "1", "12.50", "-0.00125e+2", "7e-3", "0e5", "0.0001", "123456789.12"],
     *[r'"\ud83d"', r'"\uDE00 😀"', r'"\\ud83d \" 1.5]"', r'{"\ud83d": [1.0, "2.0"]}'],
 ]
 
@@ -206,7 +208,11 @@ def test_events_are_the_same_exactly_if_their_numbers_and_escapes_are(spark):
     groups = [
         ["100", "1e2", "100.0", "0.1E+3"],
         ["0", "-0.0", "0e9"],
-        ["0.05", "5e-2", "0.050"],
+        ["0.05", "5e-2", "0.050", "0.05" + "0" * 40],
+        ["[1.5, 2e0, -3.25]", "[15e-1, 2, -325E-2]", "[1.50, 2.0, -3.250]"],
+        ["0." + "0" * 34 + "7", "7e-35", "0." + "0" * 34 + "700"],
+        ["9" * 37, "9" * 37 + ".0", "9" * 37 + "0e-1"],
+        ["9" * 38, "9" * 38 + "e0"],
         ["1e999", "10e998"],
         ["2e999"],
         ["1" + "0" * 45, "1e45"],
@@ -223,6 +229,24 @@ def test_events_are_the_same_exactly_if_their_numbers_and_escapes_are(spark):
     assert tuples(kept, "line", "copies") == [(with_payload(g[0]), len(g)) for g in groups]
 
 
+def test_only_what_a_variant_cannot_hold_takes_the_careful_path(spark):
+    plain = ["1.5", "-0.001", "1" * 30, '"3e5, a1e7]"', '"v1.2.3"', r'"\u00e9 \ud83d\ude00"']
+    careful = ["1e2", "[0, -1.5E-3 ]", "1" * 39, "0." + "1" * 38, r'"\ud83d"']
+    for wrap in (str, with_payload):
+        flagged = lines_of(spark, map(wrap, plain + careful)).filter(exceeds_variant(F.col("line")))
+        assert sorted(tuples(flagged, "line")) == sorted((wrap(text),) for text in careful)
+
+
+def test_short_fractions_survive_copying_without_a_disguise(spark):
+    random = Random(1)
+    numbers = [
+        Decimal(random.randrange(10 ** random.randint(1, 11))).scaleb(-random.randint(1, 10))
+        for _ in range(100_000)
+    ]
+    payload = f"[{','.join(format(number, 'f') for number in numbers)}]"
+    assert exactly(screen(lines_of(spark, [with_payload(payload)])).first().payload) == numbers
+
+
 def test_broken_numbers_are_not_mended(spark):
     bodies = [{"body": f"[1.5, {text}]"} for text in ["01", "1.", "1e", "-", "{1: 2}", r'"\ud83x"']]
     assert array_members(frame(spark, bodies, SNAPSHOT_FILE)).isEmpty()
