@@ -13,6 +13,7 @@ ISSUE = "IssuesEvent"
 PULL_REQUEST = "PullRequestEvent"
 STAR = "WatchEvent"
 FORK = "ForkEvent"
+RELEASE = "ReleaseEvent"
 
 # Report columns that count a single event type.
 TYPE_COUNTERS = {

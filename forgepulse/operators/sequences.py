@@ -43,6 +43,32 @@ def event_gaps(events: DataFrame, key: str) -> DataFrame:
     )
 
 
+def with_next_milestone(
+    events: DataFrame, milestones: DataFrame, key: str, number: str
+) -> DataFrame:
+    """Give each event the lowest ``number`` among its ``key``'s milestones at or after its time.
+
+    Both have ``created_at``, and the numbers must not fall with time. Events after their key's last
+    milestone are left out. ``event_id`` only serves to split a burst, and is not returned.
+    """
+    carried = [name for name in events.columns if name != "event_id"]
+    both = events.unionByName(milestones.select(key, "created_at", number), True)
+    ranged = both.repartitionByRange(key, "created_at", F.asc_nulls_first(number), "event_id")
+    sliced = materialize(ranged.select(*carried, number, F.spark_partition_id().alias("slice")))
+
+    later_slices = Window.partitionBy(key).orderBy(F.desc("slice"))
+    from_here_on = Window.partitionBy(key, "slice").orderBy(F.desc("created_at"))
+    beyond = F.min(F.min(number)).over(later_slices.rowsBetween(Window.unboundedPreceding, -1))
+    seams = materialize(sliced.groupBy(key, "slice").agg(beyond.alias("beyond")))
+    return (
+        sliced.withColumn("within", F.min(number).over(from_here_on))
+        .filter(F.col(number).isNull())
+        .join(seams, [key, "slice"])
+        .select(*carried, F.coalesce("within", "beyond").alias(number))
+        .filter(F.col(number).isNotNull())
+    )
+
+
 def value_runs(events: DataFrame, key: str, value: str) -> DataFrame:
     """The maximal runs of a ``key``'s consecutive events that have the same non-null ``value``.
 

@@ -19,6 +19,7 @@ from forgepulse.reports import (
     overview,
     payloads,
     rankings,
+    releases,
     trends,
 )
 from forgepulse.reports.packages import (
@@ -82,6 +83,7 @@ def report_catalogue(
         "payload_field_profile": payloads.payload_field_profile,
         "commit_volume": payloads.commit_volume,
         "commit_history": payloads.commit_history,
+        "release_history": releases.release_history,
         "issue_and_pr_resolution": payloads.issue_and_pr_resolution,
         "repository_name_history": payloads.repository_name_history,
         "approx_repository_reach": partial(estimates.approx_repository_reach, as_of=as_of),

@@ -13,6 +13,7 @@ from forgepulse.reports import (
     packages,
     payloads,
     rankings,
+    releases,
     trends,
 )
 
@@ -204,6 +205,11 @@ def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.output.write("commit_history", payloads.commit_history(data.events))
 
 
+def release_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repository's releases, with the commits, merges and people that led up to each."""
+    return releases.release_history(Dataset(spark, data_dir).events)
+
+
 def issue_and_pr_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tickets each repository closes, and how fast."""
     return payloads.issue_and_pr_resolution(Dataset(spark, data_dir).events)
