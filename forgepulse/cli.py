@@ -25,7 +25,7 @@ from forgepulse.session import build_session
 from forgepulse.sources.archive import ArchiveFolder
 from forgepulse.sources.event_table import EventTable
 from forgepulse.sources.outputs import RunOutput
-from forgepulse.sources.snapshots import export_array_files, read_array_files, read_snapshot
+from forgepulse.sources.snapshots import export_array_files, read_snapshot
 from forgepulse.sources.staging import StagingFolder
 from forgepulse.streaming import arrivals, revisions
 from forgepulse.streaming.ingest import ArchiveIngest
@@ -130,19 +130,20 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Fill an event table from a folder of files that each hold a JSON array of events."""
-    files = read_array_files(spark, args.snapshot)
-    loading.rebuild_table(files, EventTable(spark, args.table), _output(spark, args)).require()
+    table = EventTable(spark, args.table)
+    loading.restore_table(args.snapshot, table, _output(spark, args)).require()
+
+
+def fold(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the event table's folders that hold replaced rows, which makes reports quicker."""
+    EventTable(spark, args.table).fold()
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Merge the archive files that arrived since the last call, or keep doing so."""
+    """Merge the archive files that are new or repaired since the last call, or keep doing so."""
     job = ArchiveIngest(EventTable(spark, args.table), args.state)
     for _ in _polls(args.every):
-        archive = _archive(spark, args)
-        try:
-            job.work_off(archive, args.step_bytes)
-        finally:
-            RunOutput.start(spark, f"{args.state}/loads").report_damage(archive.damaged)
+        job.work_off(_archive(spark, args), args.step_bytes)
 
 
 def backlog(spark: SparkSession, args: Namespace) -> None:
@@ -189,6 +190,7 @@ _COMMANDS = {
     process: "--snapshot --table --output",
     load: "--archive --table --output",
     rebuild: "--snapshot --table --output",
+    fold: "--table",
     ingest: "--archive --on-damage --table --state --every --step-bytes",
     backlog: "--staging --table",
     stream: "live_table --staging --state --every --step-bytes --as-of --packages --start-from",

@@ -36,6 +36,12 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
+    def empty_files(self, folder: str) -> list[str]:
+        """The names of a folder's files that have no bytes, which Spark never opens."""
+        system, location = self._resolve(folder)
+        empty = (entry for entry in system.listStatus(location) if not entry.getLen())
+        return [entry.getPath().getName() for entry in empty if entry.isFile()]
+
     def partition_values(self, folder: str) -> list[str]:
         """The values in the names of a folder's ``column=value`` entries."""
         return [name.partition("=")[2] for name in self.names_in(folder) if "=" in name]
@@ -45,6 +51,18 @@ class Files:
         system, location = self._resolve(path)
         return system.getContentSummary(location).getLength()
 
+    def stamp(self, path: str) -> list[int]:
+        """The bytes and the latest modification time of a file, or of all files in a folder."""
+        system, location = self._resolve(path)
+        waiting, size, modified = [system.getFileStatus(location)], 0, 0
+        while waiting:
+            status = waiting.pop()
+            if status.isDirectory():
+                waiting += system.listStatus(status.getPath())
+            else:
+                size, modified = size + status.getLen(), max(modified, status.getModificationTime())
+        return [size, modified]
+
     def make_folder(self, folder: str) -> None:
         system, location = self._resolve(folder)
         system.mkdirs(location)

@@ -27,6 +27,14 @@ from forgepulse.schema import EVENT, RAW_EVENT
 REQUIRED_KEYS = ("id", "type", "repo", "actor", "created_at")
 
 KEPT = "kept"
+REJECT_REASONS = (
+    "malformed_json",
+    "missing_field",
+    "invalid_repo",
+    "null_id",
+    "bad_timestamp",
+    "invalid_nested",
+)
 
 
 def validation_problem() -> Column:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.errors import EmptyStageError
 from forgepulse.operators.dedup import distinct_events
@@ -17,9 +17,9 @@ from forgepulse.operators.literals import literal_rows
 from forgepulse.operators.parsing import well_formed
 from forgepulse.operators.sampling import FileCap, file_heads, fill_quota, within_quota
 from forgepulse.scratch import materialize, scratch_scope
-from forgepulse.sources.archive import HOUR_PRESETS, Archive, HourSelection
+from forgepulse.sources.archive import HOUR_PRESETS, Archive, ArchiveFolder, HourSelection
 from forgepulse.sources.records import RECORD, api_records, archive_records
-from forgepulse.sources.snapshots import read_snapshot, save_snapshot
+from forgepulse.sources.snapshots import read_snapshot, save_archive, save_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -47,8 +47,10 @@ class Collection:
 
 
 def _save(method: str, records: DataFrame, raw_folder: str) -> Collection:
-    spark = records.sparkSession
-    path = save_snapshot(records, raw_folder)
+    return _saved(method, records.sparkSession, save_snapshot(records, raw_folder))
+
+
+def _saved(method: str, spark: SparkSession, path: str | None) -> Collection:
     if path is None:
         log.warning("the %s collector found no records", method)
         return Collection("none", None, literal_rows(spark, [], RECORD))
@@ -67,8 +69,9 @@ def _visit(
 
 def collect_archive(archive: Archive, raw_folder: str) -> Collection:
     """Every archive line, unparsed. The load then counts and quarantines the broken ones too."""
-    with scratch_scope(archive.spark):
-        return _save("archive", archive_records(archive.lines()), raw_folder)
+    if isinstance(archive, ArchiveFolder):
+        return _saved("archive", archive.spark, save_archive(archive, raw_folder))
+    return _save("archive", archive_records(archive.lines()), raw_folder)
 
 
 def collect_everything(api_pages: DataFrame, archive: Archive, raw_folder: str) -> Collection:

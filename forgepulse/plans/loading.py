@@ -7,28 +7,30 @@ from datetime import datetime
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forgepulse.errors import EmptyStageError
-from forgepulse.operators.cleaning import KEPT, kept_events, rejected_lines, screen
+from forgepulse.operators.cleaning import KEPT, REJECT_REASONS, kept_events, rejected_lines, screen
 from forgepulse.operators.dedup import last_per_key
+from forgepulse.operators.joins import not_matching
 from forgepulse.operators.literals import literal_rows
-from forgepulse.operators.partitioning import spread
-from forgepulse.reports.audits import snapshot_inventory
+from forgepulse.operators.parsing import array_members
 from forgepulse.reports.calendar import register_views
 from forgepulse.reports.overview import quality_profile, quality_type_counts
 from forgepulse.schema import INT, LONG, STAGING_ORDER, TEXT, struct_of
 from forgepulse.scratch import materialize, scratch_scope
 from forgepulse.session import side_by_side
 from forgepulse.sources.archive import ArchiveFolder
-from forgepulse.sources.event_table import EventTable
+from forgepulse.sources.event_table import ARCHIVE_HOUR, EventTable
 from forgepulse.sources.outputs import RunOutput
 from forgepulse.sources.records import PROVENANCE, archive_records, snapshot_records
+from forgepulse.sources.snapshots import scan_array_files
 from forgepulse.sources.tables import Version
 
 log = logging.getLogger(__name__)
 
+OUTCOME = struct_of(outcome=TEXT, records=LONG)
 LOAD_LOG = struct_of(
     load_no=INT, rows_received=LONG, inserted=LONG, replaced=LONG, superseded=LONG, table_rows=LONG
 )
@@ -68,35 +70,69 @@ def load_records(
     output: RunOutput,
     processed_at: datetime | None = None,
     marks: Mapping[str, Any] | None = None,
+    backfill: bool = False,
 ) -> LoadResult:
     """Upsert the usable records into the table, creating it if absent. An id's last record wins.
 
+    In a ``backfill`` it still yields to a stored row that came from a later archive hour.
     ``output`` receives the counts per outcome, the rejected records with their reasons, and the
-    lineage: where each written event came from. If no record is usable the table stays as it is.
+    lineage: where each written event came from. If no record is usable the rows stay as they are.
     """
-    table.create()
     with scratch_scope(table.spark):
-        serial = F.monotonically_increasing_id()
-        screened = materialize(screen(records, processed_at).withColumn("serial", serial))
-        usable = kept_events(screened)
-        origins = usable.select("event_id", "repo_name", *PROVENANCE, "arrival", "serial")
-        accounts = {
-            "outcomes": screened.groupBy("outcome").agg(F.count("*").alias("records")),
-            "quarantine": rejected_lines(screened).select(*PROVENANCE, "reason", "line"),
-        }
-
-        def prepare() -> Version | None:
-            # Each id's winner is picked once, without its text, for both the lineage and the table.
-            winners = materialize(last_per_key(origins, ["event_id"], ["arrival"]).drop("arrival"))
-            merge = partial(table.prepare_merge, usable.join(winners, "serial", "semi"), winners)
-            lineage = partial(output.write, "lineage", winners.drop("serial"))
-            return side_by_side(table.spark, [merge, lineage])[0]
-
-        # The commit comes last, so the table never holds a load that isn't accounted for.
-        written, version = side_by_side(table.spark, [partial(output.write_all, accounts), prepare])
-        if version:
-            table.commit(version, marks)
-    result = LoadResult(dict(written["outcomes"].collect()))
+        return _load_screened(_screened(records, processed_at), table, output, marks, backfill)
+
+
+def _screened(records: DataFrame, processed_at: datetime | None) -> DataFrame:
+    added = {
+        "serial": F.monotonically_increasing_id(),
+        ARCHIVE_HOUR: F.when(F.col("source") == "archive", F.col("arrival.time")),
+    }
+    return materialize(screen(records, processed_at).withColumns(added))
+
+
+def _account(screened: DataFrame, output: RunOutput) -> LoadResult:
+    """Write the quarantine, and count the outcomes in the same pass."""
+    tally = Observation()
+    counts = [F.count_if(F.col("outcome") == name).alias(name) for name in (KEPT, *REJECT_REASONS)]
+    rejected = rejected_lines(screened.observe(tally, *counts))
+    output.write("quarantine", rejected.select(*PROVENANCE, "reason", "line"))
+    outcomes = {name: records for name, records in tally.get.items() if records}
+    output.write("outcomes", literal_rows(output.spark, outcomes.items(), OUTCOME))
+    return LoadResult(outcomes)
+
+
+def _not_outranked(winners: DataFrame, table: EventTable) -> DataFrame:
+    stored = table.lookup(winners).select("event_id", F.col(ARCHIVE_HOUR).alias("stored_hour"))
+    is_outranked = F.col("stored_hour") > F.col(ARCHIVE_HOUR)
+    compared = winners.join(stored, "event_id", "left")
+    return materialize(compared.filter(~is_outranked.eqNullSafe(True)).drop("stored_hour"))
+
+
+def _load_screened(
+    screened: DataFrame,
+    table: EventTable,
+    output: RunOutput,
+    marks: Mapping[str, Any] | None = None,
+    backfill: bool = False,
+) -> LoadResult:
+    def prepare() -> Version | None:
+        # Each id's winner is picked once, without its text, for both the lineage and the table.
+        usable, traced = kept_events(screened), ["event_id", "repo_name", *PROVENANCE]
+        origins = usable.select(*traced, "arrival", "serial", ARCHIVE_HOUR)
+        winners = materialize(last_per_key(origins, ["event_id"], ["arrival"]).drop("arrival"))
+        if backfill:
+            winners = _not_outranked(winners, table)
+        merge = partial(table.prepare_merge, usable.join(winners, "serial", "semi"), winners)
+        lineage = partial(output.write, "lineage", winners.select(traced))
+        return side_by_side(table.spark, [merge, lineage])[0]
+
+    table.create()
+    # The commit comes last, so the table never holds a load that isn't accounted for.
+    version, result = side_by_side(table.spark, [prepare, partial(_account, screened, output)])
+    if version:
+        table.commit(version, marks)
+    elif marks:
+        table.mark(marks)
     log.info("loaded %d records into %s and skipped %d", result.kept, table.path, result.skipped)
     return result
 
@@ -163,18 +199,38 @@ def load_archive_folder(
     return output.write("files", account)
 
 
+def restore_table(
+    folder: str, table: EventTable, output: RunOutput, processed_at: datetime | None = None
+) -> LoadResult:
+    """Load a folder of JSON-array snapshots of any size, oldest first.
+
+    A file that isn't one well-formed array is skipped whole, and listed in ``damaged_files``.
+    """
+    return _load_members(scan_array_files(table.spark, folder), table, output, processed_at)
+
+
 def rebuild_table(
     snapshot_files: DataFrame,
     table: EventTable,
     output: RunOutput,
     processed_at: datetime | None = None,
 ) -> LoadResult:
-    """Load JSON-array snapshots, oldest first, and list the files that had to be skipped."""
+    """The same for snapshots that are rows with a ``body``. They are split where they are read."""
+    members = array_members(snapshot_files, mark_damaged=True)
+    return _load_members(members, table, output, processed_at)
+
+
+def _load_members(
+    members: DataFrame, table: EventTable, output: RunOutput, processed_at: datetime | None
+) -> LoadResult:
+    """The one parse that flattens the members also tells which files are damaged."""
     with scratch_scope(table.spark):
-        # Opening many small files costs more than parsing them, so they are read once and packed.
-        packed = materialize(spread(snapshot_files, "file_name"))
-        output.write("damaged_files", snapshot_inventory(packed).filter("is_damaged"))
-        return load_records(snapshot_records(packed), table, output, processed_at)
+        screened = _screened(snapshot_records(members), processed_at)
+        file = {"file_name": F.col("origin"), "saved_at": F.col("arrival.time")}
+        screened = screened.withColumns(file)
+        broken = screened.filter(F.col("outcome") == "malformed_json")
+        damaged = output.write("damaged_files", broken.select(*file).distinct())
+        return _load_screened(not_matching(screened, damaged, list(file)), table, output)
 
 
 def backlog_steps(staged: DataFrame, table: EventTable) -> Iterator[tuple[int, str]]:
@@ -190,10 +246,10 @@ def backlog_steps(staged: DataFrame, table: EventTable) -> Iterator[tuple[int, s
         .groupBy("load_no")
         .agg(F.count("*"), F.count_distinct("event_id"))
     )
-    table_rows = table.read().count()
+    table_rows = table.count()
     for load_no, received, distinct_ids in sorted(pending.collect()):
         version = table.prepare_upsert(staged.filter(F.col("load_no") == load_no), STAGING_ORDER)
-        inserted = table.read(version).count() - table_rows
+        inserted = table.count(version) - table_rows
         table_rows += inserted
         figures = (received, inserted, distinct_ids - inserted, received - distinct_ids, table_rows)
         entries.append(dict(zip(LOAD_LOG.names, (load_no, *figures))))

@@ -15,12 +15,7 @@ from forgepulse.schema import STAGING_ORDER
 from forgepulse.session import side_by_side
 from forgepulse.sources.archive import HOUR_PRESETS
 from forgepulse.sources.records import api_records, archive_records
-from forgepulse.sources.snapshots import (
-    export_array_files,
-    places_in_runs,
-    read_array_files,
-    write_array_files,
-)
+from forgepulse.sources.snapshots import export_array_files, places_in_runs, write_array_files
 
 
 def _with_event_id(saved: collection.Collection) -> DataFrame:
@@ -115,7 +110,7 @@ def rebuild_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     folder, table = f"{data.workspace}/snapshots", data.new_event_table()
     write_array_files(data.table("raw_snapshots"), folder)
-    loading.rebuild_table(read_array_files(spark, folder), table, data.output, data.load_time)
+    loading.restore_table(folder, table, data.output, data.load_time)
     return (
         table.read()
         .join(data.output.read("lineage").drop("repo_name"), "event_id")
@@ -146,7 +141,7 @@ def json_backup_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
         for turn, (run, records) in enumerate(collected.items())
     ]
     side_by_side(spark, saves)
-    loading.rebuild_table(read_array_files(spark, folder), table, data.output, data.load_time)
+    loading.restore_table(folder, table, data.output, data.load_time)
     return (
         table.read()
         .join(places_in_runs(data.output.read("lineage")), "event_id")

@@ -1,36 +1,38 @@
 """The hourly event archive: gzipped JSON lines in files named ``YYYY-MM-DD-H.json.gz``."""
 
+from __future__ import annotations
+
 import logging
 import math
 import re
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
-from functools import reduce
 from typing import Literal, Protocol
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from forgepulse.files import Files, any_of
+from forgepulse.files import Files
 from forgepulse.operators.literals import literal_rows
 from forgepulse.operators.partitioning import spread
-from forgepulse.operators.ranking import number_blocks
-from forgepulse.schema import ARCHIVE_LINE, TIME
-from forgepulse.sources.damage import INSPECTED_BYTES, inspect_gzip_files
+from forgepulse.schema import FLAG, LONG, TEXT, TIME, struct_of
+from forgepulse.scratch import materialize
+from forgepulse.sources.splitting import UNREADABLE, FileSplitter, gzip_lines
 
 log = logging.getLogger(__name__)
 
 _NAME = r"\d{4}-\d\d-\d\d-\d\d?\.json\.gz"
-# The archive name in the path of a single file, or in that of one part of an hour.
-_NAME_IN_PATH = rf"/({_NAME})(/part=\d+/[^/]+)?$"
-# The archive name and the cause in the error of a read that failed on a file's bytes. Failures of
-# the storage, such as time-outs and refused access, have exception classes of their own.
-_READ_FAILURE = (
-    rf"FAILED_READ_FILE.*?/({_NAME}).*?Caused by: [\w.]+\.((?:IO|EOF|Checksum|Zip)Exception[^\n]*)"
-)
+# The end of the path of a single file, or of one part of an hour.
+_FILE_IN_PATH = rf"/({_NAME}(/part=\d+/[^/]+)?)$"
+
+_GZIP_LINES = FileSplitter(gzip_lines, ".gz", common_byte="\n")
+
+# What reading gives: each line, at a position that counts up within its file. Unless damage is to
+# fail the read, each file also gives a row without a position, which holds its verdict.
+READ_ROW = struct_of(file=TEXT, position=LONG, line=TEXT, error=TEXT, is_skipped=FLAG)
 
 # A gzip member without content, less its last byte, which is zero.
 _EMPTY_GZIP_MEMBER = bytes.fromhex("1f8b0800000000000003 0300 00000000 000000")
@@ -43,9 +45,15 @@ def file_hour(file_name: Column) -> Column:
     return F.concat(day, F.lit(" "), hour, F.lit(":00:00")).try_cast(TIME)
 
 
+def hour_number(file_name: str) -> int:
+    """A number for the hour that an archive file's name stands for, one more for each hour."""
+    hour = datetime.strptime(file_name, "%Y-%m-%d-%H.json.gz")
+    return 24 * hour.toordinal() + hour.hour
+
+
 def in_archive_order(file_names: Sequence[str]) -> list[str]:
     """Names by date and numeric hour, which is not their text order."""
-    return sorted(file_names, key=lambda name: datetime.strptime(name, "%Y-%m-%d-%H.json.gz"))
+    return sorted(file_names, key=hour_number)
 
 
 @dataclass(frozen=True)
@@ -104,6 +112,50 @@ class ArchiveTable:
         return self.rows.filter(F.col("file_name").isin(list(file_names)))
 
 
+@dataclass(frozen=True)
+class Unpacked:
+    """Archive files that were decompressed once, into Parquet, where many tasks can parse each.
+
+    ``starts`` says, for each file whose lines count, what to add to a position to get a line's
+    number in its hour. The hours are either ``intact`` or among the ``errors``.
+    """
+
+    rows: DataFrame
+    starts: Mapping[str, int]
+    intact: Sequence[str] = ()
+    errors: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Unpacked:
+        """Sum up stored ``READ_ROW`` rows, without reading their text."""
+        summaries = rows.groupBy("file").agg(
+            F.min("position"), F.count("position"), F.max("error"), F.max("is_skipped")
+        )
+        files = [(row.file.partition("/")[0], *row) for row in sorted(summaries.collect())]
+        errors = {hour: error for hour, *_, error, _ in files if error}
+        skipped = {hour for hour, *_, is_skipped in files if is_skipped}
+        starts, so_far = {}, Counter()
+        for hour, file, first, count, *_ in files:
+            if count and hour not in skipped:
+                starts[file] = so_far[hour] + 1 - first
+            so_far[hour] += count
+        return cls(rows, starts, [hour for hour in so_far if hour not in errors], errors)
+
+    def lines(self) -> DataFrame:
+        """``file_name``, ``line_no`` from 1, and ``line``."""
+        columns = struct_of(file=TEXT, start=LONG)
+        starts = literal_rows(self.rows.sparkSession, self.starts.items(), columns)
+        return (
+            self.rows.filter(F.col("position").isNotNull())
+            .join(starts, "file")
+            .select(
+                F.substring_index("file", "/", 1).alias("file_name"),
+                (F.col("start") + F.col("position")).alias("line_no"),
+                "line",
+            )
+        )
+
+
 @dataclass(frozen=True)
 class ArchiveFolder:
     """An archive of gzipped files.
@@ -111,14 +163,14 @@ class ArchiveFolder:
     Gzip can't be split for reading, so an hour may instead be a folder of the same name, with its
     lines in the order of its sub-folders ``part=NNNNNNNN``. ``on_damage`` says what becomes of an
     hour that can't be read to its end: the read may ``fail``, ``skip`` that hour, or ``salvage``
-    the lines before the damage. The last two take an extra pass and enter it in ``damaged``.
+    the lines before the damage. The last two enter it in ``damaged``. In every case a file is
+    decompressed once, as a stream, whatever its size and however many are damaged.
     """
 
     spark: SparkSession
     folder: str
     on_damage: Literal["fail", "skip", "salvage"] = "fail"
     damaged: dict[str, str] = field(default_factory=dict)
-    inspected_bytes: int = INSPECTED_BYTES
 
     def names(self) -> list[str]:
         """The hours that have landed, in order."""
@@ -126,58 +178,54 @@ class ArchiveFolder:
         return in_archive_order([name for name in entries if re.fullmatch(_NAME, name)])
 
     def lines(self, file_names: Sequence[str] | None = None) -> DataFrame:
-        chosen = None if file_names is None else set(file_names)
-        wanted = [name for name in self.names() if chosen is None or name in chosen]
-        sound = self._sound(wanted)
-        cut = sorted(set(wanted) - set(sound))
-        texts = [self._text(None if file_names is None and not cut else sound)] if sound else []
-        if cut and self.on_damage == "salvage":
-            texts.append(self._text(cut, salvage=True))
-        if not texts:
-            return literal_rows(self.spark, [], ARCHIVE_LINE)
-        return number_lines(reduce(DataFrame.union, texts))
-
-    def stream(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The text of newly arrived files, or of those among ``names``, for ``number_lines``.
-
-        Only named files are searched for damage beforehand.
-        """
-        salvage = self.on_damage == "salvage"
-        sound = None if names is None else self._sound(names)
-        reader = self.spark.readStream.options(maxFileAge="36500d", **_read_options(salvage))
-        return _with_path(reader.text(any_of(self.folder, names if salvage else sound)))
-
-    def _text(self, names: Sequence[str] | None, salvage: bool = False) -> DataFrame:
-        paths = [self.folder] if names is None else [f"{self.folder}/{name}" for name in names]
-        return _with_path(self.spark.read.options(**_read_options(salvage)).text(paths))
-
-    def _sound(self, names: Sequence[str]) -> list[str]:
-        """The hours that can be read to their end."""
-        suspects = set() if self.on_damage == "fail" else set(names) - self.damaged.keys()
-        for name, error in _past_failed_reads(self._inspect, suspects).items():
+        return self.unpack(file_names).lines()
+
+    def unpack(self, file_names: Sequence[str] | None = None, path: str | None = None) -> Unpacked:
+        """Decompress the named hours that exist, or all, into ``path`` or into scratch space."""
+        landed = self.names()
+        wanted = set(landed).intersection(landed if file_names is None else file_names)
+        if not wanted:
+            return Unpacked(literal_rows(self.spark, [], READ_ROW), {})
+        paths = self.folder if file_names is None else [f"{self.folder}/{n}" for n in wanted]
+        hours = Unpacked.of(materialize(with_positions(self._read(self.spark.read, paths)), path))
+        hours = self._with_silent(hours, wanted - {*hours.intact, *hours.errors})
+        for name in hours.intact:
+            self.damaged.pop(name, None)
+        self.note_damage(hours.errors)
+        return hours
+
+    def stream(self) -> DataFrame:
+        """The ``READ_ROW`` rows of newly arrived files. Each batch needs ``with_positions``."""
+        return self._read(self.spark.readStream.option("maxFileAge", "36500d"), self.folder)
+
+    def note_damage(self, errors: Mapping[str, str]) -> None:
+        for name, error in sorted(errors.items()):
             log.warning("the archive file %s is damaged: %s", name, error)
             self.damaged[name] = error
-        return [name for name in names if name not in self.damaged]
-
-    def _inspect(self, names: Sequence[str]) -> dict[str, str]:
-        """The errors of the damaged hours. Files too large to inspect are streamed through."""
-
-        def stream_through(large: Sequence[str]) -> dict[str, str]:
-            self._text(large).count()
-            return {}
-
-        paths = [f"{self.folder}/{name}" for name in names]
-        hours = (
-            inspect_gzip_files(self.spark, paths, self.inspected_bytes)
-            .groupBy(F.regexp_extract("path", _NAME_IN_PATH, 1).alias("name"))
-            .agg(F.min("error").alias("error"), F.every("is_inspected").alias("is_inspected"))
-            .filter(F.col("name") != "")
-            .collect()
-        )
-        errors = dict.fromkeys(set(names) - {hour.name for hour in hours}, "The file is empty")
-        errors |= {hour.name: hour.error for hour in hours if hour.error}
-        too_large = {hour.name for hour in hours if not hour.is_inspected and not hour.error}
-        return errors | _past_failed_reads(stream_through, too_large)
+
+    def _read(self, reader: DataFrameReader | DataStreamReader, paths: str | list) -> DataFrame:
+        reader = reader.option("recursiveFileLookup", True)
+        path, base_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+        in_parts = F.regexp_extract(F.substring_index(path, "/", -4), _FILE_IN_PATH, 1)
+        file = F.when(path.contains("/part="), in_parts).otherwise(base_name)
+        if self.on_damage == "fail":
+            text = reader.options(lineSep="\n", ignoreCorruptFiles=False).text(paths)
+            columns = [file, F.lit(None), "value", F.lit(None), F.lit(False)]
+            lines = text.filter(path.rlike(_FILE_IN_PATH)).select(columns)
+            return lines.toDF(*READ_ROW.names).to(READ_ROW)
+        # A file that fails the storage's own checksum then just ends early, which its size reveals.
+        reader = reader.options(ignoreCorruptFiles=True, **_GZIP_LINES.options)
+        pieces = reader.text(paths).filter(path.rlike(_FILE_IN_PATH))
+        is_skipped = F.col("error").isNotNull() & F.lit(self.on_damage == "skip")
+        return _GZIP_LINES.records(pieces, file).select("*", is_skipped).toDF(*READ_ROW.names)
+
+    def _with_silent(self, hours: Unpacked, names: set[str]) -> Unpacked:
+        """Add the hours that gave no row, which only Spark's own reader does for an intact one."""
+        files = Files(self.spark)
+        errors = {} if self.on_damage == "fail" else dict.fromkeys(names, UNREADABLE)
+        errors |= {n: "The file is empty" for n in names if not files.size(f"{self.folder}/{n}")}
+        intact = [*hours.intact, *names - errors.keys()]
+        return replace(hours, intact=intact, errors=errors | hours.errors)
 
     def land(self, lines: DataFrame, lines_per_part: int = 100_000, as_parts: bool = False) -> None:
         """Write archive lines. Each hour appears whole, and in archive order.
@@ -218,43 +266,13 @@ class ArchiveFolder:
         writer.option("maxRecordsPerFile", 0).text(target, lineSep="\0")
 
 
-def _past_failed_reads(
-    check: Callable[[Sequence[str]], dict[str, str]], names: Collection[str]
-) -> dict[str, str]:
-    """The errors that ``check`` returns, and those of the hours it had to be run again without."""
-    errors: dict[str, str] = {}
-    while suspects := sorted(set(names) - errors.keys()):
-        try:
-            return errors | check(suspects)
-        except (Py4JJavaError, PySparkException) as error:
-            found = re.search(_READ_FAILURE, str(error), re.DOTALL)
-            if not found or found[1] not in suspects:
-                raise
-            errors[found[1]] = found[2]
-    return errors
-
-
-def _read_options(salvage: bool) -> dict[str, str | bool]:
-    return {"recursiveFileLookup": True, "lineSep": "\n", "ignoreCorruptFiles": salvage}
+def with_positions(rows: DataFrame) -> DataFrame:
+    """Count up the lines that Spark's own reader has just given, which a stream can't do itself."""
+    counted = F.when(F.col("line").isNotNull(), F.monotonically_increasing_id())
+    return rows.withColumn("position", F.coalesce("position", counted))
 
 
 def _write_gzipped(lines: DataFrame, folder: str, *further_keys: str) -> None:
     keys = ["file_name", *further_keys]
     writer = lines.sortWithinPartitions(*keys, "line_no").select(*keys, "line").write
     writer.partitionBy(keys).option("maxRecordsPerFile", 0).text(folder, "gzip", lineSep="\n")
-
-
-def number_lines(text: DataFrame) -> DataFrame:
-    """Turn freshly read ``path`` and ``line`` rows into archive lines numbered from 1.
-
-    The files are decompressed once, into Parquet, so that parsing them is not limited to one
-    task per file.
-    """
-    name = F.regexp_extract(F.substring_index("path", "/", -4), _NAME_IN_PATH, 1)
-    named = text.select(name.alias("file_name"), "path", "line")
-    return number_blocks(named, ["file_name"], "path", "line_no").select(ARCHIVE_LINE.names)
-
-
-def _with_path(text: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    return text.filter(path.rlike(_NAME_IN_PATH)).select(path, "value").toDF("path", "line")

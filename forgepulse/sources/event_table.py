@@ -1,27 +1,31 @@
 """The persistent event table, which loads merge into and reports read."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from forgepulse.operators.dedup import last_per_key
-from forgepulse.schema import EVENT
+from forgepulse.schema import EVENT, TIME
 from forgepulse.scratch import materialize, scratch_scope
-from forgepulse.sources.tables import ParquetTable, Version
+from forgepulse.sources.keyed_table import KeyedTable
+from forgepulse.sources.tables import Version
 
+# Stored beside an event that came from the archive, so that an hour loaded late can yield to it.
+ARCHIVE_HOUR = "archive_hour"
 
-class EventTable(ParquetTable):
+
+class EventTable(KeyedTable):
     """One row per ``event_id``, in folders by month and week, and in time order within files."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, EVENT, partition_by=["month", "week"])
+        stored = StructType([*EVENT, StructField(ARCHIVE_HOUR, TIME)])
+        super().__init__(spark, path, stored, "event_id", partition_by=["month", "week"])
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Keep each week's events together, so that revising recent ones spares older folders."""
-        weekly = super()._arrange(rows.withColumn("week", F.weekofyear("created_at")))
-        return weekly.sortWithinPartitions("month", "week", "created_at")
+    def read(self, version: Version | None = None) -> DataFrame:
+        return super().read(version).drop(ARCHIVE_HOUR)
 
     def prepare_upsert(self, incoming: DataFrame, order: Sequence[str]) -> Version | None:
         """Write a version in which each id's last ``incoming`` row replaces any stored row.
@@ -33,18 +37,19 @@ class EventTable(ParquetTable):
         with scratch_scope(self.spark):
             return self.prepare_merge(winners, materialize(incoming.select("event_id").distinct()))
 
-    def prepare_merge(self, winners: DataFrame, ids: DataFrame) -> Version | None:
-        """The same for one row per id. ``ids`` lists these again, and is read several times."""
-        # Ids tend to rise with time, so their range lets the search skip most older data.
-        lowest, highest = ids.agg(F.min("event_id"), F.max("event_id")).first()
-        if lowest is None and ids.isEmpty():
-            return None
-        in_range = F.col("event_id").between(lowest, highest)
-        return self.prepare_replace(ids.select("event_id"), winners.select(EVENT.names), in_range)
-
     def upsert(
         self, incoming: DataFrame, order: Sequence[str], marks: Mapping[str, Any] | None = None
     ) -> Version:
         """Insert new events and replace known ones whole. An empty batch writes nothing."""
         version = self.prepare_upsert(incoming, order)
         return self.commit(version, marks) if version else self.version()
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Keep each week's events together, so that revising recent ones spares older folders."""
+        weekly = super()._arrange(rows.withColumn("week", F.weekofyear("created_at")))
+        return weekly.sortWithinPartitions("month", "week", "created_at")
+
+    def _successor(self, base: Version, retired: Collection[str], rows: DataFrame) -> Version:
+        if ARCHIVE_HOUR not in rows.columns:
+            rows = rows.withColumn(ARCHIVE_HOUR, F.lit(None).cast(TIME))
+        return super()._successor(base, retired, rows)

@@ -79,7 +79,6 @@ def api_records(api_pages: DataFrame, watch_list: DataFrame | None = None) -> Da
     )
 
 
-def snapshot_records(snapshot_files: DataFrame) -> DataFrame:
-    """The members of JSON-array files as records, oldest file first. Damaged files give none."""
-    members = array_members(snapshot_files)
+def snapshot_records(members: DataFrame) -> DataFrame:
+    """The members of JSON-array files as records, oldest file first."""
     return _as_records(members, "snapshot", origin="file_name", place="position", time="saved_at")

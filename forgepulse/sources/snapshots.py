@@ -3,22 +3,28 @@
 from datetime import datetime
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgepulse.files import Files
 from forgepulse.functions.times import utc_now
+from forgepulse.operators.literals import literal_rows
 from forgepulse.operators.parsing import well_formed
 from forgepulse.operators.partitioning import spread
 from forgepulse.operators.ranking import number_rows
-from forgepulse.schema import SNAPSHOT_FILE, TIME
+from forgepulse.schema import SNAPSHOT_FILE, TEXT, TIME, struct_of
+from forgepulse.sources.archive import READ_ROW, ArchiveFolder, Unpacked
 from forgepulse.sources.outputs import run_label, write_unless_empty
-from forgepulse.sources.records import RECORD
+from forgepulse.sources.records import RECORD, archive_records
+from forgepulse.sources.splitting import FileSplitter, array_items
 
 _TIME_IN_NAME = r".*_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.json$"
 # The run, and the position of the file's first record, in the name of an exported file.
 _PLACE_IN_NAME = r"^(.*)_(\d{15})_\d{8}_\d{6}\.json$"
 
+# In a snapshot of unpacked archive files, this says which of them count and how they are numbered.
+_STARTS_FILE = "_starts.json"
+
 # Spark lists folders in parallel once there are more than 32 of them.
 _MIN_SHELVES = 64
 
@@ -34,25 +40,67 @@ def save_snapshot(records: DataFrame, folder: str, run_time: datetime | None = N
     return f"{folder}/{name}" if is_saved else None
 
 
+def save_archive(
+    archive: ArchiveFolder, folder: str, run_time: datetime | None = None
+) -> str | None:
+    """The same for a whole archive. Its files are decompressed straight into the snapshot."""
+    files, name = Files(archive.spark), f"events_{run_label(run_time)}"
+    with files.temporary_folder(folder) as drafts:
+        starts = archive.unpack(path=f"{drafts}/{name}").starts
+        if not starts:
+            return None
+        files.write_json(f"{drafts}/{name}/{_STARTS_FILE}", starts)
+        files.publish(f"{drafts}/{name}", f"{folder}/{name}")
+    return f"{folder}/{name}"
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The records that ``save_snapshot`` saved."""
-    return spark.read.schema(RECORD).parquet(path)
+    """The records that ``save_snapshot`` or ``save_archive`` saved."""
+    files = Files(spark)
+    if not files.exists(f"{path}/{_STARTS_FILE}"):
+        return spark.read.schema(RECORD).parquet(path)
+    starts = files.read_json(f"{path}/{_STARTS_FILE}")
+    return archive_records(Unpacked(spark.read.schema(READ_ROW).parquet(path), starts).lines())
+
+
+def _name_and_time(label: Column, is_labelled: bool) -> list[Column]:
+    """``file_name`` and ``saved_at``, from the label of a file's folder or from its own name."""
+    if is_labelled:
+        parts = F.split(label, "_", 2)
+        saved_at, file_name = parts[0], parts[1]
+    else:
+        saved_at, file_name = F.regexp_replace(label, _TIME_IN_NAME, "$1-$2-$3 $4:$5:$6"), label
+    return [file_name.alias("file_name"), saved_at.try_cast(TIME).alias("saved_at")]
 
 
-def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshots that hold one JSON array per file, as ``file_name``, ``saved_at`` and ``body``.
+def _label(is_labelled: bool) -> Column:
+    return F.col("snapshot" if is_labelled else "_metadata.file_name")
+
+
+def scan_array_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Split snapshots that hold one JSON array per file into their members, as they are read.
 
-    Each file is read whole, so its layout doesn't matter. The folder holds either files named
-    ``PREFIX_YYYYMMDD_HHMMSS.json``, or what ``write_array_files`` or ``export_array_files`` wrote.
+    The folder holds either files named ``PREFIX_YYYYMMDD_HHMMSS.json``, or what
+    ``write_array_files`` or ``export_array_files`` wrote. No file is ever held whole, so its size
+    and layout don't matter. Returns ``file_name``, ``saved_at``, ``position`` from 1, and the
+    member's unchanged text as ``line``. A file is damaged if any of its lines is null or no JSON.
     """
+    files = Files(spark)
+    is_labelled = any(name.startswith(("shelf=", "run=")) for name in files.names_in(folder))
+    splitter = FileSplitter(array_items, ".txt" if is_labelled else ".json", common_byte="}")
+    pieces = spark.read.options(ignoreCorruptFiles=False, **splitter.options).text(folder)
+    members = splitter.records(pieces, _label(is_labelled)).dropna("all", subset=["line", "error"])
+    if empty := [[name] for name in files.empty_files(folder) if name.endswith(".json")]:
+        members = members.unionByName(literal_rows(spark, empty, struct_of(label=TEXT)), True)
+    return members.select(*_name_and_time(F.col("label"), is_labelled), "position", "line")
+
+
+def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The same files whole, as ``file_name``, ``saved_at`` and ``body``. Only for small ones."""
     documents = spark.read.text(folder, wholetext=True)
-    if "snapshot" in documents.columns:
-        label = F.split("snapshot", "_", 2)
-        saved_at, file_name = label[0], label[1]
-    else:
-        file_name = F.col("_metadata.file_name")
-        saved_at = F.regexp_replace(file_name, _TIME_IN_NAME, "$1-$2-$3 $4:$5:$6")
-    return documents.select(file_name, saved_at.try_cast(TIME), "value").toDF(*SNAPSHOT_FILE.names)
+    is_labelled = "snapshot" in documents.columns
+    columns = [*_name_and_time(_label(is_labelled), is_labelled), "value"]
+    return documents.select(columns).toDF(*SNAPSHOT_FILE.names)
 
 
 def write_array_files(snapshot_files: DataFrame, folder: str) -> None:

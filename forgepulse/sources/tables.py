@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,12 +32,19 @@ class Version:
     """One state of a table.
 
     ``marks`` record which loads or batches it contains. They are committed with the data and
-    carried into later versions, which is how jobs apply their input exactly once.
+    carried into later versions, which is how jobs apply their input exactly once. ``superseded``
+    names a keyed table's lists of rows that no longer count, each with its rows by folder.
     """
 
     number: int = 0
     folders: Sequence[str] = ()
     marks: Mapping[str, Any] = field(default_factory=dict)
+    superseded: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+
+
+def folder_of(file_path: str) -> Column:
+    """The name under which versions list the folder of a stored file."""
+    return F.url_decode(F.regexp_extract(file_path, r".*/(write=.*)/", 1)).alias("folder")
 
 
 class ParquetTable:
@@ -68,7 +74,8 @@ class ParquetTable:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later commits don't change them."""
-        return self._stored((version or self.version()).folders)
+        version = version or self.version()
+        return self._live(version, version.folders)
 
     def changes(self, since: Version, until: Version) -> DataFrame:
         """Rows written (``sign`` 1) and retired (``sign`` -1) between two versions.
@@ -76,8 +83,8 @@ class ParquetTable:
         A row that was only copied to a new folder appears with both signs.
         """
         old, new = set(since.folders), set(until.folders)
-        written = self._stored(sorted(new - old)).withColumn("sign", F.lit(1))
-        retired = self._stored(sorted(old - new)).withColumn("sign", F.lit(-1))
+        written = self._live(until, new - old).withColumn("sign", F.lit(1))
+        retired = self._live(since, old - new).withColumn("sign", F.lit(-1))
         return written.unionByName(retired)
 
     def changes_to_follow(self, source: ParquetTable) -> tuple[DataFrame, dict[str, int]] | None:
@@ -102,9 +109,9 @@ class ParquetTable:
         if affected and base.folders:
             stored = self._scan(base.folders).withColumn("_file", F.col("_metadata.file_path"))
             holders = affected(stored).select("_file").distinct()
-            folders = holders.select(F.regexp_extract("_file", r".*/(write=.*)/", 1)).distinct()
-            touched = {unquote(folder) for (folder,) in folders.collect()}
-        return self._successor(base, touched, revise(self._stored(sorted(touched))))
+            folders = holders.select(folder_of("_file")).distinct()
+            touched = {folder for (folder,) in folders.collect()}
+        return self._successor(base, touched, revise(self._live(base, touched)))
 
     def prepare_replace(
         self, keys: DataFrame, rows: DataFrame, among: Column | None = None
@@ -130,6 +137,11 @@ class ParquetTable:
             raise CommitConflictError(f"{self.path} was changed by another writer") from error
         return version
 
+    def mark(self, marks: Mapping[str, Any]) -> Version:
+        """Commit marks alone, for input that has been dealt with but changes no row."""
+        base = self.version()
+        return self.commit(replace(base, number=base.number + 1), marks)
+
     def append(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> Version:
         """Add rows as they are, without looking at keys."""
         return self.commit(self.prepare(lambda _: rows), marks)
@@ -144,8 +156,11 @@ class ParquetTable:
         Keep enough versions for running readers, and for derived tables that have yet to catch up.
         """
         oldest_kept = max(self._latest_number() - keep_versions + 1, 0)
-        used = {name for number in range(oldest_kept) for name in self.version(number).folders}
-        return sorted(map(self._data_path, used - set(self.version(oldest_kept).folders)))
+        used = {path for number in range(oldest_kept) for path in self._paths(self.version(number))}
+        return sorted(used - self._paths(self.version(oldest_kept)))
+
+    def _paths(self, version: Version) -> set[str]:
+        return set(map(self._data_path, version.folders))
 
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last of any number."""
@@ -172,6 +187,10 @@ class ParquetTable:
     def _stored(self, folders: Sequence[str]) -> DataFrame:
         return self._scan(folders).select(self.schema.names)
 
+    def _live(self, version: Version, folders: Collection[str]) -> DataFrame:
+        """The rows that a version has in some of its folders."""
+        return self._stored(sorted(folders))
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Even out file sizes: rebalancing splits a large partition and merges small ones."""
         return rows.hint("rebalance", *self._partitioning)
@@ -188,4 +207,4 @@ class ParquetTable:
                 for value in self._files.partition_values(self._data_path(parent))
             ]
         kept = [folder for folder in base.folders if folder not in retired]
-        return Version(base.number + 1, [*kept, *written], base.marks)
+        return replace(base, number=base.number + 1, folders=[*kept, *written])

@@ -1,22 +1,76 @@
-"""Keep the event table current as archive files land."""
+"""Keep the event table current as archive files land, late or repaired ones included.
 
-from collections.abc import Mapping
+A ledger of the hours that the table holds, and of those found damaged, is committed together with
+the rows. Whenever the job stops, the table therefore equals one batch load of the ledger's hours.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import cached_property
+from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from forgepulse.files import Files
 from forgepulse.plans.loading import load_records
-from forgepulse.sources.archive import number_lines
+from forgepulse.scratch import scratch_scope
+from forgepulse.sources.archive import ArchiveFolder, Unpacked, hour_number, with_positions
 from forgepulse.sources.event_table import EventTable
 from forgepulse.sources.outputs import RunOutput
 from forgepulse.sources.records import archive_records
-from forgepulse.streaming.job import StreamJob
+from forgepulse.sources.splitting import UNREADABLE
+from forgepulse.streaming.job import STEP_BYTES, StreamJob, in_steps
+
+
+@dataclass(frozen=True)
+class HourLedger:
+    """What an ingest job has done.
+
+    ``loaded`` holds the first and last ``hour_number`` of each unbroken run of loaded hours, so it
+    grows only with the gaps. ``damaged`` holds, by name, the ``error`` of each hour that waits for
+    a repair, and the ``stamp`` that its file had then, if that is known.
+    """
+
+    loaded: list[list[int]] = field(default_factory=list)
+    damaged: dict[str, dict[str, Any]] = field(default_factory=dict)
+
+    def holds(self, name: str) -> bool:
+        hour = hour_number(name)
+        return any(first <= hour <= last for first, last in self.loaded)
+
+    def is_late(self, name: str) -> bool:
+        """Whether a later hour has been read already."""
+        seen = [*(last for _, last in self.loaded), *map(hour_number, self.damaged)]
+        return hour_number(name) < max(seen, default=0)
+
+    def after(
+        self, intact: Collection[str], errors: Mapping[str, str], stamps: Mapping[str, list[int]]
+    ) -> HourLedger:
+        """The ledger once more hours are read. A file that wasn't delivered gets no stamp."""
+        runs: list[list[int]] = []
+        for first, last in sorted([*self.loaded, *([hour_number(name)] * 2 for name in intact)]):
+            if runs and first <= runs[-1][1] + 1:
+                runs[-1][1] = max(runs[-1][1], last)
+            else:
+                runs.append([first, last])
+        damaged = {name: entry for name, entry in self.damaged.items() if name not in intact}
+        for name, error in errors.items():
+            stamp = None if error == UNREADABLE else stamps.get(name)
+            damaged[name] = {"error": error, "stamp": stamp}
+        return HourLedger(runs, damaged)
 
 
 class ArchiveIngest(StreamJob):
-    """Loads ``ArchiveFolder.stream()`` with the same rules as a batch load.
+    """Loads each intact archive hour once, with the same result as a batch load.
 
-    Every batch leaves its counts, quarantine and lineage under ``<folder>/loads``.
+    ``start`` and ``catch_up`` follow ``ArchiveFolder.stream()``. Spark's file stream never returns
+    to a name, so a file that was repaired is picked up by the next ``work_off``. Every load leaves
+    its counts, quarantine and lineage under ``<folder>/loads``.
     """
 
     table: EventTable
@@ -27,9 +81,62 @@ class ArchiveIngest(StreamJob):
         super().__init__(table, folder)
         self.processed_at = processed_at
 
+    def ledger(self) -> HourLedger:
+        return HourLedger(**self.table.version().marks.get(self._mark, {}))
+
     def settle(self, batch: DataFrame) -> DataFrame:
-        return number_lines(batch)
+        return super().settle(with_positions(batch))
 
     def apply(self, batch: DataFrame, marks: Mapping[str, int]) -> None:
+        self._load(Unpacked.of(batch), {}, marks)
+
+    def work_off(self, archive: ArchiveFolder, step_bytes: int = STEP_BYTES) -> dict[str, str]:
+        """Load every hour that the table lacks, in order and in steps of about ``step_bytes``.
+
+        A damaged hour is read again once its file's length or time has changed. Those that are
+        still damaged are returned with their errors, and reported under ``<folder>/loads``.
+        """
+        files, ledger = Files(self.spark), self.ledger()
+        lacking = [name for name in archive.names() if not ledger.holds(name)]
+        stamps = {name: files.stamp(f"{archive.folder}/{name}") for name in lacking}
+        unchanged = {
+            name: entry["error"]
+            for name, entry in ledger.damaged.items()
+            if name in stamps and entry["stamp"] == stamps[name]
+        }
+        archive.note_damage(unchanged)
+        sizes = {name: stamps[name][0] for name in lacking if name not in unchanged}
+        try:
+            for names in in_steps(sizes, step_bytes):
+                with scratch_scope(self.spark):
+                    self._load(archive.unpack(names), stamps, {})
+        finally:
+            waiting = self.ledger().damaged
+            errors = {name: waiting[name]["error"] for name in lacking if name in waiting}
+            RunOutput.start(self.spark, f"{self.folder}/loads").report_damage(errors)
+        return errors
+
+    @cached_property
+    def _mark(self) -> str:
+        """The ledger's name in the table. A new folder makes a new job, which starts afresh."""
+        files, path = Files(self.spark), f"{self.folder}/job.json"
+        if not files.exists(path):
+            files.write_json(path, uuid4().hex)
+        return f"ingest {files.read_json(path)}"
+
+    def _load(
+        self, hours: Unpacked, stamps: Mapping[str, list[int]], marks: Mapping[str, int]
+    ) -> None:
+        before, lines = self.ledger(), hours.lines()
+        names = {*hours.intact, *hours.errors}
+        if repeated := set(filter(before.holds, names)):
+            lines = lines.filter(~F.col("file_name").isin(repeated))
+        errors = {name: error for name, error in hours.errors.items() if name not in repeated}
+        after = before.after(hours.intact, errors, stamps)
+        if after == before:
+            return
+        marks = {**marks, self._mark: asdict(after)}
         output = RunOutput.start(self.spark, f"{self.folder}/loads")
-        load_records(archive_records(batch), self.table, output, self.processed_at, marks)
+        backfill = any(map(before.is_late, names - repeated))
+        records = archive_records(lines)
+        load_records(records, self.table, output, self.processed_at, marks, backfill)

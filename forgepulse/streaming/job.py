@@ -31,7 +31,7 @@ STEP_BYTES = 8 << 30
 
 
 class Arrivals(Protocol):
-    """A folder in which loads or archive hours arrive, each whole and under a name of its own."""
+    """A folder in which loads arrive, each whole and under a name of its own."""
 
     folder: str
 
@@ -42,6 +42,19 @@ class Arrivals(Protocol):
         """The rows of the named arrivals, or of all, as a stream."""
 
 
+def in_steps(sizes: Mapping[str, int], step_bytes: int) -> list[list[str]]:
+    """Cut a backlog, in its order, into steps of whole arrivals that fill about ``step_bytes``."""
+    steps: list[list[str]] = []
+    room = 0
+    for name, size in sizes.items():
+        if size > room or not steps:
+            steps.append([])
+            room = step_bytes
+        steps[-1].append(name)
+        room -= size
+    return steps
+
+
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Pass each key on once, in the batch that first holds it.
 
@@ -147,17 +160,10 @@ class StreamJob(ABC):
         files, log = Files(self.spark), f"{self.folder}/progress/steps"
         finished = [name for name in files.names_in(log) if name.endswith(".json")]
         done = {name for step in finished for name in files.read_json(f"{log}/{step}")}
-        steps: list[list[str]] = []
-        room = 0
-        for name in (name for name in arrivals.names() if name not in done):
-            size = files.size(f"{arrivals.folder}/{name}")
-            if size > room or not steps:
-                steps.append([])
-                room = step_bytes
-            steps[-1].append(name)
-            room -= size
+        waiting = [name for name in arrivals.names() if name not in done]
+        sizes = {name: files.size(f"{arrivals.folder}/{name}") for name in waiting}
         self.refresh()
-        for number, names in enumerate(steps, start=len(finished)):
+        for number, names in enumerate(in_steps(sizes, step_bytes), start=len(finished)):
             self.catch_up(arrivals.stream(names), state_partitions)
             files.write_json(f"{log}/{number:010d}.json", names)
 

@@ -153,3 +153,20 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was executed, after adaptive changes."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def _executions(spark: SparkSession):
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+
+def last_execution(spark: SparkSession) -> int:
+    spark.range(1).collect()
+    return _executions(spark).last().executionId()
+
+
+def plans_since(spark: SparkSession, execution: int) -> list[str]:
+    """The plans of all queries after the one that ``last_execution`` named."""
+    executions = _executions(spark)
+    everything = (executions.apply(number) for number in range(executions.size()))
+    return [one.physicalPlanDescription() for one in everything if one.executionId() > execution]

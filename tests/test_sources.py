@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from forgepulse.files import Files
+from forgepulse.plans.collection import collect_archive
 from forgepulse.plans.loading import load_archive_folder, rebuild_table
 from forgepulse.plans.runs import full_run
 from forgepulse.schema import ARCHIVE_LINE
@@ -23,7 +24,17 @@ from forgepulse.sources.snapshots import (
     save_snapshot,
 )
 from forgepulse.streaming.ingest import ArchiveIngest
-from tests.support import AS_OF, archive_rows, assert_same_rows, event, frame, raw_event, tuples
+from tests.support import (
+    AS_OF,
+    archive_rows,
+    assert_same_rows,
+    event,
+    frame,
+    last_execution,
+    plans_since,
+    raw_event,
+    tuples,
+)
 
 FILES = {
     "2024-04-29-15.json.gz": [raw_event(id="ö🌱"), "", "  ", "{", ""],
@@ -113,15 +124,18 @@ def test_a_damaged_file_fails_the_read_unless_skipped_or_salvaged(spark, tmp_pat
     assert list(skipping.damaged) == ["2024-04-29-15.json.gz"]
 
 
-@pytest.mark.parametrize("inspected_bytes", [1_000_000, 0])
-def test_every_kind_of_damage_is_found_in_files_of_any_size(spark, tmp_path, inspected_bytes):
+@pytest.mark.parametrize("pieces_per_batch", [10_000, 3])
+def test_every_kind_of_damage_is_found_in_files_of_any_size(spark, tmp_path, pieces_per_batch):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", pieces_per_batch)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 100 * pieces_per_batch)
     whole = gzip.compress("".join(f"{number}\n" for number in range(30_000)).encode())
     intact = [whole, whole + whole, gzip.compress(b"")]
     wrong_checksum = whole[:-8] + bytes(4) + whole[-4:]
     damaged = [b"", b"oops", whole[:-1], whole + whole[:40], whole + bytes(20), wrong_checksum]
     for hour, content in enumerate(intact + damaged):
         (tmp_path / f"2024-04-29-{hour}.json.gz").write_bytes(content)
-    archive = ArchiveFolder(spark, str(tmp_path), "skip", inspected_bytes=inspected_bytes)
+    archive = ArchiveFolder(spark, str(tmp_path), "skip")
     assert archive.lines().count() == 90_000
     assert sorted(archive.damaged) == archive.names()[len(intact) :]
     assert all(archive.damaged.values())
@@ -192,6 +206,28 @@ def test_runs_go_on_past_damaged_files_and_name_them(spark, table, output, tmp_p
     assert table.read().count() == streamed.read().count() == 1 and archive.damaged == named
 
 
+def test_a_run_writes_the_archives_text_once_as_its_snapshot(spark, tmp_path):
+    archive = landed(spark, tmp_path / "archive", lines_per_part=20, as_parts=True)
+    (tmp_path / "archive/2024-04-29-16.json.gz").write_bytes(gzip.compress(b"1\n2\n")[:-3])
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 50)
+    before = last_execution(spark)
+    saved = collect_archive(ArchiveFolder(spark, archive.folder, "skip"), str(tmp_path / "raw"))
+    [write] = [plan for plan in plans_since(spark, before) if "InsertInto" in plan]
+    assert "Scan text" in write and "Exchange" not in write
+    expected = [row.values() for row in archive_rows(FILES)]
+    records = read_snapshot(spark, saved.path)
+    assert_same_rows(tuples(records, "origin", "origin_position", "line"), expected)
+
+
+def test_one_damaged_part_costs_its_whole_hour(spark, tmp_path):
+    landed(spark, tmp_path, lines_per_part=20, as_parts=True)
+    (tmp_path / "2024-04-29-2.json.gz/part=99999999").mkdir()
+    (tmp_path / "2024-04-29-2.json.gz/part=99999999/cut.gz").write_bytes(gzip.compress(b"1")[:-1])
+    archive = ArchiveFolder(spark, str(tmp_path), "skip")
+    assert archive.lines().count() == 5 and list(archive.damaged) == ["2024-04-29-2.json.gz"]
+
+
 def test_a_table_can_be_rebuilt_from_exported_arrays(spark, table, output, tmp_path):
     lines = [raw_event(id=number % 3, type=f"version {number}") for number in range(25)]
     rows = archive_rows({"2024-04-29-2.json.gz": ["{", *lines]})

@@ -1,14 +1,19 @@
 """Upserts into the event table: what they change, what they leave alone, and how they fail."""
 
+from datetime import datetime, timedelta
+from random import Random
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from forgepulse.dataset import Dataset
 from forgepulse.errors import CommitConflictError
 from forgepulse.schema import EVENT, LONG, STAGED_EVENT, STAGING_ORDER, struct_of
 from forgepulse.sources.counters import CounterTable
 from forgepulse.sources.event_table import EventTable
-from tests.support import event, frame, staged_rows, tuples
+from tests.support import event, final_plan, frame, staged_rows, tuples
 
 
 def row(event_id, kind, month):
@@ -71,6 +76,86 @@ def test_only_folders_that_hold_a_replaced_id_are_rewritten(table):
     ]
 
 
+def weekly_rows(weeks, per_week):
+    """Events whose ids rise with time, as the hosting site counts them up."""
+    return [
+        event(at=datetime(2024, 1, 1) + timedelta(weeks=week), event_id=str((week + 5) * 10**7 + n))
+        for week in range(weeks)
+        for n in range(per_week)
+    ]
+
+
+def rows_on_disk(folder):
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def test_a_load_writes_about_its_own_rows_and_reads_still_prune(spark, table, data_root, tmp_path):
+    data = Dataset(spark, f"{data_root}/sf0.1")
+    staged = data.table("staged_events")
+    load = staged.filter(F.col("load_no") == staged.agg(F.min("load_no")).scalar())
+    before, stored = table.append(data.events), rows_on_disk(tmp_path)
+    after = table.upsert(load, STAGING_ORDER)
+    assert rows_on_disk(tmp_path) - stored < 1.5 * load.count()
+    assert after.superseded and set(before.folders) < set(after.folders)
+    ids = data.events.select("event_id").union(load.select("event_id")).distinct()
+    assert table.count() == table.read().count() == ids.count()
+    plan = final_plan(table.read().filter("month = '2024-03'").select("repo_name"))
+    assert plan.count("= 2024-03)], PushedFilters") == plan.count("repo_name:string") > 0
+
+
+def test_a_load_searches_only_the_folders_near_its_ids(spark, table, monkeypatch):
+    stored = weekly_rows(12, 10)
+    table.append(frame(spark, stored))
+    upsert(table, stored[5] | {"created_at": stored[65]["created_at"], "month": "2024-02"})
+    located, searched = table._located, []
+
+    def spy(version, folders):
+        searched.extend(folder.rpartition("/")[2] for folder in folders)
+        return located(version, folders)
+
+    monkeypatch.setattr(table, "_located", spy)
+    upsert(table, stored[10], stored[-1], event(event_id="999000000000"))
+    assert sorted(searched) == ["week=12", "week=2"]
+    assert table.count() == table.read().count() == 121
+
+
+def test_folding_stays_within_a_loads_own_size_and_can_be_finished_later(spark, table, tmp_path):
+    stored = weekly_rows(2, 20)
+    first = table.append(frame(spark, stored))
+    too_small = upsert(table, *stored[:6], stored[20])
+    assert set(first.folders) < set(too_small.folders)
+    large_enough = upsert(table, stored[6], *(event() for _ in range(12)))
+    assert set(first.folders) - set(large_enough.folders) == {first.folders[0]}
+    assert list(large_enough.superseded.values()) == [{first.folders[1]: 1}]
+
+    folded = table.fold()
+    assert not folded.superseded and table.fold() == folded
+    assert "Join" not in final_plan(table.read())
+    assert contents(table.read()) == contents(table.read(large_enough))
+    [spent] = tmp_path.glob("*/superseded/list=*")
+    assert str(spent) in table.retired_folders() and str(spent) not in table.retired_folders(2)
+
+
+def test_any_run_of_loads_equals_a_dictionary_and_its_changes_add_up(spark, table):
+    random, stored = Random(3), weekly_rows(3, 15)
+    expected = {row["event_id"]: (row["event_type"], row["month"]) for row in stored}
+    versions = [table.append(frame(spark, stored))]
+    for turn in range(5):
+        ids = random.choices([*expected, "new", "", "ö" * 9], k=random.choice([2, 12]))
+        rows = [row(event_id, f"turn {turn}", random.randint(1, 2)) for event_id in ids]
+        expected |= {row["event_id"]: (row["event_type"], row["month"]) for row in rows}
+        versions.append(upsert(table, *rows))
+        assert contents(table.read()) == sorted((key, *rest) for key, rest in expected.items())
+    assert table.count() == len(expected)
+    for since in versions[:-1:2]:
+        start = table.read(since).withColumn("sign", F.lit(1))
+        signed = table.changes(since, versions[-1]).unionByName(start, True)
+        net = signed.groupBy("event_id", "event_type", "month").agg(F.sum("sign").alias("net"))
+        assert set(tuples(net, "net")) <= {(0,), (1,)}
+        assert contents(net.filter("net = 1")) == contents(table.read())
+    assert contents(table.read(table.compact())) == contents(table.read(versions[-1]))
+
+
 def test_a_reader_keeps_its_version_while_a_load_commits(table):
     upsert(table, row("1", "Push", 1))
     opened_earlier = table.read()
