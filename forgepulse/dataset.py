@@ -69,6 +69,11 @@ class Dataset:
         """All archive lines, laid out for parsing every one of them."""
         return across_cores(self.archive.lines(), "file_name", "line_no")
 
+    @cached_property
+    def pages(self) -> DataFrame:
+        """All API responses, laid out for parsing every one of them."""
+        return across_cores(self.table("api_pages"), "request_id")
+
     @cached_property
     def packages(self) -> list[str]:
         """The hand-kept package list, which the reports take as a parameter."""

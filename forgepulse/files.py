@@ -18,7 +18,7 @@ class Files:
     """The file systems of one Spark session."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _resolve(self, path: str) -> tuple[Any, Any]:

@@ -30,7 +30,8 @@ _BEYOND_COPYING = r"[\d.]++[eE]|\d{19}|(?=\d++\.)[\d.]{13}"
 def _may_hold(text: Column, beginning: str) -> Column:
     """Whether JSON text may hold half a pair, or a number with this ``beginning``."""
     number = rf"\s*+-?(?=\d)(?:{beginning})[\d.eE+-]*+\s*+"
-    has_number = text.rlike(rf"[:,\[]{number}[,\]}}]")
+    # Nearly all values are strings, and these are dismissed by their first character.
+    has_number = text.rlike(rf'[:,\[](?!"){number}[,\]}}]')
     is_number = ~text.endswith("}") & text.rlike(rf"\A{number}\z")
     has_escape = text.contains(_MARK) | (text.contains("\\u") & text.rlike(_ESCAPE))
     return has_number | is_number | has_escape

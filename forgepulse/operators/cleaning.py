@@ -4,7 +4,7 @@ Every operator reads a ``line`` column, keeps the other columns of its input and
 """
 
 from datetime import datetime
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +37,7 @@ REJECT_REASONS = (
 )
 
 
+@cache
 def validation_problem() -> Column:
     """The first thing that keeps a parsed line from being a valid event, or null."""
     event = parsed()
@@ -96,13 +97,9 @@ def _outcome(event: JsonValue) -> Column:
     )
 
 
-def screen(lines: DataFrame, processed_at: datetime | None = None) -> DataFrame:
-    """Check and flatten every line in one pass.
-
-    ``outcome`` is ``kept`` or the first reason for rejecting the line. ``line`` gives way to the
-    columns of the event table, of which only ``raw_event`` means anything for a rejected line.
-    Missing optional keys get defaults, while null values stay null.
-    """
+@cache
+def _flattening() -> tuple[dict[str, Column], ...]:
+    """The columns that ``screen`` adds, step by step. They are built once, not for every load."""
     event = parsed()
     created = F.col("created_at")
     fields = {
@@ -115,7 +112,6 @@ def screen(lines: DataFrame, processed_at: datetime | None = None) -> DataFrame:
         "is_public": event["public"].boolean() | event["public"].is_missing(),
         "payload": _payload(event["payload"], F.col("_payload")),
         "raw_event": F.col("line"),
-        "processed_at": timestamp(processed_at or utc_now()),
     }
     derived = {
         "repo_owner": owner_of(F.col("repo_name")),
@@ -125,11 +121,23 @@ def screen(lines: DataFrame, processed_at: datetime | None = None) -> DataFrame:
         "year": F.year(created),
         "outcome": _outcome(event),
     }
-    others = [name for name in lines.columns if name != "line"]
     # Writing out the payload's tokens is far cheaper than rendering its variant, and keeps order.
     copied = F.get_json_object(disguised(F.col("line")), "$.payload")
-    flattened = with_json(lines).withColumn("_payload", copied).withColumns(fields)
-    return flattened.withColumns(derived).select(*others, "outcome", *EVENT.names)
+    return {"_payload": copied}, fields, derived
+
+
+def screen(lines: DataFrame, processed_at: datetime | None = None) -> DataFrame:
+    """Check and flatten every line in one pass.
+
+    ``outcome`` is ``kept`` or the first reason for rejecting the line. ``line`` gives way to the
+    columns of the event table, of which only ``raw_event`` means anything for a rejected line.
+    Missing optional keys get defaults, while null values stay null.
+    """
+    others = [name for name in lines.columns if name != "line"]
+    rows = with_json(lines.withColumn("processed_at", timestamp(processed_at or utc_now())))
+    for columns in _flattening():
+        rows = rows.withColumns(columns)
+    return rows.select(*others, "outcome", *EVENT.names)
 
 
 def kept_events(screened: DataFrame) -> DataFrame:

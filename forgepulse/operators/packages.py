@@ -36,6 +36,14 @@ def _contains(text: Column, pattern: Column, suffix: str = "") -> Column:
     return text.contains(pattern["fixed_part"]) & F.when(is_plain, plainly).otherwise(like)
 
 
+def _contains_constant(text: Column, package: str, suffix: str = "") -> Column:
+    """The same for a package that is known as the plan is built."""
+    name, fixed_part, escaped = _pattern(package)
+    if name == fixed_part:
+        return text.contains(name + suffix)
+    return text.contains(fixed_part) & text.like(f"%{escaped}{suffix}%")
+
+
 def by_package(rows: DataFrame, packages: Sequence[str]) -> DataFrame:
     """One row per input row and matching ``package_name``. Works on streams too.
 
@@ -51,17 +59,17 @@ def by_package(rows: DataFrame, packages: Sequence[str]) -> DataFrame:
 
 
 def _matches(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    patterns = literal_array(map(_pattern, names), _PATTERN)
+    written, lowered = F.col("repo_name"), F.col("_lowered")
 
-    def is_match(pattern: Column) -> Column:
-        written = F.col("repo_name")
-        suffixed = _contains(written, pattern, "-dev") | _contains(written, pattern, "lib")
-        return _contains(F.col("_lowered"), pattern) | suffixed
+    def is_match(pattern: Column | str) -> Column:
+        contains = _contains_constant if isinstance(pattern, str) else _contains
+        suffixed = contains(written, pattern, "-dev") | contains(written, pattern, "lib")
+        return contains(lowered, pattern) | suffixed
 
     if 0 < len(names) <= _COMPILED_PACKAGES:
-        matches = F.array(*(F.when(is_match(patterns[i]), name) for i, name in enumerate(names)))
+        matches = F.array(*(F.when(is_match(name), name) for name in names))
     else:
-        matches = F.filter(patterns, is_match)["name"]
+        matches = F.filter(literal_array(map(_pattern, names), _PATTERN), is_match)["name"]
     return (
         rows.withColumn("_lowered", F.lower("repo_name"))
         .select(*rows.columns, F.explode(matches).alias("package_name"))

@@ -1,5 +1,7 @@
 """Tolerant JSON parsing: bad text becomes a null, never a failure and never a partial value."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,7 @@ def parsed() -> JsonValue:
     return JsonValue(F.col(PARSED))[0]
 
 
+@cache
 def canonical_line() -> Column:
     """The one spelling of the value of a parsed ``line``; null where it is not well-formed."""
     line = F.col("line")

@@ -137,10 +137,8 @@ def _load_screened(
     return result
 
 
-def check_table(table: EventTable, output: RunOutput) -> None:
-    """Follow a load: point the session's views at the new state and publish the quality checks."""
-    events = table.read()
-    register_views(events)
+def publish_checks(events: DataFrame, output: RunOutput) -> None:
+    """Publish the quality checks that follow a load."""
     checks = {
         "quality_profile": quality_profile(events),
         "quality_type_counts": quality_type_counts(events),
@@ -151,9 +149,11 @@ def check_table(table: EventTable, output: RunOutput) -> None:
 def process(
     records: DataFrame, table: EventTable, output: RunOutput, processed_at: datetime | None = None
 ) -> LoadResult:
-    """The whole processing stage: load the records, then check the table."""
+    """The whole processing stage: load, point the session's views at the table, and check it."""
     result = load_records(records, table, output, processed_at)
-    check_table(table, output)
+    events = table.read()
+    register_views(events)
+    publish_checks(events, output)
     return result
 
 

@@ -6,20 +6,43 @@ the event table.
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.operators.packages import DEFAULT_PACKAGES, by_package
-from forgepulse.plans.analysis import DAILY_REPORTS, publish_reports
+from forgepulse.plans.analysis import DAILY_REPORTS, STANDARD_REPORTS, publish_reports
 from forgepulse.plans.collection import collect_archive, collect_single_hour, collect_watched
-from forgepulse.plans.loading import load_records, process
+from forgepulse.plans.loading import load_records, publish_checks
 from forgepulse.reports.calendar import register_views
 from forgepulse.reports.overview import quality_by_type
+from forgepulse.scratch import materialize, scratch_scope
+from forgepulse.session import side_by_side
 from forgepulse.sources.archive import Archive
 from forgepulse.sources.event_table import EventTable
 from forgepulse.sources.outputs import RunOutput
 
+# Columns that neither the quality checks nor the reports of a run read.
+_UNREPORTED = ("event_id", "repo_owner", "is_public", "payload", "raw_event", "processed_at")
+
+
+def _check_and_report(
+    table: EventTable,
+    output: RunOutput,
+    as_of: date,
+    names: Sequence[str],
+    packages: Sequence[str] = DEFAULT_PACKAGES,
+) -> dict[str, DataFrame]:
+    """The table is read once, into a narrow copy that all checks and reports share."""
+    events = table.read()
+    with scratch_scope(table.spark):
+        steps = [partial(materialize, events.drop(*_UNREPORTED)), partial(register_views, events)]
+        narrow = side_by_side(table.spark, steps)[0]
+        report = partial(publish_reports, narrow, as_of, output.section("reports"), names, packages)
+        check = partial(publish_checks, narrow, output.section("load"))
+        return side_by_side(table.spark, [report, check])[0]
+
 
 def full_run(
     archive: Archive,
@@ -34,8 +57,8 @@ def full_run(
     """
     collection = collect_archive(archive, output.path("raw"))
     output.report_damage(archive.damaged)
-    process(collection.require(), table, output.section("load"), processed_at).require()
-    return publish_reports(table.read(), as_of, output.section("reports"))
+    load_records(collection.require(), table, output.section("load"), processed_at).require()
+    return _check_and_report(table, output, as_of, STANDARD_REPORTS)
 
 
 def daily_run(
@@ -53,9 +76,8 @@ def daily_run(
     load = output.section("load")
     collection = collect_single_hour(archive, as_of, output.path("raw"), target=None)
     output.report_damage(archive.damaged)
-    process(collection.records, table, load, processed_at)
-    events = table.read()
-    reports = publish_reports(events, as_of, output.section("reports"), DAILY_REPORTS, packages)
+    load_records(collection.records, table, load, processed_at)
+    reports = _check_and_report(table, output, as_of, DAILY_REPORTS, packages)
     loaded = (
         by_package(load.read("lineage"), packages)
         .groupBy("package_name")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.dataset import Dataset
 from forgepulse.operators.partitioning import partitions_for
+from forgepulse.session import side_by_side
 from forgepulse.sources.archive import ArchiveFolder, file_hour
 from forgepulse.sources.staging import StagingFolder
 from forgepulse.streaming.arrivals import (
@@ -46,11 +47,19 @@ def _replay_loads(data: Dataset, new_job: Callable[[SparkSession, str], StreamJo
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after the archive has been streamed into it."""
     data = Dataset(spark, data_dir)
-    table = data.copy_event_table()
     archive = ArchiveFolder(spark, f"{data.workspace}/archive")
-    for lines in _halves(data.archive.lines(), "file_name", file_hour(F.col("file_name"))):
-        archive.land(lines)
+    halves = _halves(data.archive.lines(), "file_name", file_hour(F.col("file_name")))
+
+    def land_half() -> None:
+        archive.land(next(halves))
+
+    def ingest() -> None:
         ArchiveIngest(table, f"{data.workspace}/job", data.load_time).catch_up(archive.stream())
+
+    table, _ = side_by_side(spark, [data.copy_event_table, land_half])
+    ingest()
+    land_half()
+    ingest()
     return table.read().select(
         "event_id",
         "event_type",
