@@ -50,7 +50,7 @@ def collect_single_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_watched_with_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each record that the standard collector saves came from."""
     data = Dataset(spark, data_dir)
-    pages, watch_list = data.table("api_pages"), data.table("watched_repos")
+    pages, watch_list = data.pages, data.table("watched_repos")
     saved = collection.collect_watched(pages, watch_list, data.archive, data.as_of, data.raw_folder)
     saved.require()
     return _with_event_id(saved).select(
@@ -61,7 +61,7 @@ def collect_watched_with_backfill(spark: SparkSession, data_dir: str) -> DataFra
 def ingest_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which collector ingestion ends up using on the reporting date and a week later, uncapped."""
     data = Dataset(spark, data_dir)
-    pages, watch_list = data.table("api_pages"), data.table("watched_repos")
+    pages, watch_list = data.pages, data.table("watched_repos")
 
     def ingest(as_of: date) -> DataFrame:
         saved = collection.collect_with_fallback(
@@ -80,7 +80,7 @@ def ingest_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save all archive and API records as a raw snapshot, and count what reads back."""
     data = Dataset(spark, data_dir)
-    saved = collection.collect_everything(data.table("api_pages"), data.archive, data.raw_folder)
+    saved = collection.collect_everything(data.pages, data.archive, data.raw_folder)
     return (
         _with_event_id(saved)
         .groupBy("source", "event_id")
@@ -134,7 +134,7 @@ def json_backup_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     folder, table = f"{data.workspace}/backup", data.new_event_table()
-    pages = data.table("api_pages")
+    pages = data.pages
     collected = {"api": api_records(pages), "archive": archive_records(data.lines)}
     saves = [
         partial(export_array_files, records, folder, run, data.load_time + timedelta(hours=turn))
@@ -167,6 +167,14 @@ def upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("raw_event")
 
 
+def revised_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored events that merging the staged ones alters, and in which columns."""
+    data = Dataset(spark, data_dir)
+    table = data.copy_event_table()
+    before = table.version()
+    return table.revisions(before, table.upsert(data.table("staged_events"), STAGING_ORDER))
+
+
 def resume_interrupted_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of applying the staged loads one by one, with a restart in the middle of one."""
     data = Dataset(spark, data_dir)
@@ -240,7 +248,7 @@ def collect_load_and_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the event table after loading the watched repositories with backfill."""
     data = Dataset(spark, data_dir)
     return runs.watched_run(
-        data.table("api_pages"),
+        data.pages,
         data.table("watched_repos"),
         data.archive,
         data.copy_event_table(),

@@ -44,6 +44,27 @@ class EventTable(KeyedTable):
         version = self.prepare_upsert(incoming, order)
         return self.commit(version, marks) if version else self.version()
 
+    def revisions(self, since: Version, until: Version) -> DataFrame:
+        """The events that loads altered between two versions, for those who copied the old rows.
+
+        ``changed_columns`` names what differs, load times aside. Only the loads' own rows and the
+        folders of those that they replaced are read.
+        """
+        changes = self.changes(since, until)
+        old, new = changes.filter("sign < 0").alias("old"), changes.filter("sign > 0").alias("new")
+        differing = (
+            F.when(~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")), name)
+            for name in EVENT.names
+            if name not in ("event_id", "processed_at")
+        )
+        revised = old.join(new, "event_id").select(
+            "event_id",
+            F.concat_ws(",", *differing).alias("changed_columns"),
+            F.col("old.created_at").alias("old_created_at"),
+            F.col("new.created_at").alias("new_created_at"),
+        )
+        return revised.filter(F.col("changed_columns") != "")
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Keep each week's events together, so that revising recent ones spares older folders."""
         weekly = super()._arrange(rows.withColumn("week", F.weekofyear("created_at")))

@@ -11,6 +11,7 @@ from forgepulse.reports.calendar import register_views
 from forgepulse.reports.overview import storage_profile
 from forgepulse.sources.archive import HOUR_PRESETS, file_hour
 from forgepulse.sources.records import page_members
+from forgepulse.sources.snapshots import of_intact_files, scan_array_files, write_array_files
 
 
 def scan_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def scan_archive_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per member of the API responses. Failed and damaged ones are counted aside."""
     data = Dataset(spark, data_dir)
-    pages, event = data.table("api_pages"), parsed()
+    pages, event = data.pages, parsed()
     data.output.write("response_outcomes", audits.response_outcomes(pages))
     return with_json(page_members(pages)).select(
         "request_id",
@@ -58,6 +59,21 @@ def api_response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.response_outcomes(Dataset(spark, data_dir).table("api_pages"))
 
 
+def scan_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the snapshots as JSON files, and stream back every member of the intact ones."""
+    data = Dataset(spark, data_dir)
+    folder = f"{data.workspace}/snapshots"
+    write_array_files(data.table("raw_snapshots"), folder)
+    return with_json(of_intact_files(scan_array_files(spark, folder))).select(
+        "file_name",
+        "saved_at",
+        "position",
+        parsed()["id"].text().alias("event_id"),
+        parsed()["type"].text().alias("event_type"),
+        parsed()["repo"]["name"].text().alias("repo_name"),
+    )
+
+
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which saved snapshots could serve a rebuild, and how many records each holds."""
     return audits.snapshot_inventory(Dataset(spark, data_dir).table("raw_snapshots"))

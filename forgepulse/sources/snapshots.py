@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 
 from forgepulse.files import Files
 from forgepulse.functions.times import utc_now
+from forgepulse.operators.joins import not_matching
 from forgepulse.operators.literals import literal_rows
-from forgepulse.operators.parsing import well_formed
+from forgepulse.operators.parsing import is_json, well_formed, with_json
 from forgepulse.operators.partitioning import spread
 from forgepulse.operators.ranking import number_rows
 from forgepulse.schema import SNAPSHOT_FILE, TEXT, TIME, struct_of
+from forgepulse.scratch import materialize
 from forgepulse.sources.archive import READ_ROW, ArchiveFolder, Unpacked
 from forgepulse.sources.outputs import run_label, write_unless_empty
 from forgepulse.sources.records import RECORD, archive_records
 from forgepulse.sources.splitting import FileSplitter, array_items
 
+_FILE = ("file_name", "saved_at")
 _TIME_IN_NAME = r".*_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.json$"
 # The run, and the position of the file's first record, in the name of an exported file.
 _PLACE_IN_NAME = r"^(.*)_(\d{15})_\d{8}_\d{6}\.json$"
@@ -95,8 +98,16 @@ def scan_array_files(spark: SparkSession, folder: str) -> DataFrame:
     return members.select(*_name_and_time(F.col("label"), is_labelled), "position", "line")
 
 
+def of_intact_files(members: DataFrame) -> DataFrame:
+    """What ``scan_array_files`` found in the files that are well-formed to their end."""
+    checked = with_json(members).select(*members.columns, is_json().alias("is_json"))
+    checked = materialize(checked)
+    damaged = materialize(checked.filter(~F.col("is_json")).select(*_FILE).distinct())
+    return not_matching(checked, damaged, _FILE).drop("is_json")
+
+
 def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The same files whole, as ``file_name``, ``saved_at`` and ``body``. Only for small ones."""
+    """Small JSON-array snapshots read whole, as ``file_name``, ``saved_at`` and ``body``."""
     documents = spark.read.text(folder, wholetext=True)
     is_labelled = "snapshot" in documents.columns
     columns = [*_name_and_time(_label(is_labelled), is_labelled), "value"]

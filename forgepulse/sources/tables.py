@@ -44,7 +44,8 @@ class Version:
 
 def folder_of(file_path: str) -> Column:
     """The name under which versions list the folder of a stored file."""
-    return F.url_decode(F.regexp_extract(file_path, r".*/(write=.*)/", 1)).alias("folder")
+    encoded = F.regexp_extract(file_path, r".*/(write=.*)/", 1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("folder")
 
 
 class ParquetTable:

@@ -56,6 +56,17 @@ def test_rebuild_then_ingest(command, table, tmp_path):
     assert table.read().count() == 13
 
 
+def test_ingest_picks_up_a_repair_and_fold_clears_what_it_replaced(command, table, tmp_path):
+    # A made-up download that broke off, and then the whole of it.
+    whole = gzip.compress(raw_event(id=3, type="repaired").encode())
+    for content, repaired in ((whole[:-9], 0), (whole, 1)):
+        (tmp_path / "archive/2024-04-29-16.json.gz").write_bytes(content)
+        assert command("ingest --archive --table --state", tmp_path / "state")[0] == 0
+        assert table.read().filter("event_type = 'repaired'").count() == repaired
+    assert table.version().superseded and command("fold --table")[0] == 0
+    assert not table.version().superseded and table.read().count() == 12
+
+
 def test_staged_loads_feed_the_table_and_a_live_table(spark, command, table, tmp_path):
     staging = StagingFolder(spark, str(tmp_path / "staging"))
     staging.land(frame(spark, staged_rows([event()], [event(), event()]), STAGED_EVENT))

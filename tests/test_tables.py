@@ -46,6 +46,12 @@ def test_later_rows_replace_earlier_ones_even_across_months(table):
     ]
 
 
+def test_a_folder_with_an_odd_name_is_searched_too(table):
+    for kind in ("Push", "Fork"):
+        upsert(table, *(row(month, kind, 1) | {"month": month} for month in ("+10000-", "a: %")))
+    assert tuples(table.read(), "event_type") == [("Fork",)] * table.count() == [("Fork",)] * 2
+
+
 def test_an_empty_batch_writes_nothing(table, tmp_path):
     upsert(table, row("1", "Push", 1))
     before = sorted(tmp_path.rglob("*"))
