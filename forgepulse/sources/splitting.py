@@ -9,7 +9,7 @@ import sys
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -25,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 UNREADABLE = "The storage did not deliver the whole file"
 
 _BYTES_AT_ONCE = 2 << 20
+# Spark parses no larger JSON value. This also ends the search after a lost bracket or quote.
+_MAX_MEMBER_BYTES = 128 << 20
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _JSON_SPACE = b" \t\r\n"
 _IS_STRUCTURE = bytes(byte in b'",[]{}' for byte in range(256))
@@ -35,12 +37,23 @@ class _Damage(Exception):
     """Why a file can't be split any further."""
 
 
-def _between(data: bytes, separators: np.ndarray) -> pa.Array:
-    """The stretches of ``data`` that end at the one-byte ``separators``."""
-    offsets = np.append(0, np.column_stack([separators, separators + 1])).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    stretches = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-    return stretches.take(np.arange(0, len(stretches), 2))
+class _Cutter:
+    """Cuts a run of blocks into records, and holds on to the ``rest`` after the last cut."""
+
+    def __init__(self) -> None:
+        self.rest = bytearray()
+
+    def cut(self, block: bytes, separators: np.ndarray) -> pa.Array:
+        """The records that end at these one-byte ``separators`` of the next block."""
+        ends = separators + len(self.rest)
+        self.rest += block
+        if not len(ends):
+            return pa.array([], pa.binary())
+        data, self.rest = self.rest, self.rest[ends[-1] + 1 :]
+        offsets = np.append(0, np.column_stack([ends, ends + 1])).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        stretches = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+        return stretches.take(np.arange(0, len(stretches), 2))
 
 
 def _decompressed(blocks: Iterable[bytes]) -> Iterator[bytes]:
@@ -60,27 +73,28 @@ def _decompressed(blocks: Iterable[bytes]) -> Iterator[bytes]:
 
 def gzip_lines(blocks: Iterable[bytes]) -> Iterator[pa.Array]:
     """The lines of a gzipped file. Of a damaged one, those that end before the damage."""
-    rest = b""
+    cutter = _Cutter()
     for text in _decompressed(blocks):
-        ends = np.flatnonzero(np.frombuffer(text, np.uint8) == ord("\n")) + len(rest)
-        rest += text
-        if len(ends):
-            yield _between(rest, ends)
-            rest = rest[ends[-1] + 1 :]
-    if rest:
-        yield pa.array([rest])
-
-
-def _member_ends(data: bytes) -> np.ndarray:
-    """In the inside of an array: its own commas, and then its closing bracket if that is there."""
-    unescaped = data.replace(b"\\\\", b"__").replace(b'\\"', b"__")
-    places = np.flatnonzero(np.frombuffer(unescaped.translate(_IS_STRUCTURE), bool))
-    marks = np.frombuffer(unescaped, np.uint8)[places]
-    is_outside_strings = ~np.logical_xor.accumulate(marks == ord('"'))
-    depths = np.cumsum(_DEPTH_CHANGE[marks] * is_outside_strings)
-    closing = places[depths < 0][:1]
-    commas = places[(marks == ord(",")) & is_outside_strings & (depths == 0)]
-    return np.append(commas[commas < closing.min(initial=len(data))], closing)
+        yield cutter.cut(text, np.flatnonzero(np.frombuffer(text, np.uint8) == ord("\n")))
+    if cutter.rest:
+        yield pa.array([bytes(cutter.rest)])
+
+
+def _member_ends(blocks: Iterable[bytes]) -> Iterator[tuple[bytes, np.ndarray]]:
+    """Each block of the inside of an array, with the array's own commas and its closing bracket."""
+    depth, in_string, escape = 0, False, b""
+    for block in filter(None, blocks):
+        plain = (escape + block).replace(b"\\\\", b"__").replace(b'\\"', b"__")[len(escape) :]
+        places = np.flatnonzero(np.frombuffer(plain.translate(_IS_STRUCTURE), bool))
+        marks = np.frombuffer(plain, np.uint8)[places]
+        quoted = np.logical_xor.accumulate(np.append(in_string, marks == ord('"')))
+        marks[quoted[1:]] = 0
+        depths = np.cumsum(np.append(depth, _DEPTH_CHANGE[marks]))
+        depth, in_string, escape = depths[-1], quoted[-1], b"\\" * plain.endswith(b"\\")
+
+        closing = places[depths[1:] < 0][:1]
+        commas = places[(marks == ord(",")) & (depths[1:] == 0)]
+        yield block, np.append(commas[commas < closing.min(initial=len(block))], closing)
 
 
 def array_items(blocks: Iterable[bytes]) -> Iterator[pa.Array]:
@@ -88,25 +102,24 @@ def array_items(blocks: Iterable[bytes]) -> Iterator[pa.Array]:
 
     Only the outer shape is checked. The file is well-formed if each text is a JSON value too.
     """
-    blocks = iter(blocks)
-    rest = next(filter(None, (block.lstrip(_JSON_SPACE) for block in blocks)), b"")
-    if not rest.startswith(b"["):
+    blocks, cutter, count = iter(blocks), _Cutter(), 0
+    start = next(filter(None, (block.lstrip(_JSON_SPACE) for block in blocks)), b"")
+    if not start.startswith(b"["):
         raise _Damage("The file holds no JSON array")
-    rest, is_first = rest[1:], True
-    while True:
-        ends = _member_ends(rest)
-        if len(ends):
-            if not (is_first and rest.lstrip(_JSON_SPACE).startswith(b"]")):
-                items = _between(rest, ends).view(pa.string())
-                yield pc.ascii_trim(items, _JSON_SPACE.decode()).view(pa.binary())
-            last, rest, is_first = rest[ends[-1] :][:1], rest[ends[-1] + 1 :], False
-            if last != b",":
-                break
-        if (block := next(blocks, None)) is None:
-            raise _Damage("The file ends before its array does")
-        rest += block
-    if last != b"]" or rest.strip(_JSON_SPACE) or any(b.strip(_JSON_SPACE) for b in blocks):
-        raise _Damage("The file does not end with its array")
+    for block, ends in _member_ends(chain([start[1:]], blocks)):
+        items = pc.ascii_trim(cutter.cut(block, ends).view(pa.string()), _JSON_SPACE.decode())
+        items, count = items.view(pa.binary()), count + len(items)
+        last = chr(block[ends[-1]]) if len(ends) else ","
+        is_empty_array = last == "]" and count == 1 and not items[0].as_py()
+        if not is_empty_array:
+            yield items
+        if last != ",":
+            if last != "]" or any(more.strip(_JSON_SPACE) for more in chain([cutter.rest], blocks)):
+                raise _Damage("The file does not end with its array")
+            return
+        if len(cutter.rest) > _MAX_MEMBER_BYTES:
+            raise _Damage("A member of the array does not end")
+    raise _Damage("The file ends before its array does")
 
 
 @dataclass(frozen=True)
@@ -149,7 +162,8 @@ class FileSplitter:
         for (_, size, label), stretches in groupby(_stretches(batches), itemgetter(0)):
             count, error = 0, None
             try:
-                for lines in self.split(self._blocks(map(itemgetter(1), stretches), size)):
+                blocks = self._blocks(map(itemgetter(1), stretches), size)
+                for lines in filter(len, self.split(blocks)):
                     positions = pa.array(np.arange(count + 1, count + 1 + len(lines)))
                     yield _rows(label, positions, lines, None)
                     count += len(lines)

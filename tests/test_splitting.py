@@ -79,6 +79,12 @@ def test_memory_does_not_follow_the_size_of_a_file():
         assert peak < 20 * len(members)
 
 
+def test_a_lost_bracket_does_not_swallow_the_rest_of_a_huge_file():
+    endless = chain([b'[{"id": 1, '], repeat(f"{raw_event()},".encode() * 5000))
+    with pytest.raises(splitting._Damage, match="does not end"):
+        list(array_items(endless))
+
+
 def test_a_file_larger_than_a_partition_keeps_its_order_and_text(spark, tmp_path):
     members = [raw_event(id=n, payload={"text": '}\\",]', "x": 1e-7}) for n in range(20_000)]
     (tmp_path / "events_20240310_023000.json").write_text(json_array(*members, "1.10"))
