@@ -173,9 +173,10 @@ def jaccard_join(
     * ``recall`` (0.999): the least chance of finding a link. Most links fare far better.
     * ``bucket_limit`` (1024): the size above which a bucket is split.
 
-    A text shorter than a shingle links only with texts of the same words. Null and empty texts
-    link with nothing. Rows count one by one even if they repeat, and a null id names a class only
-    if it has no other. Further columns are ignored, and an empty table gives no rows.
+    A text shorter than a shingle links only with texts of the same words, and a very long one is
+    compared by all its shingles. Null and empty texts link with nothing. Rows count one by one even
+    if they repeat, and a null id names a class only if it has no other. Further columns are
+    ignored, and an empty table gives no rows.
     """
     classes = _classes(docs, id_col, text_col, **options)
     return classes.select(F.col("key").alias(id_col), "class_id", "n_links")
