@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from forgepulse.llm.batches import even_slices, release_memory
 
@@ -39,6 +39,15 @@ def plain_tokenizer(content: bytes) -> Tokenizer:
     return tokenizer
 
 
+def encode_apart(tokenizer: Tokenizer, texts: list[str]) -> tuple[Encoding, np.ndarray]:
+    """Encode each text on its own, into one result. Also returns the offsets of each one's tokens.
+
+    For single words that is a quarter quicker than a result for each.
+    """
+    encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+    return encoding, np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1)).astype(np.int32)
+
+
 def per_worker(spark: SparkSession, build: Callable[[], Resource]) -> Callable[[], Resource]:
     """A function that builds a resource on first use, and then shares it among a worker's tasks.
 

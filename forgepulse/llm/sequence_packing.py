@@ -21,7 +21,7 @@ from forgepulse.llm.best_fit import best_fit
 from forgepulse.llm.chunks import (
     ChunkMemo,
     as_texts,
-    flattened,
+    encode_apart,
     per_worker,
     plain_tokenizer,
     text_batches,
@@ -44,9 +44,8 @@ def _encoder(content: bytes, memo_bytes: int) -> Callable[[pa.Array], pa.Array]:
     tokenizer = plain_tokenizer(content)
 
     def encode(chunks: pa.Array) -> pa.Array:
-        encodings = tokenizer.encode_batch_fast(as_texts(chunks), add_special_tokens=False)
-        ids, offsets = flattened([encoding.ids for encoding in encodings])
-        return byte_strings(ids.astype("<u4"), ID_BYTES * offsets[:-1])
+        encoding, offsets = encode_apart(tokenizer, as_texts(chunks))
+        return byte_strings(np.array(encoding.ids, "<u4"), ID_BYTES * offsets[:-1])
 
     spaced, *apart = encode(pa.array([b" a. \t\n\v\f\r b ", b"a.", b"b"])).to_pylist()
     if spaced != b"".join(apart):
