@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import frame
+from tests.support import frame, plans_since
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -88,14 +88,6 @@ def jaccard_links(
 
 def uses_python(spark: SparkSession, since: int) -> bool:
     """Whether any query after the session's first ``since`` evaluated Python on the executors."""
-    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
-    later = (executions.apply(n) for n in range(executions.size()))
-    plans = [one.physicalPlanDescription() for one in later if one.executionId() > since]
+    plans = plans_since(spark, since)
     assert plans
     return any(re.search("EvalPython|InPandas|InArrow|ExistingRDD", plan) for plan in plans)
-
-
-def last_execution(spark: SparkSession) -> int:
-    spark.range(1).collect()
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    return spark._jsparkSession.sharedState().statusStore().executionsList().last().executionId()

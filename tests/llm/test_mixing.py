@@ -8,16 +8,8 @@ from pyspark.sql import functions as F
 from forgepulse.llm.frames import word_count
 from forgepulse.llm.mixing import cycling_weights, mix_sources, repeat_copies
 from forgepulse.llm.queries import source_mix
-from tests.llm.support import (
-    docs_of,
-    last_execution,
-    read_table,
-    rows_of,
-    uses_python,
-    with_clashes,
-    words_of,
-)
-from tests.support import assert_same_rows, tuples
+from tests.llm.support import docs_of, read_table, rows_of, uses_python, with_clashes, words_of
+from tests.support import assert_same_rows, last_execution, tuples
 
 WEIGHT = "source string, weight double"
 

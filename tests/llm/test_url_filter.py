@@ -7,8 +7,8 @@ import pytest
 from forgepulse.definitions import definition
 from forgepulse.llm.queries import url_verdicts
 from forgepulse.llm.url_filter import index_rules, judge_urls, pattern_rules, site_rules
-from tests.llm.support import last_execution, rows_of, uses_python, with_clashes
-from tests.support import assert_same_rows, tuples
+from tests.llm.support import rows_of, uses_python, with_clashes
+from tests.support import assert_same_rows, last_execution, tuples
 
 PAGE = "page_id long, url string"
 SITE = "host string, path string, verdict string"
