@@ -10,7 +10,7 @@ from forgepulse.llm import alignment, bpe, lexical_search, sequence_packing
 from forgepulse.llm.chosen_path import jaccard_join
 from forgepulse.llm.curve_search import nearest_neighbours
 from forgepulse.llm.embedding_dedup import embedding_near_duplicates
-from forgepulse.llm.frames import word_count
+from forgepulse.llm.frames import limited_buffers, word_count
 from forgepulse.llm.language_id import identify_language, train_language_model
 from forgepulse.llm.mixing import cycling_weights, mix_sources
 from forgepulse.llm.pii import replace_personal_data
@@ -176,9 +176,13 @@ def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in each document, and how usual its links are."""
     pair = alignment.TokenizerPair(spark, *ALIGNED_TOKENIZERS)
     summary = alignment.summary(pair.alignment()).alias("summary")
-    aligned = materialize(
-        documents(spark, sf_dir).select("doc_id", summary).select("doc_id", "summary.*")
-    )
-    return alignment.score_links(aligned, alignment.count_links(aligned)).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
-    )
+
+    @frees_scratch
+    def align_and_score(docs: DataFrame) -> DataFrame:
+        aligned = materialize(docs.select("doc_id", summary).select("doc_id", "summary.*"))
+        return alignment.score_links(aligned, alignment.count_links(aligned)).select(
+            "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+        )
+
+    with limited_buffers(spark):
+        return align_and_score(documents(spark, sf_dir))

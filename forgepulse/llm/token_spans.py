@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers.pre_tokenizers import ByteLevel
 
-from forgepulse.llm.chunks import flattened, plain_tokenizer
+from forgepulse.llm.chunks import encode_apart, flattened, plain_tokenizer
 
 _SPACE_MARK = "▁"
 
@@ -87,9 +87,8 @@ class ByteLevelSpans:
     def encode(self, texts: list[bytes]) -> Tokens:
         """The tokens of texts that begin with a space."""
         strings = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch(strings, add_special_tokens=False)
-        ids, offsets = flattened([encoding.ids for encoding in encodings])
-        begins, ends = _spans([encoding.offsets for encoding in encodings])
+        encoding, offsets = encode_apart(self._tokenizer, strings)
+        ids, (begins, ends) = np.array(encoding.ids, np.int32), _spans([encoding.offsets])
 
         data = np.frombuffer("".join([*strings, " "]).encode(), np.uint8)
         byte_of_character = np.flatnonzero(data & 0xC0 != 0x80)
