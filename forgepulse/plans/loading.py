@@ -171,17 +171,17 @@ def load_archive_folder(
     names = archive.names()
     lines = archive.lines(names)
     output.report_damage(archive.damaged)
-    table.create()
-    known = table.read().select("event_id", F.lit(True).alias("is_known"))
+    before = table.version()
     load_records(archive_records(lines), table, output, processed_at)
+    lineage = output.read("lineage")
+    known = table.lookup(lineage, before).select("event_id", F.lit(True).alias("is_known"))
 
     statuses = [(name, "damaged" if name in archive.damaged else "loaded") for name in names]
     file_name = F.col("origin").alias("file_name")
     received = lines.groupBy("file_name").agg(F.count("*").alias("lines"))
     rejected = output.read("quarantine").groupBy(file_name).agg(F.count("*").alias("rejected"))
     written = (
-        output.read("lineage")
-        .join(known, "event_id", "left")
+        lineage.join(known, "event_id", "left")
         .groupBy(file_name)
         .agg(F.count("*").alias("written"), F.count("is_known").alias("replaced"))
     )

@@ -6,16 +6,21 @@ otherwise by ``fold``.
 
 The superseded rows are found through a directory that each write leaves of the *stems* of its
 keys, that is the keys less their last characters. Keys that are counted up share few stems, so a
-merge opens only the folders that hold keys near its own, however far apart those lie.
+merge opens only the folders that hold keys near its own, however far apart those lie. The ranges
+of those keys reach the Parquet scan, which skips the files and pages that lie outside them.
 """
 
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
+from contextlib import suppress
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
+from math import ceil
+from operator import or_
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +32,7 @@ from forgepulse.sources.tables import ParquetTable, Version, folder_of
 
 _DIRECTORY = struct_of(stem=TEXT, folder=TEXT, rows=LONG)
 _STEM_CUT = 6
+_RANGES_IN_A_FILTER = 16
 
 # A merge rewrites a folder only if at least this share of its rows is superseded.
 _WORTH_FOLDING = 0.25
@@ -49,10 +55,9 @@ class KeyedTable(ParquetTable):
         sizes = dict(self._directory(version).groupBy("folder").sum("rows").collect())
         return sum(sizes[folder] for folder in version.folders) - _superseded_rows(version).total()
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that have one of these keys, with all their columns."""
-        version = self.version()
-        return matching(self._live(version, self._folders_near(keys, version)), keys, [self.key])
+    def lookup(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
+        """The whole rows that have one of these keys in a version, by default the latest."""
+        return self._search(version or self.version(), keys)[1].select(self.schema.names)
 
     def prepare_merge(self, rows: DataFrame, keys: DataFrame) -> Version | None:
         """Write a version in which ``rows``, one for each key, replace any stored ones.
@@ -118,29 +123,47 @@ class KeyedTable(ParquetTable):
         reader = self.spark.read.schema(struct_of(**{self.key: TEXT}, write=TEXT))
         return reader.parquet(*(f"{self.path}/superseded/{name}" for name in sorted(lists)))
 
-    def _folders_near(self, keys: DataFrame, version: Version) -> dict[str, int]:
-        """The folders that hold a key with the same stem as one of these, with their rows."""
+    def _folders_near(self, version: Version, keys: DataFrame) -> list[Row]:
+        """Each ``folder`` that shares a stem with these keys, and its ``rows``.
+
+        The keys that it may hold run from ``low`` to ``high``, where a null key counts as empty.
+        An end that is no UTF-8 is None, since Spark would alter it on its way to the scan.
+        """
         if not version.folders:
-            return {}
-        stems = keys.select(self._stem(), F.lit(True).alias("is_wanted")).distinct()
+            return []
+        key = F.coalesce(self.key, F.lit(""))
+        stems = keys.groupBy(self._stem()).agg(F.min(key).alias("low"), F.max(key).alias("high"))
         folders = (
             self._directory(version)
             .join(stems, "stem", "left")
             .groupBy("folder")
-            .agg(F.sum("rows"), F.max("is_wanted").alias("is_wanted"))
-            .filter("is_wanted")
+            .agg(F.sum("rows"), F.min("low"), F.max("high"))
+            .toDF("folder", "rows", "low", "high")
+            .dropna(subset="low")
+            .withColumns({end: F.try_validate_utf8(end) for end in ("low", "high")})
         )
         current = set(version.folders)
-        return {folder: rows for folder, rows, _ in folders.collect() if folder in current}
+        return [near for near in folders.collect() if near.folder in current]
+
+    def _search(self, version: Version, keys: DataFrame) -> tuple[dict[str, int], DataFrame]:
+        """The sizes of the folders that may hold one of these keys, and their rows that do."""
+        folders = self._folders_near(version, keys)
+        if not folders:
+            return {}, self._stored([])
+        sizes, key = {near.folder: near.rows for near in folders}, F.col(self.key)
+        rows, ranges = self._located(version, sizes), [(near.low, near.high) for near in folders]
+        if not any(None in ends for ends in ranges):
+            inside = (key.between(*ends) for ends in covering_ranges(ranges, _RANGES_IN_A_FILTER))
+            rows = rows.filter(reduce(or_, inside, key.isNull()))
+        return sizes, matching(rows, keys, [self.key])
 
     def _list_superseded(
         self, base: Version, keys: DataFrame, path: str
     ) -> tuple[dict[str, int], dict[str, int]]:
         """Returns the rows of each folder that was searched, and how many it listed of them."""
-        sizes = self._folders_near(keys, base)
+        sizes, found = self._search(base, keys)
         if not sizes:
             return {}, {}
-        found = matching(self._located(base, sizes), keys, [self.key])
         found = found.select(self.key, "write", folder_of("file"))
         listed = materialize(found.hint("rebalance"), path)
         return sizes, dict(listed.groupBy("folder").count().collect())
@@ -148,25 +171,47 @@ class KeyedTable(ParquetTable):
     def _successor(self, base: Version, retired: Collection[str], rows: DataFrame) -> Version:
         version = super()._successor(base, retired, rows)
         for write in _writes(version) - _writes(base):
-            stems = self._scan([write]).groupBy(self._stem(), "_metadata.file_path").count()
-            entries = stems.select("stem", folder_of("file_path"), "count").toDF(*_DIRECTORY.names)
-            entries.write.parquet(f"{self.path}/directory/{write}")
+            self._entries(write).write.parquet(f"{self.path}/directory/{write}")
         return _without_spent_lists(version)
 
+    def _entries(self, write: str) -> DataFrame:
+        stems = self._scan([write]).groupBy(self._stem(), "_metadata.file_path").count()
+        return stems.select("stem", folder_of("file_path"), "count").toDF(*_DIRECTORY.names)
+
     def _paths(self, version: Version) -> set[str]:
         lists = {f"{self.path}/superseded/{name}" for name in version.superseded}
         directory = {f"{self.path}/directory/{write}" for write in _writes(version)}
         return super()._paths(version) | lists | directory
 
     def _directory(self, version: Version) -> DataFrame:
-        paths = (f"{self.path}/directory/{write}" for write in sorted(_writes(version)))
-        return self.spark.read.schema(_DIRECTORY).parquet(*paths)
+        """The entries of a version's writes. Those that a write lacks are made from its rows."""
+        root, reader = f"{self.path}/directory", self.spark.read.schema(_DIRECTORY)
+        paths = [f"{root}/{write}" for write in sorted(_writes(version))]
+        with suppress(AnalysisException):
+            return reader.parquet(*paths)
+        for write in _writes(version) - set(self._files.names_in(root)):
+            with self._files.temporary_folder(root) as drafts, suppress(FileExistsError):
+                self._entries(write).write.parquet(f"{drafts}/{write}")
+                self._files.publish(f"{drafts}/{write}", f"{root}/{write}")
+        return reader.parquet(*paths)
 
     def _stem(self) -> Column:
         stem = F.left(self.key, F.length(self.key) - _STEM_CUT)
         return F.coalesce(stem, F.lit("")).alias("stem")
 
 
+def covering_ranges(ranges: Iterable[tuple[str, str]], most: int) -> list[tuple[str, str]]:
+    """At ``most`` so many ranges, in order and apart, that cover all of these, ends included."""
+    apart: list[list[str]] = []
+    for low, high in sorted(ranges):
+        if apart and low <= apart[-1][1]:
+            apart[-1][1] = max(apart[-1][1], high)
+        else:
+            apart.append([low, high])
+    step = max(1, ceil(len(apart) / most))
+    return [(apart[n][0], apart[n : n + step][-1][1]) for n in range(0, len(apart), step)]
+
+
 def _writes(version: Version) -> set[str]:
     return {folder.partition("/")[0] for folder in version.folders}
 

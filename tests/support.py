@@ -155,6 +155,22 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans delivered when ``rows`` were collected."""
+
+    def scanned(step) -> int:
+        kind = step.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return step.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return scanned(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return scanned(step.plan())
+        return sum(scanned(step.children().apply(n)) for n in range(step.children().size()))
+
+    return scanned(rows._jdf.queryExecution().executedPlan())
+
+
 def _executions(spark: SparkSession):
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     return spark._jsparkSession.sharedState().statusStore().executionsList()

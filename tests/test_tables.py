@@ -1,6 +1,9 @@
 """Upserts into the event table: what they change, what they leave alone, and how they fail."""
 
+import gzip
+import shutil
 from datetime import datetime, timedelta
+from itertools import pairwise
 from random import Random
 
 import pyarrow.parquet as pq
@@ -10,10 +13,12 @@ from pyspark.sql import functions as F
 
 from forgepulse.dataset import Dataset
 from forgepulse.errors import CommitConflictError
-from forgepulse.schema import EVENT, LONG, STAGED_EVENT, STAGING_ORDER, struct_of
+from forgepulse.plans.loading import load_archive_folder
+from forgepulse.schema import EVENT, LONG, STAGED_EVENT, STAGING_ORDER, TEXT, struct_of
 from forgepulse.sources.counters import CounterTable
 from forgepulse.sources.event_table import EventTable
-from tests.support import event, final_plan, frame, staged_rows, tuples
+from forgepulse.sources.keyed_table import KeyedTable, covering_ranges
+from tests.support import event, final_plan, frame, raw_event, rows_scanned, staged_rows, tuples
 
 
 def row(event_id, kind, month):
@@ -125,6 +130,60 @@ def test_a_load_searches_only_the_folders_near_its_ids(spark, table, monkeypatch
     assert table.count() == table.read().count() == 121
 
 
+def test_a_search_skips_the_pages_of_a_folder_that_lie_outside_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), struct_of(key=TEXT, half=TEXT), "key", ["half"])
+    key, half = (F.col("id") + 10**7).cast(TEXT), F.when(F.col("id") < 200_000, "a").otherwise("b")
+    table.append(spark.range(400_000, numPartitions=1).select(key.alias("key"), half.alias("half")))
+    found = table.lookup(spark.createDataFrame([("10000007",), ("10000900",)], "key string"))
+    assert sorted(map(tuple, found.collect())) == [("10000007", "a"), ("10000900", "a")]
+    assert rows_scanned(found) <= 40_000
+
+
+def test_null_short_and_damaged_keys_are_found_too(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), struct_of(key=TEXT, part=TEXT), "key", ["part"])
+    # The last key is made up for the test, and is no UTF-8.
+    keys = [None, b"", b"7", "🦜".encode() * 8, b"12345678", b"\xff\xfe4567890"]
+    rows = spark.createDataFrame(list(zip(keys, "abcdef")), "key binary, part string")
+    rows = rows.withColumn("key", F.col("key").cast(TEXT))
+    table.append(rows)
+    for parts in ("a", "f", "bcde"):
+        found = table.lookup(rows.filter(F.col("part").isin(*parts)))
+        assert sorted(tuples(found, "part")) == [(part,) for part in parts]
+
+
+@pytest.mark.parametrize("most", [1, 3, 16])
+def test_covering_ranges_are_few_and_lose_nothing(most):
+    random = Random(most)
+    lows = random.choices(range(250), k=40)
+    ranges = [(chr(low), chr(low + random.randrange(5))) for low in lows]
+    covering = covering_ranges(ranges, most)
+    assert len(covering) <= most and all(a[1] < b[0] for a, b in pairwise(covering))
+    assert all(any(a <= low and high <= b for a, b in covering) for low, high in ranges)
+
+
+def test_accounting_for_a_load_opens_no_far_folder(spark, table, output, tmp_path, monkeypatch):
+    stored = weekly_rows(4, 10)
+    version = table.append(frame(spark, stored))
+    lines = "".join(f"{raw_event(id=name)}\n" for name in (stored[10]["event_id"], "999000000000"))
+    (tmp_path / "archive").mkdir()
+    (tmp_path / "archive/2024-04-29-1.json.gz").write_bytes(gzip.compress(lines.encode()))
+    scan, opened = table._scan, set()
+    monkeypatch.setattr(table, "_scan", lambda folders: opened.update(folders) or scan(folders))
+    account = load_archive_folder(str(tmp_path / "archive"), table, output)
+    assert tuples(account, "inserted", "replaced") == [(1, 1)]
+    assert [folder[-6:] for folder in opened & set(version.folders)] == ["week=2"]
+
+
+def test_a_table_without_a_directory_gets_one_with_its_next_load(spark, table, tmp_path):
+    stored = weekly_rows(2, 10)
+    table.append(frame(spark, stored))
+    shutil.copytree(table.path, tmp_path / "bare", ignore=shutil.ignore_patterns("directory"))
+    bare = EventTable(spark, str(tmp_path / "bare"))
+    upsert(bare, stored[0] | {"event_type": "revised"}, event(event_id="new"))
+    assert bare.count() == bare.read().count() == 21
+    assert len(list(tmp_path.glob("bare/directory/*"))) == 2
+
+
 def test_folding_stays_within_a_loads_own_size_and_can_be_finished_later(spark, table, tmp_path):
     stored = weekly_rows(2, 20)
     first = table.append(frame(spark, stored))
