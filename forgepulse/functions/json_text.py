@@ -31,7 +31,7 @@ def _may_hold(text: Column, beginning: str) -> Column:
     """Whether JSON text may hold half a pair, or a number with this ``beginning``."""
     number = rf"\s*+-?(?=\d)(?:{beginning})[\d.eE+-]*+\s*+"
     # Nearly all values are strings, and these are dismissed by their first character.
-    has_number = text.rlike(rf'[:,\[](?!"){number}[,\]}}]')
+    has_number = text.rlike(rf'[:,\[](?!"){number}[,\]\x7D]')
     is_number = ~text.endswith("}") & text.rlike(rf"\A{number}\z")
     has_escape = text.contains(_MARK) | (text.contains("\\u") & text.rlike(_ESCAPE))
     return has_number | is_number | has_escape
@@ -54,17 +54,21 @@ def disguised(text: Column) -> Column:
     return F.when(_may_hold(text, _BEYOND_COPYING), hidden).otherwise(text)
 
 
+def _unmarked(text: Column) -> Column:
+    """Names ``text`` only once, so that a large expression isn't repeated in the plan."""
+    plain = F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.replace(plain, F.lit(_ESCAPE_MARK), F.lit("\\u"))
+
+
 def restored(text: Column) -> Column:
     """Take the disguise off JSON text that was copied or rendered from a disguised one."""
-    plain = F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
-    plain = F.replace(plain, F.lit(_ESCAPE_MARK), F.lit("\\u"))
-    return F.when(text.contains(_MARK), plain).otherwise(text)
+    return F.when(text.contains(_MARK), _unmarked(text)).otherwise(text)
 
 
 def restored_scalar(content: Column) -> Column:
     """The JSON text for the unquoted content of a disguised string or number; else null."""
     listed = F.to_json(F.array(content))
-    return F.when(content.contains(_MARK), restored(F.substring(listed, 2, F.length(listed) - 2)))
+    return F.when(content.contains(_MARK), _unmarked(F.btrim(listed, F.lit("[]"))))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -121,4 +125,4 @@ def canonical_text(text: Column) -> Column:
         f"$1{_NUMBER_MARK}$2{_NUMBER_MARK}",
     )
     pieces = F.transform(F.split(cut, _NUMBER_MARK), uniform)
-    return restored(F.to_json(F.try_parse_json(F.array_join(pieces, ""))))
+    return _unmarked(F.to_json(F.try_parse_json(F.array_join(pieces, ""))))
