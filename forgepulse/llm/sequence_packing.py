@@ -29,6 +29,7 @@ from forgepulse.llm.chunks import (
 )
 from forgepulse.llm.frames import text_bytes, unused_name
 from forgepulse.llm.packing import byte_strings
+from forgepulse.llm.word_encoder import WordEncoder
 from forgepulse.operators.ranking import number_rows
 from forgepulse.scratch import frees_scratch, materialize
 
@@ -50,7 +51,7 @@ def _encoder(content: bytes, memo_bytes: int) -> Callable[[pa.Array], pa.Array]:
     spaced, *apart = encode(pa.array([b" a. \t\n\v\f\r b ", b"a.", b"b"])).to_pylist()
     if spaced != b"".join(apart):
         return encode
-    memo = ChunkMemo(encode, memo_bytes)
+    memo = ChunkMemo(WordEncoder(tokenizer), memo_bytes)
 
     def encode_words(texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts.view(pa.string()))

@@ -1,5 +1,6 @@
 import math
 import os
+import string
 import zlib
 from collections import defaultdict
 from random import Random
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from forgepulse.llm.best_fit import best_fit
-from forgepulse.llm.chunks import ChunkMemo
+from forgepulse.llm.chunks import ChunkMemo, plain_tokenizer, tokenizer_file
 from forgepulse.llm.queries import VOCABULARY_FILE, packed_pieces
 from forgepulse.llm.sequence_packing import (
     cut_into_pieces,
@@ -20,6 +21,7 @@ from forgepulse.llm.sequence_packing import (
     place_pieces,
     with_tokens,
 )
+from forgepulse.llm.word_encoder import WordEncoder
 from tests.llm.support import docs_of, read_table, rows_of, with_clashes
 from tests.support import tuples
 
@@ -132,6 +134,22 @@ def test_an_empty_table_gives_no_rows(spark):
     assert pack_documents(docs_of(spark, []), VOCABULARY_FILE, 1).collect() == []
 
 
+@pytest.mark.parametrize("added", [[], ["the"], ["s!"]])
+@pytest.mark.parametrize("file", [VOCABULARY_FILE, "byte_bpe_50k.json"])
+def test_words_get_the_ids_that_the_whole_tokenizer_gives_them(file, added):
+    tokenizer, random = plain_tokenizer(tokenizer_file(file)), Random(5)
+    tokenizer.add_tokens(added)
+    letters = [*map(chr, range(0xA1, 0x260)), *string.ascii_letters * 8, *["the", "THE"] * 40]
+    ends = [*string.punctuation, "'s", "7", "Σ", "\u0301", "<|endoftext|>", "!" * 9]
+    words = [
+        "".join(random.choices(letters, k=n % 5) + random.choices(ends, k=n % 3))
+        for n in range(6000)
+    ]
+    encoded = WordEncoder(tokenizer)(pa.array(words).cast(pa.binary())).to_pylist()
+    expected = tokenizer.encode_batch(words, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [e.ids for e in expected]
+
+
 def test_a_full_memo_forgets_rare_chunks_and_stays_right():
     computed = []
 
