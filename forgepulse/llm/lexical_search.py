@@ -5,6 +5,10 @@ Queries travel to the index in blocks of bounded size. A task looks all their te
 of sketches at once, which bounds every score from above. It then scores documents exactly, the
 highest bound first, until no bound reaches the query's k-th best score.
 
+A large index is searched in parts of growing size, and each part starts from the k-th best scores
+of those before it. The documents that reach such a score grow with the logarithm of the corpus,
+and not with its number of tasks.
+
 Nothing is shuffled by term, so a word that every document holds costs no more than any other.
 All scores are integers, and don't depend on the order in which they are added up.
 """
@@ -13,11 +17,13 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +43,7 @@ _TERM_BYTES = bytes(
 
 _BOUNDS_AT_ONCE = 1 << 23
 _ENTRIES_AT_ONCE = 1 << 20
+_PART_GROWTH = 8
 _MATCH = "query long, id long, score long"
 
 
@@ -47,6 +54,13 @@ class LexicalIndex:
     rows: DataFrame
     documents: int
 
+    def parts(self, first_documents: int) -> list[DataFrame]:
+        """All rows, by whole files, in parts that each hold several times what came before."""
+        steps = int(math.log(max(self.documents / first_documents, 1), _PART_GROWTH))
+        ends = [_PART_GROWTH**step for step in range(steps + 1)]
+        lot = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(ends[-1]))
+        return [self.rows.filter((lot >= low) & (lot < high)) for low, high in pairwise([0, *ends])]
+
 
 class _Query(NamedTuple):
     """A query's distinct terms, their places in the block's vocabulary, and their weights."""
@@ -158,16 +172,16 @@ def _weighted_terms(queries: DataFrame, index: LexicalIndex) -> DataFrame:
 
 
 class _Leaders:
-    """A query's ``k`` best documents so far. Equal scores go to the smaller id."""
+    """A query's ``k`` best documents so far that reach ``floor``. Ties go to the smaller id."""
 
-    def __init__(self, k: int) -> None:
-        self.k = k
+    def __init__(self, k: int, floor: int = 1) -> None:
+        self.k, self.floor = k, floor
         self.ids = self.scores = np.zeros(0, np.int64)
 
     @property
     def threshold(self) -> int:
         """The least score with which a document could still join them."""
-        return self.scores[-1] if len(self.scores) == self.k else 1
+        return self.scores[-1] if len(self.scores) == self.k else self.floor
 
     def offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
         joins = scores >= self.threshold
@@ -195,9 +209,9 @@ def _rescore(docs: pa.RecordBatch, bounds: np.ndarray, query: _Query, leaders: _
 
 
 def _best_matches(
-    batches: Iterable[pa.RecordBatch], block: pa.Table, k: int
+    batches: Iterable[pa.RecordBatch], block: pa.Table, k: int, floors: dict[int, int]
 ) -> Iterator[pa.RecordBatch]:
-    """The ``k`` best among some rows of the index, for each query of a block."""
+    """For each query of a block, the ``k`` best among some index rows that reach its floor."""
     [block] = block.sort_by("query").combine_chunks().to_batches()
     coded, serials = block["term"].dictionary_encode(), block["query"].to_numpy()
     hashes, starts = max_sketch.term_hashes(coded.dictionary), run_starts(serials)
@@ -206,7 +220,7 @@ def _best_matches(
         _Query(serials[own.start], block["term"][own], places[own], weights[own])
         for own in map(slice, starts, [*starts[1:], len(block)])
     ]
-    leaders = [_Leaders(k) for _ in queries]
+    leaders = [_Leaders(k, floors.get(query.serial, 1)) for query in queries]
 
     least_cost = _ENTRIES_AT_ONCE * hashes.shape[1] // _BOUNDS_AT_ONCE
     for batch in batches:
@@ -228,12 +242,24 @@ def _best_matches(
     )
 
 
-def _search_block(index: LexicalIndex, block: pa.Table, k: int) -> DataFrame:
-    shared = index.rows.sparkSession.sparkContext.broadcast(block)
-    named = index.rows.filter(F.col("id").isNotNull() & F.lit(len(block) > 0))
-    matches = named.mapInArrow(lambda batches: _best_matches(batches, shared.value, k), _MATCH)
+def _search_part(part: DataFrame, block: Broadcast, k: int, best: DataFrame | None) -> DataFrame:
+    """Each query's ``k`` best among a part of the index and the ``best`` of the earlier parts."""
+    floors = {}
+    if best is not None:
+        floors = dict(best.filter(F.col("rank") == k).select("query", "score").collect())
+    named = part.filter(F.col("id").isNotNull() & F.lit(len(block.value) > 0))
+    matches = named.mapInArrow(lambda rows: _best_matches(rows, block.value, k, floors), _MATCH)
+    if best is not None:
+        matches = matches.unionByName(best.drop("rank"))
+    return materialize(top_per_group(matches, ["query"], [F.desc("score"), "id"], k, "rank"))
+
+
+def _search_block(parts: list[DataFrame], block: pa.Table, k: int) -> DataFrame:
+    shared, best = parts[0].sparkSession.sparkContext.broadcast(block), None
     try:
-        return materialize(top_per_group(matches, ["query"], [F.desc("score"), "id"], k, "rank"))
+        for part in parts:
+            best = _search_part(part, shared, k, best)
+        return best
     finally:
         shared.unpersist()
 
@@ -246,6 +272,7 @@ def search(
     id_col: str = "item_id",
     text_col: str = "text",
     block_terms: int = 1 << 16,
+    first_part_documents: int = 1 << 14,
 ) -> DataFrame:
     """The ``k`` highest-scoring documents of the index for each query, exactly.
 
@@ -255,20 +282,22 @@ def search(
     and equal ones go to the smaller ``doc_id``.
 
     The index is read once for each block of queries. A block has about ``block_terms`` terms, or
-    more if a single query does. A null or empty query finds nothing, and a long one counts whole.
-    Each row is a query of its own, even if its id is null or repeats. Further columns are ignored,
-    and an empty table gives no rows.
+    more if a single query does. Neither that nor ``first_part_documents`` changes a result.
+
+    A null or empty query finds nothing, and a long one counts whole. Each row is a query of its
+    own, even if its id is null or repeats. Further columns are ignored, and an empty table gives no
+    rows.
     """
-    if min(k, block_terms) < 1:
-        raise ValueError("k and block_terms must be positive")
+    if min(k, block_terms, first_part_documents) < 1:
+        raise ValueError("k, block_terms and first_part_documents must be positive")
     serial = F.monotonically_increasing_id()
     queries = queries.select(serial, id_col, text_bytes(text_col)).toDF("query", "name", "text")
     queries = materialize(queries)
     terms = _weighted_terms(queries, index)
     n_blocks = max(1, math.ceil(terms.count() / block_terms))
-    block = F.pmod(F.xxhash64("query"), F.lit(n_blocks))
+    block, parts = F.pmod(F.xxhash64("query"), F.lit(n_blocks)), index.parts(first_part_documents)
     found = [
-        _search_block(index, terms.filter(block == number).toArrow(), k)
+        _search_block(parts, terms.filter(block == number).toArrow(), k)
         for number in range(n_blocks)
     ]
     return (

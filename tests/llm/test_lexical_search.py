@@ -10,10 +10,11 @@ import pytest
 
 from forgepulse.definitions import definition
 from forgepulse.llm import lexical_search, max_sketch
-from forgepulse.llm.lexical_search import build_index, search
+from forgepulse.llm.lexical_search import LexicalIndex, build_index, search
 from forgepulse.llm.queries import benchmark_matches
+from forgepulse.scratch import materialize
 from tests.llm.support import docs_of, prose, rows_of, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_scanned
 
 ITEM = "item_id long, text string"
 
@@ -62,6 +63,20 @@ def test_results_are_exact_however_loose_the_bounds(spark, cells_per_term, block
     assert_same_rows(found.collect(), brute_force(docs, items, 5))
 
 
+def test_parts_read_each_file_once_and_ties_cross_them(spark):
+    random = Random(6)
+    copied = prose(random, 30, 900)
+    docs = [(n, copied if n % 3 == 0 else prose(random, 60, 900)) for n in range(640)]
+    items = [(0, copied), (1, "unheard"), *((n, prose(random, n, 1200)) for n in range(2, 12))]
+    built = build_index(docs_of(spark, docs))
+    index = LexicalIndex(materialize(built.rows.repartition(64)), built.documents)
+    parts = [part.select("id") for part in index.parts(first_documents=9)]
+    assert sorted(row.id for part in parts for row in part.collect()) == list(range(640))
+    assert len(parts) == 3 and sum(map(rows_scanned, parts)) == 640
+    found = search(rows_of(spark, items, ITEM), index, k=3, first_part_documents=9)
+    assert_same_rows(found.collect(), brute_force(docs, items, 3))
+
+
 def test_a_term_that_weighs_nothing_finds_nothing(spark):
     index = build_index(docs_of(spark, [(n, "everywhere") for n in range(600)]))
     assert search(rows_of(spark, [(1, "everywhere")], ITEM), index).collect() == []
@@ -108,5 +123,9 @@ def test_most_documents_are_never_scored(spark, monkeypatch):
         return exact(docs, query)
 
     monkeypatch.setattr(lexical_search, "_exact_scores", counted)
-    [found] = lexical_search._best_matches(rows.to_batches(), block, 10)
+    [found] = lexical_search._best_matches(rows.to_batches(), block, 10, {})
     assert found["id"][0].as_py() == 77 and sum(scored) < 200
+    scored.clear()
+    floors = {0: found["score"][0].as_py()}
+    [found] = lexical_search._best_matches(rows.to_batches(), block, 10, floors)
+    assert found["id"].to_pylist() == [77] and sum(scored) == 1
